@@ -1,0 +1,46 @@
+"""Small files and renames on whichever file system Spark can write to."""
+
+from __future__ import annotations
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on a Hadoop file system. All names are relative to it."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path.rstrip("/")
+        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._files = self._new_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def _at(self, name: str) -> JavaObject:
+        return self._new_path(f"{self.path}/{name}")
+
+    def exists(self, name: str) -> bool:
+        return self._files.exists(self._at(name))
+
+    def names_in(self, name: str) -> list[str]:
+        """The sorted names in a subfolder; none if it does not exist."""
+        if not self.exists(name):
+            return []
+        return sorted(status.getPath().getName() for status in self._files.listStatus(self._at(name)))
+
+    def read_text(self, name: str) -> str:
+        stream = self._files.open(self._at(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, name: str, text: str) -> None:
+        stream = self._files.create(self._at(name))
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file a name that is not taken yet."""
+        if self.exists(new_name) or not self._files.rename(self._at(name), self._at(new_name)):
+            raise FileExistsError(f"{self.path}/{name} cannot be renamed to {new_name}")

@@ -1,0 +1,124 @@
+"""An output folder whose tables and reports change together or not at all.
+
+A run writes into subfolders of its own, `NAME/run=VERSION-TOKEN`, and then publishes a manifest
+that says which subfolders make up each name. Readers follow the newest manifest, so they never
+see a half-written run, a failed run leaves the last good one in place, and a rerun replaces it.
+Nothing is ever deleted; `superseded` lists what a retention policy may expire.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Mapping, Sequence
+from functools import partial
+from types import TracebackType
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from grantlens.errors import ConcurrentUpdateError, InputError
+from grantlens.scale.execution import concurrently
+from grantlens.session import configure, scratch_folder
+from grantlens.sinks.filesystem import Folder
+
+MANIFESTS = "_manifests"
+
+
+class Store:
+    """The newest published state of an output folder, plus what this object has written since.
+
+    Used as a context manager, it publishes its writes if the block ends without an error. One
+    run writes to a folder at a time. `notes` is published along with the tables, which lets a
+    job record how far it has come.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = configure(spark)
+        self.root = Folder(spark, path)
+        self.version = self._newest_version()
+        manifest = json.loads(self.root.read_text(_manifest_name(self.version))) if self.version else {}
+        self.notes: dict = manifest.get("notes", {})
+        self._parts: dict[str, list[str]] = manifest.get("parts", {})
+        self._schemas: dict[str, dict] = manifest.get("schemas", {})
+
+    def __enter__(self) -> Store:
+        return self
+
+    def __exit__(self, kind: type | None, error: BaseException | None, trace: TracebackType | None) -> None:
+        if error is None:
+            self.publish()
+
+    def has(self, name: str) -> bool:
+        return name in self._parts
+
+    def parts(self, name: str) -> list[str]:
+        """The subfolders that make up `name`, oldest first, relative to the root."""
+        if not self.has(name):
+            raise InputError(f"{self.root.path} holds nothing named {name}")
+        return self._parts[name]
+
+    def path(self, name: str) -> str:
+        """The folder of an output that is written in one piece, such as a report."""
+        return f"{self.root.path}/{self.parts(name)[-1]}"
+
+    def new_path(self, name: str, keep: int = 0) -> str:
+        """A folder to write to, which takes the place of all but the first `keep` parts of `name`."""
+        part = f"{name}/run={self.version + 1:06d}-{uuid.uuid4().hex[:8]}"
+        self._parts[name] = [*self._parts.get(name, [])[:keep], part]
+        return self.path(name)
+
+    def read(self, name: str, skip: int = 0) -> DataFrame:
+        """A stored table, without its first `skip` parts."""
+        paths = [f"{self.root.path}/{part}" for part in self.parts(name)[skip:]]
+        schema = StructType.fromJson(self._schemas[name])
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.root.path}/{name}")
+        return reader.parquet(*paths).select(*schema.names)
+
+    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), keep: int = 0) -> None:
+        """Write `rows` in place of the table `name`, or of all but its first `keep` parts."""
+        self._schemas[name] = rows.schema.jsonValue()
+        rows.write.parquet(self.new_path(name, keep), partitionBy=list(partition_by) or None)
+
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """Replace several tables, writing them side by side."""
+        concurrently(self.spark, *(partial(self.replace, name, rows) for name, rows in tables.items()))
+
+    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Add `rows` to the table `name` as a further part."""
+        self.replace(name, rows, partition_by, keep=len(self._parts.get(name, [])))
+
+    def publish(self) -> None:
+        """Make everything written so far visible to readers, in one rename."""
+        draft = f"{MANIFESTS}/draft-{uuid.uuid4().hex}"
+        self.root.write_text(draft, json.dumps({"parts": self._parts, "notes": self.notes, "schemas": self._schemas}))
+        try:
+            self.root.rename(draft, _manifest_name(self.version + 1))
+        except FileExistsError as error:
+            raise ConcurrentUpdateError(f"Another run has published to {self.root.path} in the meantime") from error
+        self.version += 1
+
+    def superseded(self) -> list[str]:
+        """The folders of replaced and failed runs, which the current state does not use."""
+        current = {part for parts in self._parts.values() for part in parts}
+        written = (f"{name}/{run}" for name in self._parts for run in self.root.names_in(name))
+        return [f"{self.root.path}/{part}" for part in written if part not in current]
+
+    def _newest_version(self) -> int:
+        """Versions have no gaps, so a galloping search finds the last without listing them all."""
+        version, stride = 0, 1
+        while stride:
+            if self.root.exists(_manifest_name(version + stride)):
+                version, stride = version + stride, stride * 2
+            else:
+                stride //= 2
+        return version
+
+
+def _manifest_name(version: int) -> str:
+    return f"{MANIFESTS}/{version:010d}.json"
+
+
+def open_output(spark: SparkSession, output_dir: str | None, job: str) -> Store:
+    """A job's output folder. Without `output_dir` it is a new one under the shared folder."""
+    return Store(spark, output_dir or scratch_folder(spark, job))
