@@ -14,18 +14,23 @@ ARN_PREFIX = "arn:"
 BARE_ACCOUNT_PATTERN = r"\A[0-9]+\z"
 
 
+def _field(arn: Column, number: int) -> Column:
+    """Like `split_part`, which would compile a regular expression for every row."""
+    return F.substring_index(F.substring_index(F.concat(arn, F.lit(":" * number)), ":", number), ":", -1)
+
+
 def region_field(arn: Column) -> Column:
     """The fourth field, or '' if it is missing."""
-    return F.split_part(arn, F.lit(":"), F.lit(4))
+    return _field(arn, 4)
 
 
 def account_field(arn: Column) -> Column:
     """The fifth field, or '' if it is missing."""
-    return F.split_part(arn, F.lit(":"), F.lit(5))
+    return _field(arn, 5)
 
 
 def is_bare_account(text: Column) -> Column:
-    return text.rlike(BARE_ACCOUNT_PATTERN)
+    return ~text.startswith(ARN_PREFIX) & text.rlike(BARE_ACCOUNT_PATTERN)
 
 
 def iam_arn(account: Column, rest: str) -> Column:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import getitem
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,14 +18,21 @@ class Json:
     """A place in a variant column. Nothing is copied until a value is asked for."""
 
     root: Column
-    path: str = "$"
+    start: str = "$"
+    names: tuple[str, ...] = ()
 
     def __getitem__(self, name: str) -> Json:
-        return Json(self.root, f"{self.path}.{name}")
+        return Json(self.root, self.start, (*self.names, name))
 
     def cast(self, data_type: str) -> Column:
-        """The value as `data_type`, or null if it is missing or has another shape."""
-        return F.try_variant_get(self.root, self.path, data_type)
+        """The value as `data_type`, or null if it is missing or has another shape.
+
+        Members are reached by a cast to nested structs, because Spark is several times slower to
+        follow a JSON path that leads nowhere, and most members of a statement are optional.
+        """
+        for name in reversed(self.names):
+            data_type = f"struct<`{name}`:{data_type}>"
+        return reduce(getitem, self.names, F.try_variant_get(self.root, self.start, data_type))
 
     def exists(self) -> Column:
         """Whether there is a value here, a JSON null included."""

@@ -48,7 +48,8 @@ def _rows(column: str, array: str) -> str:
 
 
 _GROUP, _USER = (f"try_variant_get(permission, '$.{name}')" for name in ("Group", "UserId"))
-_PRINCIPALS = _entries("try_variant_get(statement, '$.Principal.AWS')")
+_PRINCIPAL, _AWS = (f"try_variant_get(statement, '$.{path}')" for path in ("Principal", "Principal.AWS"))
+_PRINCIPALS = f"if(try_cast({_PRINCIPAL} AS STRING) = '*', array('*'), {_entries(_AWS)})"
 _STATEMENTS = _elements("try_variant_get(policy, '$.Statement')")
 
 # Each function's signature and definition. A definition may call the functions above it.

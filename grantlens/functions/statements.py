@@ -21,6 +21,11 @@ ACCOUNT_KEYS = ("aws:principalaccount", "aws:sourceaccount", "aws:sourceowner",
 ARN_KEYS = ("aws:principalarn", "aws:sourcearn")
 NARROWING_KEYS = {"StringEquals": ACCOUNT_KEYS + ARN_KEYS, "ArnEquals": ARN_KEYS}
 
+# Further keys: the caller's organization, a role's shared secret, and whom a service acts for.
+ORGANIZATION_KEY = "aws:principalorgid"
+EXTERNAL_ID_KEY = "sts:externalid"
+SOURCE_KEYS = ("aws:sourceaccount", "aws:sourcearn", "aws:sourceowner")
+
 
 class Statement:
     """Columns that describe one statement, given as a variant. Lists are never null."""
@@ -48,6 +53,11 @@ class Statement:
     def actions(self) -> Column:
         return self.json["Action"].entries()
 
+    @cached_property
+    def covers_every_action(self) -> Column:
+        """Whether some action stands for everything, or for everything in a service."""
+        return F.exists(self.actions, lambda action: (action == "*") | action.endswith(":*"))
+
     @cached_property
     def principals(self) -> Column:
         """The account principals in document order, whatever the effect."""
@@ -100,8 +110,12 @@ class Statement:
     @cached_property
     def grantees(self) -> Column:
         """The distinct accounts let in, once the condition has narrowed the principals."""
-        sides = F.array(self.principal_accounts, self.condition_accounts)
-        return F.when(self.allows, bind(sides, lambda side: _common_accounts(side[0], side[1]))).otherwise(F.array())
+
+        def narrowed(named: Column) -> Column:
+            common = bind(self.condition_accounts, lambda admitted: _common_accounts(named, admitted))
+            return F.when((F.size(named) > 0) & self.json["Condition"].is_object(), common).otherwise(named)
+
+        return F.when(self.allows, bind(self.principal_accounts, narrowed)).otherwise(F.array())
 
     @cached_property
     def granted_principals(self) -> Column:

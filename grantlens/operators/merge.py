@@ -54,10 +54,10 @@ def merge_tables(snapshot: Snapshot, updates: DataFrame) -> dict[str, DataFrame]
 def first_unused_id(*tables: DataFrame) -> int:
     """The start of a long run of ids that no column of `tables` holds: above them all if there is room.
 
-    Only the lowest and highest id of each of the 65,536 blocks of the id space are collected.
+    Only the lowest and highest id of each of the 32,768 blocks of positive ids are collected.
     """
     ids = union_all(table.select(F.explode(F.array(*table.columns)).alias("id")) for table in tables)
-    blocks = ids.groupBy(F.shiftright("id", ID_BLOCK_BITS)).agg(F.min("id"), F.max("id")).collect()
+    blocks = ids.where("id > 0").groupBy(F.shiftright("id", ID_BLOCK_BITS)).agg(F.min("id"), F.max("id")).collect()
     ceiling = LARGEST_ID
     for _, lowest, highest in [*sorted(blocks, reverse=True), (None, 0, 0)]:
         if ceiling - highest > 1 << ID_BLOCK_BITS:

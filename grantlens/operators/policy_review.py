@@ -14,7 +14,14 @@ from grantlens.functions.evaluation_order import bind
 from grantlens.functions.json_values import Json
 from grantlens.functions.labels import set_text
 from grantlens.functions.resources import is_role, or_unknown
-from grantlens.functions.statements import clause_entries, clauses_with_keys, statement_in
+from grantlens.functions.statements import (
+    EXTERNAL_ID_KEY,
+    ORGANIZATION_KEY,
+    SOURCE_KEYS,
+    clause_entries,
+    clauses_with_keys,
+    statement_in,
+)
 from grantlens.model import ANYONE, Relation
 from grantlens.operators.ownership import owned_resources, with_relation
 from grantlens.operators.statements import STATEMENT_KEY, allowed_principals, statements
@@ -23,11 +30,6 @@ from grantlens.scale.joins import lookup
 
 NO_ACTION = "(none)"
 
-# Condition keys, in lower case: the organization, a role's shared secret, and whom a service acts for.
-ORGANIZATION_KEY = "aws:principalorgid"
-EXTERNAL_ID_KEY = "sts:externalid"
-SOURCE_KEYS = ("aws:sourceaccount", "aws:sourcearn", "aws:sourceowner")
-
 
 def _outside_grants(attributes: DataFrame, resources: DataFrame, members: DataFrame, **details: Column) -> DataFrame:
     """One row per statement and public or external `account_id` that it grants, with `details`."""
@@ -112,8 +114,7 @@ def denied_grants(attributes: DataFrame) -> DataFrame:
     everyone is tallied under a null account and then added to each of the resource's grants.
     """
     statement = statement_in("statement")
-    every_action = F.exists(statement.actions, lambda action: (action == "*") | action.endswith(":*"))
-    blanket = statement.denies & ~statement.has_condition & every_action
+    blanket = statement.denies & ~statement.has_condition & statement.covers_every_action
     root_accounts = F.transform(
         statement.principals, lambda principal: F.regexp_replace(principal, r"(?s)\Aarn:aws:iam::(.*):root\z", "$1")
     )
@@ -140,12 +141,7 @@ def denied_grants(attributes: DataFrame) -> DataFrame:
 def unscoped_service_principals(attributes: DataFrame, resources: DataFrame) -> DataFrame:
     """The services that a statement lets in without saying for whose account or resource they may act."""
     statement = statement_in("statement")
-
-    def names_a_source(clause: Column) -> Column:
-        entries = Json(clause["value"]).entries()
-        return bind(entries, lambda sources: (F.size(sources) > 0) & ~F.array_contains(sources, ANYONE))
-
-    scoped = F.exists(clauses_with_keys(statement.clauses, SOURCE_KEYS), names_a_source)
+    scoped = F.exists(clauses_with_keys(statement.clauses, SOURCE_KEYS), _is_specific)
     services = F.array_distinct(statement.json["Principal"]["Service"].entries())
     unscoped = (
         statements(attributes)
@@ -157,6 +153,33 @@ def unscoped_service_principals(attributes: DataFrame, resources: DataFrame) ->
     return owned_resources(resources).select("resource_id", "arn", "service").join(unscoped, "resource_id")
 
 
+def federated_trust(attributes: DataFrame, resources: DataFrame) -> DataFrame:
+    """Per resource and identity provider that it trusts: whether every statement tests audience and subject."""
+    statement = statement_in("statement")
+
+    def tests(claim: str) -> Column:
+        return F.exists(statement.clauses, lambda clause: F.lower(clause["key"]).endswith(claim) & _is_specific(clause))
+
+    providers = F.array_distinct(statement.json["Principal"]["Federated"].entries())
+    trusted = (
+        statements(attributes)
+        .where(statement.allows)
+        .withColumn("identity_provider", F.explode(providers))
+        .groupBy("resource_id", "identity_provider")
+        .agg(
+            F.count("*").alias("statements"),
+            F.bool_and(tests(":aud")).alias("checks_audience"),
+            F.bool_and(tests(":sub")).alias("checks_subject"),
+        )
+    )
+    return owned_resources(resources).select("resource_id", "arn").join(trusted, "resource_id")
+
+
+def _is_specific(clause: Column) -> Column:
+    """Whether a condition's test has values, and the wildcard is not among them."""
+    return bind(Json(clause["value"]).entries(), lambda values: (F.size(values) > 0) & ~F.array_contains(values, ANYONE))
+
+
 def dangling_role_principals(attributes: DataFrame, resources: DataFrame) -> DataFrame:
     """The trusted roles that are missing from the inventory although their account was imported."""
     trusted = (

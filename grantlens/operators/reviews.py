@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from grantlens.functions.labels import set_text
 from grantlens.functions.resources import or_unknown
+from grantlens.model import Relation
+from grantlens.operators.crawl import newest_per, valid_grants
+from grantlens.operators.ownership import with_relation
 from grantlens.scale.execution import materialize
 from grantlens.scale.joins import lookup
 
@@ -35,6 +39,21 @@ def open_findings(decided: DataFrame) -> DataFrame:
     return decided.where(~F.col("verdict").eqNullSafe(INTENDED)).withColumn("review_state", state).drop("verdict")
 
 
+def stale_acceptances(feed: DataFrame, reviews: DataFrame, known_grants: DataFrame, members: DataFrame) -> DataFrame:
+    """The accepted ARNs whose newest, later record lets in outsiders that `known_grants` lacks."""
+    latest = newest_per(valid_grants(feed), "uri").withColumnsRenamed({"uri": "arn", "account_id": "owner_account"})
+    return (
+        accepted_findings(with_decision(latest, reviews))
+        .where(F.col("observed_at") > F.col("reviewed_at"))
+        .withColumn("account_id", F.explode("grants"))
+        .transform(with_relation, members)
+        .where(F.col("relation").isin(*Relation.OUTSIDE))
+        .join(known_grants.select("arn", "account_id").distinct(), ["arn", "account_id"], "anti")
+        .groupBy("arn", "review_id", "reviewed_at", "record_id", "observed_at")
+        .agg(set_text(F.collect_list("account_id")).alias("added_accounts"))
+    )
+
+
 def stratified_sample(findings: DataFrame, k: int, salt: str) -> DataFrame:
     """Per service and class, the `k` ARNs with the smallest SHA-256 of `salt` and the ARN.
 

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from grantlens.functions.access import class_counts
 from grantlens.functions.arns import region_field
-from grantlens.functions.evaluation_order import once
-from grantlens.functions.json_values import Json, read_json
 from grantlens.functions.resources import or_unknown
 from grantlens.model import TOTAL, Relation
 from grantlens.operators.ownership import member_accounts
+from grantlens.operators.tags import resource_tags
 from grantlens.scale.execution import materialize
 from grantlens.scale.joins import lookup
 from grantlens.scale.timelines import SlicedTimeline
@@ -69,22 +68,6 @@ def _risk_ranks(cards: DataFrame) -> DataFrame:
     )
 
 
-def resource_tags(attributes: DataFrame, **tags: str) -> DataFrame:
-    """One row per tagged `resource_id`, with a column for each of `tags`, given as column=tag name.
-
-    Names match in any case. A value is trimmed and in lower case; blank ones do not count, and
-    of several the one with the greatest attribute id wins.
-    """
-    name = F.lower("attr_name")
-    return (
-        attributes.where((F.col("type") == "Tag") & name.isin(*tags.values()))
-        .withColumn("value", once(F.lower(F.trim(read_json(F.col("attr_value"), Json.string)))))
-        .where(F.col("value") != "")
-        .groupBy("resource_id")
-        .agg(*(F.max_by("value", F.when(name == tag, F.col("id"))).alias(column) for column, tag in tags.items()))
-    )
-
-
 def count_by_team(policy_findings: DataFrame, attributes: DataFrame) -> DataFrame:
     """Class counts per team tag, and the number of accounts over which each team's findings lie."""
     return (

@@ -141,7 +141,7 @@ def trust_groups(inventory: DataFrame, members: DataFrame) -> DataFrame:
         .distinct()
     )
     degrees = ties.select(F.explode(F.array("src", "dst")).alias("node")).groupBy("node").agg(F.count("*").alias("neighbours"))
-    tied = _with_component_size(materialize(connected_components(ties)), "group_id", "group_size").join(degrees, "node")
+    tied = _with_component_size(connected_components(ties), "group_id", "group_size").join(degrees, "node")
     return (
         member_accounts(members)
         .join(tied.withColumnRenamed("node", "account_id"), "account_id", "left")

@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from grantlens.operators import sketches
-from grantlens.plans.history import readings_in
+from grantlens.operators.crawl import readings
 from grantlens.sinks.store import open_output
+from grantlens.sources.files import read_crawl
 from grantlens.sources.snapshot import read_snapshot
 
 WEEKLY_SUMMARIES = "weekly_summaries"
@@ -16,8 +17,9 @@ WEEKLY_SUMMARIES = "weekly_summaries"
 
 def approx_distinct_grantees(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Estimate the distinct exposed resources and outsiders, from stored weekly sketches that can be merged."""
+    classed = readings(read_crawl(spark, data_dir), read_snapshot(spark, data_dir).members)
     with open_output(spark, output_dir, "approx_distinct_grantees") as output:
-        output.replace(WEEKLY_SUMMARIES, sketches.weekly_summaries(readings_in(spark, data_dir)))
+        output.replace(WEEKLY_SUMMARIES, sketches.weekly_summaries(classed))
     return sketches.estimate_distinct(output.read(WEEKLY_SUMMARIES))
 
 
@@ -31,4 +33,5 @@ def approx_policy_size_quantiles(
 
 def frequent_grantees(spark: SparkSession, data_dir: str, min_share: float = 0.005, margin: float = 0.001) -> DataFrame:
     """Find the outsiders behind `min_share` or more of all outside grants in the feed, with estimated counts."""
-    return sketches.frequent_outsiders(readings_in(spark, data_dir), min_share, margin)
+    classed = readings(read_crawl(spark, data_dir), read_snapshot(spark, data_dir).members)
+    return sketches.frequent_outsiders(classed, min_share, margin)

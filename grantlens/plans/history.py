@@ -23,8 +23,7 @@ HISTORY = "history"
 REGISTER = "register"
 
 
-def readings_in(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The classed readings of a data folder's crawl feed."""
+def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings(read_crawl(spark, data_dir), read_snapshot(spark, data_dir).members)
 
 
@@ -40,12 +39,12 @@ def _public_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crawl_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class every valid crawl record and list its grants and outsiders."""
-    return flat_readings(readings_in(spark, data_dir)).drop("received_at")
+    return flat_readings(_readings(spark, data_dir)).drop("received_at")
 
 
 def exposure_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each resource's successive states of access, each with the period in which it held."""
-    versions = _per_uri(read_crawl(spark, data_dir), readings_in(spark, data_dir), history.versions)
+    versions = _per_uri(read_crawl(spark, data_dir), _readings(spark, data_dir), history.versions)
     with open_output(spark, output_dir, "exposure_history") as output:
         output.replace(HISTORY, versions)
     return output.read(HISTORY)
@@ -53,12 +52,12 @@ def exposure_history(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def exposure_as_of(spark: SparkSession, data_dir: str, moment: datetime = INCIDENT_TIME) -> DataFrame:
     """Go back to `moment`: what was exposed, and what of that nobody could know because records were late."""
-    return history.exposure_as_of(readings_in(spark, data_dir), moment)
+    return history.exposure_as_of(_readings(spark, data_dir), moment)
 
 
 def daily_exposure_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the resources in each class and service as every day ends, with the change since the day before."""
-    return history.daily_trend(readings_in(spark, data_dir))
+    return history.daily_trend(_readings(spark, data_dir))
 
 
 def grant_changes(spark: SparkSession, data_dir: str) -> DataFrame:

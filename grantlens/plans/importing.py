@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +19,11 @@ from grantlens.operators.statements import normalize_policies
 from grantlens.plans.audit import DEFAULT_OPTIONS, AuditOptions, audit
 from grantlens.plans.common import metadata_of
 from grantlens.scale.execution import concurrently, materialize
+from grantlens.sinks.filesystem import Folder
 from grantlens.sinks.quarantine import CRAWL_QUARANTINE, quarantine
 from grantlens.sinks.store import Store, open_output
+from grantlens.sources.cloud_api import CloudApi
+from grantlens.sources.crawler import crawl
 from grantlens.sources.files import check_parquet_columns, read_crawl, read_table, table_path
 from grantlens.sources.schemas import (
     ATTRIBUTES,
@@ -87,6 +91,27 @@ def snapshot_import(
     return describe_merge(snapshot, Snapshot(spark, merged.read), updates)
 
 
+def crawl_accounts(
+    spark: SparkSession,
+    data_dir: str,
+    connect: Callable[[], CloudApi],
+    crawl_path: str,
+    catalog: Catalog = SUPPORTED_RESOURCES,
+    callers: int | None = None,
+) -> DataFrame:
+    """Crawl the snapshot's member accounts through the API that `connect` opens, and add to the feed.
+
+    The new records are appended to the folder `crawl_path` and returned. `callers` bounds the
+    parallel connections, which keeps the crawl within the provider's rate limits.
+    """
+    has_records = Folder(spark, crawl_path).exists(".")
+    last_id = read_table(spark, crawl_path, CRAWL_RECORDS).agg(F.max("record_id")).first()[0] if has_records else None
+    members = read_snapshot(spark, data_dir).members
+    records = crawl(members, connect, catalog, (last_id or 0) + 1, callers or spark.sparkContext.defaultParallelism)
+    records.write.mode("append").parquet(crawl_path)
+    return records
+
+
 def crawl_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give each crawl record a verdict, store the valid ones once each and quarantine the others."""
     feed = read_crawl(spark, data_dir)

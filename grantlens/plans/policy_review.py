@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from grantlens.operators import policy_review
+from grantlens.operators.evaluation import RequestContext, evaluate_policies
 from grantlens.plans.common import metadata_of
 from grantlens.sources.snapshot import read_snapshot
 
@@ -45,6 +46,12 @@ def unscoped_service_principals(spark: SparkSession, data_dir: str) -> DataFrame
     return policy_review.unscoped_service_principals(snapshot.attributes, snapshot.resources)
 
 
+def federated_trust(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List trusted identity providers; without a check of audience and subject, any of their users gets in."""
+    snapshot = read_snapshot(spark, data_dir)
+    return policy_review.federated_trust(snapshot.attributes, snapshot.resources)
+
+
 def dangling_role_principals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find leftover trust in roles that have been deleted from an imported account."""
     snapshot = read_snapshot(spark, data_dir)
@@ -55,3 +62,16 @@ def statement_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group statements by shape, so that a common one is approved once and attention goes to the rare."""
     snapshot = read_snapshot(spark, data_dir)
     return policy_review.statement_templates(snapshot.attributes, snapshot.resources)
+
+
+def full_policy_evaluation(
+    spark: SparkSession, data_dir: str, organization: str | None = None, context: RequestContext | None = None
+) -> DataFrame:
+    """Decide per resource, account and action whether the policies allow it, deny it or make it conditional.
+
+    Unlike the audit, this honours Deny, NotPrincipal, NotAction, NotResource, patterns and every
+    condition operator. Conditions stay undecided unless they test the caller, the `organization`
+    id, or a key whose values are given in `context`, such as {"aws:SecureTransport": ["true"]}.
+    """
+    snapshot = read_snapshot(spark, data_dir)
+    return evaluate_policies(snapshot.attributes, snapshot.resources, snapshot.members, organization, context or {})

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from grantlens.functions.access import is_exposed
 from grantlens.operators import reviews
+from grantlens.operators.documents import parse_documents
+from grantlens.operators.inventory import owned_grants
 from grantlens.operators.report import in_report_order_per_owner
 from grantlens.plans.common import audited_findings, org_wide_findings
 from grantlens.scale.execution import materialize
 from grantlens.sinks.store import open_output
-from grantlens.sources.files import read_reviews
+from grantlens.sources.files import read_crawl, read_reviews
 from grantlens.sources.snapshot import read_snapshot
 
 SUPPRESSED_FINDINGS = "suppressed_findings"
@@ -30,6 +32,14 @@ def open_findings(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return reviews.open_findings(decided).select(*queue.columns, "review_state", "review_id", "reviewed_at")
 
 
+def stale_acceptances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find accepted findings that need a new review, because the resource has gained outsiders since the snapshot."""
+    snapshot = read_snapshot(spark, data_dir)
+    known = owned_grants(snapshot.resources, *parse_documents(snapshot))
+    feed = read_crawl(spark, data_dir)
+    return reviews.stale_acceptances(feed, read_reviews(spark, data_dir), known, snapshot.members)
+
+
 def review_sample(spark: SparkSession, data_dir: str, k: int = 25, salt: str = "audit:") -> DataFrame:
     """Draw `k` findings per service and class for spot checks, in a way that anyone can repeat from `salt`."""
     return reviews.stratified_sample(audited_findings(read_snapshot(spark, data_dir)), k, salt)

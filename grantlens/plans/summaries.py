@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from grantlens.operators import summaries
+from grantlens.operators import summaries, tags
 from grantlens.operators.documents import parse_documents, parse_policies
 from grantlens.operators.findings import all_findings, policy_findings
 from grantlens.operators.inventory import grant_inventory
@@ -35,3 +37,12 @@ def exposure_by_team(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = read_snapshot(spark, data_dir)
     findings = policy_findings(parse_policies(snapshot.attributes), snapshot.resources, snapshot.members, owner=None)
     return summaries.count_by_team(findings, snapshot.attributes)
+
+
+def sensitive_data_exposure(
+    spark: SparkSession, data_dir: str, data_classes: Sequence[str] = ("restricted",)
+) -> DataFrame:
+    """Single out the exposed resources that are tagged as holding sensitive data, with the team to call."""
+    snapshot = read_snapshot(spark, data_dir)
+    findings = policy_findings(parse_policies(snapshot.attributes), snapshot.resources, snapshot.members, owner=None)
+    return tags.sensitive_findings(findings, snapshot.attributes, data_classes)

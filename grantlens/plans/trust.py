@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grantlens.operators import trust
+from grantlens.operators import tags, trust
 from grantlens.operators.documents import parse_policies, parse_shares, share_texts
 from grantlens.operators.inventory import grant_inventory
 from grantlens.plans.common import inventory_of
@@ -36,6 +36,12 @@ def role_trust_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     return trust.role_rings(_role_graph(read_snapshot(spark, data_dir)))
 
 
+def cross_environment_trust(spark: SparkSession, data_dir: str, protected: str = "prod") -> DataFrame:
+    """Find production resources that trust a role tagged with a less guarded environment."""
+    snapshot = read_snapshot(spark, data_dir)
+    return tags.cross_environment_trust(snapshot.attributes, snapshot.resources, protected)
+
+
 def account_trust_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the members that role trust connects; only different groups are isolated from each other."""
     snapshot = read_snapshot(spark, data_dir)

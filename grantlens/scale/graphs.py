@@ -2,15 +2,14 @@
 
 None of them limits the depth. State is checkpointed every few steps, which keeps plans short and
 lets a job carry on after losing an executor. Messages are aggregated before they are shuffled,
-and a node with very many edges is split by the skew-aware `lookup`.
+and a node with very many edges is split like any skewed join key.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from grantlens.scale.execution import materialize, union_all
@@ -19,30 +18,39 @@ from grantlens.scale.joins import flag_matches, lookup
 STEPS_PER_CHECKPOINT = 4
 
 
+def _step(
+    arcs: DataFrame, *received: Column, sends: Column | None = None, per: Sequence[str] = ()
+) -> Callable[[DataFrame], DataFrame]:
+    """One step of an algorithm: state rows move along `arcs` where `sends` holds, and each `node` aggregates them.
+
+    Equality is null-safe for the same reason as in `lookup`.
+    """
+    along = [F.col("node").eqNullSafe(F.col("src")), *([] if sends is None else [sends])]
+    receiver = F.col("dst").alias("node")
+    return lambda state: state.join(arcs, along).groupBy(*per, receiver).agg(*received)
+
+
+def _advance(state: DataFrame, step: Callable[[DataFrame], DataFrame], steps: int = STEPS_PER_CHECKPOINT) -> DataFrame:
+    for _ in range(steps):
+        state = step(state)
+    return materialize(state)
+
+
 def _settle(state: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply `step` until it marks no row as `changed`."""
     while True:
-        for _ in range(STEPS_PER_CHECKPOINT):
-            state = step(state)
-        state = materialize(state)
+        state = _advance(state, step)
         if state.where("changed").isEmpty():
             return state.drop("changed")
 
 
-def _send(state: DataFrame, arcs: DataFrame) -> DataFrame:
-    """Move each row of `state` from its `node` along every arc that starts there."""
-    return lookup(state.withColumnRenamed("node", "src"), arcs, "src").withColumnRenamed("dst", "node").drop("src")
-
+def _prioritized_nodes(edges: DataFrame) -> DataFrame:
+    """Every `node` on an edge with a pseudo-random `priority`, so that no naming is a worst case.
 
-def _arc(src: Column | str, dst: Column | str, **details: object) -> Column:
-    ends = (F.col(end) if isinstance(end, str) else end for end in (src, dst))
-    fields = {**dict(zip(("src", "dst"), ends, strict=True)), **details}
-    return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
-
-
-def _priority(node: str, attempt: int) -> Column:
-    """A pseudo-random total order on nodes, so that names in sorted order are not a worst case."""
-    return F.struct(F.xxhash64(node, F.lit(str(attempt))).alias("lot"), F.col(node).alias("name"))
+    No two are equal, because xxhash64 maps 64-bit integers one to one.
+    """
+    nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+    return materialize(nodes.withColumn("priority", F.xxhash64(F.monotonically_increasing_id())))
 
 
 def breadth_first(edges: DataFrame, starts: DataFrame, per: Sequence[str] = ()) -> DataFrame:
@@ -52,143 +60,142 @@ def breadth_first(edges: DataFrame, starts: DataFrame, per: Sequence[str] = ())
     is carried along: a node gets the smallest value among its nearest starts.
     """
     carried = [name for name in starts.columns if name not in (*per, "node")]
-    stays = edges.select(F.col("dst").alias("node")).union(starts.select("node")).distinct()
-    arcs = materialize(
-        edges.select("src", "dst", F.lit(1).alias("length")).union(stays.select("node", "node", F.lit(0)))
+    # A reached node keeps its row by sending it to itself over an arc of length 0.
+    loops = edges.select("dst").union(starts.select("node")).distinct().select("dst", "dst", F.lit(0))
+    arcs = materialize(edges.select("src", "dst", F.lit(1).alias("length")).union(loops))
+
+    hops = F.col("hops") + F.col("length")
+    step = _step(
+        arcs,
+        F.min(hops).alias("hops"),
+        *(F.min(F.struct(hops, *carried))[name].alias(name) for name in carried),
+        (F.min("length") > 0).alias("changed"),
+        sends=F.col("changed") | (F.col("length") == 0),
+        per=per,
     )
-
-    def step(reached: DataFrame) -> DataFrame:
-        best = F.min(F.struct((F.col("hops") + F.col("length")).alias("hops"), *carried))
-        return (
-            _send(reached, arcs)
-            .where(F.col("changed") | (F.col("length") == 0))
-            .groupBy(*per, "node")
-            .agg(
-                F.min(F.col("hops") + F.col("length")).alias("hops"),
-                *(best[name].alias(name) for name in carried),
-                (F.min("length") > 0).alias("changed"),
-            )
-        )
-
     return _settle(starts.withColumns({"hops": F.lit(0).cast("long"), "changed": F.lit(True)}), step)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """A `component` label for every `node` on an edge, ignoring direction.
+    """A `component` label for every `node` on one of the materialized `edges`, ignoring direction.
 
-    Each pass merges the nodes that see the same highest-priority node a few steps away, which
-    shrinks even a long chain by a constant factor. So the passes are logarithmic in number.
+    Each pass merges the nodes that see the same highest priority a few steps away, which shrinks
+    even a long chain by a constant factor. So the passes are logarithmic in number.
     """
-    links = materialize(edges.select("src", "dst"))
-    labels = links.select(F.explode(F.array("src", "dst")).alias("node")).distinct().withColumn("component", F.col("node"))
-    both_ways = F.array(_arc("src", "dst"), _arc("dst", "src"), _arc("src", "src"), _arc("dst", "dst"))
-    for attempt in count():
-        if links.isEmpty():
-            break
-        arcs = links.select(F.inline(both_ways))
-        leaders = arcs.groupBy(F.col("dst").alias("node")).agg(F.min(_priority("src", attempt)).alias("leader"))
-        for _ in range(STEPS_PER_CHECKPOINT - 1):
-            leaders = _send(leaders, arcs).groupBy("node").agg(F.min("leader").alias("leader"))
-        merged = materialize(leaders.select("node", "leader.name"))
-
-        labels = _renamed(labels, "component", merged)
-        contracted = _renamed(_renamed(links, "src", merged), "dst", merged)
-        links = materialize(contracted.where(F.col("src") != F.col("dst")).distinct())
-    return labels
-
+    return _merge_neighbourhoods(edges, _prioritized_nodes(edges))
+
+
+def _merge_neighbourhoods(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    ends = F.array("src", "dst")
+    # From either end of an edge to either end, so that a node also hears from itself.
+    arcs = edges.select(F.explode(ends).alias("src"), ends.alias("ends")).withColumn("dst", F.explode("ends"))
+    groups = _advance(nodes, _step(arcs, F.max("priority").alias("priority"))).toDF("node", "component")
+    between_groups = materialize(
+        edges.transform(lookup, groups.toDF("src", "from_group"), "src")
+        .transform(lookup, groups.toDF("dst", "to_group"), "dst")
+        .select(F.col("from_group").alias("src"), F.col("to_group").alias("dst"))
+        .where(F.col("src") != F.col("dst"))
+        .distinct()
+    )
+    if between_groups.isEmpty():
+        return groups
 
-def _renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
-    """Replace the nodes in `column` that have a new `name` in `names`."""
-    found = lookup(rows, names.withColumnRenamed("node", column), column, "left")
-    return found.withColumn(column, F.coalesce("name", column)).drop("name")
+    reshuffled = groups.select("component", F.xxhash64("component")).toDF("node", "priority").distinct()
+    merged = _merge_neighbourhoods(between_groups, reshuffled).toDF("component", "merged")
+    return lookup(groups, merged, "component", "left").select("node", F.coalesce("merged", "component").alias("component"))
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
     """A `component` label that exactly the nodes which can reach each other share.
 
-    Every `node` on a cycle of two or more has a row; a node on none may have one of its own.
+    Every `node` on a cycle of two or more of the materialized `edges` has a row; a node on none
+    may have one of its own.
 
-    Each pass finds every node's highest-priority ancestor and descendant. Where they are the same
-    node, the component is complete. An edge whose ends disagree on either lies on no cycle and is
-    dropped, so the rest falls into independent pieces that the next pass handles all at once.
+    Each pass finds the highest priority among every node's ancestors and among its descendants.
+    Where the two agree, the component is complete. An edge whose ends differ in either lies on no
+    cycle and is dropped, so the rest falls into pieces that the next pass handles all at once.
     """
-    links = materialize(edges.select("src", "dst").where(F.col("src") != F.col("dst")))
-    found = [links.limit(0).toDF("node", "component")]
-    for attempt in count():
+    links = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
+    nodes, found = _prioritized_nodes(links), []
+    complete = F.col("ancestor") == F.col("descendant")
+    while True:
+        marks = _highest_relatives(links, nodes)
+        found.append(marks.where(complete).select("node", F.col("ancestor").alias("component")))
+        rest = marks.where(~complete)
+        pieces = rest.select("node", "ancestor", "descendant")
+        links = materialize(
+            links.transform(lookup, pieces.withColumnRenamed("node", "src"), "src")
+            .transform(lookup, pieces.withColumnRenamed("node", "dst"), ["dst", "ancestor", "descendant"])
+            .select("src", "dst")
+        )
         if links.isEmpty():
-            break
-        marks = _extreme_relatives(links, attempt)
-        complete = F.col("ancestor") == F.col("descendant")
-        found.append(marks.where(complete).select("node", F.col("ancestor.name").alias("component")))
-        rest = marks.where(~complete).select("node", F.struct("ancestor", "descendant").alias("piece"))
-        from_rest = lookup(links, rest.withColumnRenamed("node", "src"), "src")
-        links = materialize(lookup(from_rest, rest.withColumnRenamed("node", "dst"), ["dst", "piece"]).drop("piece"))
-    return union_all(found)
+            return union_all(found)
+        nodes = rest.select("node", F.xxhash64("priority").alias("priority"))
 
 
-def _extreme_relatives(links: DataFrame, attempt: int) -> DataFrame:
-    """Each node's highest-priority `ancestor` and `descendant`, itself included.
+def _highest_relatives(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The highest priority of each node's `ancestor`s and `descendant`s, itself included.
 
     On the way, nodes that no remaining node leads to, or that lead to none, are dropped.
     """
-    down, up, stay = 1, -1, 0
-    ways = [_arc("src", "dst", way=down), _arc("dst", "src", way=up), _arc("dst", "dst", way=stay)]
-    arcs = links.select(F.inline(F.array(*ways)))
+    arcs = (
+        links.select("src", "dst", F.lit("down").alias("way"))
+        .union(links.select("dst", "src", F.lit("up")))
+        .union(nodes.select("node", "node", F.lit("stay")))
+    )
     way = F.col("way")
 
-    def step(marks: DataFrame) -> DataFrame:
-        ancestor = F.min(F.when(way != up, F.col("ancestor")))
-        descendant = F.min(F.when(way != down, F.col("descendant")))
-        before = F.min(F.when(way == stay, F.struct("ancestor", "descendant")))
-        alive = F.bool_or(way == down) & F.bool_or(way == up)
-        changed = ~alive | (ancestor != before["ancestor"]) | (descendant != before["descendant"])
-        return (
-            _send(marks.where("alive"), arcs)
-            .groupBy("node")
-            .agg(
-                ancestor.alias("ancestor"),
-                descendant.alias("descendant"),
-                (before.isNotNull() & alive).alias("alive"),
-                (before.isNotNull() & changed).alias("changed"),
-            )
-        )
-
-    own = _priority("node", attempt)
-    nodes = links.select(F.col("dst").alias("node")).distinct()
-    return _settle(nodes.withColumns({"ancestor": own, "descendant": own, "alive": F.lit(True)}), step).where("alive")
+    def own(column: str) -> Column:
+        return F.max(F.when(way == "stay", F.col(column)))
+
+    ancestor = F.max(F.when(way != "up", F.col("ancestor")))
+    descendant = F.max(F.when(way != "down", F.col("descendant")))
+    was_alive, connected = F.bool_or(way == "stay"), F.bool_or(way == "down") & F.bool_or(way == "up")
+    changed = ~connected | (ancestor > own("ancestor")) | (descendant > own("descendant"))
+    step = _step(
+        arcs,
+        own("priority").alias("priority"),
+        ancestor.alias("ancestor"),
+        descendant.alias("descendant"),
+        (was_alive & connected).alias("alive"),
+        (was_alive & changed).alias("changed"),
+        sends=F.col("alive"),
+    )
+    start = nodes.withColumns({"ancestor": F.col("priority"), "descendant": F.col("priority"), "alive": F.lit(True)})
+    return _settle(start, step).where("alive")
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """The `score` of every `node` on an edge, where edges also have a `weight`.
 
-    A node without edges spreads its score over all nodes. That total is kept in one further node,
-    the pool, whose name is null: whatever flows into such a node also flows into the pool, and
-    the pool has an arc to every node. An iteration is then a join and a sum, with no global step.
+    A node without outgoing edges spreads its score over all nodes. The total of those scores is
+    kept in one further node, the pool, whose name is null: whatever flows into such a node also
+    flows into the pool, and the pool has an arc to every node. An iteration is then one join and
+    one sum, with no global step in between.
     """
     edges = materialize(edges.select("src", "dst", "weight"))
     ends = edges.select("src", "weight").union(edges.select("dst", F.lit(0)))
     nodes = materialize(ends.groupBy("src").agg(F.sum("weight").alias("outflow")))
-    size = nodes.count() or 1
-    pool = F.lit(None).cast("string")
-    dead_ends = nodes.where(F.col("outflow") == 0)
-
-    along_edges = lookup(edges, nodes, "src").select(
-        "src", "dst", (damping * F.col("weight") / F.col("outflow")).alias("share"), F.lit(0.0).alias("base")
-    )
-    from_pool = nodes.select(pool, "src", F.lit(damping / size), F.lit((1 - damping) / size))
-    keeps_pool = edges.sparkSession.range(1, numPartitions=1).select(pool, pool, F.lit(0.0), F.lit(0.0))
-    targets = F.when(F.col("dead_end"), F.array("dst", pool)).otherwise(F.array("dst"))
+    dead_ends = nodes.where(F.col("outflow") == 0).select(F.col("src").alias("dst"))
+    even_share = 1 / max(nodes.count(), 1)
+    pool, zero, one_row = F.lit(None), F.lit(0.0), edges.sparkSession.range(1, numPartitions=1)
+
+    # An arc passes on `share` of its source's score, plus a fixed `base`.
+    share = damping * F.col("weight") / F.col("outflow")
+    along_edges = lookup(edges, nodes, "src").select("src", "dst", share.alias("share"), zero.alias("base"))
+    from_pool = nodes.select(pool, "src", F.lit(damping * even_share), F.lit((1 - damping) * even_share))
+    receivers = F.when(F.col("dead_end"), F.array("dst", pool)).otherwise(F.array("dst"))
     arcs = materialize(
-        flag_matches(along_edges.union(from_pool), dead_ends.select(F.col("src").alias("dst")), "dead_end")
-        .select("src", F.explode(targets).alias("dst"), "share", "base")
-        .union(keeps_pool)
+        flag_matches(along_edges.union(from_pool), dead_ends, "dead_end")
+        .select("src", F.explode(receivers).alias("dst"), "share", "base")
+        .union(one_row.select(pool, pool, zero, zero))
+        .groupBy("src", "dst")
+        .agg(F.sum("share").alias("share"), F.sum("base").alias("base"))
     )
 
-    holders = nodes.select(F.col("src").alias("node")).union(dead_ends.select(pool)).withColumn("score", F.lit(1 / size))
-    scores = holders.union(keeps_pool.toDF(*arcs.columns).select("src", "share")).groupBy("node").agg(F.sum("score").alias("score"))
-    for iteration in range(1, iterations + 1):
-        received = F.sum(F.col("score") * F.col("share") + F.col("base"))
-        scores = _send(scores, arcs).groupBy("node").agg(received.alias("score"))
-        if iteration % STEPS_PER_CHECKPOINT == 0:
-            scores = materialize(scores)
+    step = _step(arcs, F.sum(F.col("score") * F.col("share") + F.col("base")).alias("score"))
+    pooled = dead_ends.agg(pool, F.count("*") * even_share)
+    scores = nodes.select(F.col("src").alias("node"), F.lit(even_share).alias("score")).union(pooled)
+    for done in range(0, iterations, STEPS_PER_CHECKPOINT):
+        scores = _advance(scores, step, min(STEPS_PER_CHECKPOINT, iterations - done))
     return scores.where(F.col("node").isNotNull())

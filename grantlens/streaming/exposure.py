@@ -51,9 +51,10 @@ def stream_current_exposure(
 ) -> DataFrame:
     """Keep one live finding per resource, from its newest reading; it goes once that grants nothing."""
     members = read_snapshot(spark, data_dir).members
+    columns = ("uri", "record_id", "account_id", "service", "observed_at", "grants", "outsiders", "access")
 
     def upsert(batch: DataFrame, store: Store) -> None:
-        LATEST_READINGS.add(store, readings(batch, members).drop("received_at"))
+        LATEST_READINGS.add(store, readings(batch, members).select(*columns))
 
     output = open_output(spark, output_dir, "stream_current_exposure")
     return current_findings(follow_feed(data_dir, output, upsert, pace))
