@@ -18,9 +18,9 @@ from grantlens.plans.importing import import_and_audit
 from grantlens.session import build_session
 from grantlens.sinks.html_report import INDEX
 from grantlens.sinks.quarantine import QUARANTINE
-from grantlens.sinks.store import Store
 from grantlens.sources.database import Database
 from grantlens.sources.files import FILE_FORMATS
+from grantlens.storage.store import Store
 from grantlens.streaming.feed import Pace
 
 PASSWORD_VARIABLE = "GRANTLENS_DATABASE_PASSWORD"

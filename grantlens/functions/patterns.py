@@ -10,20 +10,31 @@ def is_pattern(text: Column) -> Column:
     return text.contains("*") | text.contains("?")
 
 
+def _stem(pattern: Column) -> Column:
+    """The text before the first wildcard."""
+    return F.substring_index(F.substring_index(pattern, "*", 1), "?", 1)
+
+
 def matches(text: Column, pattern: Column) -> Column:
-    """Whether `text` fits `pattern`, in which * stands for any characters and ? for one."""
+    """Whether `text` fits `pattern`, in which * stands for any characters and ? for one.
+
+    LIKE compiles a regular expression for every row, so the two common cases go without it.
+    """
     as_like = F.translate(F.regexp_replace(pattern, r"[\\%_]", r"\\$0"), "*?", "%_")
-    return F.when(is_pattern(pattern), F.like(text, as_like)).otherwise(text == pattern)
+    return (
+        F.when(~is_pattern(pattern), text == pattern)
+        .when(pattern == F.concat(_stem(pattern), F.lit("*")), text.startswith(_stem(pattern)))
+        .otherwise(F.like(text, as_like))
+    )
 
 
 def covers(pattern: Column, wanted: Column) -> Column:
     """Whether `pattern` matches all that `wanted`, itself maybe a pattern, does; null if perhaps a part."""
-    stem, wanted_stem = (F.regexp_extract(text, r"^[^*?]*", 0) for text in (pattern, wanted))
+    stem, wanted_stem = _stem(pattern), _stem(wanted)
     one_for_many = pattern.contains("?") & wanted.contains("*") & (pattern != wanted)
-    may_overlap = F.when(is_pattern(pattern), stem.startswith(wanted_stem) | wanted_stem.startswith(stem)).otherwise(
-        matches(pattern, wanted)
-    )
-    return F.when(matches(wanted, pattern) & ~one_for_many, True).when(~(is_pattern(wanted) & may_overlap), False)
+    stems_agree = stem.startswith(wanted_stem) | wanted_stem.startswith(stem)
+    may_overlap = is_pattern(wanted) & F.when(is_pattern(pattern), stems_agree).otherwise(matches(pattern, wanted))
+    return F.when(matches(wanted, pattern) & ~one_for_many, True).when(~may_overlap, False)
 
 
 def in_network(address: Column, network: Column) -> Column:
@@ -38,8 +49,11 @@ def _address_bits(address: Column) -> Column:
     """An address as a text of zeros and ones."""
 
     def bits(groups: Column, separator: str, base: int, width: int) -> Column:
-        numbers = F.array_remove(F.split(groups, separator), "")
-        return F.array_join(F.transform(numbers, lambda n: F.lpad(F.conv(F.right(n, F.lit(4)), base, 2), width, "0")), "")
+        def binary(number: Column) -> Column:
+            # No group of an address has more digits, and conv fails on a number that overflows.
+            return F.lpad(F.conv(F.right(number, F.lit(4)), base, 2), width, "0")
+
+        return F.array_join(F.transform(F.array_remove(F.split(groups, separator), ""), binary), "")
 
     before_gap, after_gap = (bits(F.split_part(address, F.lit("::"), F.lit(side)), ":", 16, 16) for side in (1, 2))
     version_6 = F.concat(F.rpad(before_gap, 128 - F.length(after_gap), "0"), after_gap)

@@ -40,6 +40,7 @@ RequestContext = Mapping[str, Sequence[str]]
 ANY_MEMBER = "(members)"
 STAND_INS = (ANYONE, ANY_MEMBER)
 CALLER_COLUMNS = ("resource_id", "arn", "owner_account", "account_id", "in_org")
+ACTION_ELEMENT = ("resource_id", "allows", "actions", "not_action")
 CALLER_KEYS = ACCOUNT_KEYS + ARN_KEYS
 TALLIES = ("sure_allows", "possible_allows", "sure_denials", "possible_denials")
 
@@ -56,10 +57,10 @@ def evaluate_policies(
     Accounts are never paired with statements that do not name them. Such statements are tallied
     once, for the two stand-ins, and a named account only tallies how it fares differently.
     """
-    rules = materialize(_rules(_per_caller(attributes, organization, context), resources, members))
-    named_actions = F.when(F.col("not_action"), F.array_append("actions", "*")).otherwise(F.col("actions"))
-    actions = rules.select("resource_id", F.explode(named_actions).alias("action")).distinct()
-    tallies = materialize(_tally(lookup(rules, actions, "resource_id")))
+    # Evaluating takes far longer than joining, so a resource with very many statements is spread out again.
+    placed = _statement_parts(attributes).join(owned_resources(resources), "resource_id").hint("rebalance")
+    rules = materialize(_rules(_per_caller(placed, organization, context), members))
+    tallies = materialize(_tally(lookup(rules, _concerned_actions(rules), ACTION_ELEMENT)))
 
     key = ("resource_id", "action", "in_org")
     baselines = tallies.where(_stands_in()).select(*key, F.struct(*TALLIES).alias("baseline"))
@@ -114,7 +115,7 @@ def _statement_parts(attributes: DataFrame) -> DataFrame:
     return effective.select("resource_id", once(parts).alias("parts")).select("resource_id", "parts.*")
 
 
-def _per_caller(attributes: DataFrame, organization: str | None, context: RequestContext) -> DataFrame:
+def _per_caller(placed: DataFrame, organization: str | None, context: RequestContext) -> DataFrame:
     """One row per statement and caller that it names, stand-ins included.
 
     `applies` says whether the statement takes in that caller, and `unnamed` whether it takes in one
@@ -128,15 +129,14 @@ def _per_caller(attributes: DataFrame, organization: str | None, context: Reques
     )
     named = F.filter(mentioned, lambda account: (account != "") & ~is_pattern(account))
     for_any_caller = F.struct(
-        _holds_in_context(tests, context).alias("in_context"),
+        (_reaches_resource() & _holds_in_context(tests, context)).alias("relevant"),
         _holds_for_organization(tests, organization, is_member=True).alias("for_members"),
         _holds_for_organization(tests, organization, is_member=False).alias("for_outsiders"),
         _takes_in(F.lit(ANY_MEMBER), caller_tests).alias("unnamed"),
     )
     applies = F.when(_stands_in(), F.col("general.unnamed")).otherwise(_takes_in(F.col("account_id"), caller_tests))
     return (
-        _statement_parts(attributes)
-        .withColumn("general", once(for_any_caller))
+        placed.withColumn("general", once(for_any_caller))
         .withColumn("account_id", F.explode(F.array_union(named, F.lit(list(STAND_INS)))))
         .withColumn("applies", once(applies))
         .select("*", "general.*")
@@ -144,13 +144,13 @@ def _per_caller(attributes: DataFrame, organization: str | None, context: Reques
     )
 
 
-def _rules(per_caller: DataFrame, resources: DataFrame, members: DataFrame) -> DataFrame:
-    """Work the resource and the caller's membership into both verdicts, and count the alike `statements`."""
+def _rules(per_caller: DataFrame, members: DataFrame) -> DataFrame:
+    """Work everything else that a statement depends on into both verdicts, and count alike `statements`."""
     in_org = F.col("in_org") | (F.col("account_id") == ANY_MEMBER)
     in_organization = F.when(in_org, F.col("for_members")).otherwise(F.col("for_outsiders"))
     return (
-        with_membership(per_caller.join(owned_resources(resources), "resource_id"), members)
-        .withColumns({"in_org": in_org, "otherwise": F.col("in_context") & in_organization & _reaches_resource()})
+        with_membership(per_caller, members)
+        .withColumns({"in_org": in_org, "otherwise": F.col("relevant") & in_organization})
         .withColumns({name: F.col(name) & F.col("otherwise") for name in ("applies", "unnamed")})
         .groupBy(*CALLER_COLUMNS, "allows", "actions", "not_action", "applies", "unnamed")
         .agg(F.count("*").alias("statements"))
@@ -211,11 +211,20 @@ def _reaches_resource() -> Column:
     return F.coalesce(listed != F.col("not_resource"), F.when(F.col("allows"), True))
 
 
-def _tally(rules: DataFrame) -> DataFrame:
-    """Count, per resource, caller and `action`, the statements that are sure to apply and that may."""
+def _concerned_actions(rules: DataFrame) -> DataFrame:
+    """For each distinct action list of a resource: every `action` named on that resource that it may concern."""
+    lists = rules.select(*ACTION_ELEMENT).distinct()
+    named = F.when(F.col("not_action"), F.array_append("actions", "*")).otherwise(F.col("actions"))
+    vocabulary = lists.select("resource_id", F.explode(named).alias("action")).distinct()
     listed = F.exists("actions", lambda pattern: covers(pattern, F.col("action")))
     # Allowing part of a pattern says nothing about the whole; that part has a row of its own.
     concerned = F.when(F.col("not_action"), ~listed).when(F.col("allows"), listed.eqNullSafe(True)).otherwise(listed)
+    pairs = lookup(lists, vocabulary, "resource_id").withColumn("concerned", once(concerned))
+    return pairs.where(~F.col("concerned").eqNullSafe(False))
+
+
+def _tally(rules: DataFrame) -> DataFrame:
+    """Count, per resource, caller and `action`, the statements that are sure to apply and that may."""
 
     def tally(effect: Column, certainty: bool | None) -> Column:
         own, unnamed = ((F.col(name) & F.col("concerned")).eqNullSafe(certainty) for name in ("applies", "unnamed"))
@@ -223,8 +232,5 @@ def _tally(rules: DataFrame) -> DataFrame:
         return F.sum(F.when(effect, difference * F.col("statements")).otherwise(0))
 
     counts = (tally(effect, certainty) for effect in (F.col("allows"), ~F.col("allows")) for certainty in (True, None))
-    return (
-        rules.withColumn("concerned", concerned)
-        .groupBy(*CALLER_COLUMNS, "action")
-        .agg(*(count.alias(name) for name, count in zip(TALLIES, counts, strict=True)))
-    )
+    named_counts = (count.alias(name) for name, count in zip(TALLIES, counts, strict=True))
+    return rules.groupBy(*CALLER_COLUMNS, "action").agg(*named_counts)

@@ -12,8 +12,8 @@ from grantlens.operators.imports import ReportMetadata, describe_latest_import,
 from grantlens.operators.inventory import grant_inventory
 from grantlens.scale.execution import materialize
 from grantlens.sinks.quarantine import quarantine
-from grantlens.sinks.store import Store
 from grantlens.sources.snapshot import Snapshot
+from grantlens.storage.store import Store
 
 # Jobs never read the clock, so that the same input gives the same output. They stamp reports with
 # this time unless they are given one, as the command line does.

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from grantlens.operators import sketches
 from grantlens.operators.crawl import readings
-from grantlens.sinks.store import open_output
 from grantlens.sources.files import read_crawl
 from grantlens.sources.snapshot import read_snapshot
+from grantlens.storage.store import open_output
 
 WEEKLY_SUMMARIES = "weekly_summaries"
 

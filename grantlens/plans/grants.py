@@ -12,8 +12,8 @@ from grantlens.operators.findings import share_entries
 from grantlens.plans.common import metadata_of, screened
 from grantlens.scale.execution import concurrently
 from grantlens.sinks.quarantine import quarantine
-from grantlens.sinks.store import open_output
 from grantlens.sources.snapshot import read_snapshot
+from grantlens.storage.store import open_output
 
 GRANTS = "grants"
 

@@ -14,9 +14,9 @@ from grantlens.operators.crawl import flat_readings, readings, valid_grants
 from grantlens.operators.ownership import with_relation
 from grantlens.scale.frequency import hot_keys
 from grantlens.scale.timelines import Timeline
-from grantlens.sinks.store import Store, open_output
 from grantlens.sources.files import read_crawl
 from grantlens.sources.snapshot import read_snapshot
+from grantlens.storage.store import Store, open_output
 
 INCIDENT_TIME = datetime(2024, 4, 1, tzinfo=timezone.utc)
 HISTORY = "history"

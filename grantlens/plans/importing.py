@@ -19,9 +19,7 @@ from grantlens.operators.statements import normalize_policies
 from grantlens.plans.audit import DEFAULT_OPTIONS, AuditOptions, audit
 from grantlens.plans.common import metadata_of
 from grantlens.scale.execution import concurrently, materialize
-from grantlens.sinks.filesystem import Folder
 from grantlens.sinks.quarantine import CRAWL_QUARANTINE, quarantine
-from grantlens.sinks.store import Store, open_output
 from grantlens.sources.cloud_api import CloudApi
 from grantlens.sources.crawler import crawl
 from grantlens.sources.files import check_parquet_columns, read_crawl, read_table, table_path
@@ -36,6 +34,8 @@ from grantlens.sources.schemas import (
     SNAPSHOT_TABLES,
 )
 from grantlens.sources.snapshot import Snapshot, read_snapshot
+from grantlens.storage.filesystem import Folder
+from grantlens.storage.store import Store, open_output
 
 MERGED_SNAPSHOT = "snapshot"
 NORMALIZED_POLICIES = "normalized_policies"

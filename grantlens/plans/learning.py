@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from grantlens.learning import anomalies, peers, triage
 from grantlens.plans.common import inventory_of, org_wide_findings
 from grantlens.scale.execution import materialize
-from grantlens.sinks.store import open_output
 from grantlens.sources.files import read_reviews
 from grantlens.sources.snapshot import read_snapshot
+from grantlens.storage.store import open_output
 
 TRIAGE_MODEL = "triage_model"
 TRIAGE_QUALITY = "triage_quality"

@@ -12,9 +12,9 @@ from grantlens.operators.inventory import owned_grants
 from grantlens.operators.report import in_report_order_per_owner
 from grantlens.plans.common import audited_findings, org_wide_findings
 from grantlens.scale.execution import materialize
-from grantlens.sinks.store import open_output
 from grantlens.sources.files import read_crawl, read_reviews
 from grantlens.sources.snapshot import read_snapshot
+from grantlens.storage.store import open_output
 
 SUPPRESSED_FINDINGS = "suppressed_findings"
 

@@ -23,37 +23,37 @@ def one_slip_apart(typed_rows: DataFrame, typed: str, meant_rows: DataFrame, mea
     """Join the rows whose texts in the columns `typed` and `meant` differ by exactly one `slip`.
 
     A character is 'changed', 'missing' or 'extra' in the typed text, or two neighbours are
-    'swapped'. Each text is expanded into what it reads like with a slip undone, and those forms
-    are joined on equality, so the work is linear in the number of texts.
+    'swapped'. For each slip and place, both texts are edited in the way that would make them equal,
+    and those forms are joined on equality. So the work is linear in the number of texts.
     """
+    typed_forms = _forms(typed_rows, typed, changed=_blanked, missing=_whole, extra=_without, swapped=_swapped)
+    meant_forms = _forms(meant_rows, meant, changed=_blanked, missing=_without, extra=_whole, swapped=_whole)
+    pairs = typed_forms.join(meant_forms, ["slip", "form"]).where(F.col(typed) != F.col(meant))
+    return pairs.drop("form").distinct()
 
-    def forms(rows: DataFrame, column: str, whole: list[str], edits: dict[str, Callable]) -> DataFrame:
-        text = F.col(column)
 
-        def form(slip: str, place: Column, result: Column) -> Column:
-            return F.struct(F.lit(slip).alias("slip"), place.alias("place"), result.alias("form"))
+def _forms(rows: DataFrame, column: str, **edits: Callable[[Column, Column], Column]) -> DataFrame:
+    """One row per text, `slip` and place with the edited `form`. Place 0 stands for the whole text."""
+    text, place = F.col(column), F.col("place")
+    forms = (F.struct(F.lit(slip).alias("slip"), edit(text, place).alias("form")) for slip, edit in edits.items())
+    places = rows.withColumn("place", F.explode(F.sequence(F.lit(0), F.length(text))))
+    return places.select(*rows.columns, F.inline(F.array(*forms)))
 
-        def edited(place: Column) -> Column:
-            # Two texts only differ by a changed character if it is the same place that they differ in.
-            places = {slip: place if slip == "changed" else F.lit(0) for slip in edits}
-            return F.array(*(form(slip, places[slip], edit(text, place)) for slip, edit in edits.items()))
 
-        unedited = F.array(*(form(slip, F.lit(0), text) for slip in whole))
-        every_place = F.slice(F.sequence(F.lit(0), F.length(text)), 2, F.length(text))
-        return rows.select("*", F.inline(F.concat(unedited, F.flatten(F.transform(every_place, edited)))))
-
-    typed_forms = forms(typed_rows, typed, ["missing"], {"changed": _without, "extra": _without, "swapped": _swapped})
-    meant_forms = forms(meant_rows, meant, ["extra", "swapped"], {"changed": _without, "missing": _without})
-    pairs = typed_forms.join(meant_forms, ["slip", "place", "form"]).where(F.col(typed) != F.col(meant))
-    return pairs.drop("place", "form").distinct()
+def _whole(text: Column, place: Column) -> Column:
+    return F.when(place == 0, text)
 
 
 def _without(text: Column, place: Column) -> Column:
-    return F.overlay(text, F.lit(""), place, 1)
+    return F.when(place > 0, F.overlay(text, F.lit(""), place, 1))
+
+
+def _blanked(text: Column, place: Column) -> Column:
+    return F.concat(place.cast("string"), F.lit(":"), _without(text, place))
 
 
 def _swapped(text: Column, place: Column) -> Column:
-    return F.overlay(text, F.reverse(F.substring(text, place, 2)), place)
+    return F.when(place > 0, F.overlay(text, F.reverse(F.substring(text, place, 2)), place))
 
 
 def similar_sets(memberships: DataFrame, min_shared: int, min_similarity: float) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from grantlens.errors import UnreadableDocumentsError
 from grantlens.operators.documents import rejections
-from grantlens.sinks.store import Store
+from grantlens.storage.store import Store
 
 QUARANTINE = "quarantine"
 CRAWL_QUARANTINE = "crawl_quarantine"

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from grantlens.scale.execution import concurrently
 from grantlens.session import configure
-from grantlens.sinks.store import Store
 from grantlens.sources.files import check_parquet_columns, read_table, table_path
 from grantlens.sources.schemas import ATTRIBUTES, IMPORT_JOBS, MEMBERS, PROVIDERS, RESOURCES
+from grantlens.storage.store import Store
 
 
 class Snapshot:

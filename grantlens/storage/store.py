@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from grantlens.errors import ConcurrentUpdateError, InputError
 from grantlens.scale.execution import concurrently
 from grantlens.session import configure, scratch_folder
-from grantlens.sinks.filesystem import Folder
+from grantlens.storage.filesystem import Folder
 
 MANIFESTS = "_manifests"
 

@@ -1,4 +1,4 @@
-"""Streams about exposure: its current state, alerts when it worsens, and hourly counts."""
+"""Streams about exposure: its current state and hourly counts."""
 
 from __future__ import annotations
 
@@ -9,16 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantlens.functions.access import CLASS_COUNTS
-from grantlens.functions.labels import list_text
 from grantlens.functions.times import micros, micros_between, period_start
 from grantlens.model import Access
 from grantlens.operators.crawl import flat_readings, newest_per, readings
-from grantlens.operators.history import escalations, sliced_uri_timeline
 from grantlens.scale.execution import concurrently, materialize
-from grantlens.sinks.store import Store, open_output
 from grantlens.sources.snapshot import read_snapshot
+from grantlens.storage.store import Store, open_output
 from grantlens.streaming.feed import CATCH_UP, Pace, follow_feed
-from grantlens.streaming.tables import FoldedTable, RevisedTable, not_yet_logged, record_log
+from grantlens.streaming.tables import FoldedTable, daily_log, not_yet_logged
 
 WINDOW = timedelta(hours=1)
 LATE_AFTER = timedelta(hours=24)
@@ -31,9 +29,7 @@ def _sum_counts(counts: DataFrame) -> DataFrame:
 
 
 LATEST_READINGS = FoldedTable("latest_readings", lambda rows: newest_per(rows, "uri"))
-READINGS = FoldedTable("readings", lambda rows: rows.distinct())
-ALERTS = RevisedTable("alerts", key=["record_id"])
-IN_WINDOWS = record_log("records_in_windows")
+IN_WINDOWS = daily_log("records_in_windows")
 WINDOW_COUNTS = FoldedTable("window_counts", _sum_counts)
 
 
@@ -60,22 +56,6 @@ def stream_current_exposure(
     return current_findings(follow_feed(data_dir, output, upsert, pace))
 
 
-def stream_exposure_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
-) -> DataFrame:
-    """Alert on each reading that exposes a resource more than the one before; late readings revise the alerts."""
-    members = read_snapshot(spark, data_dir).members
-    identity = ("record_id", "uri", "account_id", "observed_at")
-
-    def revise(batch: DataFrame, store: Store) -> None:
-        arrived = readings(batch, members).select(*identity, "access", list_text("outsiders").alias("outsiders"))
-        timelines = READINGS.add_and_reread(store, arrived, ["uri"])
-        alerts = escalations(timelines, sliced_uri_timeline())
-        ALERTS.revise(store, timelines.select("uri"), alerts.select(*identity, "previous_access", "access", "outsiders"))
-
-    return ALERTS.read(follow_feed(data_dir, open_output(spark, output_dir, "stream_exposure_alerts"), revise, pace))
-
-
 def stream_exposure_windows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:

@@ -9,9 +9,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from grantlens.scale.execution import spread
-from grantlens.sinks.store import Store
 from grantlens.sources.files import table_path
 from grantlens.sources.schemas import CRAWL_RECORDS, SCHEMAS
+from grantlens.storage.store import Store
 
 PROGRESS = "_progress"
 

@@ -12,10 +12,10 @@ from grantlens.functions.times import micros, micros_between, period_start
 from grantlens.operators.crawl import VALID, was_read, with_verdict
 from grantlens.scale.execution import concurrently, materialize
 from grantlens.sinks.quarantine import CRAWL_QUARANTINE
-from grantlens.sinks.store import Store, open_output
 from grantlens.sources.schemas import CRAWL_RECORDS
+from grantlens.storage.store import Store, open_output
 from grantlens.streaming.feed import CATCH_UP, Pace, follow_feed
-from grantlens.streaming.tables import FoldedTable, not_yet_logged, record_log
+from grantlens.streaming.tables import FoldedTable, daily_log, not_yet_logged
 
 SESSION_GAP = timedelta(minutes=30)
 
@@ -48,9 +48,9 @@ def merge_sessions(spans: DataFrame) -> DataFrame:
     return joined(periods, F.count_if("after_pause").over(in_time))
 
 
-LANDED = record_log(CRAWL_RECORDS)
-QUARANTINED = record_log(CRAWL_QUARANTINE)
-IN_SESSIONS = record_log("records_in_sessions")
+LANDED = daily_log(CRAWL_RECORDS)
+QUARANTINED = daily_log(CRAWL_QUARANTINE)
+IN_SESSIONS = daily_log("records_in_sessions")
 SESSIONS = FoldedTable("sessions", merge_sessions)
 
 

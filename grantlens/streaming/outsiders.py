@@ -12,8 +12,8 @@ from grantlens.operators.inventory import owned_grants
 from grantlens.operators.ownership import with_relation
 from grantlens.scale.execution import materialize
 from grantlens.scale.joins import lookup
-from grantlens.sinks.store import Store, open_output
 from grantlens.sources.snapshot import Snapshot, read_snapshot
+from grantlens.storage.store import Store, open_output
 from grantlens.streaming.feed import CATCH_UP, Pace, follow_feed
 from grantlens.streaming.tables import FoldedTable, RevisedTable
 
@@ -53,7 +53,8 @@ def stream_new_external_accounts(
     known = _known_grants(snapshot, *PAIR)
 
     def revise(batch: DataFrame, store: Store) -> None:
-        sightings = PAIR_SIGHTINGS.add_and_reread(store, _unknown_outsiders(batch, snapshot.members, known), PAIR)
+        arrived = _unknown_outsiders(batch, snapshot.members, known)
+        touched, sightings = PAIR_SIGHTINGS.add_and_reread(store, arrived, PAIR)
         first = F.min(F.struct(*TIME_ORDER, "uri"))
         pairs = sightings.groupBy(*PAIR).agg(
             first["observed_at"].alias("first_seen"),
@@ -61,7 +62,7 @@ def stream_new_external_accounts(
             first["uri"].alias("first_uri"),
             F.count("*").alias("resources"),
         )
-        NEW_PAIRS.revise(store, sightings.select(*PAIR), pairs)
+        NEW_PAIRS.replace_groups(store, touched, pairs)
 
     output = open_output(spark, output_dir, "stream_new_external_accounts")
     return NEW_PAIRS.read(follow_feed(data_dir, output, revise, pace))
@@ -81,12 +82,12 @@ def stream_backdoor_bursts(
 
     def revise(batch: DataFrame, store: Store) -> None:
         arrived = _unknown_outsiders(batch, snapshot.members, known).where(F.col("outsider") != "")
-        sightings = GRANT_SIGHTINGS.add_and_reread(store, arrived, PAIR)
+        touched, sightings = GRANT_SIGHTINGS.add_and_reread(store, arrived, PAIR)
         bursts = (
             sightings.groupBy(F.window("observed_at", "1 hour", "15 minutes")["start"].alias("window_start"), *PAIR)
             .agg(F.count("*").alias("resources"), F.count_distinct("service").alias("services"))
             .where((F.col("resources") >= min_resources) & (F.col("services") >= min_services))
         )
-        BURSTS.revise(store, sightings.select(*PAIR), bursts)
+        BURSTS.replace_groups(store, touched, bursts)
 
     return BURSTS.read(follow_feed(data_dir, open_output(spark, output_dir, "stream_backdoor_bursts"), revise, pace))

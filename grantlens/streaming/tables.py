@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from grantlens.functions.times import utc_date
 from grantlens.scale.execution import union_all
 from grantlens.scale.joins import lookup
-from grantlens.sinks.store import Store
+from grantlens.storage.store import Store
 
 # This many parts of about the same size are merged into one.
 FAN_IN = 8
@@ -40,12 +40,12 @@ class FoldedTable:
         self._compact(store)
         store.append(self.name, self.fold(rows), self.partition_by)
 
-    def add_and_reread(self, store: Store, rows: DataFrame, group: Sequence[str]) -> DataFrame:
-        """Add `rows`, and return all that the table now holds for the values of `group` among them."""
+    def add_and_reread(self, store: Store, rows: DataFrame, group: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """Add `rows`. Return the values of `group` among them, and all that the table now holds for those."""
         self.add(store, rows)
-        if len(store.parts(self.name)) == 1:
-            return self.read(store)
-        return self.read(store, store.read(self.name, skip=-1).select(*group))
+        added = store.read(self.name, skip=-1)
+        touched = added.select(*group)
+        return touched, self.read(store, touched) if len(store.parts(self.name)) > 1 else added
 
     def _compact(self, store: Store) -> None:
         """Merge the newest parts the way a counter carries, which keeps their number logarithmic."""
@@ -75,21 +75,21 @@ class RevisedTable:
     def read(self, store: Store, groups: DataFrame | None = None) -> DataFrame:
         return self._revisions.read(store, groups).where("stands").drop("revision", "stands")
 
-    def revise(self, store: Store, groups: DataFrame, rows: DataFrame) -> None:
+    def revise(self, store: Store, changes: DataFrame) -> None:
+        """Upsert the `changes` whose column `stands` is true, and withdraw the rows that the others identify."""
+        self._revisions.add(store, changes.withColumn("revision", F.lit(store.version + 1)))
+
+    def replace_groups(self, store: Store, groups: DataFrame, rows: DataFrame) -> None:
         """Put `rows` in place of every stored row that matches a row of `groups`."""
         changes = [rows.withColumn("stands", F.lit(True))]
         if store.has(self._revisions.name):
             changes.append(self.read(store, groups).withColumn("stands", F.lit(False)))
-        self._revisions.add(store, union_all(changes).withColumn("revision", F.lit(store.version + 1)))
-
-
-def record_log(name: str) -> FoldedTable:
-    """A table of records, in a folder for each day on which they were first received."""
+        self.revise(store, union_all(changes))
 
-    def by_day(records: DataFrame) -> DataFrame:
-        return records.withColumn("received_day", utc_date("received_at")).hint("rebalance", "received_day")
 
-    return FoldedTable(name, by_day, partition_by=["received_day"])
+def daily_log(name: str, moment: str = "received_at", day: str = "received_day") -> FoldedTable:
+    """A table that keeps every row, in a folder for each `day` of the column `moment`."""
+    return FoldedTable(name, lambda rows: rows.withColumn(day, utc_date(moment)).hint("rebalance", day), [day])
 
 
 def not_yet_logged(records: DataFrame, batch: DataFrame, store: Store, *logs: FoldedTable) -> DataFrame:

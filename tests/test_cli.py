@@ -8,7 +8,7 @@ import pytest
 
 from grantlens.cli import main
 from grantlens.jobs import all_jobs
-from grantlens.sinks.store import Store
+from grantlens.storage.store import Store
 from tests.estate import Estate, allow, at, policy
 
 

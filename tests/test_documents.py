@@ -14,7 +14,7 @@ from grantlens.functions.statements import policy_grantees
 from grantlens.plans.ad_hoc import sql_functions
 from grantlens.plans.importing import policy_normalize
 from grantlens.sinks.quarantine import QUARANTINE
-from grantlens.sinks.store import Store
+from grantlens.storage.store import Store
 from tests import brute_force
 from tests.estate import Estate, root
 

@@ -12,10 +12,10 @@ from grantlens.plans.audit import report_metadata
 from grantlens.plans.history import REGISTER, findings_upsert, upsert_load
 from grantlens.plans.importing import crawl_validation, import_and_audit, snapshot_import
 from grantlens.sinks.quarantine import CRAWL_QUARANTINE
-from grantlens.sinks.store import Store
 from grantlens.sources.files import read_crawl
 from grantlens.sources.schemas import ATTRIBUTES, CRAWL_RECORDS, IMPORT_JOBS, RESOURCES, SHARE_TABLES
 from grantlens.sources.snapshot import read_snapshot
+from grantlens.storage.store import Store
 from tests.comparison import assert_same_rows
 from tests.estate import Estate, allow, at, policy, root
 

@@ -12,8 +12,8 @@ from grantlens.plans.learning import (
     finding_triage_model,
     grant_anomaly_scores,
 )
-from grantlens.sinks.store import Store
 from grantlens.sources.schemas import REVIEWS
+from grantlens.storage.store import Store
 from tests.awkward import awkward_estate
 from tests.comparison import assert_same_rows
 from tests.estate import Estate, allow, policy

@@ -8,7 +8,7 @@ import pytest
 
 from grantlens.errors import AuditError, ConcurrentUpdateError, InputError
 from grantlens.session import ensure_shared_folder, scratch_folder
-from grantlens.sinks.store import Store
+from grantlens.storage.store import Store
 from tests.sessions import session_with
 
 

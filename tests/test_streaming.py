@@ -10,9 +10,10 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from grantlens.jobs import all_jobs
-from grantlens.sinks.store import Store
 from grantlens.sources.schemas import CRAWL_RECORDS
-from grantlens.streaming.exposure import stream_current_exposure, stream_exposure_alerts
+from grantlens.storage.store import Store
+from grantlens.streaming.alerts import stream_exposure_alerts
+from grantlens.streaming.exposure import stream_current_exposure
 from grantlens.streaming.feed import Pace
 from grantlens.streaming.ingest import stream_crawl_sessions
 from grantlens.streaming.outsiders import stream_backdoor_bursts
@@ -98,6 +99,18 @@ def test_a_late_record_withdraws_an_alert(spark, tmp_path):
     assert [row.record_id for row in stream_exposure_alerts(spark, data, out).collect()] == [earlier[0]]
 
 
+def test_a_late_record_finds_a_predecessor_from_long_before_its_batch(spark, tmp_path):
+    estate, out = Estate(), str(tmp_path / "out")
+    _, opened, _, still_open = (
+        estate.record("a", at(days=day), payload) for day, payload in ((1, None), (2, PUBLIC), (3, PUBLIC), (40, PUBLIC))
+    )
+    data = estate.write(tmp_path / "data")
+    stream_exposure_alerts(spark, data, out)
+    deliver(data, estate.record("a", at(days=20), PUBLIC), estate.record("a", at(days=30), OUTSIDER))
+    alerts = stream_exposure_alerts(spark, data, out).select("record_id", "previous_access")
+    assert sorted(alerts.collect()) == [(opened[0], "None"), (still_open[0], "External Accounts")]
+
+
 def test_an_earlier_sighting_dissolves_a_burst(spark, tmp_path):
     estate, out = Estate(), str(tmp_path / "out")
     for number, kind in enumerate([("s3", "Bucket")] * 3 + [("kms", "Key"), ("sqs", "Queue")]):
