@@ -19,8 +19,9 @@ def definitions() -> dict[str, str]:
 
 def building_blocks(name: str) -> list[str]:
     """The relations that `name` rests on, each after those that it needs, and last `name` itself."""
-    sources = [source for source in re.findall(r"\b(?:FROM|JOIN) (\w+)", definitions()[name]) if source in definitions()]
-    return list(dict.fromkeys([*(block for source in sources for block in building_blocks(source)), name]))
+    sources = re.findall(r"\b(?:FROM|JOIN) (\w+)", definitions()[name])
+    blocks = [block for source in sources if source in definitions() for block in building_blocks(source)]
+    return list(dict.fromkeys([*blocks, name]))
 
 
 def standalone_sql(name: str) -> str:

@@ -29,9 +29,10 @@ def _canonical_statement(value: Column) -> Column:
     statement = Json(value)
     principal = statement["Principal"]
     accounts = F.to_variant_object(F.transform(principal["AWS"].elements(), _canonical_principal))
+    named = _with_member(principal, "AWS", accounts)
     anyone = F.to_variant_object(F.create_map(F.lit("AWS"), F.lit([ANYONE])))
     return (
-        F.when(principal["AWS"].exists(), _with_member(statement, "Principal", _with_member(principal, "AWS", accounts)))
+        F.when(principal["AWS"].exists(), _with_member(statement, "Principal", named))
         .when(principal.scalar() == ANYONE, _with_member(statement, "Principal", anyone))
         .otherwise(value)
     )

@@ -121,9 +121,11 @@ class Statement:
     def granted_principals(self) -> Column:
         """The principals whose own account is among the grantees."""
 
-        def granted(accounts: Column) -> Column:
-            unconditional = F.array_contains(accounts, ANYONE)
-            return F.filter(self.principals, lambda name: unconditional | F.array_contains(accounts, principal_account(name)))
+        def granted(admitted: Column) -> Column:
+            return F.filter(
+                self.principals,
+                lambda name: F.array_contains(admitted, ANYONE) | F.array_contains(admitted, principal_account(name)),
+            )
 
         return F.when(self.allows, bind(self.condition_accounts, granted)).otherwise(F.array())
 

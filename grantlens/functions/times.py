@@ -17,7 +17,7 @@ def micros_between(earlier: Column | str, later: Column | str) -> Column:
 
 
 def period_start(moment: Column | str, period: timedelta) -> Column:
-    """Round a timestamp down to a whole number of periods since the epoch."""
+    """The start of the period that a timestamp falls in, with periods counted from the epoch."""
     elapsed = F.unix_micros(moment)
     return F.timestamp_micros(elapsed - F.pmod(elapsed, F.lit(micros(period))))
 

@@ -51,7 +51,8 @@ def grant_surprise(inventory: DataFrame, prior_weight: float) -> DataFrame:
         _bits(_share_of_others("to_grantee", "of_owner_and_relation", usual_grantee, prior_weight)),
     ).otherwise(0.0)
     parts = {"relation_bits": relation_bits, "grantee_bits": grantee_bits, "score": relation_bits + grantee_bits}
-    return counted.select(*inventory.columns, *(F.round(bits, SCORE_DIGITS).alias(name) for name, bits in parts.items()))
+    rounded = (F.round(bits, SCORE_DIGITS).alias(name) for name, bits in parts.items())
+    return counted.select(*inventory.columns, *rounded)
 
 
 def _share_of_others(part: str, whole: str, prior: Column, prior_weight: float) -> Column:

@@ -138,7 +138,8 @@ def score(model: LogisticRegressionModel, examples: DataFrame) -> DataFrame:
 def held_out_quality(scored: DataFrame) -> DataFrame:
     """One row with the 'test' rows of each verdict and the area under their ROC curve, if both occur."""
     held_out = scored.where(F.col("data_split") == "test")
-    counts = held_out.agg(F.count_if(F.col("label") == 0).alias("intended"), F.count_if(F.col("label") == 1).alias("unintended"))
+    unintended = F.col("label") == 1
+    counts = held_out.agg(F.count_if(~unintended).alias("intended"), F.count_if(unintended).alias("unintended"))
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0)
     area = evaluator.evaluate(held_out) if all(counts.first()) else None
     return counts.withColumn("area_under_roc", F.lit(area).cast("double"))

@@ -16,6 +16,7 @@ from grantlens.model import Outcome, Relation
 from grantlens.operators.ownership import with_relation
 
 VALID = "valid"
+SET_ASIDE = "quarantine"
 
 # Records are in time order by these columns, however late they arrive.
 TIME_ORDER = ("observed_at", "record_id")
@@ -50,9 +51,16 @@ def with_verdict(feed: DataFrame) -> DataFrame:
     return feed.withColumn("verdict", once(_verdict(well_shaped.eqNullSafe(True))))
 
 
+def with_destination(feed: DataFrame) -> DataFrame:
+    """Add the `verdict` and the `destination`, 'valid' or 'quarantine', by which one write can part the records."""
+    destination = F.when(F.col("verdict") == VALID, VALID).otherwise(SET_ASIDE)
+    return with_verdict(feed).withColumn("destination", destination)
+
+
 def valid_grants(feed: DataFrame) -> DataFrame:
     """The valid records, still with their repeats, and in place of the payload its distinct `grants`."""
-    grantees = F.when(has_share_list(), F.array_distinct(share_grantees("payload"))).otherwise(policy_grantees("payload"))
+    listed = F.array_distinct(share_grantees("payload"))
+    grantees = F.when(has_share_list(), listed).otherwise(policy_grantees("payload"))
     return (
         feed.withColumn("grants", once(F.when(_has_document(), grantees).otherwise(F.array())))
         .where(_verdict(F.col("grants").isNotNull()) == VALID)

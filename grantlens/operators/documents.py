@@ -8,7 +8,6 @@ keeps its row, with a `rejection` that says why.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +17,7 @@ from grantlens.functions.evaluation_order import once
 from grantlens.functions.share_lists import share_grantees
 from grantlens.functions.statements import policy_grantees
 from grantlens.model import SHARE_KINDS, ShareKind
-from grantlens.scale.execution import concurrently, materialize, union_all
+from grantlens.scale.execution import materialize_all, union_all
 from grantlens.sources.schemas import ATTRIBUTES
 from grantlens.sources.snapshot import Snapshot
 
@@ -90,7 +89,7 @@ class Documents(NamedTuple):
 
     def materialized(self) -> Documents:
         """Parse now, for a job that goes over the documents more than once."""
-        return Documents(*concurrently(self.policies.sparkSession, *(partial(materialize, rows) for rows in self)))
+        return Documents(*materialize_all(*self))
 
 
 def parse_documents(snapshot: Snapshot) -> Documents:

@@ -27,10 +27,11 @@ def exposure_drift(snapshot: Snapshot, documents: Documents, feed: DataFrame, ow
         grantee = F.explode_outer("grantees").alias("account_id")
         return rows.select("arn", is_share.alias("is_share"), F.lit(is_new).alias("is_new"), grantee)
 
+    policies = documents.policies.join(owned_resources(snapshot.resources), "resource_id")
     updates = newest_per(valid_grants(feed), "uri").withColumnsRenamed({"uri": "arn", "grants": "grantees"})
     grants = union_all(
         [
-            side(documents.policies.join(owned_resources(snapshot.resources), "resource_id"), F.lit(False), is_new=False),
+            side(policies, F.lit(False), is_new=False),
             side(documents.shares, F.lit(True), is_new=False),
             side(updates, has_share_list(), is_new=True),
         ]

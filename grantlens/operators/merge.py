@@ -26,9 +26,14 @@ ID_BLOCK_BITS = 48
 
 
 def sift_crawl(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split a feed, in one pass, into each URI's newest valid record and the distinct invalid ones."""
+    """Split a feed, in one pass, into the updates to apply and the distinct invalid records.
+
+    An update is a URI's newest valid record, with its policy normalized.
+    """
     valid = F.col("verdict") == VALID
-    sifted = materialize(newest_per(with_verdict(feed), F.when(valid, F.col("uri")), F.when(~valid, F.col("record_id"))))
+    newest = newest_per(with_verdict(feed), F.when(valid, F.col("uri")), F.when(~valid, F.col("record_id")))
+    payload = F.when(valid & _is_resource(), normalized_text("payload")).otherwise(F.col("payload"))
+    sifted = materialize(newest.withColumn("payload", payload))
     return sifted.where(valid).drop("verdict"), sifted.where(~valid)
 
 
@@ -66,24 +71,28 @@ def first_unused_id(*tables: DataFrame) -> int:
     raise AuditError("The ids in use leave no room for new ones")
 
 
-def _as_resources(updates: DataFrame) -> DataFrame:
-    """Add `is_resource`: whether the update leaves a row in the resource table."""
-    return updates.withColumn("is_resource", (F.col("outcome") == Outcome.PRESENT) & ~has_share_list())
+def _is_resource() -> Column:
+    """Whether an update leaves a row in the resource table."""
+    return (F.col("outcome") == Outcome.PRESENT) & ~has_share_list()
 
 
 def _replaced_resources(resources: DataFrame, updates: DataFrame) -> DataFrame:
     """The old rows of updated URIs as `resource_id` and `uri`, and whether that id `lives_on`."""
-    old = resources.select("id", "uri").join(_as_resources(updates).select("uri", "is_resource"), "uri")
-    smallest = resources.groupBy("uri").agg(F.min("id").alias("smallest_id"))
-    lives_on = F.col("is_resource") & (F.col("id") == F.col("smallest_id"))
-    return lookup(old, smallest, "uri").select(F.col("id").alias("resource_id"), "uri", lives_on.alias("lives_on"))
+    survivors = (
+        resources.groupBy("uri")
+        .agg(F.min("id").alias("smallest_id"))
+        .join(updates, "uri")
+        .select("uri", F.when(_is_resource(), F.col("smallest_id")).alias("surviving_id"))
+    )
+    lives_on = F.col("id").eqNullSafe(F.col("surviving_id")).alias("lives_on")
+    return lookup(resources, survivors, "uri").select(F.col("id").alias("resource_id"), "uri", lives_on)
 
 
 def _imported_resources(updates: DataFrame, replaced: DataFrame, attributes: DataFrame, first_id: int) -> DataFrame:
     """The updates that are resources, each with its `id` and the `policy_id` of its policy."""
     policy_ids = attributes.where(is_policy_attribute()).groupBy("resource_id").agg(F.min("id").alias("policy_id"))
     old_ids = replaced.where("lives_on").join(policy_ids, "resource_id", "left")
-    numbered = number_rows(_as_resources(updates).where("is_resource").join(old_ids, "uri", "left"), ["uri"], "number")
+    numbered = number_rows(updates.where(_is_resource()).join(old_ids, "uri", "left"), ["uri"], "number")
     new_id = F.col("number") + (first_id - 1)
     return numbered.withColumns({"id": F.coalesce("resource_id", new_id), "policy_id": F.coalesce("policy_id", new_id)})
 
@@ -100,14 +109,14 @@ def _merge_shares(table: DataFrame, kind: ShareKind, updates: DataFrame) -> Data
 
 
 def _merge_attributes(attributes: DataFrame, replaced: DataFrame, imported: DataFrame) -> DataFrame:
-    untouched = F.col("lives_on").isNull()
-    kept = attributes.join(replaced, "resource_id", "left").where(untouched | (F.col("lives_on") & ~is_policy_attribute()))
+    stays = F.col("lives_on").isNull() | (F.col("lives_on") & ~is_policy_attribute())
+    kept = attributes.join(replaced, "resource_id", "left").where(stays)
     policies = imported.where(F.col("payload").isNotNull()).select(
         F.col("policy_id").alias("id"),
         F.col("id").alias("resource_id"),
         F.lit(POLICY_TYPE).alias("type"),
         F.lit(POLICY_NAME).alias("attr_name"),
-        normalized_text("payload").alias("attr_value"),
+        F.col("payload").alias("attr_value"),
     )
     return kept.select(*attributes.columns).unionByName(policies)
 
@@ -137,7 +146,7 @@ def describe_merge(before: Snapshot, after: Snapshot, updates: DataFrame) -> Dat
         shares = share_texts(snapshot).select("table_name", F.col("arn").alias("uri"), lists)
         return resources.withColumn("table_name", F.lit(RESOURCES)).unionByName(shares, allowMissingColumns=True)
 
-    policies = policy_texts(after.attributes).groupBy(F.col("resource_id").alias("id")).agg(F.count("*").alias("documents"))
+    policies = policy_texts(after.attributes).groupBy("resource_id").count().toDF("id", "documents")
     merged = uris(after, after.resources.join(policies, "id", "left")).withColumn("merged", F.lit(True))
     earlier = uris(before, before.resources).withColumn("merged", F.lit(False))
     change_type = F.when(F.col("record_id").isNull(), "kept").when(F.col("existed"), "updated").otherwise("inserted")

@@ -49,10 +49,11 @@ def _to_outsiders(grants: DataFrame, resources: DataFrame, members: DataFrame) -
 def finding_evidence(attributes: DataFrame, resources: DataFrame, members: DataFrame) -> DataFrame:
     """The statements that let outsiders in, and whether `via` their principal or their condition."""
     statement = statement_in("statement")
+    details = {"sid": statement.sid, "actions": set_text(statement.actions), "named": statement.principal_accounts}
     via = F.when(F.array_contains("named", F.col("account_id")), "principal").otherwise("condition")
     grants = (
         statements(attributes)
-        .withColumns({"sid": statement.sid, "actions": set_text(statement.actions), "named": statement.principal_accounts})
+        .withColumns(details)
         .withColumn("account_id", F.explode(statement.grantees))
         .select(*STATEMENT_KEY, "sid", "account_id", via.alias("via"), "actions")
     )
@@ -82,7 +83,10 @@ def roles_without_external_id(attributes: DataFrame, resources: DataFrame, membe
     return (
         _outside_grants(attributes, resources.where(is_role()), members, guarded=F.size(external_ids) > 0)
         .groupBy("resource_id", "arn", "account_id")
-        .agg(F.count_if(~F.col("guarded")).alias("unguarded_statements"), F.count_if("guarded").alias("guarded_statements"))
+        .agg(
+            F.count_if(~F.col("guarded")).alias("unguarded_statements"),
+            F.count_if("guarded").alias("guarded_statements"),
+        )
         .where(F.col("unguarded_statements") > 0)
     )
 
@@ -138,6 +142,12 @@ def denied_grants(attributes: DataFrame) -> DataFrame:
     )
 
 
+def _is_specific(clause: Column) -> Column:
+    """Whether a condition's test has values, and the wildcard is not among them."""
+    entries = Json(clause["value"]).entries()
+    return bind(entries, lambda values: (F.size(values) > 0) & ~F.array_contains(values, ANYONE))
+
+
 def unscoped_service_principals(attributes: DataFrame, resources: DataFrame) -> DataFrame:
     """The services that a statement lets in without saying for whose account or resource they may act."""
     statement = statement_in("statement")
@@ -175,11 +185,6 @@ def federated_trust(attributes: DataFrame, resources: DataFrame) -> DataFrame:
     return owned_resources(resources).select("resource_id", "arn").join(trusted, "resource_id")
 
 
-def _is_specific(clause: Column) -> Column:
-    """Whether a condition's test has values, and the wildcard is not among them."""
-    return bind(Json(clause["value"]).entries(), lambda values: (F.size(values) > 0) & ~F.array_contains(values, ANYONE))
-
-
 def dangling_role_principals(attributes: DataFrame, resources: DataFrame) -> DataFrame:
     """The trusted roles that are missing from the inventory although their account was imported."""
     trusted = (

@@ -28,7 +28,8 @@ def upsert(register: DataFrame | None, readings: DataFrame) -> DataFrame:
         entries = entries.unionByName(register.select(*entries.columns))
 
     latest = F.max(F.struct("last_seen", "record_id", "account_id", "access"))
-    state = F.when(is_exposed(latest["access"]), "open").when(F.count("last_exposed") > 0, "resolved").otherwise("clean")
+    ever_exposed = F.count("last_exposed") > 0
+    state = F.when(is_exposed(latest["access"]), "open").when(ever_exposed, "resolved").otherwise("clean")
     return entries.groupBy("uri").agg(
         *(latest[name].alias(name) for name in ("record_id", "account_id", "access")),
         state.alias("finding_state"),

@@ -31,7 +31,8 @@ def _roles() -> Column:
 def external_account_reach(inventory: DataFrame) -> DataFrame:
     """Per external account: the resources, roles, owners and services that are open to it."""
     external = materialize(inventory.where(_is_external()))
-    reach = external.groupBy("account_id").agg(_resources(), _roles(), set_text(F.collect_set("service")).alias("services"))
+    services = set_text(F.collect_set("service")).alias("services")
+    reach = external.groupBy("account_id").agg(_resources(), _roles(), services)
     owners = (
         external.groupBy("account_id", "owner_account")
         .agg(_resources())

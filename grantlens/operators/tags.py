@@ -46,7 +46,8 @@ def sensitive_findings(policy_findings: DataFrame, attributes: DataFrame, data_c
 
 def cross_environment_trust(attributes: DataFrame, resources: DataFrame, protected: str) -> DataFrame:
     """Each `arn` in the environment `protected` with every role in another one that it trusts."""
-    tagged = materialize(resources.withColumnRenamed("id", "resource_id").join(resource_tags(attributes, env="env"), "resource_id"))
+    environments = resource_tags(attributes, env="env")
+    tagged = materialize(resources.withColumnRenamed("id", "resource_id").join(environments, "resource_id"))
     is_protected = F.col("env") == protected
     roles = tagged.where(is_role() & ~is_protected).select("uri", "env").toDF("role_arn", "role_env").distinct()
     return (

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from grantlens.functions.resources import is_role
 from grantlens.functions.statements import policy_trust
-from grantlens.model import ANYONE, Relation
+from grantlens.model import Relation
 from grantlens.operators.documents import parse_policies_into
 from grantlens.operators.inventory import grant_inventory
 from grantlens.operators.ownership import member_accounts, owned_resources, with_membership
 from grantlens.operators.sharing import account_pairs
-from grantlens.scale.execution import concurrently, materialize
+from grantlens.scale.execution import concurrently, materialize, materialize_all
 from grantlens.scale.graphs import breadth_first, connected_components, page_rank, strong_components
 from grantlens.scale.joins import flag_matches, lookup
 
@@ -38,16 +38,23 @@ def role_graph(
     """Build the graph from one pass over the policies. Parsed `shares` only add openings."""
     parsed = parse_policies_into(attributes, "trust", policy_trust("document"))
     policies = materialize(parsed.select("resource_id", "trust.*"))
-    roles = resources.where(is_role()).select("uri")
-
-    named = policies.select("resource_id", F.explode("principals").alias("src"))
-    pairs = named.join(owned_resources(resources), "resource_id").select("src", F.col("arn").alias("dst")).distinct()
-    links = flag_matches(lookup(pairs, roles.distinct().toDF("src"), "src", "semi"), roles.toDF("dst"), "is_role")
-
-    outside = grant_inventory(resources, members, policies, shares).where(F.col("relation").isin(*Relation.OUTSIDE))
-    grants = outside.groupBy(F.col("arn").alias("node"), "account_id", "relation").agg(F.bool_or(is_role()).alias("role_grant"))
-    openings = flag_matches(grants, roles.toDF("node"), "is_role")
-    return RoleGraph(*concurrently(resources.sparkSession, lambda: materialize(links), lambda: materialize(openings)))
+    roles = resources.where(is_role()).select("uri").distinct()
+    links = (
+        policies.select("resource_id", F.explode("principals").alias("src"))
+        .join(owned_resources(resources), "resource_id")
+        .select("src", F.col("arn").alias("dst"))
+        .distinct()
+        .transform(lookup, roles.toDF("src"), "src", "semi")
+        .transform(flag_matches, roles.toDF("dst"), "is_role")
+    )
+    openings = (
+        grant_inventory(resources, members, policies, shares)
+        .where(F.col("relation").isin(*Relation.OUTSIDE))
+        .groupBy(F.col("arn").alias("node"), "account_id", "relation")
+        .agg(F.bool_or(is_role()).alias("role_grant"))
+        .transform(flag_matches, roles.toDF("node"), "is_role")
+    )
+    return RoleGraph(*materialize_all(links, openings))
 
 
 def reachable_roles(graph: RoleGraph) -> DataFrame:
@@ -58,7 +65,8 @@ def reachable_roles(graph: RoleGraph) -> DataFrame:
 
 def indirect_exposure(graph: RoleGraph) -> DataFrame:
     """The resources that are not open themselves but trust a role that outsiders can get to."""
-    closed = lookup(graph.links.where(~F.col("is_role")), graph.openings.select("node").distinct().toDF("dst"), "dst", "anti")
+    opened = graph.openings.select(F.col("node").alias("dst")).distinct()
+    closed = lookup(graph.links.where(~F.col("is_role")), opened, "dst", "anti")
     nearest = F.min(F.struct("hops", "role_arn", "entry_role"))
     return (
         lookup(closed.withColumnRenamed("src", "role_arn"), reachable_roles(graph), "role_arn")
@@ -121,8 +129,12 @@ def role_rings(graph: RoleGraph) -> DataFrame:
         lambda: strong_components(graph.links.where("is_role")),
         lambda: reachable_roles(graph),
     )
-    rings = _with_component_size(components, "ring_id", "ring_size").where(F.col("ring_size") > 1)
-    return flag_matches(rings.withColumnRenamed("node", "role_arn"), reachable.select("role_arn"), "reachable_from_outside")
+    return (
+        _with_component_size(components, "ring_id", "ring_size")
+        .where(F.col("ring_size") > 1)
+        .withColumnRenamed("node", "role_arn")
+        .transform(flag_matches, reachable.select("role_arn"), "reachable_from_outside")
+    )
 
 
 def _with_component_size(components: DataFrame, name: str, size: str) -> DataFrame:
@@ -133,14 +145,15 @@ def _with_component_size(components: DataFrame, name: str, size: str) -> DataFra
 
 def trust_groups(inventory: DataFrame, members: DataFrame) -> DataFrame:
     """Every member with the group of members that role trust ties it to, at any distance."""
-    trusting = inventory.where(is_role() & (F.col("relation") == Relation.IN_ORG) & (F.col("owner_account") != ANYONE))
+    ends = ("owner_account", "account_id")
     ties = materialize(
-        with_membership(trusting, members, "owner_account")
+        inventory.where(is_role() & (F.col("relation") == Relation.IN_ORG))
+        .transform(with_membership, members, "owner_account")
         .where("in_org")
-        .select(F.least("owner_account", "account_id").alias("src"), F.greatest("owner_account", "account_id").alias("dst"))
+        .select(F.least(*ends).alias("src"), F.greatest(*ends).alias("dst"))
         .distinct()
     )
-    degrees = ties.select(F.explode(F.array("src", "dst")).alias("node")).groupBy("node").agg(F.count("*").alias("neighbours"))
+    degrees = ties.select("src").union(ties.select("dst")).groupBy("src").count().toDF("node", "neighbours")
     tied = _with_component_size(connected_components(ties), "group_id", "group_size").join(degrees, "node")
     return (
         member_accounts(members)

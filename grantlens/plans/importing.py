@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from grantlens.functions.resources import in_catalog
 from grantlens.model import SUPPORTED_RESOURCES, Catalog
 from grantlens.operators import drift
-from grantlens.operators.crawl import VALID, with_verdict
+from grantlens.operators.crawl import with_destination
 from grantlens.operators.documents import parse_documents
 from grantlens.operators.findings import flat_findings
 from grantlens.operators.merge import describe_merge, merge_tables, sift_crawl, with_finished_import
 from grantlens.operators.statements import normalize_policies
 from grantlens.plans.audit import DEFAULT_OPTIONS, AuditOptions, audit
 from grantlens.plans.common import metadata_of
-from grantlens.scale.execution import concurrently, materialize
+from grantlens.scale.execution import concurrently
 from grantlens.sinks.quarantine import CRAWL_QUARANTINE, quarantine
 from grantlens.sources.cloud_api import CloudApi
 from grantlens.sources.crawler import crawl
@@ -113,15 +113,15 @@ def crawl_accounts(
 
 
 def crawl_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Give each crawl record a verdict, store the valid ones once each and quarantine the others."""
+    """Give each crawl record a verdict, store the valid ones once each and quarantine the others.
+
+    They go to the folders `destination=valid`, which an import can read, and `destination=quarantine`.
+    """
     feed = read_crawl(spark, data_dir)
-    records = materialize(with_verdict(feed.groupBy(*feed.columns).agg(F.count("*").alias("deliveries"))))
-    valid = F.col("verdict") == VALID
+    records = with_destination(feed.groupBy(*feed.columns).agg(F.count("*").alias("deliveries")))
     with open_output(spark, output_dir, "crawl_validation") as output:
-        output.replace_all(
-            {CRAWL_RECORDS: records.where(valid).select(*feed.columns), CRAWL_QUARANTINE: records.where(~valid)}
-        )
-    return records.select("record_id", "verdict", "deliveries")
+        output.replace(CRAWL_RECORDS, records, partition_by=["destination"])
+    return output.read(CRAWL_RECORDS).select("record_id", "verdict", "deliveries")
 
 
 def resource_scope(spark: SparkSession, data_dir: str, catalog: Catalog = SUPPORTED_RESOURCES) -> DataFrame:
@@ -131,13 +131,11 @@ def resource_scope(spark: SparkSession, data_dir: str, catalog: Catalog = SUPPOR
 
 def policy_normalize(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every policy in one canonical shape, so that other tools need not know the shorthands."""
-    policies = materialize(normalize_policies(read_snapshot(spark, data_dir).attributes))
-    normalized = policies.drop("rejection")
     with open_output(spark, output_dir, "policy_normalize") as output:
-        concurrently(
-            spark, partial(output.replace, NORMALIZED_POLICIES, normalized), partial(quarantine, output, policies)
-        )
-    return output.read(NORMALIZED_POLICIES)
+        output.replace(NORMALIZED_POLICIES, normalize_policies(read_snapshot(spark, data_dir).attributes))
+        policies = output.read(NORMALIZED_POLICIES)
+        quarantine(output, policies)
+    return policies.drop("rejection")
 
 
 def exposure_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,4 +10,5 @@ WITH dated AS (
 SELECT today.*, today.resources - coalesce(yesterday.resources, 0) AS day_change
 FROM daily AS today
 LEFT JOIN daily AS yesterday
-  ON yesterday.report_day = today.report_day - 1 AND yesterday.service = today.service AND yesterday.access = today.access
+  ON yesterday.report_day = today.report_day - 1 AND yesterday.service = today.service
+    AND yesterday.access = today.access

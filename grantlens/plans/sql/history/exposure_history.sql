@@ -1,5 +1,6 @@
 WITH marked AS (
-  SELECT *, (access, grant_list) IS DISTINCT FROM lag((access, grant_list)) OVER (PARTITION BY uri ORDER BY place) AS differs
+  SELECT *,
+    (access, grant_list) IS DISTINCT FROM lag((access, grant_list)) OVER (PARTITION BY uri ORDER BY place) AS differs
   FROM readings
 ), numbered AS (
   SELECT *, count(*) FILTER (differs) OVER (PARTITION BY uri ORDER BY place) AS version_no FROM marked

@@ -4,7 +4,8 @@ WITH stored AS (
   UNION ALL
   SELECT table_name, arn, (document IS NOT NULL)::BIGINT FROM share_documents WHERE record_id IS NULL
 ), crawled AS (
-  SELECT *, if(service IN ('ec2', 'rds'), lower(concat_ws('_', 'aws', service, provider_type)), 'aws_resource') AS table_name
+  SELECT *,
+    if(service IN ('ec2', 'rds'), lower(concat_ws('_', 'aws', service, provider_type)), 'aws_resource') AS table_name
   FROM readings
   WHERE is_newest
 )
@@ -14,6 +15,7 @@ FROM stored ANTI JOIN crawled USING (uri)
 GROUP BY table_name, uri
 UNION ALL
 SELECT table_name, uri, 1, (payload IS NOT NULL)::BIGINT, record_id,
-  if(EXISTS (FROM stored WHERE stored.table_name = crawled.table_name AND stored.uri = crawled.uri), 'updated', 'inserted')
+  if(EXISTS (FROM stored WHERE stored.table_name = crawled.table_name AND stored.uri = crawled.uri), 'updated',
+    'inserted')
 FROM crawled
 WHERE outcome = 'present'

@@ -6,6 +6,7 @@ WITH shape AS (
     resource_id
   FROM statement_facts JOIN owned_resources USING (resource_id)
 ), counted AS (
-  SELECT * EXCLUDE (resource_id), count(*) AS statements, count(DISTINCT resource_id) AS resources FROM shape GROUP BY ALL
+  SELECT * EXCLUDE (resource_id), count(*) AS statements, count(DISTINCT resource_id) AS resources FROM shape
+  GROUP BY ALL
 )
 SELECT *, statements / sum(statements) OVER (PARTITION BY service) AS service_share FROM counted

@@ -1,7 +1,8 @@
 WITH scoped AS (
   SELECT statement
   FROM statement_tests
-  WHERE key IN ('aws:sourceaccount', 'aws:sourcearn', 'aws:sourceowner') AND entries <> [] AND NOT list_contains(entries, '*')
+  WHERE key IN ('aws:sourceaccount', 'aws:sourcearn', 'aws:sourceowner') AND entries <> []
+    AND NOT list_contains(entries, '*')
 ), named AS (
   SELECT resource_id, unnest(service_principals) AS service_principal
   FROM statement_facts ANTI JOIN scoped USING (statement)

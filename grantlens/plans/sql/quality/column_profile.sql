@@ -13,6 +13,7 @@ WITH record (table_name, fields) AS (
 )
 SELECT table_name, column_name, count(*) AS row_count, count(*) - count(value ->> '$') AS null_count,
   count(DISTINCT value ->> '$') AS distinct_count,
-  sum(if(json_type(value) = 'VARCHAR' AND column_name NOT LIKE '%_date', strlen(value ->> '$'), 0))::BIGINT AS text_bytes
+  sum(if(json_type(value) = 'VARCHAR' AND column_name NOT LIKE '%_date', strlen(value ->> '$'), 0))::BIGINT
+    AS text_bytes
 FROM cell
 GROUP BY ALL

@@ -7,7 +7,8 @@ WITH state AS (
   END AS state
   FROM aws_resource
 )
-SELECT coalesce(service, 'unknown') AS service, coalesce(provider_type, 'unknown') AS provider_type, count(*) AS resources,
+SELECT coalesce(service, 'unknown') AS service, coalesce(provider_type, 'unknown') AS provider_type,
+  count(*) AS resources,
   count(*) FILTER (state = 'reported') AS reported, count(*) FILTER (state = 'unreadable') AS unreadable,
   count(*) FILTER (state = 'no_grant') AS no_grant, count(*) FILTER (state = 'no_policy') AS no_policy
 FROM state

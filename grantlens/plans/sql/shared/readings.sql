@@ -6,11 +6,13 @@ WITH granted AS (
   UNION
   SELECT record_id, account_id FROM share_elements WHERE account_id IS NOT NULL
 ), valid AS (
-  SELECT DISTINCT * FROM crawl_record WHERE record_id IN (SELECT record_id FROM crawl_validation WHERE verdict = 'valid')
+  SELECT DISTINCT * FROM crawl_record
+  WHERE record_id IN (SELECT record_id FROM crawl_validation WHERE verdict = 'valid')
 ), listed AS (
   SELECT valid.*,
     list_sort(list_distinct(list(grantee))) AS grant_list,
-    list_sort(list_distinct(list(if(member.id IS NULL AND grantee NOT IN ('*', account_id), grantee, NULL)))) AS outsider_list
+    list_sort(list_distinct(list(if(member.id IS NULL AND grantee NOT IN ('*', account_id), grantee, NULL))))
+      AS outsider_list
   FROM valid
   LEFT JOIN granted ON granted.record_id = valid.record_id AND outcome = 'present'
   LEFT JOIN aws_organizations_account AS member ON member.id = grantee

@@ -1,16 +1,21 @@
--- Every element of a share list with the account that it names, or null.
+-- Every element of a share list, as JSON text with sorted names, and the account that it names, or null.
 WITH item AS (
-  SELECT * EXCLUDE (document, elements), unnest(elements) AS element FROM share_documents
-), holder AS (
-  SELECT *, [
-    list_where(element -> '$.*', [name = wanted FOR name IN json_keys(element)])[-1] FOR wanted IN ['Group', 'UserId']
-  ] AS holders
+  SELECT * EXCLUDE (document, elements), unnest(elements) AS value FROM share_documents
+), opened AS (
+  SELECT *, map_from_entries([
+    (name, list_where(value -> '$.*', [other = name FOR other IN json_keys(value)])[-1])
+    FOR name IN list_sort(list_distinct(json_keys(value)))
+  ]) AS members
   FROM item
 ), named AS (
-  SELECT * EXCLUDE (holders),
-    CASE WHEN service = 'rds' THEN element WHEN json_type(holders[1]) <> 'NULL' THEN holders[1] ELSE holders[2] END AS name
-  FROM holder
+  SELECT *, CASE
+    WHEN service = 'rds' THEN value
+    WHEN json_type(members['Group']) <> 'NULL' THEN members['Group']
+    ELSE members['UserId']
+  END AS name
+  FROM opened
 )
-SELECT * EXCLUDE (name),
-  CASE WHEN json_type(name) NOT IN ('OBJECT', 'ARRAY') THEN regexp_replace(name ->> '$', '(?i)^all$', '*') END AS account_id
+SELECT * EXCLUDE (value, members, name),
+  if(json_type(value) = 'OBJECT', to_json(members), value)::VARCHAR AS element,
+  if(json_type(name) IN ('OBJECT', 'ARRAY'), NULL, regexp_replace(name ->> '$', '(?i)^all$', '*')) AS account_id
 FROM named

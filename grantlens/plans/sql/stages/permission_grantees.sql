@@ -1,3 +1,3 @@
-SELECT provider_type, arn, element::VARCHAR AS element, account_id
+SELECT provider_type, arn, element, account_id
 FROM share_elements
 WHERE record_id IS NULL AND service = 'ec2'

@@ -10,7 +10,8 @@ WITH direct AS (
   GROUP BY ALL
 )
 SELECT account_id, count(*) FILTER (hops = 0) AS direct_resources, count(*) AS reachable_resources,
-  count(*) FILTER (arn IN (SELECT uri FROM aws_resource WHERE service = 'iam' AND provider_type = 'Role')) AS reachable_roles,
+  count(*) FILTER (arn IN (SELECT uri FROM aws_resource WHERE service = 'iam' AND provider_type = 'Role'))
+    AS reachable_roles,
   max(hops) AS max_hops
 FROM reached
 GROUP BY account_id

@@ -19,6 +19,8 @@ from grantlens.operators.ownership import with_relation
 from grantlens.plans.common import audited_findings, metadata_of
 from grantlens.sources.snapshot import Snapshot, read_snapshot
 
+IMPORT_COLUMNS = ("id", "end_date", "provider", "principal")
+
 # Which import the audit is about
 
 
@@ -30,13 +32,13 @@ def import_principals(spark: SparkSession, data_dir: str) -> DataFrame:
 def completed_imports(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the import jobs that finished and are filed under a known provider account."""
     snapshot = read_snapshot(spark, data_dir)
-    return imports.completed_imports(snapshot.import_jobs, snapshot.providers).select("id", "end_date", "provider", "principal")
+    return imports.completed_imports(snapshot.import_jobs, snapshot.providers).select(*IMPORT_COLUMNS)
 
 
 def latest_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the completed import that decides which account is audited."""
     snapshot = read_snapshot(spark, data_dir)
-    return imports.latest_import(snapshot.import_jobs, snapshot.providers).select("id", "end_date", "provider", "principal")
+    return imports.latest_import(snapshot.import_jobs, snapshot.providers).select(*IMPORT_COLUMNS)
 
 
 def organization_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +110,8 @@ def granted_resources(spark: SparkSession, data_dir: str) -> DataFrame:
 def _grants_with_relation(spark: SparkSession, data_dir: str, relation: str) -> DataFrame:
     snapshot = read_snapshot(spark, data_dir)
     grants = distinct_grants(spark, data_dir).withColumn("owner_account", F.lit(metadata_of(snapshot).account))
-    return with_relation(grants, snapshot.members).where(F.col("relation") == relation).select("resource_id", "account_id")
+    related = with_relation(grants, snapshot.members).where(F.col("relation") == relation)
+    return related.select("resource_id", "account_id")
 
 
 def external_grants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,7 +199,8 @@ def rds_share_grants(spark: SparkSession, data_dir: str) -> DataFrame:
 def share_membership(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which of a share's two lists each of its grantees goes to."""
     snapshot = read_snapshot(spark, data_dir)
-    entries = findings.share_entries(parse_shares(share_texts(snapshot)), snapshot.members, metadata_of(snapshot).account)
+    shares, account = parse_shares(share_texts(snapshot)), metadata_of(snapshot).account
+    entries = findings.share_entries(shares, snapshot.members, account)
     return entries.select("provider_type", "arn", "account_id", "in_org")
 
 

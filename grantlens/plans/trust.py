@@ -32,7 +32,7 @@ def external_blast_radius(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def role_trust_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find roles that lead back to themselves through others: going round, a session never expires."""
+    """Find roles that lead back to themselves through others, so that a stolen session need never expire."""
     return trust.role_rings(_role_graph(read_snapshot(spark, data_dir)))
 
 

@@ -19,11 +19,12 @@ def frequent_values(rows: DataFrame, column: str, min_share: float, max_error: f
     contributes one sketch; they are merged in two levels so that no task receives them all.
     """
     tracked = F.lit(math.ceil(ERROR_FACTOR / max_error))
+    sketch = F.call_function("approx_top_k_accumulate", F.col(column), tracked)
     sketches = (
         rows.where(F.col(column).isNotNull())
         .select(column, (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group"))
         .groupBy("merge_group")
-        .agg(F.call_function("approx_top_k_accumulate", F.col(column), tracked).alias("sketch"), F.count("*").alias("n"))
+        .agg(sketch.alias("sketch"), F.count("*").alias("n"))
     )
     # Grouping by a constant gives no row for an empty input, on which combining would fail.
     merged = sketches.groupBy(F.lit(True)).agg(

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantlens.scale.execution import materialize, union_all
@@ -102,7 +102,8 @@ def _merge_neighbourhoods(edges: DataFrame, nodes: DataFrame) -> DataFrame:
 
     reshuffled = groups.select("component", F.xxhash64("component")).toDF("node", "priority").distinct()
     merged = _merge_neighbourhoods(between_groups, reshuffled).toDF("component", "merged")
-    return lookup(groups, merged, "component", "left").select("node", F.coalesce("merged", "component").alias("component"))
+    component = F.coalesce("merged", "component").alias("component")
+    return lookup(groups, merged, "component", "left").select("node", component)
 
 
 def strong_components(edges: DataFrame) -> DataFrame:

@@ -39,7 +39,8 @@ def crawl(
     large account is read by all `callers` at once. Both steps are checkpointed: the API would not
     give the same answers if Spark asked again. What may not be listed or read is recorded as denied.
     """
-    services = members.select(F.col("id").alias("account_id")).distinct().withColumn("service", F.explode(F.lit(list(catalog))))
+    accounts = members.select(F.col("id").alias("account_id")).distinct()
+    services = accounts.withColumn("service", F.explode(F.lit(list(catalog))))
     listed = materialize(_deal_out(services, callers).mapInArrow(partial(_list_resources, connect), LISTED_SCHEMA))
     wanted = listed.where(in_catalog(catalog) | F.col("uri").isNull()).distinct()
     read = materialize(_deal_out(wanted, callers).mapInArrow(partial(_read_documents, connect), READ_SCHEMA))

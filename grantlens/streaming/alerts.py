@@ -29,7 +29,7 @@ IDENTITY = ("record_id", "uri", "account_id", "observed_at")
 READING = (*IDENTITY, "access", "outsiders")
 
 NEWEST = FoldedTable("newest_readings", lambda rows: newest_per(rows, "uri"))
-SUPERSEDED = daily_log("superseded_readings", moment="superseded_at", day="superseded_day")
+SUPERSEDED = daily_log("superseded_readings", "superseded")
 ALERTS = RevisedTable("alerts", key=["record_id"])
 
 

@@ -29,7 +29,7 @@ def _sum_counts(counts: DataFrame) -> DataFrame:
 
 
 LATEST_READINGS = FoldedTable("latest_readings", lambda rows: newest_per(rows, "uri"))
-IN_WINDOWS = daily_log("records_in_windows")
+IN_WINDOWS = daily_log("records_in_windows", "received")
 WINDOW_COUNTS = FoldedTable("window_counts", _sum_counts)
 
 
@@ -56,26 +56,27 @@ def stream_current_exposure(
     return current_findings(follow_feed(data_dir, output, upsert, pace))
 
 
+def _as_counts(records: DataFrame) -> DataFrame:
+    """Each reading as a row of window counts, with a one in the column that it counts in."""
+    late = micros_between("observed_at", "received_at") > micros(LATE_AFTER)
+    flags = {name: ~late & (F.col("access") == access) for name, access in WINDOW_CLASSES.items()}
+    ones = (flag.cast("long").alias(name) for name, flag in {**flags, "late_count": late}.items())
+    return records.select(period_start("observed_at", WINDOW).alias("window_start"), "service", *ones)
+
+
 def stream_exposure_windows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Count readings per hour, service and class for a dashboard; those over a day late are counted apart."""
     members = read_snapshot(spark, data_dir).members
-    late = micros_between("observed_at", "received_at") > micros(LATE_AFTER)
 
     def count(batch: DataFrame, store: Store) -> None:
         classed = readings(batch, members).select("record_id", "received_at", "observed_at", "service", "access")
         records = materialize(not_yet_logged(classed, batch, store, IN_WINDOWS))
-        ones = records.select(
-            period_start("observed_at", WINDOW).alias("window_start"),
-            "service",
-            *((~late & (F.col("access") == access)).cast("long").alias(name) for name, access in WINDOW_CLASSES.items()),
-            late.cast("long").alias("late_count"),
-        )
         concurrently(
             spark,
             partial(IN_WINDOWS.add, store, records.select("record_id", "received_at")),
-            partial(WINDOW_COUNTS.add, store, ones),
+            partial(WINDOW_COUNTS.add, store, _as_counts(records)),
         )
 
     output = open_output(spark, output_dir, "stream_exposure_windows")

@@ -9,9 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from grantlens.functions.times import micros, micros_between, period_start
-from grantlens.operators.crawl import VALID, was_read, with_verdict
+from grantlens.operators.crawl import was_read, with_destination
 from grantlens.scale.execution import concurrently, materialize
-from grantlens.sinks.quarantine import CRAWL_QUARANTINE
 from grantlens.sources.schemas import CRAWL_RECORDS
 from grantlens.storage.store import Store, open_output
 from grantlens.streaming.feed import CATCH_UP, Pace, follow_feed
@@ -48,31 +47,25 @@ def merge_sessions(spans: DataFrame) -> DataFrame:
     return joined(periods, F.count_if("after_pause").over(in_time))
 
 
-LANDED = daily_log(CRAWL_RECORDS)
-QUARANTINED = daily_log(CRAWL_QUARANTINE)
-IN_SESSIONS = daily_log("records_in_sessions")
+LANDED = daily_log(CRAWL_RECORDS, "received", within=["destination"])
+IN_SESSIONS = daily_log("records_in_sessions", "received")
 SESSIONS = FoldedTable("sessions", merge_sessions)
 
 
 def _land(batch: DataFrame, store: Store) -> None:
-    records = materialize(with_verdict(not_yet_logged(batch.distinct(), batch, store, LANDED, QUARANTINED)))
-    valid = F.col("verdict") == VALID
-    concurrently(
-        store.spark,
-        partial(LANDED.add, store, records.where(valid).drop("verdict")),
-        partial(QUARANTINED.add, store, records.where(~valid)),
-    )
+    LANDED.add(store, with_destination(not_yet_logged(batch, batch, store, LANDED).distinct()))
 
 
 def stream_crawl_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Land each distinct record once, in the valid table or the quarantine, and count what is stored per day."""
+    """Land each distinct record once, in the valid table or the quarantine, and count what is stored per day.
+
+    The two are the partitions `destination=valid` and `destination=quarantine` of the stored feed.
+    """
     store = follow_feed(data_dir, open_output(spark, output_dir, "stream_crawl_ingest"), _land, pace)
     return (
         store.read(LANDED.name)
-        .withColumn("verdict", F.lit(VALID))
-        .unionByName(store.read(QUARANTINED.name))
         .groupBy("received_day", "verdict")
         .agg(
             F.count("*").alias("records"),

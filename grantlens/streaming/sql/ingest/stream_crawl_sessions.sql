@@ -1,5 +1,6 @@
 WITH timed AS (
-  SELECT *, observed_at > lag(observed_at) OVER (PARTITION BY account_id ORDER BY observed_at) + INTERVAL 30 MINUTES AS paused
+  SELECT *, observed_at > lag(observed_at) OVER (PARTITION BY account_id ORDER BY observed_at) + INTERVAL 30 MINUTES
+    AS paused
   FROM (SELECT DISTINCT * FROM crawl_record WHERE observed_at IS NOT NULL)
 ), numbered AS (
   SELECT *, count(*) FILTER (paused) OVER (PARTITION BY account_id ORDER BY observed_at) AS session_no FROM timed

@@ -87,19 +87,26 @@ class RevisedTable:
         self.revise(store, union_all(changes))
 
 
-def daily_log(name: str, moment: str = "received_at", day: str = "received_day") -> FoldedTable:
-    """A table that keeps every row, in a folder for each `day` of the column `moment`."""
-    return FoldedTable(name, lambda rows: rows.withColumn(day, utc_date(moment)).hint("rebalance", day), [day])
+def daily_log(name: str, event: str, within: Sequence[str] = ()) -> FoldedTable:
+    """A table that keeps every row, in folders by the columns `within` and then by the day of an event.
+
+    For the event 'received', the rows' `received_at` gives the partition column `received_day`.
+    """
+    folders = [*within, f"{event}_day"]
+
+    def filed(rows: DataFrame) -> DataFrame:
+        return rows.withColumn(f"{event}_day", utc_date(f"{event}_at")).hint("rebalance", *folders)
+
+    return FoldedTable(name, filed, folders)
 
 
-def not_yet_logged(records: DataFrame, batch: DataFrame, store: Store, *logs: FoldedTable) -> DataFrame:
-    """Those of the `records` derived from `batch` that are in none of the record `logs`.
+def not_yet_logged(records: DataFrame, batch: DataFrame, store: Store, log: FoldedTable) -> DataFrame:
+    """Those of the `records` derived from `batch` that are not in the daily `log` of received records.
 
     A redelivery keeps its original time of receipt however late it comes, so only the days that
     occur in the batch are searched.
     """
-    if not any(store.has(log.name) for log in logs):
+    if not store.has(log.name):
         return records
     days = [day for (day,) in batch.select(utc_date("received_at")).distinct().collect()]
-    logged = union_all(store.read(log.name).where(F.col("received_day").isin(days)).select("record_id") for log in logs)
-    return records.join(logged, "record_id", "anti")
+    return records.join(store.read(log.name).where(F.col("received_day").isin(days)), "record_id", "anti")

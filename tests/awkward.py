@@ -76,14 +76,21 @@ class _Documents:
         blocks = {name: block() for name in ("StringEquals", "ArnEquals", "StringLike", "stringequals")}
         return self.pick(self.some(blocks, 0.5), self.some(blocks, 0.5), self.junk())
 
-    def statement(self) -> object:
+    def principal(self) -> object:
+        def domain() -> object:
+            return self.pick("a.example", "A.example", 1)
+
         accounts = {"AWS": self.one_or_many(self.identifier)}
-        others = {name: self.one_or_many(lambda: self.pick("a.example", "A.example", 1)) for name in ("Service", "Federated", "aws")}
+        others = {kind: self.one_or_many(domain) for kind in ("Service", "Federated", "aws")}
+        return self.pick(accounts, accounts, accounts, accounts | others, others, "*", self.junk(), ["*"])
+
+    def statement(self) -> object:
         action = self.one_or_many(lambda: self.pick("*", "s3:*", "s3:Get*", "s3:GetObject", "S3:GETOBJECT", "", None))
+        effect = self.pick(*["Allow"] * 9, "Deny", "Deny", "allow", ["Allow"])
         return {
             **self.some({"Sid": self.pick("One", "", 1, None), "Condition": self.condition()}, 0.5),
-            **self.some({"Action": action, "Effect": self.pick(*["Allow"] * 9, "Deny", "Deny", "allow", ["Allow"])}, 0.9),
-            "Principal": self.pick(accounts, accounts, accounts, {**accounts, **others}, others, "*", self.junk(), ["*"]),
+            **self.some({"Action": action, "Effect": effect}, 0.9),
+            "Principal": self.principal(),
         }
 
     def policy(self) -> str | None:
@@ -102,7 +109,8 @@ class _Documents:
             return self.pick(*ACCOUNTS, "all", "ALL", "*", self.junk(), self.junk())
 
         def permission() -> object:
-            return self.pick({"UserId": name()}, {"UserId": name()}, {"Group": name(), "UserId": name()}, {"userId": "1"}, name())
+            user = {"UserId": name()}
+            return self.pick(user, user, {"Group": name(), **user}, {"userId": "1"}, name())
 
         return json.dumps([(permission if service == "ec2" else name)() for _ in range(self.pick(0, 1, 1, 2, 3, 14))])
 
@@ -113,9 +121,11 @@ def awkward_estate(seed: int) -> Estate:
     estate.rows[schemas.MEMBERS] += [("201", "SUSPENDED"), ("555", None)]
     _add_imports(estate, random)
     _add_resources(estate, documents)
+    _add_role_rings(estate, documents)
     _add_records(estate, documents)
     for uri in random.choices([row[1] for row in estate.rows[schemas.RESOURCES]], k=120):
-        estate.review(uri, at(days=random.choice((0, 1, 31))), random.choice(("intended", "unintended", "unsure", None)))
+        verdict = random.choice(("intended", "unintended", "unsure", None))
+        estate.review(uri, at(days=random.choice((0, 1, 31))), verdict)
     return estate
 
 
@@ -125,7 +135,8 @@ def _add_imports(estate: Estate, random: Random) -> None:
     estate.import_job(at(days=0), root("201"), provider=3)
     for _ in range(30):
         ended = random.choice((None, at(hours=-168), at(hours=-168, microseconds=-1), at(days=-30)))
-        estate.import_job(ended, random.choice((*map(root, ACCOUNTS), "arn:short", None, 7)), random.choice((1, 2, 3, 99)))
+        principal = random.choice((*map(root, ACCOUNTS), "arn:short", None, 7))
+        estate.import_job(ended, principal, provider=random.choice((1, 2, 3, 99)))
 
 
 def _add_resources(estate: Estate, documents: _Documents) -> None:
@@ -146,11 +157,6 @@ def _add_resources(estate: Estate, documents: _Documents) -> None:
             policies.append(policy(allow(pick(*ROLES))))
         kind = pick(*POLICY_KINDS, *POLICY_KINDS, *ODD_KINDS, ("iam", "Role"), ("iam", "Role"))
         estate.resource(uri, *policies, kind=kind, account=pick(*MEMBERS, OWNER, OWNER, "900", None), tags=tags)
-
-    for number, uri in enumerate(ROLES):
-        trusted = [ROLES[number - 1 if number % 8 else number + 4], *random.sample([*ROLES, "900", "901"], pick(0, 0, 0, 1))]
-        trust = policy(allow(*trusted, *(["900", "902"] if number == 2 else [])))
-        estate.resource(uri, trust, kind=("iam", "Role"), account=uri.split(":")[4], tags={"env": pick("prod", "dev", "")})
     for number, kind in enumerate(POLICY_KINDS * 2):
         estate.resource(f"arn:aws:x::555:swept/{number}", policy(allow("666", "667")), kind=kind, account="555")
 
@@ -164,6 +170,16 @@ def _add_resources(estate: Estate, documents: _Documents) -> None:
             estate.share(kind, uri, documents.share_list(kind.service))
 
 
+def _add_role_rings(estate: Estate, documents: _Documents) -> None:
+    """Three rings of five roles, each with a tail of three, some stray links and a way in."""
+    for number, uri in enumerate(ROLES):
+        trusted = [ROLES[number - 1 if number % 8 else number + 4]]
+        trusted += documents.random.sample([*ROLES, "900", "901"], documents.pick(0, 0, 0, 1))
+        trusted += ["900", "902"] if number == 2 else []
+        tags = {"env": documents.pick("prod", "dev", "")}
+        estate.resource(uri, policy(allow(*trusted)), kind=("iam", "Role"), account=uri.split(":")[4], tags=tags)
+
+
 def _add_records(estate: Estate, documents: _Documents) -> None:
     random, pick = documents.random, documents.pick
     known = [row[1] for row in estate.rows[schemas.RESOURCES]] + [row[0] for row in estate.rows[SHARE_KINDS[0].table]]
@@ -184,5 +200,6 @@ def _add_records(estate: Estate, documents: _Documents) -> None:
         if random.random() < 0.1:
             estate.rows[schemas.CRAWL_RECORDS].append(record)
     for number, kind in enumerate(POLICY_KINDS * 3):
-        estate.record(f"arn:aws:x::100:burst/{number % 9}", at(days=33, minutes=5 * number), policy(allow("668")), kind=kind)
+        observed = at(days=33, minutes=5 * number)
+        estate.record(f"arn:aws:x::100:burst/{number % 9}", observed, policy(allow("668")), kind=kind)
     random.shuffle(estate.rows[schemas.CRAWL_RECORDS])

@@ -34,12 +34,15 @@ def arn_account(arn: str) -> str:
     return "".join(arn.split(":")[4:5])
 
 
+def principals(statement: dict) -> list[str]:
+    principal = statement.get("Principal")
+    return ["*"] if principal == "*" else entries(as_object(principal).get("AWS"))
+
+
 def statement_grantees(statement: dict) -> set[str]:
     if statement.get("Effect") != "Allow":
         return set()
-    principal = statement.get("Principal")
-    principals = ["*"] if principal == "*" else entries(as_object(principal).get("AWS"))
-    named = {name if re.fullmatch(r"\*|[0-9]+", name) else arn_account(name) for name in principals}
+    named = {name if re.fullmatch(r"\*|[0-9]+", name) else arn_account(name) for name in principals(statement)}
     admitted = {
         arn_account(entry) if entry.startswith("arn:") else entry
         for operator, keys in (("StringEquals", ACCOUNT_KEYS | ARN_KEYS), ("ArnEquals", ARN_KEYS))

@@ -16,6 +16,7 @@ from grantlens.sources import schemas
 
 OWNER = "100"
 MEMBERS = (OWNER, "200", "201")
+AUDITOR = f"arn:aws:iam::{OWNER}:user/auditor"
 START = datetime(2024, 3, 1, tzinfo=timezone.utc)
 
 
@@ -60,7 +61,7 @@ class Estate:
         if imported:
             self.import_job(START)
 
-    def import_job(self, ended: datetime | None, principal: object = f"arn:aws:iam::{OWNER}:user/a", provider: int = 1) -> None:
+    def import_job(self, ended: datetime | None, principal: object = AUDITOR, provider: int = 1) -> None:
         configuration = json.dumps({"principal": {"provider_uri": principal}})
         self.rows[schemas.IMPORT_JOBS].append((next(self.ids), at(days=-60), ended, provider, configuration))
 
@@ -80,9 +81,6 @@ class Estate:
             self.attribute(resource_id, "Tag", name, json.dumps(value))
         return resource_id
 
-    def role(self, name: str, *trusted: str, account: str = OWNER, tags: dict[str, object] | None = None) -> int:
-        return self.resource(role_arn(name, account), policy(allow(*trusted)), kind=("iam", "Role"), account=account, tags=tags)
-
     def attribute(self, resource_id: int, kind: str | None, name: str | None, value: str | None) -> None:
         self.rows[schemas.ATTRIBUTES].append((next(self.ids), resource_id, kind, name, value))
 

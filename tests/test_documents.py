@@ -25,8 +25,9 @@ values = st.recursive(
     max_leaves=4,
 )
 blocks = st.dictionaries(st.sampled_from(["aws:SourceArn", "AWS:SOURCEARN", "aws:SourceOwner", "other"]), values)
+principals = st.just("*") | st.fixed_dictionaries({"AWS": values})
 statements = st.fixed_dictionaries(
-    {"Effect": st.sampled_from(["Allow", "Allow", "Deny"]), "Principal": st.just("*") | st.fixed_dictionaries({"AWS": values})},
+    {"Effect": st.sampled_from(["Allow", "Allow", "Deny"]), "Principal": principals},
     optional={"Condition": st.dictionaries(st.sampled_from(["StringEquals", "ArnEquals", "Bool"]), blocks)},
 )
 
@@ -53,11 +54,11 @@ def test_normalizing_matches_brute_force_and_keeps_the_grants(spark, tmp_path, r
         if wanted is None:
             assert row[2:] == (False, None, None, None, None)
             continue
-        principals = (brute_force.as_object(brute_force.as_object(item).get("Principal")) for item in wanted["Statement"])
         assert json.loads(row.policy) == wanted
         assert (row.is_valid, row.changed) == (True, wanted != json.loads(text))
         assert row.statement_count == len(wanted["Statement"])
-        assert row.principals == ", ".join(name for item in principals for name in brute_force.entries(item.get("AWS")))
+        named = (name for item in wanted["Statement"] for name in brute_force.principals(brute_force.as_object(item)))
+        assert row.principals == ", ".join(named)
         assert brute_force.policy_grantees(row.policy) == brute_force.policy_grantees(text)
 
     quarantined = {int(row.row_key): row.document for row in Store(spark, str(tmp_path)).read(QUARANTINE).collect()}

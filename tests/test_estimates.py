@@ -53,7 +53,8 @@ def test_policy_sizes(spark, expected):
 def test_frequent_outsiders(spark, expected):
     counts = Counter(name for row in expected.rows("readings") for name in row["outsider_list"])
     found = frequent_grantees(spark, expected.data_dir).collect()
-    assert {name for name, count in counts.items() if count >= 0.005 * counts.total()} <= {row.outsider for row in found}
+    required = {name for name, count in counts.items() if count >= 0.005 * counts.total()}
+    assert required <= {row.outsider for row in found}
     for outsider, estimate, total in found:
         assert total == counts.total()
         assert counts[outsider] >= 0.004 * total

@@ -114,16 +114,14 @@ OPERATOR_CASES = [
 
 
 def random_statement(random: Random) -> dict:
-    condition = {
-        random.choice(["StringEquals", "StringNotEquals"]): random.choice(
-            [{}, {"aws:PrincipalAccount": random.sample(["200", "900", "901"], 2)}, {"aws:PrincipalOrgID": ["o-1"]}, {"other": ["x"]}]
-        )
-    }
+    accounts = {"aws:PrincipalAccount": random.sample(["200", "900", "901"], 2)}
+    tests = random.choice([{}, accounts, {"aws:PrincipalOrgID": ["o-1"]}, {"other": ["x"]}])
+    principals = {"AWS": random.sample(["*", "100", "200", "900"], 2)}
     return {
         "Effect": random.choice(["Allow", "Allow", "Deny"]),
-        random.choice(["Principal", "Principal", "NotPrincipal"]): {"AWS": random.sample(["*", "100", "200", "900"], 2)},
+        random.choice(["Principal", "Principal", "NotPrincipal"]): principals,
         "Action": random.sample([GET, PUT], random.randint(1, 2)),
-        "Condition": condition,
+        "Condition": {random.choice(["StringEquals", "StringNotEquals"]): tests},
     }
 
 
@@ -173,7 +171,8 @@ def test_every_request_is_decided_as_by_brute_force(decisions):
 
 
 def test_condition_operators(spark):
-    cases = spark.createDataFrame(OPERATOR_CASES, "name string, actual array<string>, expected array<string>, holds boolean")
+    schema = "name string, actual array<string>, expected array<string>, holds boolean"
+    cases = spark.createDataFrame(OPERATOR_CASES, schema)
     evaluated = cases.withColumn("holds", clause_holds(F.col("name"), F.col("actual"), F.col("expected")))
     assert evaluated.collect() == OPERATOR_CASES
 

@@ -18,7 +18,8 @@ def _edges() -> list[tuple[str, str]]:
     chain = list(pairwise(f"c{number:02}" for number in range(22)))
     rings = [edge for ring in "abc" for edge in pairwise(f"r{ring}{number % 4}" for number in range(5))]
     between_rings = [("ra0", "between"), ("between", "rb0"), ("rb2", "rc0")]
-    return [*scattered, *chain, *rings, *between_rings, *rings, ("alone", "alone"), *(("hub", f"n{n}") for n in range(9))]
+    spokes = [("hub", f"n{number}") for number in range(9)]
+    return [*scattered, *chain, *rings, *between_rings, *rings, *spokes, ("alone", "alone")]
 
 
 EDGES = _edges()
@@ -48,8 +49,8 @@ def test_breadth_first_finds_the_nearest_start(spark, edges):
     starts = ["c00", "n1", "n2", "ra1", "on no edge"]
     ways = [(node, hops, start) for start in starts for node, hops in distances(start).items()]
     expected = {min(way for way in ways if way[0] == node) for node, _, _ in ways}
-    found = graphs.breadth_first(edges, spark.createDataFrame([(name, name) for name in starts], "node string, origin string"))
-    assert sorted(found.collect()) == sorted(expected)
+    origins = spark.createDataFrame([(name, name) for name in starts], "node string, origin string")
+    assert sorted(graphs.breadth_first(edges, origins).collect()) == sorted(expected)
 
 
 def test_connected_components(edges):

@@ -39,7 +39,8 @@ def test_what_becomes_of_resources_and_their_attributes(spark, tmp_path):
     store = Store(spark, str(tmp_path / "out"))
     resources = {row.uri: row for row in store.read(RESOURCES).collect()}
     uris = {row.id: uri for uri, row in resources.items()}
-    attributes = [(uris.get(row.resource_id), json.loads(row.attr_value)) for row in store.read(ATTRIBUTES).orderBy("id").collect()]
+    stored = store.read(ATTRIBUTES).orderBy("id").collect()
+    attributes = [(uris.get(row.resource_id), json.loads(row.attr_value)) for row in stored]
     assert sorted(resources) == ["detached", "new", "twice", "untouched"]
     assert (resources["twice"].id, resources["twice"].account_id) == (first_id, "200")
     assert resources["new"].id > 1000
@@ -99,10 +100,11 @@ def test_new_ids_start_after_the_used_ones_that_leave_room(spark, used, first):
 
 def test_validation_stores_every_record_once(spark, tmp_path, awkward):
     crawl_validation(spark, awkward.data_dir, str(tmp_path))
-    valid, rejected = (Store(spark, str(tmp_path)).read(name) for name in (CRAWL_RECORDS, CRAWL_QUARANTINE))
-    assert_same_rows(valid.union(rejected.select(*valid.columns)), read_crawl(spark, awkward.data_dir).distinct())
-    verdicts = {row["record_id"]: row["verdict"] for row in awkward.rows("crawl_validation") if row["verdict"] != "valid"}
-    assert dict(rejected.select("record_id", "verdict").collect()) == verdicts
+    stored, feed = Store(spark, str(tmp_path)).path(CRAWL_RECORDS), read_crawl(spark, awkward.data_dir)
+    valid, rejected = (spark.read.parquet(f"{stored}/destination={name}") for name in ("valid", "quarantine"))
+    assert_same_rows(valid.union(rejected).select(*feed.columns), feed.distinct())
+    invalid = [tuple(row.values()) for row in awkward.rows("crawl_validation") if row["verdict"] != "valid"]
+    assert sorted(rejected.select("record_id", "verdict", "deliveries").collect()) == sorted(invalid)
 
 
 def test_the_register_does_not_depend_on_how_loads_are_cut_or_repeated(spark, tmp_path, awkward):

@@ -28,20 +28,25 @@ def test_triage_labels_and_held_out_accuracy(spark, tmp_path, sample):
         row["arn"]: ("train" if row["review_id"] % 4 else "test", int(row["verdict"] == "unintended"))
         for row in sample.rows("review_decisions")
     }
-    assert sorted(row[:3] for row in scored) == [(arn, *labels.get(arn, ("unlabelled", None))) for arn in sorted(exposed)]
+    expected = [(arn, *labels.get(arn, ("unlabelled", None))) for arn in sorted(exposed)]
+    assert sorted(row[:3] for row in scored) == expected
     assert all(0 <= row.score <= 1 for row in scored)
 
     intended, unintended = ([row.score for row in scored if row[1:3] == ("test", label)] for label in (0, 1))
     area = (np.sign(np.subtract.outer(unintended, intended)).mean() + 1) / 2
     assert area >= 0.8
-    assert Store(spark, str(tmp_path)).read(TRIAGE_QUALITY).collect() == [(len(intended), len(unintended), pytest.approx(area))]
+    (quality,) = Store(spark, str(tmp_path)).read(TRIAGE_QUALITY).collect()
+    assert quality == (len(intended), len(unintended), pytest.approx(area))
 
 
 def test_triage_scores_ignore_the_held_out_reviews(spark, tmp_path, awkward):
     scored = finding_triage_model(spark, awkward.data_dir).collect()
     held_out = {row.arn for row in scored if row.data_split == "test"}
     estate, opposite = awkward_estate(seed=1), {"intended": "unintended", "unintended": "intended"}
-    estate.rows[REVIEWS] = [(*row[:3], opposite.get(row[3])) if row[1] in held_out else row for row in estate.rows[REVIEWS]]
+    estate.rows[REVIEWS] = [
+        (review_id, uri, reviewed, opposite.get(verdict) if uri in held_out else verdict)
+        for review_id, uri, reviewed, verdict in estate.rows[REVIEWS]
+    ]
 
     again = finding_triage_model(spark, estate.write(tmp_path)).collect()
     assert held_out

@@ -47,7 +47,8 @@ def test_numbers_restart_for_each_key(spark):
 @pytest.mark.parametrize("slice_length", [1, 100, 10_000])
 def test_slicing_a_timeline_changes_no_result(spark, slice_length):
     def analyse(timeline):
-        return timeline.with_running_total(timeline.with_neighbours(skewed(spark, 3000), "id"), "total", F.col("id"))
+        rows = timeline.with_running_total(timeline.with_neighbours(skewed(spark, 3000), "id"), "total", F.col("id"))
+        return rows.withColumns({"previous": F.col("previous.id"), "next": F.col("next.id")})
 
     sliced = SlicedTimeline(["key"], ["id"], F.floor(F.col("id") / slice_length))
     assert_same_rows(analyse(sliced), analyse(Timeline(["key"], ["id"])))
@@ -82,7 +83,8 @@ def test_similar_sets_misses_no_pair(spark, monkeypatch, min_shared, min_similar
     sets = defaultdict(set)
     for name, element in rows:
         sets[name].add(element)
-    pairs = ((a, b, len(sets[a] & sets[b]), len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(sets, 2))
+    overlaps = ((a, b, len(sets[a] & sets[b])) for a, b in combinations(sets, 2))
+    pairs = ((a, b, shared, shared / len(sets[a] | sets[b])) for a, b, shared in overlaps)
     expected = [pair for pair in pairs if pair[2] >= min_shared and pair[3] >= min_similarity]
 
     found = similarity.similar_sets(spark.createDataFrame(rows, "set long, element long"), min_shared, min_similarity)
@@ -95,8 +97,12 @@ def test_one_slip_apart_finds_exactly_the_slips(spark):
     expected = set()
     for meant, place, character in product(texts, range(5), alphabet):
         head, tail = meant[:place], meant[place:]
-        slips = {"extra": head + character + tail, "missing": head + tail[1:], "swapped": head + tail[:2][::-1] + tail[2:]}
-        slips["changed"] = head + character + tail[1:] if tail else meant
+        slips = {
+            "changed": head + character + tail[1:] if tail else meant,
+            "swapped": head + tail[:2][::-1] + tail[2:],
+            "missing": head + tail[1:],
+            "extra": head + character + tail,
+        }
         expected |= {(typed, meant, slip) for slip, typed in slips.items() if typed != meant and typed in texts}
 
     rows = spark.createDataFrame([(text,) for text in texts], "typed string")
@@ -112,11 +118,12 @@ def test_one_slip_apart_finds_exactly_the_slips(spark):
         (crawl_exposure, 1),
     ],
 )
-def test_documents_are_scanned_once_and_never_parsed_in_a_filter_or_in_python(spark, sample, job, tables_with_documents):
+def test_documents_are_scanned_and_parsed_once_in_the_jvm(spark, sample, job, tables_with_documents):
     session = session_with(spark, {"spark.sql.maxMetadataStringLength": "10000"})
     steps = physical_plan(job(session, sample.data_dir)).splitlines()
     document_columns = ("attr_value:", "payload:", "permissions:", "restore:")
-    assert sum("FileScan" in step and any(name in step for name in document_columns) for step in steps) == tables_with_documents
+    scans = [step for step in steps if "FileScan" in step and any(name in step for name in document_columns)]
+    assert len(scans) == tables_with_documents
     assert all("Generate" in step for step in steps if "parseJson" in step)
     assert not any(operator in step for step in steps for operator in ("Python", "Cartesian", "NestedLoop"))
 

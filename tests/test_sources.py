@@ -73,7 +73,7 @@ def test_missing_parquet_column(spark, tmp_path):
 
 
 # The second line is deliberately cut off.
-@pytest.mark.parametrize(("line", "complaint"), [('{"ID": "1"}', "lacks the required column id"), ('{"id', "MALFORMED")])
+@pytest.mark.parametrize(("line", "complaint"), [('{"ID": "1"}', "required column id"), ('{"id', "MALFORMED")])
 def test_bad_json_line(spark, tmp_path, line, complaint):
     (tmp_path / f"{MEMBERS}.json").write_text(f'{{"id": "007"}}\n{line}\n')
     with pytest.raises(Exception, match=complaint):

@@ -101,9 +101,8 @@ def test_a_late_record_withdraws_an_alert(spark, tmp_path):
 
 def test_a_late_record_finds_a_predecessor_from_long_before_its_batch(spark, tmp_path):
     estate, out = Estate(), str(tmp_path / "out")
-    _, opened, _, still_open = (
-        estate.record("a", at(days=day), payload) for day, payload in ((1, None), (2, PUBLIC), (3, PUBLIC), (40, PUBLIC))
-    )
+    estate.record("a", at(days=1), None)
+    opened, _, still_open = (estate.record("a", at(days=day), PUBLIC) for day in (2, 3, 40))
     data = estate.write(tmp_path / "data")
     stream_exposure_alerts(spark, data, out)
     deliver(data, estate.record("a", at(days=20), PUBLIC), estate.record("a", at(days=30), OUTSIDER))
