@@ -10,14 +10,15 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 from typing import Any
+from zoneinfo import available_timezones
 
 from grantlens.errors import AuditError
 from grantlens.jobs import all_jobs
 from grantlens.plans.audit import AuditOptions, database_report
-from grantlens.plans.importing import import_and_audit
+from grantlens.plans.importing import MERGED_SNAPSHOT, import_and_audit
 from grantlens.session import build_session
 from grantlens.sinks.html_report import INDEX
-from grantlens.sinks.quarantine import QUARANTINE
+from grantlens.sinks.quarantine import CRAWL_QUARANTINE, QUARANTINE
 from grantlens.sources.database import Database
 from grantlens.sources.files import FILE_FORMATS
 from grantlens.storage.store import Store
@@ -76,15 +77,23 @@ def _add_report_arguments(parser: argparse.ArgumentParser, command: Callable[[ar
     parser.add_argument("--text", action="store_true", help="also write the text report")
     parser.add_argument("--strict", action="store_true", help="fail on unreadable policies and share lists")
     parser.add_argument("--account", help="audit this account instead of the latest import's")
-    parser.add_argument("--time-zone", default="UTC", help="time zone of the times in the report")
+    parser.add_argument("--time-zone", type=_time_zone, default="UTC", help="time zone of the times in the report")
     parser.set_defaults(command=command)
 
 
 def _assignment(text: str) -> tuple[str, str]:
-    name, value = text.split("=", 1)
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{text!r} has no '='")
     return name, value
 
 
+def _time_zone(name: str) -> str:
+    if name != "UTC" and name not in available_timezones():
+        raise argparse.ArgumentTypeError(f"{name!r} is not a time zone like Europe/Berlin")
+    return name
+
+
 def _audit_options(options: argparse.Namespace) -> AuditOptions:
     formats = ("csv", "html", "text") if options.text else ("csv", "html")
     return AuditOptions(formats, options.strict, options.account, datetime.now(timezone.utc), options.time_zone)
@@ -102,6 +111,10 @@ def _audit(options: argparse.Namespace) -> None:
         file_format=options.format,
     )
     _print_reports(Store(spark, options.output), options.text)
+    if not options.skip_import:
+        merged = Store(spark, f"{options.output}/{MERGED_SNAPSHOT}")
+        print(f"Rejected crawl records: {merged.read(CRAWL_QUARANTINE).count()}, in {merged.path(CRAWL_QUARANTINE)}")
+        print(f"Merged snapshot: {merged.root.path}")
 
 
 def _audit_database(options: argparse.Namespace) -> None:

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantlens.errors import AuditError
 from grantlens.functions.normalize import normalized_text
 from grantlens.functions.resources import has_share_list
 from grantlens.model import SHARE_KINDS, Outcome, ShareKind
-from grantlens.operators.crawl import VALID, newest_per, with_verdict
+from grantlens.operators.crawl import TIME_ORDER, VALID, newest_per, with_verdict
 from grantlens.operators.documents import POLICY_NAME, POLICY_TYPE, is_policy_attribute, policy_texts, share_texts
 from grantlens.operators.imports import latest_import
 from grantlens.scale.execution import concurrently, materialize, union_all
@@ -37,6 +37,18 @@ def sift_crawl(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return sifted.where(valid).drop("verdict"), sifted.where(~valid)
 
 
+def skip_overtaken(updates: DataFrame, imported: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """Drop the updates that are older than what an earlier import took in for their URI.
+
+    `imported` holds the time and id of each URI's imported record. It is returned brought up to date.
+    """
+    marks = updates.select("uri", *TIME_ORDER)
+    if imported is None:
+        return updates, marks
+    newest = materialize(newest_per(marks.unionByName(imported), "uri"))
+    return materialize(updates.join(newest, newest.columns, "semi")), newest
+
+
 def merge_tables(snapshot: Snapshot, updates: DataFrame) -> dict[str, DataFrame]:
     """The resource, attribute and share tables after applying `updates`, one record per URI.
 

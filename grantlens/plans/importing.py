@@ -14,7 +14,7 @@ from grantlens.operators import drift
 from grantlens.operators.crawl import with_destination
 from grantlens.operators.documents import parse_documents
 from grantlens.operators.findings import flat_findings
-from grantlens.operators.merge import describe_merge, merge_tables, sift_crawl, with_finished_import
+from grantlens.operators.merge import describe_merge, merge_tables, sift_crawl, skip_overtaken, with_finished_import
 from grantlens.operators.statements import normalize_policies
 from grantlens.plans.audit import DEFAULT_OPTIONS, AuditOptions, audit
 from grantlens.plans.common import metadata_of
@@ -38,14 +38,19 @@ from grantlens.storage.filesystem import Folder
 from grantlens.storage.store import Store, open_output
 
 MERGED_SNAPSHOT = "snapshot"
+IMPORTED = "imported_record"
 NORMALIZED_POLICIES = "normalized_policies"
 
 
-def _checked_feed(spark: SparkSession, data_dir: str, crawl_path: str | None) -> DataFrame:
-    """The feed to import. Without its payload column it would strip every resource of its policy."""
+def _read_updates(spark: SparkSession, data_dir: str, crawl_path: str | None) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The updates for the snapshot in `data_dir`, and the tables that record what was taken in and rejected."""
     path = crawl_path or table_path(data_dir, CRAWL_RECORDS)
+    # A feed without its payload column would strip every resource of its policy.
     check_parquet_columns(spark, path, CRAWL_RECORDS)
-    return read_table(spark, path, CRAWL_RECORDS)
+    updates, rejected = sift_crawl(read_table(spark, path, CRAWL_RECORDS))
+    earlier = Store(spark, data_dir)
+    updates, imported = skip_overtaken(updates, earlier.read(IMPORTED) if earlier.has(IMPORTED) else None)
+    return updates, {IMPORTED: imported, CRAWL_QUARANTINE: rejected}
 
 
 def import_and_audit(
@@ -67,7 +72,7 @@ def import_and_audit(
     if not skip_import:
         # An import that could not be filed under an account fails here, before the costly merge.
         metadata_of(snapshot)
-        updates, rejected = sift_crawl(_checked_feed(spark, data_dir, crawl_path))
+        updates, bookkeeping = _read_updates(spark, data_dir, crawl_path)
         tables, jobs = concurrently(
             spark,
             partial(merge_tables, snapshot, updates),
@@ -75,7 +80,7 @@ def import_and_audit(
         )
         unchanged = {MEMBERS: snapshot.members, PROVIDERS: snapshot.providers}
         with Store(spark, f"{output.root.path}/{MERGED_SNAPSHOT}") as merged:
-            merged.replace_all({**tables, **unchanged, IMPORT_JOBS: jobs, CRAWL_QUARANTINE: rejected})
+            merged.replace_all({**tables, **unchanged, **bookkeeping, IMPORT_JOBS: jobs})
         snapshot = Snapshot(spark, merged.read)
     return flat_findings(audit(snapshot, output, options).findings, "ordinal")
 
@@ -85,9 +90,9 @@ def snapshot_import(
 ) -> DataFrame:
     """Merge the crawl feed into stored copies of the resource, attribute and share tables, and list the outcome."""
     snapshot = read_snapshot(spark, data_dir, check=(RESOURCES, ATTRIBUTES, *SHARE_TABLES))
-    updates, rejected = sift_crawl(_checked_feed(spark, data_dir, crawl_path))
+    updates, bookkeeping = _read_updates(spark, data_dir, crawl_path)
     with open_output(spark, output_dir, "snapshot_import") as merged:
-        merged.replace_all({**merge_tables(snapshot, updates), CRAWL_QUARANTINE: rejected})
+        merged.replace_all({**merge_tables(snapshot, updates), **bookkeeping})
     return describe_merge(snapshot, Snapshot(spark, merged.read), updates)
 
 

@@ -21,7 +21,7 @@ from grantlens.operators.history import sliced_uri_timeline
 from grantlens.scale.execution import concurrently, materialize, union_all
 from grantlens.scale.joins import lookup
 from grantlens.sources.snapshot import read_snapshot
-from grantlens.storage.store import Store, open_output
+from grantlens.storage.store import Store
 from grantlens.streaming.feed import CATCH_UP, Pace, follow_feed
 from grantlens.streaming.tables import FoldedTable, RevisedTable, daily_log
 
@@ -70,4 +70,4 @@ def stream_exposure_alerts(
 ) -> DataFrame:
     """Alert on each reading that exposes a resource more than the one before; late readings revise the alerts."""
     revise = partial(_revise_alerts, read_snapshot(spark, data_dir).members)
-    return ALERTS.read(follow_feed(data_dir, open_output(spark, output_dir, "stream_exposure_alerts"), revise, pace))
+    return ALERTS.read(follow_feed(spark, "stream_exposure_alerts", data_dir, output_dir, revise, pace))

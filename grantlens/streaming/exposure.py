@@ -14,7 +14,7 @@ from grantlens.model import Access
 from grantlens.operators.crawl import flat_readings, newest_per, readings
 from grantlens.scale.execution import concurrently, materialize
 from grantlens.sources.snapshot import read_snapshot
-from grantlens.storage.store import Store, open_output
+from grantlens.storage.store import Store
 from grantlens.streaming.feed import CATCH_UP, Pace, follow_feed
 from grantlens.streaming.tables import FoldedTable, daily_log, not_yet_logged
 
@@ -52,8 +52,7 @@ def stream_current_exposure(
     def upsert(batch: DataFrame, store: Store) -> None:
         LATEST_READINGS.add(store, readings(batch, members).select(*columns))
 
-    output = open_output(spark, output_dir, "stream_current_exposure")
-    return current_findings(follow_feed(data_dir, output, upsert, pace))
+    return current_findings(follow_feed(spark, "stream_current_exposure", data_dir, output_dir, upsert, pace))
 
 
 def _as_counts(records: DataFrame) -> DataFrame:
@@ -79,5 +78,4 @@ def stream_exposure_windows(
             partial(WINDOW_COUNTS.add, store, _as_counts(records)),
         )
 
-    output = open_output(spark, output_dir, "stream_exposure_windows")
-    return WINDOW_COUNTS.read(follow_feed(data_dir, output, count, pace))
+    return WINDOW_COUNTS.read(follow_feed(spark, "stream_exposure_windows", data_dir, output_dir, count, pace))

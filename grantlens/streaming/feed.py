@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from grantlens.scale.execution import spread
 from grantlens.sources.files import table_path
 from grantlens.sources.schemas import CRAWL_RECORDS, SCHEMAS
-from grantlens.storage.store import Store
+from grantlens.storage.store import Store, open_output
 
 PROGRESS = "_progress"
 
@@ -39,24 +39,32 @@ def read_feed_stream(spark: SparkSession, path: str, files_per_batch: int) -> Da
     return reader.parquet(f"{literal_folder}/{{{name}}}")
 
 
-def follow_feed(data_dir: str, output: Store, apply: Callable[[DataFrame, Store], None], pace: Pace) -> Store:
+def follow_feed(
+    spark: SparkSession,
+    job: str,
+    data_dir: str,
+    output_dir: str | None,
+    apply: Callable[[DataFrame, Store], None],
+    pace: Pace,
+) -> Store:
     """Call `apply` with each batch of the feed in `data_dir`, and return the output's final state.
 
     What `apply` writes is published along with the batch's number. Spark repeats the last batch
-    after a stop; if that batch was published already, it is skipped.
+    after a stop; if that batch was published already, it is skipped. Progress is kept per `job`,
+    so jobs that take turns in one folder each see the whole feed.
     """
-    spark, folder = output.spark, output.root.path
+    folder, last_batch = open_output(spark, output_dir, job).root.path, f"{job} batch"
 
     def apply_once(batch: DataFrame, number: int) -> None:
         store = Store(spark, folder)
-        if number > store.notes.get("batch", -1):
+        if number > store.notes.get(last_batch, -1):
             with store:
                 apply(spread(batch, "record_id"), store)
-                store.notes["batch"] = number
+                store.notes[last_batch] = number
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     records = read_feed_stream(spark, table_path(data_dir, CRAWL_RECORDS), pace.files_per_batch)
-    writer = records.writeStream.foreachBatch(apply_once).option("checkpointLocation", f"{folder}/{PROGRESS}")
+    writer = records.writeStream.foreachBatch(apply_once).option("checkpointLocation", f"{folder}/{PROGRESS}/{job}")
     query = writer.trigger(**trigger).start()
     try:
         query.awaitTermination()
@@ -64,7 +72,7 @@ def follow_feed(data_dir: str, output: Store, apply: Callable[[DataFrame, Store]
         query.stop()
 
     store = Store(spark, folder)
-    if "batch" not in store.notes:
+    if last_batch not in store.notes:
         # Nothing has arrived yet. Readers get empty tables rather than none.
         with store:
             apply(spark.createDataFrame([], records.schema), store)

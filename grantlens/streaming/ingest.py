@@ -12,7 +12,7 @@ from grantlens.functions.times import micros, micros_between, period_start
 from grantlens.operators.crawl import was_read, with_destination
 from grantlens.scale.execution import concurrently, materialize
 from grantlens.sources.schemas import CRAWL_RECORDS
-from grantlens.storage.store import Store, open_output
+from grantlens.storage.store import Store
 from grantlens.streaming.feed import CATCH_UP, Pace, follow_feed
 from grantlens.streaming.tables import FoldedTable, daily_log, not_yet_logged
 
@@ -63,7 +63,7 @@ def stream_crawl_ingest(
 
     The two are the partitions `destination=valid` and `destination=quarantine` of the stored feed.
     """
-    store = follow_feed(data_dir, open_output(spark, output_dir, "stream_crawl_ingest"), _land, pace)
+    store = follow_feed(spark, "stream_crawl_ingest", data_dir, output_dir, _land, pace)
     return (
         store.read(LANDED.name)
         .groupBy("received_day", "verdict")
@@ -99,5 +99,4 @@ def stream_crawl_sessions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Piece each account's crawl runs together, and count the readings in each that failed and went unaudited."""
-    output = open_output(spark, output_dir, "stream_crawl_sessions")
-    return SESSIONS.read(follow_feed(data_dir, output, _extend_sessions, pace))
+    return SESSIONS.read(follow_feed(spark, "stream_crawl_sessions", data_dir, output_dir, _extend_sessions, pace))

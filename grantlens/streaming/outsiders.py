@@ -13,7 +13,7 @@ from grantlens.operators.ownership import with_relation
 from grantlens.scale.execution import materialize
 from grantlens.scale.joins import lookup
 from grantlens.sources.snapshot import Snapshot, read_snapshot
-from grantlens.storage.store import Store, open_output
+from grantlens.storage.store import Store
 from grantlens.streaming.feed import CATCH_UP, Pace, follow_feed
 from grantlens.streaming.tables import FoldedTable, RevisedTable
 
@@ -64,8 +64,7 @@ def stream_new_external_accounts(
         )
         NEW_PAIRS.replace_groups(store, touched, pairs)
 
-    output = open_output(spark, output_dir, "stream_new_external_accounts")
-    return NEW_PAIRS.read(follow_feed(data_dir, output, revise, pace))
+    return NEW_PAIRS.read(follow_feed(spark, "stream_new_external_accounts", data_dir, output_dir, revise, pace))
 
 
 def stream_backdoor_bursts(
@@ -90,4 +89,4 @@ def stream_backdoor_bursts(
         )
         BURSTS.replace_groups(store, touched, bursts)
 
-    return BURSTS.read(follow_feed(data_dir, open_output(spark, output_dir, "stream_backdoor_bursts"), revise, pace))
+    return BURSTS.read(follow_feed(spark, "stream_backdoor_bursts", data_dir, output_dir, revise, pace))

@@ -71,6 +71,16 @@ def test_importing_into_the_result_again_changes_no_table(spark, tmp_path, awkwa
         assert twice.read(table).groupBy("id").count().where("count > 1").isEmpty()
 
 
+def test_a_late_record_in_the_next_import_does_not_undo_a_newer_one(spark, tmp_path):
+    first, second, out = Estate(), Estate(), str(tmp_path / "out")
+    first.record("a", at(days=2), None, outcome="deleted")
+    second.record("a", at(days=1), policy(allow("*")), received=at(days=9))
+    second.record("b", at(days=9), None)
+    snapshot_import(spark, first.write(tmp_path / "first"), out)
+    merged = snapshot_import(spark, out, out, crawl_path=f"{second.write(tmp_path / 'second')}/crawl_record.parquet")
+    assert [row.uri for row in merged.collect()] == ["b"]
+
+
 def test_a_failed_import_publishes_nothing_and_can_be_restarted(spark, tmp_path, awkward, monkeypatch):
     write = Store.replace
 

@@ -120,6 +120,13 @@ def test_an_earlier_sighting_dissolves_a_burst(spark, tmp_path):
     assert stream_backdoor_bursts(spark, data, out).collect() == []
 
 
+def test_two_streams_in_one_folder_each_see_the_whole_feed(spark, tmp_path):
+    estate, out = Estate(), str(tmp_path / "out")
+    estate.record("a", at(days=1), PUBLIC)
+    data = estate.write(tmp_path / "data")
+    assert stream_current_exposure(spark, data, out).count() == stream_crawl_sessions(spark, data, out).count() == 1
+
+
 def test_a_stream_can_start_before_the_first_file(spark, tmp_path):
     estate, out = Estate(), str(tmp_path / "out")
     (tmp_path / f"{CRAWL_RECORDS}.parquet").mkdir()
