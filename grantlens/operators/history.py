@@ -17,7 +17,7 @@ from grantlens.scale.execution import materialize
 from grantlens.scale.joins import lookup
 from grantlens.scale.timelines import SlicedTimeline, Timeline
 
-HOT_URI_SLICE = timedelta(minutes=10)
+HOT_URI_SLICE = timedelta(hours=1)
 FLAPPING_EPISODES = 3
 
 
