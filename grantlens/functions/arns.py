@@ -12,6 +12,8 @@ from grantlens.model import ANYONE, UNKNOWN
 
 ARN_PREFIX = "arn:"
 BARE_ACCOUNT_PATTERN = r"\A[0-9]+\z"
+# Skips four fields, or nothing if the whole text is the wildcard or digits, and captures the next field.
+PRINCIPAL_ACCOUNT_PATTERN = r"\A(?:(?:[^:]*:){4}|(?=(?:\*|[0-9]+)\z))([^:]*)"
 
 
 def _field(arn: Column, number: int) -> Column:
@@ -45,7 +47,7 @@ def arn_account(arn: Column) -> Column:
 
 def principal_account(principal: Column) -> Column:
     """The account of a policy principal, which is an ARN, the wildcard or a bare account id."""
-    return F.when(is_bare_account(principal), principal).otherwise(arn_account(principal))
+    return F.regexp_extract(principal, PRINCIPAL_ACCOUNT_PATTERN, 1)
 
 
 def identifier_account(identifier: Column) -> Column:

@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 
 from grantlens.functions.evaluation_order import bind
 
+# Types to which every JSON object, or every JSON array, can be cast without copying its content.
+ANY_OBJECT = "struct<>"
+ANY_ARRAY = "array<struct<>>"
+
 
 @dataclass(frozen=True, eq=False)
 class Json:
@@ -32,6 +36,8 @@ class Json:
         """
         for name in reversed(self.names):
             data_type = f"struct<`{name}`:{data_type}>"
+        if (self.start, data_type) == ("$", "variant"):
+            return self.root
         return reduce(getitem, self.names, F.try_variant_get(self.root, self.start, data_type))
 
     def exists(self) -> Column:
@@ -39,10 +45,10 @@ class Json:
         return self.cast("variant").isNotNull()
 
     def is_object(self) -> Column:
-        return self.cast("struct<>").isNotNull()
+        return self.cast(ANY_OBJECT).isNotNull()
 
     def is_array(self) -> Column:
-        return self.cast("array<struct<>>").isNotNull()
+        return self.cast(ANY_ARRAY).isNotNull()
 
     def string(self) -> Column:
         """The value if it is a JSON string, else null."""
@@ -52,13 +58,22 @@ class Json:
         """A string, number or boolean as text; null for anything else."""
         return F.when(~self.is_object() & ~self.is_array(), self.cast("string"))
 
-    def elements(self) -> Column:
-        """The variants in an array, with any other value taken as an array of one."""
-        return F.coalesce(self.cast("array<variant>"), F.array(self.cast("variant")))
+    def elements(self, data_type: str = "variant") -> Column:
+        """An array's elements as `data_type`, with any other value taken as an array of one."""
+        return F.coalesce(self.cast(f"array<{data_type}>"), F.array(self.cast(data_type)))
 
     def entries(self) -> Column:
-        """The scalars among `elements` as text. Never null."""
-        return F.array_compact(F.transform(self.elements(), lambda element: Json(element).scalar()))
+        """The scalars among `elements` as text. Never null.
+
+        Objects and arrays can be cast to text too, so the few texts that start like one get a second look.
+        """
+        objects, arrays = self.elements(ANY_OBJECT), self.elements(ANY_ARRAY)
+
+        def is_scalar(text: Column, index: Column) -> Column:
+            nested = F.ascii(text).isin(ord("{"), ord("[")) & (objects[index].isNotNull() | arrays[index].isNotNull())
+            return text.isNotNull() & ~nested
+
+        return F.filter(self.elements("string"), is_scalar)
 
     def members(self) -> Column:
         """An object's members as (key, value) structs; none for other values. Never null."""
@@ -72,6 +87,6 @@ def read_json(text: Column, reader: Callable[[Json], Column]) -> Column:
     parsed inside an array, followed by its own hash: only a single, complete value leaves that
     hash in second place.
     """
-    seal = F.xxhash64(text).cast("string")
+    seal = F.array(F.xxhash64(text)).cast("string")
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
     return bind(sealed, lambda pair: F.when(Json(pair, "$[1]").cast("string") == seal, reader(Json(pair, "$[0]"))))

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from grantlens.functions.arns import iam_arn, is_bare_account
 from grantlens.functions.evaluation_order import bind
-from grantlens.functions.json_values import Json
-from grantlens.functions.statements import over_statements, read_policy
+from grantlens.functions.json_values import ANY_ARRAY, Json
+from grantlens.functions.labels import list_text
+from grantlens.functions.statements import Statement, per_statement, read_policy
 from grantlens.model import ANYONE
 
 
@@ -38,18 +39,33 @@ def _canonical_statement(value: Column) -> Column:
     )
 
 
+def _has_shorthand(statement: Statement) -> Column:
+    principal = statement.json["Principal"]
+    names_bare_account = F.exists(
+        principal["AWS"].cast("array<string>"), lambda entry: is_bare_account(entry).eqNullSafe(True)
+    )
+    return F.coalesce(names_bare_account, principal["AWS"].exists() | principal.scalar().eqNullSafe(ANYONE))
+
+
+def needs_rewriting(policy: Json) -> Column:
+    """Whether the canonical shape of a policy differs from it. This takes far less than the rewriting."""
+    shorthands = per_statement(policy, _has_shorthand, ["Principal"])
+    return ~policy["Statement"].is_array() | F.array_contains(shorthands, True)
+
+
 def canonical_policy(policy: Json) -> Column:
     """The policy with `Statement` and `Principal.AWS` as arrays and bare account ids as root ARNs."""
     stated = policy["Statement"]
-    has_statements = stated.exists() & ~F.is_variant_null(stated.cast("variant"))
+    has_statements = stated.is_array() | stated.cast("string").isNotNull()
     statements = F.when(has_statements, F.transform(stated.elements(), _canonical_statement)).otherwise(F.array())
-    return _with_member(policy, "Statement", F.to_variant_object(statements))
+    rewritten = _with_member(policy, "Statement", F.to_variant_object(statements))
+    return F.when(needs_rewriting(policy), rewritten).otherwise(policy.cast("variant"))
 
 
 @cache
 def normalized_text(column: str) -> Column:
     """The policy text in `column` in canonical shape; null if it is unreadable."""
-    return read_policy(F.col(column), lambda policy: F.to_json(canonical_policy(policy)))
+    return read_policy(F.col(column), lambda policy: canonical_policy(policy).cast("string"))
 
 
 @cache
@@ -57,16 +73,12 @@ def normalization(column: str) -> Column:
     """A struct of the canonical `policy`, whether that `changed` it, `statement_count` and `principals`."""
 
     def describe(raw: Json, canonical: Column) -> Column:
-        principals = over_statements(Json(canonical), lambda statement: statement.principals)
-        return bind(
-            F.to_json(canonical),
-            lambda text: F.struct(
-                text.alias("policy"),
-                # Variants print with sorted names and no white space, so equal values print alike.
-                (text != F.to_json(raw.cast("variant"))).alias("changed"),
-                F.size(Json(canonical)["Statement"].cast("array<struct<>>")).cast("long").alias("statement_count"),
-                F.array_join(principals, ", ").alias("principals"),
-            ),
+        principals = per_statement(Json(canonical), lambda statement: statement.principals, ["Principal"])
+        return F.struct(
+            canonical.cast("string").alias("policy"),
+            needs_rewriting(raw).alias("changed"),
+            F.size(Json(canonical)["Statement"].cast(ANY_ARRAY)).cast("long").alias("statement_count"),
+            list_text(F.flatten(principals)).alias("principals"),
         )
 
     return read_policy(F.col(column), lambda raw: bind(canonical_policy(raw), lambda value: describe(raw, value)))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import cache, cached_property
 
 from pyspark.sql import Column
@@ -16,6 +16,9 @@ from grantlens.model import ANYONE
 ALLOW = "Allow"
 DENY = "Deny"
 
+# The members of a statement that decide whom it lets in.
+GRANT_MEMBERS = ("Effect", "Principal", "Condition")
+
 # The condition keys, in lower case, that tie a statement to accounts, and the operators that count.
 ACCOUNT_KEYS = ("aws:principalaccount", "aws:sourceaccount", "aws:sourceowner", "kms:calleraccount")
 ARN_KEYS = ("aws:principalarn", "aws:sourcearn")
@@ -28,10 +31,10 @@ SOURCE_KEYS = ("aws:sourceaccount", "aws:sourcearn", "aws:sourceowner")
 
 
 class Statement:
-    """Columns that describe one statement, given as a variant. Lists are never null."""
+    """Columns that describe one statement, given whole or as some of its members. Lists are never null."""
 
-    def __init__(self, value: Column) -> None:
-        self.json = Json(value)
+    def __init__(self, json: Json | Mapping[str, Json]) -> None:
+        self.json = json
 
     @cached_property
     def sid(self) -> Column:
@@ -65,7 +68,7 @@ class Statement:
 
     @cached_property
     def principal_accounts(self) -> Column:
-        return F.array_distinct(F.transform(self.principals, principal_account))
+        return F.transform(self.principals, principal_account)
 
     @cached_property
     def principal_kinds(self) -> Column:
@@ -97,26 +100,32 @@ class Statement:
         return F.transform(self.clauses, lambda clause: F.concat_ws("/", clause["operator"], F.lower(clause["key"])))
 
     @cached_property
-    def narrowing_entries(self) -> Column:
-        """The account ids and ARNs to which the condition ties the statement."""
-        return F.concat(*(clause_entries(self.clauses_under(name), keys) for name, keys in NARROWING_KEYS.items()))
+    def narrowing_accounts(self) -> Column:
+        """The accounts to which the condition ties the statement, with repeats."""
+        clauses = (clauses_with_keys(self.clauses_under(name), keys) for name, keys in NARROWING_KEYS.items())
+        return F.transform(_all_entries(F.concat(*clauses)), identifier_account)
 
     @cached_property
     def condition_accounts(self) -> Column:
         """The distinct accounts that the condition admits: anyone, unless it names some."""
-        named = F.array_distinct(F.transform(self.narrowing_entries, identifier_account))
+        named = F.array_distinct(self.narrowing_accounts)
         return bind(named, lambda accounts: F.when(F.size(accounts) > 0, accounts).otherwise(F.lit([ANYONE])))
 
     @cached_property
-    def grantees(self) -> Column:
-        """The distinct accounts let in, once the condition has narrowed the principals."""
+    def grants(self) -> Column:
+        """The accounts let in, once the condition has narrowed the principals, with repeats."""
 
         def narrowed(named: Column) -> Column:
-            common = bind(self.condition_accounts, lambda admitted: _common_accounts(named, admitted))
-            return F.when((F.size(named) > 0) & self.json["Condition"].is_object(), common).otherwise(named)
+            common = bind(self.narrowing_accounts, lambda admitted: _common_accounts(named, admitted))
+            return F.when(self.json["Condition"].is_object() & (F.size(named) > 0), common).otherwise(named)
 
         return F.when(self.allows, bind(self.principal_accounts, narrowed)).otherwise(F.array())
 
+    @cached_property
+    def grantees(self) -> Column:
+        """The distinct accounts let in."""
+        return F.array_distinct(self.grants)
+
     @cached_property
     def granted_principals(self) -> Column:
         """The principals whose own account is among the grantees."""
@@ -124,21 +133,24 @@ class Statement:
         def granted(admitted: Column) -> Column:
             return F.filter(
                 self.principals,
-                lambda name: F.array_contains(admitted, ANYONE) | F.array_contains(admitted, principal_account(name)),
+                lambda name: _admits_anyone(admitted) | F.array_contains(admitted, principal_account(name)),
             )
 
-        return F.when(self.allows, bind(self.condition_accounts, granted)).otherwise(F.array())
+        return F.when(self.allows, bind(self.narrowing_accounts, granted)).otherwise(F.array())
 
 
-def _common_accounts(left: Column, right: Column) -> Column:
-    """Intersect two sets of accounts in which the wildcard matches every account."""
-    left_open, right_open = F.array_contains(left, ANYONE), F.array_contains(right, ANYONE)
-    return (
-        F.when(left_open & right_open, F.array_union(left, right))
-        .when(left_open, right)
-        .when(right_open, left)
-        .otherwise(F.array_intersect(left, right))
-    )
+def _has_wildcard(accounts: Column) -> Column:
+    return F.exists(accounts, lambda account: account == ANYONE)
+
+
+def _admits_anyone(narrowing_accounts: Column) -> Column:
+    return (F.size(narrowing_accounts) == 0) | _has_wildcard(narrowing_accounts)
+
+
+def _common_accounts(named: Column, admitted: Column) -> Column:
+    """The accounts that the principals and a condition agree on, where the wildcard matches every account."""
+    confirmed = F.when(_admits_anyone(admitted), named).otherwise(F.array_intersect(named, admitted))
+    return F.concat(confirmed, F.when(_has_wildcard(named), admitted).otherwise(F.array()))
 
 
 def account_principals(principal: Json) -> Column:
@@ -157,7 +169,11 @@ def clauses_with_keys(clauses: Column, keys: Sequence[str]) -> Column:
 
 def clause_entries(clauses: Column, keys: Sequence[str]) -> Column:
     """All entries of the values that `clauses` hold under `keys`."""
-    return F.flatten(F.transform(clauses_with_keys(clauses, keys), lambda clause: Json(clause["value"]).entries()))
+    return _all_entries(clauses_with_keys(clauses, keys))
+
+
+def _all_entries(clauses: Column) -> Column:
+    return F.flatten(F.transform(clauses, lambda clause: Json(clause["value"]).entries()))
 
 
 def read_policy(text: Column, reader: Callable[[Json], Column]) -> Column:
@@ -165,9 +181,16 @@ def read_policy(text: Column, reader: Callable[[Json], Column]) -> Column:
     return read_json(text, lambda policy: F.when(policy.is_object(), reader(policy)))
 
 
-def over_statements(policy: Json, describe: Callable[[Statement], Column]) -> Column:
-    """Concatenate the arrays that `describe` gives for each statement of a policy."""
-    return F.flatten(F.transform(policy["Statement"].elements(), lambda value: describe(Statement(value))))
+def per_statement(
+    policy: Json, describe: Callable[[Statement], Column], members: Sequence[str] = GRANT_MEMBERS
+) -> Column:
+    """An array of what `describe` gives for each statement of a policy, of which it sees only `members`.
+
+    Picking these out in one cast spares a copy of every statement and a search for every use.
+    """
+    fields = ",".join(f"{name}:variant" for name in members)
+    picked = policy["Statement"].elements(f"struct<{fields}>")
+    return F.transform(picked, lambda values: describe(Statement({name: Json(values[name]) for name in members})))
 
 
 # The large expressions take hundreds of calls to the JVM to build, so they are kept by column name.
@@ -176,24 +199,25 @@ def over_statements(policy: Json, describe: Callable[[Statement], Column]) -> Co
 @cache
 def statement_in(column: str) -> Statement:
     """The statement held by a variant column."""
-    return Statement(F.col(column))
+    return Statement(Json(F.col(column)))
 
 
 @cache
 def policy_grantees(column: str) -> Column:
     """The distinct accounts that the policy text in `column` lets in; null if it is unreadable."""
-    return read_policy(
-        F.col(column), lambda policy: F.array_distinct(over_statements(policy, lambda statement: statement.grantees))
-    )
+    grants = read_policy(F.col(column), lambda policy: per_statement(policy, lambda statement: statement.grants))
+    return F.array_distinct(F.flatten(grants))
 
 
 @cache
 def policy_trust(column: str) -> Column:
     """A struct of the policy's distinct `grantees` and the `principals` among them."""
 
-    def describe(policy: Json) -> Column:
-        grantees = over_statements(policy, lambda statement: statement.grantees)
-        principals = over_statements(policy, lambda statement: statement.granted_principals)
-        return F.struct(F.array_distinct(grantees).alias("grantees"), F.array_distinct(principals).alias("principals"))
+    def describe(statement: Statement) -> Column:
+        return F.struct(statement.grants.alias("grantees"), statement.granted_principals.alias("principals"))
+
+    def merge(described: Column) -> Column:
+        lists = (F.array_distinct(F.flatten(described[name])).alias(name) for name in ("grantees", "principals"))
+        return F.struct(*lists)
 
-    return read_policy(F.col(column), describe)
+    return read_policy(F.col(column), lambda policy: bind(per_statement(policy, describe), merge))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from grantlens.functions.access import access_of, grant_severity, is_exposed
 from grantlens.functions.json_values import Json
 from grantlens.functions.resources import is_role
-from grantlens.functions.statements import Statement, over_statements, read_policy
+from grantlens.functions.statements import GRANT_MEMBERS, Statement, per_statement, read_policy
 from grantlens.model import Relation
 from grantlens.operators.documents import parse_policies_into, parse_shares, share_texts
 from grantlens.operators.ownership import owned_resources, owned_shares, with_relation
@@ -74,10 +74,10 @@ def _described_grants(snapshot: Snapshot) -> DataFrame:
 
     def describe(statement: Statement) -> Column:
         traits = (statement.has_condition.alias("conditional"), statement.covers_every_action.alias("every_action"))
-        return F.array(F.struct(statement.grantees.alias("grantees"), *traits))
+        return F.struct(statement.grantees.alias("grantees"), *traits)
 
     def describe_all(policy: Json) -> Column:
-        return over_statements(policy, describe)
+        return per_statement(policy, describe, [*GRANT_MEMBERS, "Action"])
 
     tags = resource_tags(snapshot.attributes, data_class="data-class")
     policies = (

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +17,7 @@ from grantlens.functions.share_lists import share_grantees
 from grantlens.functions.statements import policy_grantees
 from grantlens.model import Outcome, Relation
 from grantlens.operators.ownership import with_relation
+from grantlens.scale.execution import sort_prefix
 
 VALID = "valid"
 SET_ASIDE = "quarantine"
@@ -32,23 +36,30 @@ def _has_document() -> Column:
     return (F.col("outcome") == Outcome.PRESENT) & F.col("payload").isNotNull()
 
 
-def _verdict(readable: Column) -> Column:
+@cache
+def _verdict() -> Column:
+    """The verdict on a record, given the column `readable` for its payload."""
     incomplete = F.concat("uri", "service", "provider_type").isNull() | F.col("observed_at").isNull()
     return (
         F.when(incomplete, "missing_field")
         .when(~was_read(), "not_read")
         .when(~in_catalog(), "out_of_scope")
-        .when(_has_document() & ~readable, "unreadable")
+        .when(_has_document() & ~F.col("readable"), "unreadable")
         .otherwise(VALID)
     )
 
 
-def with_verdict(feed: DataFrame) -> DataFrame:
-    """Add each record's `verdict`: 'valid', or the first reason for which it cannot be used."""
+@cache
+def _has_expected_shape() -> Column:
     well_shaped = read_json(
         F.col("payload"), lambda payload: F.when(has_share_list(), payload.is_array()).otherwise(payload.is_object())
     )
-    return feed.withColumn("verdict", once(_verdict(well_shaped.eqNullSafe(True))))
+    return well_shaped.eqNullSafe(True)
+
+
+def with_verdict(feed: DataFrame) -> DataFrame:
+    """Add each record's `verdict`: 'valid', or the first reason for which it cannot be used."""
+    return feed.withColumn("readable", once(_has_expected_shape())).withColumn("verdict", _verdict()).drop("readable")
 
 
 def with_destination(feed: DataFrame) -> DataFrame:
@@ -63,17 +74,28 @@ def valid_grants(feed: DataFrame) -> DataFrame:
     grantees = F.when(has_share_list(), listed).otherwise(policy_grantees("payload"))
     return (
         feed.withColumn("grants", once(F.when(_has_document(), grantees).otherwise(F.array())))
-        .where(_verdict(F.col("grants").isNotNull()) == VALID)
+        .withColumn("readable", F.col("grants").isNotNull())
+        .where(_verdict() == VALID)
         .select(*READING_COLUMNS, "grants")
     )
 
 
 def readings(feed: DataFrame, members: DataFrame) -> DataFrame:
-    """Each valid record once, with its sorted `grants`, the `outsiders` among them and its `access`.
+    """Each valid record once, with its sorted `grants`, the `outsiders` among them and its `access`."""
+    return _judge_grants(valid_grants(feed), members)
+
+
+def newest_readings(feed: DataFrame, members: DataFrame, *keys: Column | str) -> DataFrame:
+    """The last of the `readings` for each key. The others are dropped before their grants are judged."""
+    return _judge_grants(newest_per(valid_grants(feed), *keys), members)
+
+
+def _judge_grants(records: DataFrame, members: DataFrame) -> DataFrame:
+    """Turn rows of `valid_grants` into readings.
 
     The one shuffle that gathers a record's judged grants also drops its redeliveries.
     """
-    grants = valid_grants(feed).select(*READING_COLUMNS, F.explode_outer("grants").alias("grantee"))
+    grants = records.select(*READING_COLUMNS, F.explode_outer("grants").alias("grantee"))
     outsider = F.when(F.col("relation") == Relation.EXTERNAL, F.col("grantee"))
     return (
         with_relation(grants, members, grantee="grantee", owner="account_id")
@@ -99,10 +121,13 @@ def newest(*columns: str, among: Column | None = None) -> Column:
 
 def newest_per(records: DataFrame, *keys: Column | str) -> DataFrame:
     """The last record in time order for each key. Each task sends on only its own newest."""
-    return records.groupBy(*keys).agg(newest(*records.columns).alias("record")).select("record.*")
+    return _one_per(records, keys, newest(*records.columns))
 
 
 def earliest_per(records: DataFrame, *keys: Column | str) -> DataFrame:
     """The first record in time order for each key."""
-    earliest = F.min_by(F.struct(*records.columns), F.struct(*TIME_ORDER))
-    return records.groupBy(*keys).agg(earliest.alias("record")).select("record.*")
+    return _one_per(records, keys, F.min_by(F.struct(*records.columns), F.struct(*TIME_ORDER)))
+
+
+def _one_per(records: DataFrame, keys: Sequence[Column | str], choice: Column) -> DataFrame:
+    return records.groupBy(sort_prefix(*keys), *keys).agg(choice.alias("record")).select("record.*")

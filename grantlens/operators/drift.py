@@ -12,7 +12,7 @@ from grantlens.model import Access
 from grantlens.operators.crawl import newest_per, valid_grants
 from grantlens.operators.documents import Documents
 from grantlens.operators.ownership import owned_resources, with_relation
-from grantlens.scale.execution import union_all
+from grantlens.scale.execution import sort_prefix, union_all
 from grantlens.sources.snapshot import Snapshot
 
 
@@ -56,7 +56,7 @@ def exposure_drift(snapshot: Snapshot, documents: Documents, feed: DataFrame, ow
     return (
         with_relation(grants.withColumn("owner_account", F.lit(owner)), snapshot.members)
         .withColumn("rank", grant_severity(F.col("relation"), F.col("is_share")))
-        .groupBy("arn")
+        .groupBy(sort_prefix("arn"), "arn")
         .agg(state(~is_new).alias("before"), state(is_new).alias("after"), F.bool_or(is_new).alias("crawled"))
         .where(F.col("crawled") & (before != after))
         .select(

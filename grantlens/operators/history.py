@@ -13,17 +13,23 @@ from grantlens.functions.labels import list_text
 from grantlens.functions.times import micros, micros_between, period_start, utc_date
 from grantlens.model import ANYONE, Access
 from grantlens.operators.crawl import TIME_ORDER, newest
-from grantlens.scale.execution import materialize
+from grantlens.scale.execution import materialize, sort_prefix
 from grantlens.scale.joins import lookup
 from grantlens.scale.timelines import SlicedTimeline, Timeline
 
 HOT_URI_SLICE = timedelta(hours=1)
 FLAPPING_EPISODES = 3
+URI_KEYS = ("uri_hash", "uri")
+
+
+def with_uri_hash(records: DataFrame) -> DataFrame:
+    """Add the first of the keys by which timelines group the records of a URI."""
+    return records.withColumn("uri_hash", sort_prefix("uri"))
 
 
 def sliced_uri_timeline() -> Timeline:
     """Each URI's records in time order, in a way that copes with any number of them."""
-    return SlicedTimeline(["uri"], TIME_ORDER, period_start("observed_at", HOT_URI_SLICE))
+    return SlicedTimeline(URI_KEYS, TIME_ORDER, period_start("observed_at", HOT_URI_SLICE))
 
 
 def along_timelines(
@@ -34,7 +40,7 @@ def along_timelines(
     An ordinary URI needs a single shuffle. The records of `hot_uris` are cut into slices of time,
     which takes more shuffles but spreads them over many tasks. The result is the same either way.
     """
-    whole = Timeline(["uri"], TIME_ORDER)
+    records, whole = with_uri_hash(records), Timeline(URI_KEYS, TIME_ORDER)
     if not hot_uris:
         return analysis(records, whole)
     is_hot = F.col("uri").isin(*hot_uris)
@@ -44,11 +50,11 @@ def along_timelines(
 def versions(readings: DataFrame, timeline: Timeline) -> DataFrame:
     """One row per run of readings with the same access and grants, with its period of validity."""
     state = ("access", "grants")
-    rows = timeline.with_neighbours(readings.select("uri", *TIME_ORDER, *state), "observed_at", *state)
+    rows = timeline.with_neighbours(readings.select(*URI_KEYS, *TIME_ORDER, *state), "observed_at", *state)
     starts_version = ~F.struct(*state).eqNullSafe(F.struct(*(f"previous.{name}" for name in state)))
     return (
         timeline.with_running_total(rows, "version_no", starts_version.cast("long"))
-        .groupBy("uri", "version_no", "access", list_text("grants").alias("grants"))
+        .groupBy(*URI_KEYS, "version_no", "access", list_text("grants").alias("grants"))
         .agg(
             F.min("observed_at").alias("valid_from"),
             F.when(F.count("next") == F.count("*"), F.max("next.observed_at")).alias("valid_to"),
@@ -80,14 +86,14 @@ def grant_changes(readings: DataFrame, timeline: Timeline) -> DataFrame:
 
 def public_episodes(records: DataFrame, timeline: Timeline) -> DataFrame:
     """One row per stretch in which a URI was public: when it `opened` and `closed`, and the `seconds` between."""
-    flags = records.select("uri", "service", *TIME_ORDER, F.array_contains("grants", ANYONE).alias("public"))
+    flags = records.select(*URI_KEYS, "service", *TIME_ORDER, F.array_contains("grants", ANYONE).alias("public"))
     turns = timeline.with_neighbours(flags, "public").where(~F.col("public").eqNullSafe(F.col("previous.public")))
     elapsed = micros_between("observed_at", "next.observed_at")
     return (
         timeline.with_neighbours(turns.select(*flags.columns), "observed_at")
         .where("public")
         .select(
-            "uri",
+            *URI_KEYS,
             "service",
             F.col("observed_at").alias("opened"),
             F.col("next.observed_at").alias("closed"),
@@ -99,7 +105,7 @@ def public_episodes(records: DataFrame, timeline: Timeline) -> DataFrame:
 def transient_exposure(episodes: DataFrame) -> DataFrame:
     """Per URI that was public and closed again: how often, for how long, and whether it is public now."""
     return (
-        episodes.groupBy("uri")
+        episodes.groupBy(*URI_KEYS)
         .agg(
             F.count("closed").alias("closed_episodes"),
             F.sum("seconds").alias("public_seconds"),
@@ -109,6 +115,7 @@ def transient_exposure(episodes: DataFrame) -> DataFrame:
             (F.count("*") >= FLAPPING_EPISODES).alias("flapping"),
         )
         .where(F.col("closed_episodes") > 0)
+        .drop("uri_hash")
     )
 
 
@@ -145,7 +152,7 @@ def exposure_as_of(readings: DataFrame, moment: datetime) -> DataFrame:
     known_exposed = is_exposed(F.col("known.access")).eqNullSafe(True)
     return (
         readings.where(F.col("observed_at") <= moment)
-        .groupBy("uri")
+        .groupBy(sort_prefix("uri"), "uri")
         .agg(
             newest("record_id", "access", "outsiders").alias("actual"),
             newest("record_id", "access", among=F.col("received_at") <= moment).alias("known"),
@@ -173,9 +180,10 @@ def daily_trend(readings: DataFrame) -> DataFrame:
     enters = F.struct(day.alias("day"), F.lit(1).alias("step"))
     leaves = F.struct(F.col("until").alias("day"), F.lit(-1).alias("step"))
     moves = materialize(
-        readings.groupBy("uri", utc_date("observed_at").alias("day"))
+        with_uri_hash(readings)
+        .groupBy(*URI_KEYS, utc_date("observed_at").alias("day"))
         .agg(newest("service", "access").alias("state"))
-        .withColumn("until", F.lead(day).over(Window.partitionBy("uri").orderBy(day)))
+        .withColumn("until", F.lead(day).over(Window.partitionBy(*URI_KEYS).orderBy(day)))
         .select("state.*", F.inline(F.array(enters, leaves)))
         .where(day.isNotNull())
         .groupBy("service", "access", "day")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, fields
 from datetime import datetime, timedelta
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,10 +27,14 @@ class ReportMetadata:
     generated_label: str
 
 
+@cache
+def _principal() -> Column:
+    return read_json(F.col("configuration"), lambda settings: settings["principal"]["provider_uri"].string())
+
+
 def with_principal(jobs: DataFrame) -> DataFrame:
     """Add the `principal` ARN that ran each import and its `account`, null if the ARN is too short."""
-    principal = read_json(F.col("configuration"), lambda settings: settings["principal"]["provider_uri"].string())
-    return jobs.withColumn("principal", principal).withColumn("account", F.get(F.split("principal", ":"), 4))
+    return jobs.withColumn("principal", _principal()).withColumn("account", F.get(F.split("principal", ":"), 4))
 
 
 def _with_provider(jobs: DataFrame, providers: DataFrame) -> DataFrame:
@@ -42,19 +47,22 @@ def _with_provider(jobs: DataFrame, providers: DataFrame) -> DataFrame:
     )
 
 
-def _newest_first() -> Column:
-    """A sort key that puts the latest import first; ties go by provider name, nulls last."""
-    return F.struct(-F.unix_micros("end_date"), F.col("provider").isNull(), "provider")
+def _complete_jobs(jobs: DataFrame, providers: DataFrame) -> DataFrame:
+    return _with_provider(jobs, providers).where("complete").drop("complete")
 
 
 def completed_imports(jobs: DataFrame, providers: DataFrame) -> DataFrame:
     """The complete import jobs with their `provider`, `principal` and `account`."""
-    return with_principal(_with_provider(jobs, providers).where("complete").drop("complete"))
+    return with_principal(_complete_jobs(jobs, providers))
 
 
 def latest_import(jobs: DataFrame, providers: DataFrame) -> DataFrame:
-    """The newest of `completed_imports`, or no row."""
-    return completed_imports(jobs, providers).orderBy(_newest_first(), F.asc_nulls_last("principal"), "id").limit(1)
+    """The newest of `completed_imports`, or no row.
+
+    A sort key is only evaluated where the ones before it tie, so hardly any configuration is parsed.
+    """
+    order = (F.desc("end_date"), F.asc_nulls_last("provider"), _principal().asc_nulls_last(), "id")
+    return with_principal(_complete_jobs(jobs, providers).orderBy(*order).limit(1))
 
 
 def describe_latest_import(jobs: DataFrame, providers: DataFrame, generated: datetime, zone: str) -> DataFrame:
@@ -83,7 +91,8 @@ def require_metadata(description: DataFrame) -> ReportMetadata:
 def import_coverage(jobs: DataFrame, providers: DataFrame, members: DataFrame, stale_after: timedelta) -> DataFrame:
     """One row per imported or member account with its jobs, its last import and how fresh that is."""
     complete = F.col("complete")
-    latest = F.min_by(F.struct("end_date", "provider"), F.when(complete, _newest_first()))
+    newest_first = F.struct(-F.unix_micros("end_date"), F.col("provider").isNull(), "provider")
+    latest = F.min_by(F.struct("end_date", "provider"), F.when(complete, newest_first))
     imported = materialize(
         _with_provider(with_principal(jobs), providers)
         .where(F.col("account") != "")

@@ -30,3 +30,10 @@ def grant_inventory(
 ) -> DataFrame:
     """The distinct `owned_grants`, each with the grantee's `relation` to the owner."""
     return with_relation(owned_grants(resources, policies, shares).distinct(), members)
+
+
+def related_grants(
+    resources: DataFrame, members: DataFrame, policies: DataFrame, shares: DataFrame | None = None
+) -> DataFrame:
+    """`grant_inventory` with its repeats, which saves a shuffle where only distinct values are counted."""
+    return with_relation(owned_grants(resources, policies, shares), members)

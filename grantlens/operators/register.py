@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantlens.functions.access import is_exposed
+from grantlens.scale.execution import sort_prefix
 
 
 def upsert(register: DataFrame | None, readings: DataFrame) -> DataFrame:
@@ -30,7 +31,7 @@ def upsert(register: DataFrame | None, readings: DataFrame) -> DataFrame:
     latest = F.max(F.struct("last_seen", "record_id", "account_id", "access"))
     ever_exposed = F.count("last_exposed") > 0
     state = F.when(is_exposed(latest["access"]), "open").when(ever_exposed, "resolved").otherwise("clean")
-    return entries.groupBy("uri").agg(
+    merged = entries.groupBy(sort_prefix("uri").alias("uri_hash"), "uri").agg(
         *(latest[name].alias(name) for name in ("record_id", "account_id", "access")),
         state.alias("finding_state"),
         F.min("first_seen").alias("first_seen"),
@@ -38,3 +39,4 @@ def upsert(register: DataFrame | None, readings: DataFrame) -> DataFrame:
         F.min("first_exposed").alias("first_exposed"),
         F.max("last_exposed").alias("last_exposed"),
     )
+    return merged.drop("uri_hash")

@@ -10,7 +10,7 @@ from grantlens.functions.resources import or_unknown
 from grantlens.model import Relation
 from grantlens.operators.crawl import newest_per, valid_grants
 from grantlens.operators.ownership import with_relation
-from grantlens.scale.execution import materialize
+from grantlens.scale.execution import materialize, sort_prefix
 from grantlens.scale.joins import lookup
 
 INTENDED = "intended"
@@ -21,7 +21,7 @@ def with_decision(rows: DataFrame, reviews: DataFrame) -> DataFrame:
     """Add the `verdict`, `review_id` and `reviewed_at` of each `arn`'s latest conclusive review, if any."""
     decisions = (
         reviews.where(F.col("verdict").isin(INTENDED, UNINTENDED))
-        .groupBy(F.col("uri").alias("arn"))
+        .groupBy(sort_prefix("uri"), F.col("uri").alias("arn"))
         .agg(F.max(F.struct("reviewed_at", "review_id", "verdict")).alias("latest"))
         .select("arn", "latest.*")
     )

@@ -1,6 +1,7 @@
-"""Questions to the grant inventory: who shares what with whom, and which outsiders stand out.
+"""Who shares what with whom, and which outsiders stand out.
 
-The functions that go over the inventory more than once materialize it first.
+Every function takes rows of the grant inventory and gives the same result if they repeat. Those
+that go over the grants more than once materialize them first.
 """
 
 from __future__ import annotations
@@ -28,9 +29,9 @@ def _roles() -> Column:
     return F.count_distinct(F.when(is_role(), F.col("arn"))).alias("roles")
 
 
-def external_account_reach(inventory: DataFrame) -> DataFrame:
+def external_account_reach(grants: DataFrame) -> DataFrame:
     """Per external account: the resources, roles, owners and services that are open to it."""
-    external = materialize(inventory.where(_is_external()))
+    external = materialize(grants.where(_is_external()))
     services = set_text(F.collect_set("service")).alias("services")
     reach = external.groupBy("account_id").agg(_resources(), _roles(), services)
     owners = (
@@ -47,22 +48,22 @@ def external_account_reach(inventory: DataFrame) -> DataFrame:
     )
 
 
-def account_pairs(inventory: DataFrame) -> DataFrame:
+def account_pairs(grants: DataFrame) -> DataFrame:
     """Per owner and other account: the numbers of resources, services and roles opened to it."""
     return (
-        inventory.where(F.col("relation").isin(*Relation.CROSS_ACCOUNT))
+        grants.where(F.col("relation").isin(*Relation.CROSS_ACCOUNT))
         .groupBy("owner_account", "account_id", "relation")
         .agg(_resources(), F.count_distinct("service").alias("services"), _roles())
     )
 
 
-def cross_account_matrix(inventory: DataFrame) -> DataFrame:
+def cross_account_matrix(grants: DataFrame) -> DataFrame:
     """`account_pairs`, and whether the sharing is `mutual`."""
     either_way = Window.partitionBy(F.least("owner_account", "account_id"), F.greatest("owner_account", "account_id"))
-    return account_pairs(inventory).withColumn("mutual", F.count("*").over(either_way) == 2)
+    return account_pairs(grants).withColumn("mutual", F.count("*").over(either_way) == 2)
 
 
-def top_shared_resources(inventory: DataFrame, k: int) -> DataFrame:
+def top_shared_resources(grants: DataFrame, k: int) -> DataFrame:
     """Each service's `k` resources with the most external accounts.
 
     Spark applies the rank limit in every task before the shuffle, so a large service does not
@@ -74,7 +75,7 @@ def top_shared_resources(inventory: DataFrame, k: int) -> DataFrame:
 
     place = F.row_number().over(Window.partitionBy("service").orderBy(F.desc("external_count"), "arn"))
     return (
-        inventory.groupBy("service", "arn")
+        grants.groupBy("service", "arn")
         .agg(
             accounts(Relation.EXTERNAL).alias("external_count"),
             accounts(Relation.IN_ORG).alias("inorg_count"),
@@ -87,9 +88,9 @@ def top_shared_resources(inventory: DataFrame, k: int) -> DataFrame:
     )
 
 
-def departure_impact(inventory: DataFrame, members: DataFrame) -> DataFrame:
+def departure_impact(grants: DataFrame, members: DataFrame) -> DataFrame:
     """Per member: what other members have opened to it, and how much of that no outsider reaches yet."""
-    grants = materialize(inventory.select("arn", "owner_account", "account_id", "relation"))
+    grants = materialize(grants.select("arn", "owner_account", "account_id", "relation"))
     exposed = grants.where(F.col("relation").isin(*Relation.OUTSIDE)).select("arn")
     kept = (
         flag_matches(grants.where(F.col("relation") == Relation.IN_ORG), exposed, "exposed")
@@ -104,9 +105,9 @@ def departure_impact(inventory: DataFrame, members: DataFrame) -> DataFrame:
     return members.groupBy(F.col("id").alias("account_id")).agg(suspended).join(kept, "account_id", "left").fillna(0)
 
 
-def backdoor_sweep(inventory: DataFrame, min_resources: int, min_services: int, min_coverage: float) -> DataFrame:
+def backdoor_sweep(grants: DataFrame, min_resources: int, min_services: int, min_coverage: float) -> DataFrame:
     """The pairs of owner and external account in which the outsider holds much of the owner's estate."""
-    grants = materialize(inventory.drop("provider_type"))
+    grants = materialize(grants.drop("provider_type"))
     external = grants.where(_is_external() & (F.col("account_id") != ""))
     estates = grants.groupBy("owner_account").agg(F.count_distinct("arn").alias("owner_resources"))
     elsewhere = external.groupBy("account_id").agg((F.count_distinct("owner_account") - 1).alias("other_owners"))
@@ -123,16 +124,16 @@ def backdoor_sweep(inventory: DataFrame, min_resources: int, min_services: int,
     return lookup(suspects, elsewhere, "account_id")
 
 
-def lookalike_accounts(inventory: DataFrame, members: DataFrame) -> DataFrame:
+def lookalike_accounts(grants: DataFrame, members: DataFrame) -> DataFrame:
     """Every pair of an external account and a member whose ids differ by one `slip`."""
-    outsiders = inventory.where(_is_external()).groupBy("account_id").agg(_resources())
+    outsiders = grants.where(_is_external()).groupBy("account_id").agg(_resources())
     member_ids = members.select(F.col("id").alias("member_id")).distinct()
     pairs = one_slip_apart(outsiders, "account_id", member_ids, "member_id")
     return pairs.select("account_id", "member_id", "slip", "resources")
 
 
-def linked_external_accounts(inventory: DataFrame, min_shared: int, min_similarity: float) -> DataFrame:
+def linked_external_accounts(grants: DataFrame, min_shared: int, min_similarity: float) -> DataFrame:
     """Every pair of external accounts that is granted largely the same resources."""
-    held = inventory.where(_is_external() & (F.col("account_id") != "")).select("account_id", "arn")
+    held = grants.where(_is_external() & (F.col("account_id") != "")).select("account_id", "arn")
     pairs = similar_sets(held.toDF("set", "element"), min_shared, min_similarity)
     return pairs.toDF("account_a", "account_b", "shared_resources", "similarity")

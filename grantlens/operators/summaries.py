@@ -41,10 +41,10 @@ def count_by_owner(findings: DataFrame) -> DataFrame:
     return findings.groupBy(F.col("owner_account").alias("account_id")).agg(*class_counts())
 
 
-def account_scorecard(findings: DataFrame, inventory: DataFrame, members: DataFrame) -> DataFrame:
+def account_scorecard(findings: DataFrame, grants: DataFrame, members: DataFrame) -> DataFrame:
     """Every member and owner with its class counts, its external grantees and its `risk_rank`."""
     outsiders = (
-        inventory.where(F.col("relation") == Relation.EXTERNAL)
+        grants.where(F.col("relation") == Relation.EXTERNAL)
         .groupBy("owner_account")
         .agg(F.count_distinct("account_id").alias("external_grantees"))
         .withColumnRenamed("owner_account", "account_id")

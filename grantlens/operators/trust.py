@@ -11,7 +11,7 @@ from grantlens.functions.resources import is_role
 from grantlens.functions.statements import policy_trust
 from grantlens.model import Relation
 from grantlens.operators.documents import parse_policies_into
-from grantlens.operators.inventory import grant_inventory
+from grantlens.operators.inventory import related_grants
 from grantlens.operators.ownership import member_accounts, owned_resources, with_membership
 from grantlens.operators.sharing import account_pairs
 from grantlens.scale.execution import concurrently, materialize, materialize_all
@@ -33,28 +33,39 @@ class RoleGraph:
 
 
 def role_graph(
-    attributes: DataFrame, resources: DataFrame, members: DataFrame, shares: DataFrame | None = None
+    attributes: DataFrame,
+    resources: DataFrame,
+    members: DataFrame,
+    shares: DataFrame | None = None,
+    roles_only: bool = False,
 ) -> RoleGraph:
-    """Build the graph from one pass over the policies. Parsed `shares` only add openings."""
+    """Build the graph from one pass over the policies. Parsed `shares` only add openings.
+
+    With `roles_only`, it holds just the links between roles and the role grants.
+    """
     parsed = parse_policies_into(attributes, "trust", policy_trust("document"))
-    policies = materialize(parsed.select("resource_id", "trust.*"))
-    roles = resources.where(is_role()).select("uri").distinct()
+    policies, roles = materialize_all(
+        parsed.select("resource_id", "trust.*"), resources.where(is_role()).select("uri").distinct()
+    )
     links = (
         policies.select("resource_id", F.explode("principals").alias("src"))
+        .join(roles.toDF("src"), "src", "semi")
         .join(owned_resources(resources), "resource_id")
         .select("src", F.col("arn").alias("dst"))
         .distinct()
-        .transform(lookup, roles.toDF("src"), "src", "semi")
-        .transform(flag_matches, roles.toDF("dst"), "is_role")
     )
     openings = (
-        grant_inventory(resources, members, policies, shares)
+        related_grants(resources.where(is_role()) if roles_only else resources, members, policies, shares)
         .where(F.col("relation").isin(*Relation.OUTSIDE))
         .groupBy(F.col("arn").alias("node"), "account_id", "relation")
         .agg(F.bool_or(is_role()).alias("role_grant"))
-        .transform(flag_matches, roles.toDF("node"), "is_role")
     )
-    return RoleGraph(*materialize_all(links, openings))
+
+    def with_kind(rows: DataFrame, arn: str) -> DataFrame:
+        matched = rows.join(roles, F.col(arn) == F.col("uri"), "inner" if roles_only else "left")
+        return matched.select(*rows.columns, F.col("uri").isNotNull().alias("is_role"))
+
+    return RoleGraph(*materialize_all(with_kind(links, "dst"), with_kind(openings, "node")))
 
 
 def reachable_roles(graph: RoleGraph) -> DataFrame:
@@ -143,11 +154,11 @@ def _with_component_size(components: DataFrame, name: str, size: str) -> DataFra
     return lookup(components, summary, "component").drop("component")
 
 
-def trust_groups(inventory: DataFrame, members: DataFrame) -> DataFrame:
+def trust_groups(grants: DataFrame, members: DataFrame) -> DataFrame:
     """Every member with the group of members that role trust ties it to, at any distance."""
     ends = ("owner_account", "account_id")
     ties = materialize(
-        inventory.where(is_role() & (F.col("relation") == Relation.IN_ORG))
+        grants.where(is_role() & (F.col("relation") == Relation.IN_ORG))
         .transform(with_membership, members, "owner_account")
         .where("in_org")
         .select(F.least(*ends).alias("src"), F.greatest(*ends).alias("dst"))
@@ -163,8 +174,8 @@ def trust_groups(inventory: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
-def influence_rank(inventory: DataFrame, members: DataFrame, iterations: int, damping: float) -> DataFrame:
+def influence_rank(grants: DataFrame, members: DataFrame, iterations: int, damping: float) -> DataFrame:
     """The PageRank `score` of accounts, with trust flowing from owners to those they share with."""
-    edges = account_pairs(inventory).select("owner_account", "account_id", "resources").toDF("src", "dst", "weight")
+    edges = account_pairs(grants).select("owner_account", "account_id", "resources").toDF("src", "dst", "weight")
     scores = page_rank(edges, iterations, damping).withColumnRenamed("node", "account_id")
     return with_membership(scores, members).select("account_id", "in_org", "score")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
@@ -9,8 +10,8 @@ from pyspark.sql import DataFrame
 from grantlens.operators.documents import parse_documents
 from grantlens.operators.findings import all_findings
 from grantlens.operators.imports import ReportMetadata, describe_latest_import, require_metadata
-from grantlens.operators.inventory import grant_inventory
-from grantlens.scale.execution import materialize
+from grantlens.operators.inventory import grant_inventory, related_grants
+from grantlens.scale.execution import concurrently, materialize
 from grantlens.sinks.quarantine import quarantine
 from grantlens.sources.snapshot import Snapshot
 from grantlens.storage.store import Store
@@ -25,9 +26,15 @@ def metadata_of(snapshot: Snapshot, generated: datetime = REPORT_TIME, zone: str
     return require_metadata(describe_latest_import(snapshot.import_jobs, snapshot.providers, generated, zone))
 
 
+def with_audited_account[T](snapshot: Snapshot, prepare: Callable[[], T]) -> tuple[T, str]:
+    """What `prepare` returns, and the audited account, which is looked up in the meantime."""
+    metadata, prepared = concurrently(snapshot.spark, lambda: metadata_of(snapshot), prepare)
+    return prepared, metadata.account
+
+
 def audited_findings(snapshot: Snapshot) -> DataFrame:
     """All findings, judged against the audited account, in no particular order."""
-    return all_findings(snapshot, parse_documents(snapshot), metadata_of(snapshot).account)
+    return all_findings(snapshot, *with_audited_account(snapshot, lambda: parse_documents(snapshot)))
 
 
 def org_wide_findings(snapshot: Snapshot) -> DataFrame:
@@ -35,7 +42,13 @@ def org_wide_findings(snapshot: Snapshot) -> DataFrame:
     return all_findings(snapshot, parse_documents(snapshot), owner=None)
 
 
+def grants_of(snapshot: Snapshot) -> DataFrame:
+    """Every grant with the grantee's relation to the owner, with repeats."""
+    return related_grants(snapshot.resources, snapshot.members, *parse_documents(snapshot))
+
+
 def inventory_of(snapshot: Snapshot) -> DataFrame:
+    """Like `grants_of`, without repeats."""
     return grant_inventory(snapshot.resources, snapshot.members, *parse_documents(snapshot))
 
 

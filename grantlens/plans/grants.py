@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from grantlens.operators import inventory, statements
 from grantlens.operators.documents import parse_documents, parse_shares, share_texts
 from grantlens.operators.findings import share_entries
-from grantlens.plans.common import metadata_of, screened
+from grantlens.plans.common import screened, with_audited_account
 from grantlens.scale.execution import concurrently
 from grantlens.sinks.quarantine import quarantine
 from grantlens.sources.snapshot import read_snapshot
@@ -42,8 +42,8 @@ def effective_grants(spark: SparkSession, data_dir: str) -> DataFrame:
 def share_grants(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List the grantees of all shared snapshots and images, and whether each is a fellow member."""
     snapshot = read_snapshot(spark, data_dir)
-    account = metadata_of(snapshot).account
-    shares = screened(parse_shares(share_texts(snapshot)), open_output(spark, output_dir, "share_grants"))
+    parsed, account = with_audited_account(snapshot, lambda: parse_shares(share_texts(snapshot)))
+    shares = screened(parsed, open_output(spark, output_dir, "share_grants"))
     return share_entries(shares, snapshot.members, account).drop("table_name", "owner_account")
 
 

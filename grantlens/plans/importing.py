@@ -17,7 +17,7 @@ from grantlens.operators.findings import flat_findings
 from grantlens.operators.merge import describe_merge, merge_tables, sift_crawl, skip_overtaken, with_finished_import
 from grantlens.operators.statements import normalize_policies
 from grantlens.plans.audit import DEFAULT_OPTIONS, AuditOptions, audit
-from grantlens.plans.common import metadata_of
+from grantlens.plans.common import metadata_of, with_audited_account
 from grantlens.scale.execution import concurrently
 from grantlens.sinks.quarantine import CRAWL_QUARANTINE, quarantine
 from grantlens.sources.cloud_api import CloudApi
@@ -146,5 +146,5 @@ def policy_normalize(spark: SparkSession, data_dir: str, output_dir: str | None
 def exposure_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview an import: which findings it would add, resolve, worsen, ease or open to other outsiders."""
     snapshot = read_snapshot(spark, data_dir)
-    account = metadata_of(snapshot).account
-    return drift.exposure_drift(snapshot, parse_documents(snapshot), read_crawl(spark, data_dir), account)
+    documents, account = with_audited_account(snapshot, lambda: parse_documents(snapshot))
+    return drift.exposure_drift(snapshot, documents, read_crawl(spark, data_dir), account)

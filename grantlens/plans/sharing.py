@@ -5,47 +5,47 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from grantlens.operators import sharing
-from grantlens.plans.common import inventory_of
+from grantlens.plans.common import grants_of
 from grantlens.sources.snapshot import read_snapshot
 
 
 def external_account_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure what each external account is granted directly, and by whom above all."""
-    return sharing.external_account_reach(inventory_of(read_snapshot(spark, data_dir)))
+    return sharing.external_account_reach(grants_of(read_snapshot(spark, data_dir)))
 
 
 def cross_account_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count what each account opens to each other account, and mark the pairs that share both ways."""
-    return sharing.cross_account_matrix(inventory_of(read_snapshot(spark, data_dir)))
+    return sharing.cross_account_matrix(grants_of(read_snapshot(spark, data_dir)))
 
 
 def top_shared_resources(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """Find the `k` resources of each service that the most external accounts can reach."""
-    return sharing.top_shared_resources(inventory_of(read_snapshot(spark, data_dir)), k)
+    return sharing.top_shared_resources(grants_of(read_snapshot(spark, data_dir)), k)
 
 
 def account_departure_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the grants that would turn external if a member left, and so must be revoked beforehand."""
     snapshot = read_snapshot(spark, data_dir)
-    return sharing.departure_impact(inventory_of(snapshot), snapshot.members)
+    return sharing.departure_impact(grants_of(snapshot), snapshot.members)
 
 
 def backdoor_sweep(
     spark: SparkSession, data_dir: str, min_resources: int = 5, min_services: int = 3, min_coverage: float = 0.5
 ) -> DataFrame:
     """Find outsiders with a foot in most of an account's resources across services, as an intruder leaves it."""
-    inventory = inventory_of(read_snapshot(spark, data_dir))
-    return sharing.backdoor_sweep(inventory, min_resources, min_services, min_coverage)
+    grants = grants_of(read_snapshot(spark, data_dir))
+    return sharing.backdoor_sweep(grants, min_resources, min_services, min_coverage)
 
 
 def lookalike_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find external grantees that a reader would take for a member: the id is off by a single keystroke."""
     snapshot = read_snapshot(spark, data_dir)
-    return sharing.lookalike_accounts(inventory_of(snapshot), snapshot.members)
+    return sharing.lookalike_accounts(grants_of(snapshot), snapshot.members)
 
 
 def linked_external_accounts(
     spark: SparkSession, data_dir: str, min_shared: int = 3, min_similarity: float = 0.5
 ) -> DataFrame:
     """Pair up external accounts whose grants overlap so much that one party is likely behind both."""
-    return sharing.linked_external_accounts(inventory_of(read_snapshot(spark, data_dir)), min_shared, min_similarity)
+    return sharing.linked_external_accounts(grants_of(read_snapshot(spark, data_dir)), min_shared, min_similarity)

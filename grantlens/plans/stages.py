@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantlens.functions import arns, labels, share_lists
-from grantlens.functions.access import severity
 from grantlens.functions.json_values import Json
 from grantlens.functions.statements import NARROWING_KEYS
 from grantlens.model import SHARE_KINDS, Relation
@@ -20,6 +19,7 @@ from grantlens.plans.common import audited_findings, metadata_of
 from grantlens.sources.snapshot import Snapshot, read_snapshot
 
 IMPORT_COLUMNS = ("id", "end_date", "provider", "principal")
+CLASS_COLUMNS = ("table_name", "resource_id", "arn", "access", "rank")
 
 # Which import the audit is about
 
@@ -219,24 +219,19 @@ def findings_union(spark: SparkSession, data_dir: str) -> DataFrame:
     return findings.flat_findings(audited_findings(read_snapshot(spark, data_dir)), "table_name")
 
 
-def _classes(rows: DataFrame) -> DataFrame:
-    return rows.select("table_name", "resource_id", "arn", "access", severity(F.col("access")).alias("rank"))
-
-
 def access_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each finding's class and the severity rank of that class."""
-    return _classes(audited_findings(read_snapshot(spark, data_dir)))
+    return report.with_ranks(audited_findings(read_snapshot(spark, data_dir))).select(*CLASS_COLUMNS)
 
 
 def severity_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the classed findings as the report does."""
-    return _classes(audited_findings(read_snapshot(spark, data_dir)).orderBy(*report.report_order()))
+    return report.with_ranks(access_class(spark, data_dir)).orderBy(*report.REPORT_ORDER).select(*CLASS_COLUMNS)
 
 
 def finding_ordinal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each row number of the report back to the table and resource id behind it."""
-    numbered = report.in_report_order(_classes(audited_findings(read_snapshot(spark, data_dir))))
-    return numbered.select("ordinal", "table_name", "resource_id", "arn")
+    return report.in_report_order(access_class(spark, data_dir)).select("ordinal", "table_name", "resource_id", "arn")
 
 
 def account_list_labels(spark: SparkSession, data_dir: str) -> DataFrame:

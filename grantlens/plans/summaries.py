@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from grantlens.operators import summaries, tags
 from grantlens.operators.documents import parse_documents, parse_policies
 from grantlens.operators.findings import all_findings, policy_findings
-from grantlens.operators.inventory import grant_inventory
+from grantlens.operators.inventory import related_grants
 from grantlens.plans.common import audited_findings
 from grantlens.sources.snapshot import read_snapshot
 
@@ -28,8 +28,8 @@ def account_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the accounts by their public and then their external findings."""
     snapshot = read_snapshot(spark, data_dir)
     documents = parse_documents(snapshot).materialized()
-    inventory = grant_inventory(snapshot.resources, snapshot.members, *documents)
-    return summaries.account_scorecard(all_findings(snapshot, documents, owner=None), inventory, snapshot.members)
+    grants = related_grants(snapshot.resources, snapshot.members, *documents)
+    return summaries.account_scorecard(all_findings(snapshot, documents, owner=None), grants, snapshot.members)
 
 
 def exposure_by_team(spark: SparkSession, data_dir: str) -> DataFrame:

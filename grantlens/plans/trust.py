@@ -6,18 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from grantlens.operators import tags, trust
 from grantlens.operators.documents import parse_policies, parse_shares, share_texts
-from grantlens.operators.inventory import grant_inventory
-from grantlens.plans.common import inventory_of
+from grantlens.operators.inventory import related_grants
+from grantlens.plans.common import grants_of
 from grantlens.sources.snapshot import Snapshot, read_snapshot
 
 
-def _role_graph(snapshot: Snapshot, shares: DataFrame | None = None) -> trust.RoleGraph:
-    return trust.role_graph(snapshot.attributes, snapshot.resources, snapshot.members, shares)
+def _role_graph(snapshot: Snapshot, shares: DataFrame | None = None, roles_only: bool = False) -> trust.RoleGraph:
+    return trust.role_graph(snapshot.attributes, snapshot.resources, snapshot.members, shares, roles_only)
 
 
 def role_chain_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the roles that outsiders can hop to from the roles open to them, with the shortest way in."""
-    return trust.reachable_roles(_role_graph(read_snapshot(spark, data_dir)))
+    return trust.reachable_roles(_role_graph(read_snapshot(spark, data_dir), roles_only=True))
 
 
 def indirect_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def external_blast_radius(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def role_trust_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find roles that lead back to themselves through others, so that a stolen session need never expire."""
-    return trust.role_rings(_role_graph(read_snapshot(spark, data_dir)))
+    return trust.role_rings(_role_graph(read_snapshot(spark, data_dir), roles_only=True))
 
 
 def cross_environment_trust(spark: SparkSession, data_dir: str, protected: str = "prod") -> DataFrame:
@@ -45,8 +45,8 @@ def cross_environment_trust(spark: SparkSession, data_dir: str, protected: str =
 def account_trust_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the members that role trust connects; only different groups are isolated from each other."""
     snapshot = read_snapshot(spark, data_dir)
-    inventory = grant_inventory(snapshot.resources, snapshot.members, parse_policies(snapshot.attributes))
-    return trust.trust_groups(inventory, snapshot.members)
+    grants = related_grants(snapshot.resources, snapshot.members, parse_policies(snapshot.attributes))
+    return trust.trust_groups(grants, snapshot.members)
 
 
 def account_influence_rank(
@@ -54,4 +54,4 @@ def account_influence_rank(
 ) -> DataFrame:
     """Score accounts by PageRank over who shares with whom; the highest are the most valuable targets."""
     snapshot = read_snapshot(spark, data_dir)
-    return trust.influence_rank(inventory_of(snapshot), snapshot.members, iterations, damping)
+    return trust.influence_rank(grants_of(snapshot), snapshot.members, iterations, damping)

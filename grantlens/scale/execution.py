@@ -8,7 +8,8 @@ from functools import partial, reduce
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from grantlens.session import ensure_shared_folder
 
@@ -47,3 +48,12 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Concatenate DataFrames by column name."""
     return reduce(lambda left, right: left.unionByName(right), parts)
+
+
+def sort_prefix(*keys: Column | str) -> Column:
+    """A hash to put before grouping `keys` that are ARNs. It changes no group.
+
+    Spark sorts on the first eight bytes of the first key and compares whole rows only where those
+    tie, as they do for any two ARNs.
+    """
+    return F.xxhash64(*keys)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantlens.scale.execution import materialize, union_all
-from grantlens.scale.joins import flag_matches, lookup
+from grantlens.scale.joins import broadcast_if_small, flag_matches, lookup
 
 STEPS_PER_CHECKPOINT = 4
 
@@ -25,6 +25,7 @@ def _step(
 
     Equality is null-safe for the same reason as in `lookup`.
     """
+    arcs = broadcast_if_small(materialize(arcs))
     along = [F.col("node").eqNullSafe(F.col("src")), *([] if sends is None else [sends])]
     receiver = F.col("dst").alias("node")
     return lambda state: state.join(arcs, along).groupBy(*per, receiver).agg(*received)
@@ -62,7 +63,7 @@ def breadth_first(edges: DataFrame, starts: DataFrame, per: Sequence[str] = ())
     carried = [name for name in starts.columns if name not in (*per, "node")]
     # A reached node keeps its row by sending it to itself over an arc of length 0.
     loops = edges.select("dst").union(starts.select("node")).distinct().select("dst", "dst", F.lit(0))
-    arcs = materialize(edges.select("src", "dst", F.lit(1).alias("length")).union(loops))
+    arcs = edges.select("src", "dst", F.lit(1).alias("length")).union(loops)
 
     hops = F.col("hops") + F.col("length")
     step = _step(
@@ -89,7 +90,8 @@ def _merge_neighbourhoods(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     ends = F.array("src", "dst")
     # From either end of an edge to either end, so that a node also hears from itself.
     arcs = edges.select(F.explode(ends).alias("src"), ends.alias("ends")).withColumn("dst", F.explode("ends"))
-    groups = _advance(nodes, _step(arcs, F.max("priority").alias("priority"))).toDF("node", "component")
+    step = _step(arcs.drop("ends"), F.max("priority").alias("priority"))
+    groups = _advance(nodes, step).toDF("node", "component")
     between_groups = materialize(
         edges.transform(lookup, groups.toDF("src", "from_group"), "src")
         .transform(lookup, groups.toDF("dst", "to_group"), "dst")
@@ -186,7 +188,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     along_edges = lookup(edges, nodes, "src").select("src", "dst", share.alias("share"), zero.alias("base"))
     from_pool = nodes.select(pool, "src", F.lit(damping * even_share), F.lit((1 - damping) * even_share))
     receivers = F.when(F.col("dead_end"), F.array("dst", pool)).otherwise(F.array("dst"))
-    arcs = materialize(
+    arcs = (
         flag_matches(along_edges.union(from_pool), dead_ends, "dead_end")
         .select("src", F.explode(receivers).alias("dst"), "share", "base")
         .union(one_row.select(pool, pool, zero, zero))

@@ -17,7 +17,7 @@ from grantlens.functions.access import is_exposed, severity
 from grantlens.functions.labels import list_text
 from grantlens.functions.times import utc_date
 from grantlens.operators.crawl import newest_per, readings
-from grantlens.operators.history import sliced_uri_timeline
+from grantlens.operators.history import sliced_uri_timeline, with_uri_hash
 from grantlens.scale.execution import concurrently, materialize, union_all
 from grantlens.scale.joins import lookup
 from grantlens.sources.snapshot import read_snapshot
@@ -48,7 +48,7 @@ def _with_stored_neighbours(arrived: DataFrame, batch: DataFrame, store: Store)
 
 def _revise_alerts(members: DataFrame, batch: DataFrame, store: Store) -> None:
     arrived = readings(batch, members).select(*IDENTITY, "access", list_text("outsiders").alias("outsiders"))
-    known = _with_stored_neighbours(arrived, batch, store)
+    known = with_uri_hash(_with_stored_neighbours(arrived, batch, store))
     timeline = materialize(sliced_uri_timeline().with_neighbours(known, "observed_at", "access", "is_new"))
 
     access, before, is_new = F.col("access"), F.col("previous.access"), F.col("is_new")
@@ -60,7 +60,7 @@ def _revise_alerts(members: DataFrame, batch: DataFrame, store: Store) -> None:
     concurrently(
         store.spark,
         partial(ALERTS.revise, store, changes),
-        partial(NEWEST.add, store, timeline.where(F.col("next").isNull() & is_new).select(*READING)),
+        partial(NEWEST.add_folded, store, timeline.where(F.col("next").isNull() & is_new).select(*READING)),
         partial(SUPERSEDED.add, store, superseded.select(*READING, F.col("next.observed_at").alias("superseded_at"))),
     )
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from grantlens.functions.access import CLASS_COUNTS
 from grantlens.functions.times import micros, micros_between, period_start
 from grantlens.model import Access
-from grantlens.operators.crawl import flat_readings, newest_per, readings
+from grantlens.operators.crawl import flat_readings, newest_per, newest_readings, readings
 from grantlens.scale.execution import concurrently, materialize
 from grantlens.sources.snapshot import read_snapshot
 from grantlens.storage.store import Store
@@ -50,7 +50,7 @@ def stream_current_exposure(
     columns = ("uri", "record_id", "account_id", "service", "observed_at", "grants", "outsiders", "access")
 
     def upsert(batch: DataFrame, store: Store) -> None:
-        LATEST_READINGS.add(store, readings(batch, members).select(*columns))
+        LATEST_READINGS.add_folded(store, newest_readings(batch, members, "uri").select(*columns))
 
     return current_findings(follow_feed(spark, "stream_current_exposure", data_dir, output_dir, upsert, pace))
 

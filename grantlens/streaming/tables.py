@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantlens.functions.times import utc_date
-from grantlens.scale.execution import union_all
 from grantlens.scale.joins import lookup
 from grantlens.storage.store import Store
 
@@ -37,8 +36,12 @@ class FoldedTable:
         return self.fold(rows) if len(store.parts(self.name)) > 1 else rows
 
     def add(self, store: Store, rows: DataFrame) -> None:
+        self.add_folded(store, self.fold(rows))
+
+    def add_folded(self, store: Store, rows: DataFrame) -> None:
+        """Add `rows` that `fold` would leave as they are, which spares a shuffle."""
         self._compact(store)
-        store.append(self.name, self.fold(rows), self.partition_by)
+        store.append(self.name, rows, self.partition_by)
 
     def add_and_reread(self, store: Store, rows: DataFrame, group: Sequence[str]) -> tuple[DataFrame, DataFrame]:
         """Add `rows`. Return the values of `group` among them, and all that the table now holds for those."""
@@ -76,15 +79,20 @@ class RevisedTable:
         return self._revisions.read(store, groups).where("stands").drop("revision", "stands")
 
     def revise(self, store: Store, changes: DataFrame) -> None:
-        """Upsert the `changes` whose column `stands` is true, and withdraw the rows that the others identify."""
-        self._revisions.add(store, changes.withColumn("revision", F.lit(store.version + 1)))
+        """Apply `changes`, one per key: upsert those whose column `stands` is true, and withdraw the others."""
+        self._revisions.add_folded(store, _as_revisions(changes, store))
 
     def replace_groups(self, store: Store, groups: DataFrame, rows: DataFrame) -> None:
         """Put `rows` in place of every stored row that matches a row of `groups`."""
-        changes = [rows.withColumn("stands", F.lit(True))]
+        changes = rows.withColumn("stands", F.lit(True))
         if store.has(self._revisions.name):
-            changes.append(self.read(store, groups).withColumn("stands", F.lit(False)))
-        self.revise(store, union_all(changes))
+            withdrawals = self.read(store, groups).withColumn("stands", F.lit(False))
+            changes = self._latest(_as_revisions(changes.unionByName(withdrawals), store))
+        self.revise(store, changes)
+
+
+def _as_revisions(changes: DataFrame, store: Store) -> DataFrame:
+    return changes.withColumn("revision", F.lit(store.version + 1))
 
 
 def daily_log(name: str, event: str, within: Sequence[str] = ()) -> FoldedTable:
