@@ -43,6 +43,8 @@ CALLER_COLUMNS = ("resource_id", "arn", "owner_account", "account_id", "in_org")
 ACTION_ELEMENT = ("resource_id", "allows", "actions", "not_action")
 CALLER_KEYS = ACCOUNT_KEYS + ARN_KEYS
 TALLIES = ("sure_allows", "possible_allows", "sure_denials", "possible_denials")
+# Join keys that no plain action name can equal.
+EVERY_ACTION, EVERY_PATTERN = "*action", "*pattern"
 
 
 def evaluate_policies(
@@ -212,15 +214,27 @@ def _reaches_resource() -> Column:
 
 
 def _concerned_actions(rules: DataFrame) -> DataFrame:
-    """For each distinct action list of a resource: every `action` named on that resource that it may concern."""
+    """For each distinct action list of a resource: every `action` named on that resource that it may concern.
+
+    A list of plain names only meets those names and the resource's patterns. It takes a pattern
+    or a NotAction to meet all of the resource's actions.
+    """
     lists = rules.select(*ACTION_ELEMENT).distinct()
     named = F.when(F.col("not_action"), F.array_append("actions", "*")).otherwise(F.col("actions"))
     vocabulary = lists.select("resource_id", F.explode(named).alias("action")).distinct()
     listed = F.exists("actions", lambda pattern: covers(pattern, F.col("action")))
     # Allowing part of a pattern says nothing about the whole; that part has a row of its own.
     concerned = F.when(F.col("not_action"), ~listed).when(F.col("allows"), listed.eqNullSafe(True)).otherwise(listed)
-    pairs = lookup(lists, vocabulary, "resource_id").withColumn("concerned", once(concerned))
-    return pairs.where(~F.col("concerned").eqNullSafe(False))
+
+    open_ended = F.col("not_action") | F.exists("actions", is_pattern)
+    sought = F.when(open_ended, F.lit([EVERY_ACTION])).otherwise(F.array_union("actions", F.lit([EVERY_PATTERN])))
+    filed_under = F.when(is_pattern(F.col("action")), EVERY_PATTERN).otherwise(F.col("action"))
+    pairs = lookup(
+        lists.withColumn("heading", F.explode(sought)),
+        vocabulary.withColumn("heading", F.explode(F.array(filed_under, F.lit(EVERY_ACTION)))),
+        ["resource_id", "heading"],
+    )
+    return pairs.drop("heading").withColumn("concerned", once(concerned)).where(~F.col("concerned").eqNullSafe(False))
 
 
 def _tally(rules: DataFrame) -> DataFrame:

@@ -60,10 +60,12 @@ def merge_tables(snapshot: Snapshot, updates: DataFrame) -> dict[str, DataFrame]
         lambda: materialize(_replaced_resources(snapshot.resources, updates)),
         lambda: first_unused_id(snapshot.resources.select("id"), snapshot.attributes.select("id", "resource_id")),
     )
-    imported = _imported_resources(updates, replaced, snapshot.attributes, first_id)
+    # Handing out ids takes a sort, which the policies' text is spared.
+    imported = _imported_resources(updates.drop("payload"), replaced, snapshot.attributes, first_id)
+    with_policies = imported.join(updates.select("record_id", "payload"), "record_id")
     return {
         RESOURCES: _replace_uris(snapshot.resources, updates, imported),
-        ATTRIBUTES: _merge_attributes(snapshot.attributes, replaced, imported),
+        ATTRIBUTES: _merge_attributes(snapshot.attributes, replaced, with_policies),
         **{kind.table: _merge_shares(snapshot.table(kind.table), kind, updates) for kind in SHARE_KINDS},
     }
 
