@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from grantlens.model import ANYONE, UNKNOWN
 
 ARN_PREFIX = "arn:"
+BUCKET_PREFIX = "arn:aws:s3:::"
 BARE_ACCOUNT_PATTERN = r"\A[0-9]+\z"
 # Skips four fields, or nothing if the whole text is the wildcard or digits, and captures the next field.
 PRINCIPAL_ACCOUNT_PATTERN = r"\A(?:(?:[^:]*:){4}|(?=(?:\*|[0-9]+)\z))([^:]*)"

@@ -27,7 +27,9 @@ NARROWING_KEYS = {"StringEquals": ACCOUNT_KEYS + ARN_KEYS, "ArnEquals": ARN_KEYS
 # Further keys: the caller's organization, a role's shared secret, and whom a service acts for.
 ORGANIZATION_KEY = "aws:principalorgid"
 EXTERNAL_ID_KEY = "sts:externalid"
-SOURCE_KEYS = ("aws:sourceaccount", "aws:sourcearn", "aws:sourceowner")
+SOURCE_ARN_KEY = "aws:sourcearn"
+SOURCE_ACCOUNT_KEYS = ("aws:sourceaccount", "aws:sourceowner")
+SOURCE_KEYS = (SOURCE_ARN_KEY, *SOURCE_ACCOUNT_KEYS)
 
 
 class Statement:

@@ -85,9 +85,9 @@ def readings(feed: DataFrame, members: DataFrame) -> DataFrame:
     return _judge_grants(valid_grants(feed), members)
 
 
-def newest_readings(feed: DataFrame, members: DataFrame, *keys: Column | str) -> DataFrame:
-    """The last of the `readings` for each key. The others are dropped before their grants are judged."""
-    return _judge_grants(newest_per(valid_grants(feed), *keys), members)
+def newest_readings(feed: DataFrame, members: DataFrame) -> DataFrame:
+    """The last of the `readings` of each URI. The others are dropped before their grants are judged."""
+    return _judge_grants(newest_per(valid_grants(feed), "uri"), members)
 
 
 def _judge_grants(records: DataFrame, members: DataFrame) -> DataFrame:

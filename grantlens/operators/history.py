@@ -12,7 +12,7 @@ from grantlens.functions.access import is_exposed
 from grantlens.functions.labels import list_text
 from grantlens.functions.times import micros, micros_between, period_start, utc_date
 from grantlens.model import ANYONE, Access
-from grantlens.operators.crawl import TIME_ORDER, newest
+from grantlens.operators.crawl import TIME_ORDER, newest, was_read
 from grantlens.scale.execution import materialize, sort_prefix
 from grantlens.scale.joins import lookup
 from grantlens.scale.timelines import SlicedTimeline, Timeline
@@ -169,6 +169,18 @@ def exposure_as_of(readings: DataFrame, moment: datetime) -> DataFrame:
     )
 
 
+def lockouts(feed: DataFrame, last_readings: DataFrame) -> DataFrame:
+    """The URIs that no crawl could read since their last reading, if any, and the class that it showed."""
+    failures = feed.where(~was_read()).select("uri", *TIME_ORDER).dropna().distinct()
+    last_good = last_readings.select("uri", F.struct(*TIME_ORDER).alias("last"), F.col("access").alias("last_access"))
+    return (
+        lookup(failures, last_good, "uri", "left")
+        .where(F.col("last").isNull() | (F.struct(*TIME_ORDER) > F.col("last")))
+        .groupBy("uri", F.col("last.observed_at").alias("last_read"), "last_access")
+        .agg(F.min("observed_at").alias("failing_since"), F.count("*").alias("failed_reads"))
+    )
+
+
 def daily_trend(readings: DataFrame) -> DataFrame:
     """The number of `resources` per day, service and class, with each state carried forward.
 

@@ -9,14 +9,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantlens.functions.arns import iam_arn
+from grantlens.functions.arns import BUCKET_PREFIX, iam_arn
+from grantlens.functions.conditions import is_negated
 from grantlens.functions.evaluation_order import bind
 from grantlens.functions.json_values import Json
 from grantlens.functions.labels import set_text
+from grantlens.functions.patterns import is_pattern
 from grantlens.functions.resources import is_role, or_unknown
 from grantlens.functions.statements import (
     EXTERNAL_ID_KEY,
     ORGANIZATION_KEY,
+    SOURCE_ACCOUNT_KEYS,
+    SOURCE_ARN_KEY,
     SOURCE_KEYS,
     clause_entries,
     clauses_with_keys,
@@ -198,6 +202,29 @@ def dangling_role_principals(attributes: DataFrame, resources: DataFrame) -> Dat
     return owned_resources(resources).select("resource_id", "arn").join(dangling, "resource_id")
 
 
+def unclaimed_source_buckets(attributes: DataFrame, resources: DataFrame) -> DataFrame:
+    """The buckets that a statement trusts as a source by name alone, and that are not in the inventory.
+
+    A bucket's ARN names no account. Unless the source account is tested too, the statement lets
+    in whoever owns that name, or creates it next.
+    """
+    statement = statement_in("statement")
+    requirements = F.filter(statement.clauses, lambda clause: ~is_negated(clause["operator"]))
+    names_owner = F.exists(clauses_with_keys(requirements, SOURCE_ACCOUNT_KEYS), _is_specific)
+    sources = F.transform(clause_entries(requirements, [SOURCE_ARN_KEY]), lambda arn: F.substring_index(arn, "/", 1))
+    bucket = F.col("bucket")
+    trusted = (
+        statements(attributes)
+        .where(statement.allows & ~names_owner)
+        .select("resource_id", F.explode(F.array_distinct(sources)).alias("bucket"))
+        .where(bucket.startswith(BUCKET_PREFIX) & ~is_pattern(bucket))
+        .groupBy("resource_id", "bucket")
+        .agg(F.count("*").alias("statements"))
+    )
+    unclaimed = lookup(trusted, resources.select(F.col("uri").alias("bucket")).distinct(), "bucket", "anti")
+    return owned_resources(resources).select("resource_id", "arn").join(unclaimed, "resource_id")
+
+
 def statement_templates(attributes: DataFrame, resources: DataFrame) -> DataFrame:
     """Statements counted by their shape: what they say once the accounts and values are left out."""
     statement = statement_in("statement")

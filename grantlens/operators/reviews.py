@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from grantlens.functions.access import is_exposed
 from grantlens.functions.labels import set_text
 from grantlens.functions.resources import or_unknown
 from grantlens.model import Relation
-from grantlens.operators.crawl import newest_per, valid_grants
+from grantlens.operators.crawl import newest, newest_per, readings, valid_grants
 from grantlens.operators.ownership import with_relation
 from grantlens.scale.execution import materialize, sort_prefix
 from grantlens.scale.joins import lookup
@@ -17,15 +18,19 @@ INTENDED = "intended"
 UNINTENDED = "unintended"
 
 
-def with_decision(rows: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Add the `verdict`, `review_id` and `reviewed_at` of each `arn`'s latest conclusive review, if any."""
-    decisions = (
+def _decisions(reviews: DataFrame) -> DataFrame:
+    """The latest conclusive review of each `arn`."""
+    return (
         reviews.where(F.col("verdict").isin(INTENDED, UNINTENDED))
         .groupBy(sort_prefix("uri"), F.col("uri").alias("arn"))
         .agg(F.max(F.struct("reviewed_at", "review_id", "verdict")).alias("latest"))
         .select("arn", "latest.*")
     )
-    return lookup(rows, decisions, "arn", "left")
+
+
+def with_decision(rows: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Add the `verdict`, `review_id` and `reviewed_at` of each `arn`'s latest conclusive review, if any."""
+    return lookup(rows, _decisions(reviews), "arn", "left")
 
 
 def accepted_findings(decided: DataFrame) -> DataFrame:
@@ -54,6 +59,31 @@ def stale_acceptances(feed: DataFrame, reviews: DataFrame, known_grants: DataFra
     )
 
 
+def fix_follow_up(feed: DataFrame, reviews: DataFrame, members: DataFrame) -> DataFrame:
+    """What the records since each 'unintended' verdict show: when the ARN was first closed, and its `fix_state`.
+
+    That is 'fixed' or 'reopened' if it was closed, 'still_open' if not, and 'unverified' without a
+    record. Only the records of those ARNs are parsed.
+    """
+    confirmed = materialize(_decisions(reviews).where(F.col("verdict") == UNINTENDED).drop("verdict"))
+    since_review = (F.col("uri") == F.col("arn")) & (F.col("observed_at") > F.col("reviewed_at"))
+    progress = (
+        readings(feed.join(confirmed, since_review, "semi"), members)
+        .groupBy(F.col("uri").alias("arn"))
+        .agg(
+            F.min(F.when(~is_exposed(F.col("access")), F.col("observed_at"))).alias("first_closed"),
+            newest("access")["access"].alias("access"),
+        )
+    )
+    state = (
+        F.when(F.col("access").isNull(), "unverified")
+        .when(F.col("first_closed").isNull(), "still_open")
+        .when(is_exposed(F.col("access")), "reopened")
+        .otherwise("fixed")
+    )
+    return confirmed.join(progress, "arn", "left").withColumn("fix_state", state)
+
+
 def stratified_sample(findings: DataFrame, k: int, salt: str) -> DataFrame:
     """Per service and class, the `k` ARNs with the smallest SHA-256 of `salt` and the ARN.
 

@@ -74,6 +74,21 @@ def reachable_roles(graph: RoleGraph) -> DataFrame:
     return breadth_first(graph.links.where("is_role"), entries).withColumnRenamed("node", "role_arn")
 
 
+def chain_links(graph: RoleGraph) -> DataFrame:
+    """Each role that outsiders only get to through others, with the `previous_role` on the shortest way in.
+
+    `ways_in` counts the other reachable roles that lead to it. If it is 1, cutting that link closes the role.
+    """
+    reached = reachable_roles(graph)
+    links = graph.links.where(F.col("is_role") & (F.col("src") != F.col("dst")))
+    ways = (
+        lookup(links, reached.withColumnRenamed("role_arn", "src"), "src")
+        .groupBy(F.col("dst").alias("role_arn"))
+        .agg(F.min(F.struct("hops", "entry_role", "src"))["src"].alias("previous_role"), F.count("*").alias("ways_in"))
+    )
+    return reached.where(F.col("hops") > 0).join(ways, "role_arn")
+
+
 def indirect_exposure(graph: RoleGraph) -> DataFrame:
     """The resources that are not open themselves but trust a role that outsiders can get to."""
     opened = graph.openings.select(F.col("node").alias("dst")).distinct()

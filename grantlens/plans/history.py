@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from grantlens.functions.times import utc_date
 from grantlens.operators import history, register
-from grantlens.operators.crawl import flat_readings, readings, valid_grants
+from grantlens.operators.crawl import flat_readings, newest_readings, readings, valid_grants
 from grantlens.operators.ownership import with_relation
 from grantlens.scale.frequency import hot_keys
 from grantlens.scale.timelines import Timeline
@@ -55,6 +55,12 @@ def exposure_as_of(spark: SparkSession, data_dir: str, moment: datetime = INCIDE
     return history.exposure_as_of(_readings(spark, data_dir), moment)
 
 
+def crawl_lockouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find resources that the crawl can no longer read, whose findings are frozen at their last known state."""
+    feed = read_crawl(spark, data_dir)
+    return history.lockouts(feed, newest_readings(feed, read_snapshot(spark, data_dir).members))
+
+
 def daily_exposure_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the resources in each class and service as every day ends, with the change since the day before."""
     return history.daily_trend(_readings(spark, data_dir))

@@ -58,6 +58,12 @@ def dangling_role_principals(spark: SparkSession, data_dir: str) -> DataFrame:
     return policy_review.dangling_role_principals(snapshot.attributes, snapshot.resources)
 
 
+def unclaimed_source_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find trust in bucket names that the organization does not hold, and that anyone may register."""
+    snapshot = read_snapshot(spark, data_dir)
+    return policy_review.unclaimed_source_buckets(snapshot.attributes, snapshot.resources)
+
+
 def statement_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group statements by shape, so that a common one is approved once and attention goes to the rare."""
     snapshot = read_snapshot(spark, data_dir)

@@ -40,6 +40,12 @@ def stale_acceptances(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviews.stale_acceptances(feed, read_reviews(spark, data_dir), known, snapshot.members)
 
 
+def fix_follow_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow up every finding that was judged unintended: fixed, reopened, still open, or not read since."""
+    members = read_snapshot(spark, data_dir).members
+    return reviews.fix_follow_up(read_crawl(spark, data_dir), read_reviews(spark, data_dir), members)
+
+
 def review_sample(spark: SparkSession, data_dir: str, k: int = 25, salt: str = "audit:") -> DataFrame:
     """Draw `k` findings per service and class for spot checks, in a way that anyone can repeat from `salt`."""
     return reviews.stratified_sample(audited_findings(read_snapshot(spark, data_dir)), k, salt)

@@ -20,6 +20,11 @@ def role_chain_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return trust.reachable_roles(_role_graph(read_snapshot(spark, data_dir), roles_only=True))
 
 
+def role_chain_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the trust link that lets outsiders hop into each role, and say whether it is the only one."""
+    return trust.chain_links(_role_graph(read_snapshot(spark, data_dir), roles_only=True))
+
+
 def indirect_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find resources that the report shows as safe although outsiders can get to a role that they trust."""
     return trust.indirect_exposure(_role_graph(read_snapshot(spark, data_dir)))

@@ -50,7 +50,7 @@ def stream_current_exposure(
     columns = ("uri", "record_id", "account_id", "service", "observed_at", "grants", "outsiders", "access")
 
     def upsert(batch: DataFrame, store: Store) -> None:
-        LATEST_READINGS.add_folded(store, newest_readings(batch, members, "uri").select(*columns))
+        LATEST_READINGS.add_folded(store, newest_readings(batch, members).select(*columns))
 
     return current_findings(follow_feed(spark, "stream_current_exposure", data_dir, output_dir, upsert, pace))
 

@@ -126,6 +126,7 @@ def awkward_estate(seed: int) -> Estate:
     for uri in random.choices([row[1] for row in estate.rows[schemas.RESOURCES]], k=120):
         verdict = random.choice(("intended", "unintended", "unsure", None))
         estate.review(uri, at(days=random.choice((0, 1, 31))), verdict)
+    _add_bucket_sources(estate, documents)
     return estate
 
 
@@ -180,6 +181,20 @@ def _add_role_rings(estate: Estate, documents: _Documents) -> None:
         estate.resource(uri, policy(allow(*trusted)), kind=("iam", "Role"), account=uri.split(":")[4], tags=tags)
 
 
+def _add_bucket_sources(estate: Estate, documents: _Documents) -> None:
+    """Topics that let a service act for buckets: known ones, unknown ones and patterns."""
+    pick = documents.pick
+
+    def bucket() -> str:
+        return "arn:aws:s3:::" + pick("Z", "Z/key", "z", "gone", "gone/*", "go*", "")
+
+    for number in range(30):
+        owner = documents.some({"aws:SourceAccount": pick(OWNER, "*", [])}, 0.4)
+        tests = {pick("ArnLike", "ArnEquals", "ArnNotLike"): {"aws:SourceArn": documents.one_or_many(bucket), **owner}}
+        statement = {"Effect": pick("Allow", "Allow", "Deny"), "Principal": {"Service": "a.example"}, "Condition": tests}
+        estate.resource(f"arn:aws:sns::100:events/{number}", policy(statement, statement), kind=("sns", "Topic"))
+
+
 def _add_records(estate: Estate, documents: _Documents) -> None:
     random, pick = documents.random, documents.pick
     known = [row[1] for row in estate.rows[schemas.RESOURCES]] + [row[0] for row in estate.rows[SHARE_KINDS[0].table]]
