@@ -15,42 +15,37 @@ from grantlens.model import ANYONE, Access
 from grantlens.operators.crawl import TIME_ORDER, newest, was_read
 from grantlens.scale.execution import materialize, sort_prefix
 from grantlens.scale.joins import lookup
-from grantlens.scale.timelines import SlicedTimeline, Timeline
+from grantlens.scale.timelines import SlicedTimeline, Timeline, with_even_slices
 
-HOT_URI_SLICE = timedelta(hours=1)
 FLAPPING_EPISODES = 3
 URI_KEYS = ("uri_hash", "uri")
 
 
-def with_uri_hash(records: DataFrame) -> DataFrame:
-    """Add the first of the keys by which timelines group the records of a URI."""
+def _with_uri_hash(records: DataFrame) -> DataFrame:
     return records.withColumn("uri_hash", sort_prefix("uri"))
 
 
-def sliced_uri_timeline() -> Timeline:
-    """Each URI's records in time order, in a way that copes with any number of them."""
-    return SlicedTimeline(URI_KEYS, TIME_ORDER, period_start("observed_at", HOT_URI_SLICE))
-
-
 def along_timelines(
     records: DataFrame, hot_uris: Sequence[str], analysis: Callable[[DataFrame, Timeline], DataFrame]
 ) -> DataFrame:
-    """Run `analysis` over the records of each URI in time order.
+    """Run `analysis` over the records of each URI in time order. Copies of a record must not matter to it.
 
-    An ordinary URI needs a single shuffle. The records of `hot_uris` are cut into slices of time,
+    An ordinary URI needs a single shuffle. The records of `hot_uris` are cut into even slices,
     which takes more shuffles but spreads them over many tasks. The result is the same either way.
     """
-    records, whole = with_uri_hash(records), Timeline(URI_KEYS, TIME_ORDER)
+    records, whole = _with_uri_hash(records), Timeline(URI_KEYS, TIME_ORDER)
     if not hot_uris:
         return analysis(records, whole)
     is_hot = F.col("uri").isin(*hot_uris)
-    return analysis(records.where(~is_hot), whole).unionByName(analysis(records.where(is_hot), sliced_uri_timeline()))
+    hot = with_even_slices(records.where(is_hot).distinct(), [*URI_KEYS, *TIME_ORDER], "slice")
+    sliced = SlicedTimeline(URI_KEYS, TIME_ORDER, F.col("slice"))
+    return analysis(records.where(~is_hot), whole).unionByName(analysis(hot, sliced).drop("slice"))
 
 
 def versions(readings: DataFrame, timeline: Timeline) -> DataFrame:
     """One row per run of readings with the same access and grants, with its period of validity."""
     state = ("access", "grants")
-    rows = timeline.with_neighbours(readings.select(*URI_KEYS, *TIME_ORDER, *state), "observed_at", *state)
+    rows = timeline.with_neighbours(readings, "observed_at", *state)
     starts_version = ~F.struct(*state).eqNullSafe(F.struct(*(f"previous.{name}" for name in state)))
     return (
         timeline.with_running_total(rows, "version_no", starts_version.cast("long"))
@@ -86,7 +81,7 @@ def grant_changes(readings: DataFrame, timeline: Timeline) -> DataFrame:
 
 def public_episodes(records: DataFrame, timeline: Timeline) -> DataFrame:
     """One row per stretch in which a URI was public: when it `opened` and `closed`, and the `seconds` between."""
-    flags = records.select(*URI_KEYS, "service", *TIME_ORDER, F.array_contains("grants", ANYONE).alias("public"))
+    flags = records.withColumn("public", F.array_contains("grants", ANYONE))
     turns = timeline.with_neighbours(flags, "public").where(~F.col("public").eqNullSafe(F.col("previous.public")))
     elapsed = micros_between("observed_at", "next.observed_at")
     return (
@@ -192,7 +187,7 @@ def daily_trend(readings: DataFrame) -> DataFrame:
     enters = F.struct(day.alias("day"), F.lit(1).alias("step"))
     leaves = F.struct(F.col("until").alias("day"), F.lit(-1).alias("step"))
     moves = materialize(
-        with_uri_hash(readings)
+        _with_uri_hash(readings)
         .groupBy(*URI_KEYS, utc_date("observed_at").alias("day"))
         .agg(newest("service", "access").alias("state"))
         .withColumn("until", F.lead(day).over(Window.partitionBy(*URI_KEYS).orderBy(day)))

@@ -109,19 +109,29 @@ def indirect_exposure(graph: RoleGraph) -> DataFrame:
 def blast_radius(graph: RoleGraph) -> DataFrame:
     """Per external account: what it reaches directly and through role chains, and how deep they go.
 
-    Accounts that hold the same roles form a `cohort` and share one search, so a role that many
-    accounts hold and many resources trust does not pair them all up. An account's figures are
-    its cohort's counts per distance, with the ARNs that it also holds directly moved to distance 0.
+    A role that many accounts get to and many resources trust must not pair them all up. So accounts
+    that hold the same roles form a `cohort` and share one search, which visits only one of the ARNs
+    that are reached alike. An account's figures are its cohort's counts per distance, with the ARNs
+    that it also holds directly moved to distance 0.
     """
     direct = graph.openings.where(F.col("relation") == Relation.EXTERNAL).select("account_id", "node", "is_role")
-    footholds = lookup(direct, graph.links.select(F.col("src").alias("node")).distinct(), "node", "semi")
-    cohorts = materialize(footholds.groupBy("account_id").agg(_set_fingerprint("node").alias("cohort")))
-    starts = materialize(lookup(footholds, cohorts, "account_id").select("cohort", "node").distinct())
+    footholds = lookup(direct, _stepping_stones(graph.links), "node", "semi")
+    cohorts, stand_ins = materialize_all(
+        footholds.groupBy("account_id").agg(_set_fingerprint("node").alias("cohort")), _stand_ins(graph.links)
+    )
+    visited = stand_ins.where(F.col("node") == F.col("stand_in"))
+    starts, links = materialize_all(
+        lookup(footholds, cohorts, "account_id").select("cohort", "node").distinct(),
+        graph.links.join(visited, F.col("dst") == F.col("node"), "semi"),
+    )
 
-    kinds = graph.links.select(F.col("dst").alias("node"), "is_role").distinct()
-    beyond = breadth_first(graph.links, starts, per=["cohort"]).where(F.col("hops") > 0)
-    levels = lookup(beyond, kinds, "node").groupBy("cohort", "hops", "is_role").agg(F.count("*").alias("arns"))
-    also_direct = lookup(direct, cohorts, "account_id").join(beyond, ["cohort", "node"])
+    beyond = breadth_first(links, starts, per=["cohort"]).where(F.col("hops") > 0)
+    levels = lookup(beyond, visited, "node").groupBy("cohort", "hops", "is_role").agg(F.sum("arns").alias("arns"))
+    also_direct = (
+        lookup(direct, cohorts, "account_id")
+        .join(stand_ins.select("node", "stand_in"), "node")
+        .join(beyond.withColumnRenamed("node", "stand_in"), ["cohort", "stand_in"])
+    )
 
     columns = ("account_id", "hops", "is_role", "arns")
     hops, arns = F.col("hops"), F.col("arns")
@@ -142,6 +152,27 @@ def blast_radius(graph: RoleGraph) -> DataFrame:
     )
 
 
+def _stepping_stones(links: DataFrame) -> DataFrame:
+    """Every `node` that leads on to another."""
+    return links.select(F.col("src").alias("node")).distinct()
+
+
+def _stand_ins(links: DataFrame) -> DataFrame:
+    """Every `node` that a link leads to, with its `stand_in` and the number of `arns` that share that one.
+
+    Dead ends that trust the same roles are always reached together, and the smallest stands for them.
+    """
+    likeness = ("is_role", "trusted", "unique_node")
+    targets = (
+        links.groupBy(F.col("dst").alias("node"), "is_role")
+        .agg(_set_fingerprint("src").alias("trusted"))
+        .transform(flag_matches, _stepping_stones(links), "leads_on")
+        .withColumn("unique_node", F.when(F.col("leads_on"), F.col("node")))
+    )
+    alike = targets.groupBy(*likeness).agg(F.min("node").alias("stand_in"), F.count("*").alias("arns"))
+    return lookup(targets, alike, likeness).select("node", "is_role", "stand_in", "arns")
+
+
 def _set_fingerprint(column: str) -> Column:
     """Aggregate distinct values into a digest of the set, without collecting or ordering them."""
     sums = (F.sum(F.xxhash64(F.lit(seed), column).cast("decimal(38,0)")) for seed in range(2))

@@ -7,7 +7,9 @@ and a node with very many edges is split like any skewed join key.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,33 +18,58 @@ from grantlens.scale.execution import materialize, union_all
 from grantlens.scale.joins import broadcast_if_small, flag_matches, lookup
 
 STEPS_PER_CHECKPOINT = 4
+CHECKPOINTS_BEFORE_SHORTCUTS = 4
+# Around a ring, shortcuts could double for ever. The search itself goes on without further ones.
+SHORTCUT_DOUBLINGS = 24
 
+Step = Callable[[DataFrame], DataFrame]
 
-def _step(
-    arcs: DataFrame, *received: Column, sends: Column | None = None, per: Sequence[str] = ()
-) -> Callable[[DataFrame], DataFrame]:
+
+def _step(arcs: DataFrame, received: Sequence[Column], sends: Column | None = None, per: Sequence[str] = ()) -> Step:
     """One step of an algorithm: state rows move along `arcs` where `sends` holds, and each `node` aggregates them.
 
-    Equality is null-safe for the same reason as in `lookup`.
+    The arcs have to be materialized. Equality is null-safe for the same reason as in `lookup`.
     """
-    arcs = broadcast_if_small(materialize(arcs))
+    arcs = broadcast_if_small(arcs)
     along = [F.col("node").eqNullSafe(F.col("src")), *([] if sends is None else [sends])]
     receiver = F.col("dst").alias("node")
     return lambda state: state.join(arcs, along).groupBy(*per, receiver).agg(*received)
 
 
-def _advance(state: DataFrame, step: Callable[[DataFrame], DataFrame], steps: int = STEPS_PER_CHECKPOINT) -> DataFrame:
+def _advance(state: DataFrame, step: Step, steps: int = STEPS_PER_CHECKPOINT) -> DataFrame:
     for _ in range(steps):
         state = step(state)
     return materialize(state)
 
 
-def _settle(state: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply `step` until it marks no row as `changed`."""
-    while True:
+def _settle(state: DataFrame, arcs: DataFrame, step_along: Callable[[DataFrame], Step]) -> DataFrame:
+    """Take steps along `arcs` until one marks no row as `changed`.
+
+    An arc's `length` is 1 along an edge, -1 against it and 0 from a node to itself. A search that
+    goes on for long also gets ever longer shortcuts, so a chain of n nodes takes about log n steps.
+    """
+    arcs = materialize(arcs)
+    step, wider_steps = step_along(arcs), map(step_along, _with_ever_longer_shortcuts(arcs))
+    for checkpoints in count(1):
         state = _advance(state, step)
         if state.where("changed").isEmpty():
             return state.drop("changed")
+        if checkpoints >= CHECKPOINTS_BEFORE_SHORTCUTS:
+            step = next(wider_steps, step)
+
+
+def _with_ever_longer_shortcuts(arcs: DataFrame) -> Iterator[DataFrame]:
+    """`arcs` and those for paths of 2 edges, then also of 4, 8 and so on: one into each node, in either direction."""
+    length = F.col("length")
+    paths = arcs.where(length != 0).groupBy("dst", "length").agg(F.min("src").alias("src"))
+    for _ in range(SHORTCUT_DOUBLINGS):
+        second_halves, first_halves = (paths.withColumnRenamed(end, "middle") for end in ("src", "dst"))
+        joined = lookup(second_halves, first_halves, ["middle", "length"])
+        paths = materialize(joined.select("src", "dst", (length * 2).alias("length")))
+        if paths.isEmpty():
+            return
+        arcs = arcs.unionByName(paths)
+        yield arcs
 
 
 def _prioritized_nodes(edges: DataFrame) -> DataFrame:
@@ -65,16 +92,16 @@ def breadth_first(edges: DataFrame, starts: DataFrame, per: Sequence[str] = ())
     loops = edges.select("dst").union(starts.select("node")).distinct().select("dst", "dst", F.lit(0))
     arcs = edges.select("src", "dst", F.lit(1).alias("length")).union(loops)
 
-    hops = F.col("hops") + F.col("length")
-    step = _step(
-        arcs,
+    length = F.col("length")
+    hops = F.col("hops") + length
+    offer = F.struct(hops, *carried) if carried else hops
+    received = (
         F.min(hops).alias("hops"),
-        *(F.min(F.struct(hops, *carried))[name].alias(name) for name in carried),
-        (F.min("length") > 0).alias("changed"),
-        sends=F.col("changed") | (F.col("length") == 0),
-        per=per,
+        *(F.min(offer)[name].alias(name) for name in carried),
+        (~F.min(offer).eqNullSafe(F.min(F.when(length == 0, offer)))).alias("changed"),
     )
-    return _settle(starts.withColumns({"hops": F.lit(0).cast("long"), "changed": F.lit(True)}), step)
+    state = starts.withColumns({"hops": F.lit(0).cast("long"), "changed": F.lit(True)})
+    return _settle(state, arcs, partial(_step, received=received, sends=F.col("changed") | (length != 1), per=per))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -90,7 +117,7 @@ def _merge_neighbourhoods(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     ends = F.array("src", "dst")
     # From either end of an edge to either end, so that a node also hears from itself.
     arcs = edges.select(F.explode(ends).alias("src"), ends.alias("ends")).withColumn("dst", F.explode("ends"))
-    step = _step(arcs.drop("ends"), F.max("priority").alias("priority"))
+    step = _step(arcs.drop("ends"), [F.max("priority").alias("priority")])
     groups = _advance(nodes, step).toDF("node", "component")
     between_groups = materialize(
         edges.transform(lookup, groups.toDF("src", "from_group"), "src")
@@ -142,30 +169,27 @@ def _highest_relatives(links: DataFrame, nodes: DataFrame) -> DataFrame:
     On the way, nodes that no remaining node leads to, or that lead to none, are dropped.
     """
     arcs = (
-        links.select("src", "dst", F.lit("down").alias("way"))
-        .union(links.select("dst", "src", F.lit("up")))
-        .union(nodes.select("node", "node", F.lit("stay")))
+        links.select("src", "dst", F.lit(1).alias("length"))
+        .union(links.select("dst", "src", F.lit(-1)))
+        .union(nodes.select("node", "node", F.lit(0)))
     )
-    way = F.col("way")
+    length = F.col("length")
 
     def own(column: str) -> Column:
-        return F.max(F.when(way == "stay", F.col(column)))
-
-    ancestor = F.max(F.when(way != "up", F.col("ancestor")))
-    descendant = F.max(F.when(way != "down", F.col("descendant")))
-    was_alive, connected = F.bool_or(way == "stay"), F.bool_or(way == "down") & F.bool_or(way == "up")
-    changed = ~connected | (ancestor > own("ancestor")) | (descendant > own("descendant"))
-    step = _step(
-        arcs,
+        return F.max(F.when(length == 0, F.col(column)))
+
+    ancestor = F.max(F.when(length >= 0, F.col("ancestor")))
+    descendant = F.max(F.when(length <= 0, F.col("descendant")))
+    alive = F.bool_or(length == 0) & F.bool_or(length == 1) & F.bool_or(length == -1)
+    received = (
         own("priority").alias("priority"),
         ancestor.alias("ancestor"),
         descendant.alias("descendant"),
-        (was_alive & connected).alias("alive"),
-        (was_alive & changed).alias("changed"),
-        sends=F.col("alive"),
+        alive.alias("alive"),
+        (alive & ((ancestor > own("ancestor")) | (descendant > own("descendant")))).alias("changed"),
     )
     start = nodes.withColumns({"ancestor": F.col("priority"), "descendant": F.col("priority"), "alive": F.lit(True)})
-    return _settle(start, step).where("alive")
+    return _settle(start, arcs, partial(_step, received=received, sends=F.col("alive"))).where("alive")
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -188,7 +212,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     along_edges = lookup(edges, nodes, "src").select("src", "dst", share.alias("share"), zero.alias("base"))
     from_pool = nodes.select(pool, "src", F.lit(damping * even_share), F.lit((1 - damping) * even_share))
     receivers = F.when(F.col("dead_end"), F.array("dst", pool)).otherwise(F.array("dst"))
-    arcs = (
+    arcs = materialize(
         flag_matches(along_edges.union(from_pool), dead_ends, "dead_end")
         .select("src", F.explode(receivers).alias("dst"), "share", "base")
         .union(one_row.select(pool, pool, zero, zero))
@@ -196,7 +220,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
         .agg(F.sum("share").alias("share"), F.sum("base").alias("base"))
     )
 
-    step = _step(arcs, F.sum(F.col("score") * F.col("share") + F.col("base")).alias("score"))
+    step = _step(arcs, [F.sum(F.col("score") * F.col("share") + F.col("base")).alias("score")])
     pooled = dead_ends.agg(pool, F.count("*") * even_share)
     scores = nodes.select(F.col("src").alias("node"), F.lit(even_share).alias("score")).union(pooled)
     for done in range(0, iterations, STEPS_PER_CHECKPOINT):

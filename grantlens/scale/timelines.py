@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from grantlens.scale.execution import materialize
+
 
 def _sum_so_far(value: Column, window: WindowSpec) -> Column:
     return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -70,3 +72,11 @@ class SlicedTimeline(Timeline):
             .withColumn(name, F.col(name) + F.max("_carried").over(Window.partitionBy(*self.keys, "_slice")))
             .drop("_slice", "_ends_slice", "_carried")
         )
+
+
+def with_even_slices(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Add `name`, which cuts the rows into slices of about equal size along `order`, however they cluster.
+
+    The rows are materialized because finding the cuts takes a pass of its own.
+    """
+    return materialize(rows).repartitionByRange(*order).withColumn(name, F.spark_partition_id())

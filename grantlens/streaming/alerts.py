@@ -17,9 +17,11 @@ from grantlens.functions.access import is_exposed, severity
 from grantlens.functions.labels import list_text
 from grantlens.functions.times import utc_date
 from grantlens.operators.crawl import newest_per, readings
-from grantlens.operators.history import sliced_uri_timeline, with_uri_hash
+from grantlens.operators.history import along_timelines
 from grantlens.scale.execution import concurrently, materialize, union_all
+from grantlens.scale.frequency import hot_keys
 from grantlens.scale.joins import lookup
+from grantlens.scale.timelines import Timeline
 from grantlens.sources.snapshot import read_snapshot
 from grantlens.storage.store import Store
 from grantlens.streaming.feed import CATCH_UP, Pace, follow_feed
@@ -35,9 +37,6 @@ ALERTS = RevisedTable("alerts", key=["record_id"])
 
 def _with_stored_neighbours(arrived: DataFrame, batch: DataFrame, store: Store) -> DataFrame:
     """Add the stored readings that may lie next to an `arrived` one; `is_new` tells them apart."""
-    arrived = arrived.withColumn("is_new", F.lit(True))
-    if not store.has(NEWEST.name):
-        return arrived
     (oldest_day,) = batch.agg(F.min(utc_date("observed_at"))).first()
     recent = store.read(SUPERSEDED.name).where(F.col("superseded_day") >= oldest_day).select(*READING)
     touched = batch.select("uri").distinct()
@@ -46,11 +45,21 @@ def _with_stored_neighbours(arrived: DataFrame, batch: DataFrame, store: Store)
     return together.groupBy(*READING).agg(F.bool_and("is_new").alias("is_new"))
 
 
-def _revise_alerts(members: DataFrame, batch: DataFrame, store: Store) -> None:
-    arrived = readings(batch, members).select(*IDENTITY, "access", list_text("outsiders").alias("outsiders"))
-    known = with_uri_hash(_with_stored_neighbours(arrived, batch, store))
-    timeline = materialize(sliced_uri_timeline().with_neighbours(known, "observed_at", "access", "is_new"))
+def _affected_timelines(members: DataFrame, batch: DataFrame, store: Store) -> DataFrame:
+    """The batch's readings and the stored ones around them, each with its `previous` and `next`."""
+    outsiders, is_new = list_text("outsiders").alias("outsiders"), F.lit(True).alias("is_new")
+    known, uris = readings(batch, members).select(*IDENTITY, "access", outsiders, is_new), batch
+    if store.has(NEWEST.name):
+        known = uris = materialize(_with_stored_neighbours(known, batch, store))
+
+    def link(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        return timeline.with_neighbours(rows, "observed_at", "access", "is_new")
+
+    return materialize(along_timelines(known, hot_keys(uris, "uri"), link))
 
+
+def _revise_alerts(members: DataFrame, batch: DataFrame, store: Store) -> None:
+    timeline = _affected_timelines(members, batch, store)
     access, before, is_new = F.col("access"), F.col("previous.access"), F.col("is_new")
     alerts = is_exposed(access) & (before.isNull() | (severity(access) < severity(before)))
     changes = timeline.where(F.when(is_new, alerts).otherwise(F.col("previous.is_new"))).select(

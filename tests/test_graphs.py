@@ -8,8 +8,11 @@ from random import Random
 
 import pytest
 
-from grantlens.scale import graphs
+from grantlens.plans.trust import external_blast_radius
+from grantlens.scale import graphs, joins
 from grantlens.scale.execution import materialize
+from tests.estate import Estate, allow, policy, role_arn
+from tests.sessions import NOTHING_IS_SMALL, session_with
 
 
 def _edges() -> list[tuple[str, str]]:
@@ -65,6 +68,49 @@ def test_strong_components(edges):
     assert {ring for ring in found if len(ring) > 1} == {ring for ring in expected if len(ring) > 1}
 
 
+@pytest.fixture
+def checkpointed_states(monkeypatch):
+    """The state at every checkpoint of the searches that the test runs."""
+    states, advance = [], graphs._advance
+    monkeypatch.setattr(graphs, "_advance", lambda *arguments: states.append(advance(*arguments)) or states[-1])
+    return states
+
+
+def test_a_long_chain_takes_few_steps_and_its_bypass_still_counts(spark, checkpointed_states):
+    links = [*pairwise(f"{number:03}" for number in range(400)), ("150", "bypass"), ("bypass", "200")]
+    chain = spark.createDataFrame(links, "src string, dst string").coalesce(2)
+    found = graphs.breadth_first(materialize(chain), spark.createDataFrame([("000",)], "node string"))
+    assert dict(found.collect()) == distances("000", links)
+    assert len(checkpointed_states) < 15
+
+
+def test_a_long_ring_takes_few_steps(spark, checkpointed_states):
+    ring = spark.range(500, numPartitions=2).selectExpr("id AS src", "(id + 1) % 500 AS dst")
+    assert groups(graphs.strong_components(ring)) == {frozenset(range(500))}
+    assert len(checkpointed_states) < 15
+
+
+def test_a_search_needs_no_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    session = session_with(spark, NOTHING_IS_SMALL)
+    links = materialize(session.createDataFrame(EDGES, "src string, dst string").coalesce(2))
+    found = graphs.breadth_first(links, session.createDataFrame([("hub",)], "node string"))
+    assert dict(found.collect()) == distances("hub")
+
+
+def test_a_hub_does_not_pair_its_accounts_with_its_resources(spark, tmp_path, checkpointed_states):
+    estate, outsiders, role = Estate(), [str(number) for number in range(900, 930)], ("iam", "Role")
+    for account in outsiders:
+        estate.resource(role_arn(account), policy(allow(account)), kind=role)
+    estate.resource(role_arn("hub"), policy(allow(*map(role_arn, outsiders))), kind=role)
+    for number in range(200):
+        estate.resource(f"bucket {number}", policy(allow(role_arn("hub"), "900" if number == 7 else "100")))
+
+    radii = {row.account_id: row[1:] for row in external_blast_radius(spark, estate.write(tmp_path)).collect()}
+    assert radii == {account: (2 if account == "900" else 1, 202, 2, 2) for account in outsiders}
+    assert checkpointed_states[-1].count() == 3 * len(outsiders)
+
+
 @pytest.mark.parametrize("links", [EDGES, [("a", "b"), ("b", "a"), ("b", ""), ("", "a")]])
 def test_page_rank_with_and_without_dead_ends(spark, links):
     weighted = [(src, dst, number % 3 + 1) for number, (src, dst) in enumerate(links)]

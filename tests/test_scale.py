@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations, product
 from random import Random
 
@@ -15,11 +15,11 @@ from grantlens.plans.common import audited_findings
 from grantlens.plans.history import crawl_exposure
 from grantlens.plans.policy_review import finding_evidence
 from grantlens.plans.sharing import top_shared_resources
-from grantlens.scale import similarity
+from grantlens.scale import joins, similarity
 from grantlens.scale.frequency import hot_keys
 from grantlens.scale.joins import flag_matches
 from grantlens.scale.numbering import number_rows, number_within
-from grantlens.scale.timelines import SlicedTimeline, Timeline
+from grantlens.scale.timelines import SlicedTimeline, Timeline, with_even_slices
 from grantlens.sources.files import read_crawl
 from grantlens.sources.snapshot import read_snapshot
 from tests.comparison import assert_same_rows
@@ -54,6 +54,22 @@ def test_slicing_a_timeline_changes_no_result(spark, slice_length):
     assert_same_rows(analyse(sliced), analyse(Timeline(["key"], ["id"])))
 
 
+def test_slices_are_even_and_in_order_when_all_rows_share_a_key_and_a_time(spark):
+    rows = session_with(spark, MANY_PARTITIONS).range(8000).withColumns({"key": F.lit("hot"), "time": F.lit(0)})
+    sliced = with_even_slices(rows, ["key", "time", "id"], "slice")
+    slices = [row.slice for row in sorted(sliced.collect())]
+    assert slices == sorted(slices)
+    assert max(Counter(slices).values()) < 1500
+
+
+def test_only_a_table_within_the_limit_is_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 10_000)
+    rows = skewed(session_with(spark, NOTHING_IS_SMALL), 100)
+    wide = rows.withColumn("key", F.repeat("key", 100))
+    assert "Broadcast" in physical_plan(rows.join(joins.broadcast_if_small(rows), "id"))
+    assert "Broadcast" not in physical_plan(rows.join(joins.broadcast_if_small(wide), "id"))
+
+
 def test_hot_keys_are_found(spark):
     assert hot_keys(skewed(spark, 30_000), "key") == ["hot"]
     assert hot_keys(skewed(spark, 30_000).where("id < 0"), "key") == []
@@ -61,9 +77,10 @@ def test_hot_keys_are_found(spark):
 
 @pytest.mark.parametrize("analysis", [history.versions, history.public_episodes, history.grant_changes])
 def test_hot_uris_get_the_same_history(spark, awkward, analysis):
-    feed = read_crawl(spark, awkward.data_dir)
+    session = session_with(spark, MANY_PARTITIONS)
+    feed = read_crawl(session, awkward.data_dir)
     hot = hot_keys(feed, "uri", min_share=0.2, min_rows=1)
-    classed = readings(feed, read_snapshot(spark, awkward.data_dir).members)
+    classed = readings(feed, read_snapshot(session, awkward.data_dir).members)
     assert len(hot) == 1
     assert_same_rows(history.along_timelines(classed, hot, analysis), history.along_timelines(classed, [], analysis))
 

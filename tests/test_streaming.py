@@ -21,6 +21,7 @@ from grantlens.streaming.tables import FAN_IN, FoldedTable
 from tests.awkward import awkward_estate
 from tests.comparison import assert_same_rows
 from tests.estate import Estate, allow, at, policy, write_table
+from tests.sessions import MANY_PARTITIONS, session_with
 
 STREAMS = [name for name in all_jobs() if name.startswith("stream_")]
 PUBLIC, OUTSIDER = policy(allow("*")), policy(allow("900"))
@@ -110,6 +111,17 @@ def test_a_late_record_finds_a_predecessor_from_long_before_its_batch(spark, tmp
     assert sorted(alerts.collect()) == [(opened[0], "None"), (still_open[0], "External Accounts")]
 
 
+def test_a_resource_that_floods_a_batch_gets_all_its_alerts(spark, tmp_path):
+    estate, out, session = Estate(), str(tmp_path / "out"), session_with(spark, MANY_PARTITIONS)
+    flood = [estate.record("a", at(days=2), PUBLIC if number % 7 < 3 else None) for number in range(2100)]
+    data = estate.write(tmp_path / "data")
+    opening = [record[0] for record in flood[::7]]
+    assert sorted(row.record_id for row in stream_exposure_alerts(session, data, out).collect()) == opening
+    deliver(data, earlier := estate.record("a", at(days=1), PUBLIC))
+    revised = sorted(row.record_id for row in stream_exposure_alerts(session, data, out).collect())
+    assert revised == [*opening[1:], earlier[0]]
+
+
 def test_an_earlier_sighting_dissolves_a_burst(spark, tmp_path):
     estate, out = Estate(), str(tmp_path / "out")
     for number, kind in enumerate([("s3", "Bucket")] * 3 + [("kms", "Key"), ("sqs", "Queue")]):
