@@ -5,7 +5,9 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import logging
 import os
+import pkgutil
 import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
@@ -14,11 +16,12 @@ from zoneinfo import available_timezones
 
 from grantlens.errors import AuditError
 from grantlens.jobs import all_jobs
-from grantlens.plans.audit import AuditOptions, database_report
-from grantlens.plans.importing import MERGED_SNAPSHOT, import_and_audit
+from grantlens.plans.audit import AuditOptions, database_report, export_account_report
+from grantlens.plans.importing import MERGED_SNAPSHOT, crawl_accounts, import_and_audit
 from grantlens.session import build_session
 from grantlens.sinks.html_report import INDEX
 from grantlens.sinks.quarantine import CRAWL_QUARANTINE, QUARANTINE
+from grantlens.sources.cloud_api import CloudApi
 from grantlens.sources.database import Database
 from grantlens.sources.files import FILE_FORMATS
 from grantlens.storage.store import Store
@@ -30,6 +33,8 @@ PASSWORD_VARIABLE = "GRANTLENS_DATABASE_PASSWORD"
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("grantlens").setLevel(logging.INFO)
     try:
         options.command(options)
     except AuditError as error:
@@ -58,6 +63,19 @@ def _parser() -> argparse.ArgumentParser:
     )
     _add_report_arguments(database, _audit_database)
 
+    account = commands.add_parser("account-report", help="write one account's part of org_wide_report as CSV")
+    account.add_argument("account", metavar="ACCOUNT")
+    account.add_argument("--findings", required=True, help="output folder of org_wide_report")
+    account.add_argument("--output", required=True, help="folder for the report")
+    account.set_defaults(command=_account_report)
+
+    crawl = commands.add_parser("crawl", help="read the member accounts through a provider's API")
+    crawl.add_argument("--api", type=_api, required=True, metavar="MODULE:NAME", help="what opens the API")
+    crawl.add_argument("--snapshot", required=True, help="folder with the table of members")
+    crawl.add_argument("--crawl", required=True, help="folder to add the crawl records to")
+    crawl.add_argument("--callers", type=int, help="parallel connections; by default one per core")
+    crawl.set_defaults(command=_crawl)
+
     run = commands.add_parser("run", help="run one job")
     run.add_argument("job", choices=all_jobs(), metavar="JOB")
     run.add_argument("--data", required=True, help="folder with the input tables")
@@ -94,6 +112,13 @@ def _time_zone(name: str) -> str:
     return name
 
 
+def _api(name: str) -> Callable[[], CloudApi]:
+    try:
+        return pkgutil.resolve_name(name)
+    except (ImportError, AttributeError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 def _audit_options(options: argparse.Namespace) -> AuditOptions:
     formats = ("csv", "html", "text") if options.text else ("csv", "html")
     return AuditOptions(formats, options.strict, options.account, datetime.now(timezone.utc), options.time_zone)
@@ -125,6 +150,16 @@ def _audit_database(options: argparse.Namespace) -> None:
     _print_reports(Store(spark, options.output), options.text)
 
 
+def _account_report(options: argparse.Namespace) -> None:
+    print(f"CSV report: {export_account_report(build_session(), options.findings, options.account, options.output)}")
+
+
+def _crawl(options: argparse.Namespace) -> None:
+    records = crawl_accounts(build_session(), options.snapshot, options.api, options.crawl, callers=options.callers)
+    for outcome, count in sorted(records.groupBy("outcome").count().collect()):
+        print(f"{outcome}: {count}")
+
+
 def _print_reports(output: Store, with_text: bool) -> None:
     print(f"HTML report: {output.root.path}/{INDEX}")
     print(f"CSV report: {output.path('csv')}")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import chain
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +20,12 @@ PLACEHOLDER_ORGANIZATION = "OrgDummy"
 COLORS = {Access.PUBLIC: "red", Access.EXTERNAL: "orange", Access.IN_ORG: "yellow", Access.PRIVATE: "green"}
 
 
+def fill(template: str, *values: Column | str) -> Column:
+    """`template` with a value for each %s, and nothing for a null. `format_string` would parse it for every row."""
+    first, *rest = map(F.lit, template.split("%s"))
+    return F.concat_ws("", first, *chain.from_iterable(zip(values, rest, strict=True)))
+
+
 def list_text(values: Column | str) -> Column:
     """All elements of an array, in their order."""
     return F.array_join(values, LIST_SEPARATOR)
@@ -33,8 +41,8 @@ def account_list_label(accounts: Column) -> Column:
     count = F.size(accounts)
     shown = list_text(F.slice(accounts, 1, ACCOUNTS_SHOWN))
     return (
-        F.when(count > ACCOUNTS_SHOWN, F.format_string("%s...(+%d)", shown, count - ACCOUNTS_SHOWN))
-        .when(count > 0, F.format_string("%s (%d)", shown, count))
+        F.when(count > ACCOUNTS_SHOWN, fill("%s...(+%s)", shown, count - ACCOUNTS_SHOWN))
+        .when(count > 0, fill("%s (%s)", shown, count))
         .otherwise(NOTHING)
     )
 

@@ -30,17 +30,22 @@ def policy_account_lists(policies: DataFrame, members: DataFrame) -> DataFrame:
     """Per `resource_id`: whether it `is_public`, and its distinct grantees in and outside the organization.
 
     The owner is not known yet and is still in one of the lists. Sets merge on the map side, so
-    a resource with very many policies sends each of its accounts once per task.
+    a resource with very many policies sends each of its accounts once per task. The first and last
+    account of each list are enough to class the resource, so a job that only needs the class
+    never builds the lists.
     """
     account, in_org = F.col("account_id"), F.col("in_org")
     named = account != ANYONE
+    member, outsider = F.when(named & in_org, account), F.when(named & ~in_org, account)
     return (
         with_membership(policy_grants(policies), members)
         .groupBy("resource_id")
         .agg(
-            F.sort_array(F.collect_set(F.when(named & in_org, account))).alias("inorg_accounts"),
-            F.sort_array(F.collect_set(F.when(named & ~in_org, account))).alias("external_accounts"),
+            F.sort_array(F.collect_set(member)).alias("inorg_accounts"),
+            F.sort_array(F.collect_set(outsider)).alias("external_accounts"),
             F.bool_or(~named).alias("is_public"),
+            F.array(F.min(member), F.max(member)).alias("inorg_ends"),
+            F.array(F.min(outsider), F.max(outsider)).alias("external_ends"),
         )
     )
 
@@ -53,8 +58,13 @@ def without_account(lists: DataFrame, account: Column) -> DataFrame:
 def policy_findings(policies: DataFrame, resources: DataFrame, members: DataFrame, owner: str | None) -> DataFrame:
     """One finding per resource whose policies grant something. The owner itself is never listed."""
     lists = policy_account_lists(policies, members).join(owned_resources(resources, owner), "resource_id")
-    access = access_class(F.col("is_public"), F.size("external_accounts") > 0, F.size("inorg_accounts") > 0)
-    return without_account(lists, F.col("owner_account")).withColumn("access", access)
+    own = F.col("owner_account")
+
+    def has_others(ends: str) -> Column:
+        return (F.col(ends)[0] != own) | (F.col(ends)[1] != own)
+
+    access = access_class(F.col("is_public"), has_others("external_ends"), has_others("inorg_ends"))
+    return without_account(lists, own).withColumn("access", access).drop("external_ends", "inorg_ends")
 
 
 def share_entries(shares: DataFrame, members: DataFrame, owner: str | None) -> DataFrame:

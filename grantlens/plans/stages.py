@@ -15,7 +15,7 @@ from grantlens.model import SHARE_KINDS, Relation
 from grantlens.operators import findings, imports, report, statements
 from grantlens.operators.documents import parse_policies, parse_shares, policy_texts, share_texts
 from grantlens.operators.ownership import with_relation
-from grantlens.plans.common import audited_findings, metadata_of
+from grantlens.plans.common import audited_findings, with_audited_account
 from grantlens.sources.snapshot import Snapshot, read_snapshot
 
 IMPORT_COLUMNS = ("id", "end_date", "provider", "principal")
@@ -109,9 +109,9 @@ def granted_resources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _grants_with_relation(spark: SparkSession, data_dir: str, relation: str) -> DataFrame:
     snapshot = read_snapshot(spark, data_dir)
-    grants = distinct_grants(spark, data_dir).withColumn("owner_account", F.lit(metadata_of(snapshot).account))
-    related = with_relation(grants, snapshot.members).where(F.col("relation") == relation)
-    return related.select("resource_id", "account_id")
+    grants, account = with_audited_account(snapshot, lambda: distinct_grants(spark, data_dir))
+    related = with_relation(grants.withColumn("owner_account", F.lit(account)), snapshot.members)
+    return related.where(F.col("relation") == relation).select("resource_id", "account_id")
 
 
 def external_grants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +137,8 @@ def public_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _listed_accounts(snapshot: Snapshot) -> DataFrame:
-    return findings.without_account(_grant_summaries(snapshot), F.lit(metadata_of(snapshot).account)).drop("is_public")
+    summaries, account = with_audited_account(snapshot, lambda: _grant_summaries(snapshot))
+    return findings.without_account(summaries.select("resource_id", *findings.ACCOUNT_LISTS), F.lit(account))
 
 
 def account_lists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,7 +155,7 @@ def attach_account_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 def resource_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add ARN, service and type to the lists; policies whose resource is unknown drop out here."""
     snapshot = read_snapshot(spark, data_dir)
-    policies, account = parse_policies(snapshot.attributes), metadata_of(snapshot).account
+    policies, account = with_audited_account(snapshot, lambda: parse_policies(snapshot.attributes))
     enriched = findings.policy_findings(policies, snapshot.resources, snapshot.members, account)
     return findings.flat_findings(enriched, "resource_id").drop("access")
 
@@ -199,7 +200,7 @@ def rds_share_grants(spark: SparkSession, data_dir: str) -> DataFrame:
 def share_membership(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which of a share's two lists each of its grantees goes to."""
     snapshot = read_snapshot(spark, data_dir)
-    shares, account = parse_shares(share_texts(snapshot)), metadata_of(snapshot).account
+    shares, account = with_audited_account(snapshot, lambda: parse_shares(share_texts(snapshot)))
     entries = findings.share_entries(shares, snapshot.members, account)
     return entries.select("provider_type", "arn", "account_id", "in_org")
 
@@ -207,7 +208,7 @@ def share_membership(spark: SparkSession, data_dir: str) -> DataFrame:
 def share_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gather the grantees of every kind of share into findings."""
     snapshot = read_snapshot(spark, data_dir)
-    shares, account = parse_shares(share_texts(snapshot)), metadata_of(snapshot).account
+    shares, account = with_audited_account(snapshot, lambda: parse_shares(share_texts(snapshot)))
     return findings.flat_findings(findings.share_findings(shares, snapshot.members, account))
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 
 from grantlens.errors import UnreadableDocumentsError
@@ -11,10 +13,14 @@ from grantlens.storage.store import Store
 QUARANTINE = "quarantine"
 CRAWL_QUARANTINE = "crawl_quarantine"
 
+logger = logging.getLogger(__name__)
+
 
 def quarantine(store: Store, *parsed: DataFrame) -> None:
-    """Store the unreadable documents among `parsed` with their reasons and their original text."""
+    """Store the unreadable documents among `parsed` with their reasons and their original text, and warn of them."""
     store.replace(QUARANTINE, rejections(*parsed).hint("rebalance"))
+    if not store.read(QUARANTINE).isEmpty():
+        logger.warning("Some documents are unreadable and were not audited; see %s", store.path(QUARANTINE))
 
 
 def require_readable(*parsed: DataFrame) -> None:

@@ -9,6 +9,7 @@ Nothing is ever deleted; `superseded` lists what a retention policy may expire.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Mapping, Sequence
 from functools import partial
@@ -24,6 +25,8 @@ from grantlens.storage.filesystem import Folder
 
 MANIFESTS = "_manifests"
 
+logger = logging.getLogger(__name__)
+
 
 class Store:
     """The newest published state of an output folder, plus what this object has written since.
@@ -97,6 +100,7 @@ class Store:
         except FileExistsError as error:
             raise ConcurrentUpdateError(f"Another run has published to {self.root.path} in the meantime") from error
         self.version += 1
+        logger.info("Published version %d of %s", self.version, self.root.path)
 
     def superseded(self) -> list[str]:
         """The folders of replaced and failed runs, which the current state does not use."""

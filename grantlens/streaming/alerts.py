@@ -35,11 +35,11 @@ SUPERSEDED = daily_log("superseded_readings", "superseded")
 ALERTS = RevisedTable("alerts", key=["record_id"])
 
 
-def _with_stored_neighbours(arrived: DataFrame, batch: DataFrame, store: Store) -> DataFrame:
+def _with_stored_neighbours(arrived: DataFrame, store: Store) -> DataFrame:
     """Add the stored readings that may lie next to an `arrived` one; `is_new` tells them apart."""
-    (oldest_day,) = batch.agg(F.min(utc_date("observed_at"))).first()
+    (oldest_day,) = arrived.agg(F.min(utc_date("observed_at"))).first()
     recent = store.read(SUPERSEDED.name).where(F.col("superseded_day") >= oldest_day).select(*READING)
-    touched = batch.select("uri").distinct()
+    touched = arrived.select("uri").distinct()
     stored = union_all([NEWEST.read(store, touched), lookup(recent, touched, "uri", "semi")])
     together = arrived.unionByName(stored.withColumn("is_new", F.lit(False)))
     return together.groupBy(*READING).agg(F.bool_and("is_new").alias("is_new"))
@@ -48,14 +48,14 @@ def _with_stored_neighbours(arrived: DataFrame, batch: DataFrame, store: Store)
 def _affected_timelines(members: DataFrame, batch: DataFrame, store: Store) -> DataFrame:
     """The batch's readings and the stored ones around them, each with its `previous` and `next`."""
     outsiders, is_new = list_text("outsiders").alias("outsiders"), F.lit(True).alias("is_new")
-    known, uris = readings(batch, members).select(*IDENTITY, "access", outsiders, is_new), batch
+    known = materialize(readings(batch, members).select(*IDENTITY, "access", outsiders, is_new))
     if store.has(NEWEST.name):
-        known = uris = materialize(_with_stored_neighbours(known, batch, store))
+        known = materialize(_with_stored_neighbours(known, store))
 
     def link(rows: DataFrame, timeline: Timeline) -> DataFrame:
         return timeline.with_neighbours(rows, "observed_at", "access", "is_new")
 
-    return materialize(along_timelines(known, hot_keys(uris, "uri"), link))
+    return materialize(along_timelines(known, hot_keys(known, "uri"), link))
 
 
 def _revise_alerts(members: DataFrame, batch: DataFrame, store: Store) -> None:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from grantlens.errors import AuditError
 from grantlens.scale.execution import spread
 from grantlens.sources.files import table_path
 from grantlens.sources.schemas import CRAWL_RECORDS, SCHEMAS
@@ -15,6 +17,8 @@ from grantlens.storage.store import Store, open_output
 
 PROGRESS = "_progress"
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -54,17 +58,23 @@ def follow_feed(
     so jobs that take turns in one folder each see the whole feed.
     """
     folder, last_batch = open_output(spark, output_dir, job).root.path, f"{job} batch"
+    progress = f"{folder}/{PROGRESS}/{job}"
 
     def apply_once(batch: DataFrame, number: int) -> None:
         store = Store(spark, folder)
-        if number > store.notes.get(last_batch, -1):
-            with store:
-                apply(spread(batch, "record_id"), store)
-                store.notes[last_batch] = number
+        published = store.notes.get(last_batch, -1)
+        if number < published:
+            raise AuditError(f"{progress} has been lost or replaced; batch {published} is already published")
+        if number == published:
+            logger.info("Batch %d of %s was published before the stop and is skipped", number, job)
+            return
+        with store:
+            apply(spread(batch, "record_id"), store)
+            store.notes[last_batch] = number
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     records = read_feed_stream(spark, table_path(data_dir, CRAWL_RECORDS), pace.files_per_batch)
-    writer = records.writeStream.foreachBatch(apply_once).option("checkpointLocation", f"{folder}/{PROGRESS}/{job}")
+    writer = records.writeStream.foreachBatch(apply_once).option("checkpointLocation", progress)
     query = writer.trigger(**trigger).start()
     try:
         query.awaitTermination()

@@ -37,6 +37,27 @@ def test_run_passes_parameters_and_publishes_the_result(spark, tmp_path, data, m
     assert [row.uri for row in Store(spark, out).read("exposure_as_of").collect()] == uris
 
 
+def test_an_account_gets_only_its_own_findings(spark, tmp_path):
+    estate, findings, out = Estate(), str(tmp_path / "findings"), str(tmp_path / "out")
+    estate.resource("another's", policy(allow("*")))
+    estate.resource("closed", policy(allow("200")), account="200")
+    estate.resource("open", policy(allow("100", "900", "901")), account="200")
+    assert main(["run", "org_wide_report", "--data", estate.write(tmp_path / "data"), "--output", findings]) == 0
+    assert main(["account-report", "200", "--findings", findings, "--output", out]) == 0
+
+    (report,) = Path(Store(spark, out).path("csv")).glob("*.csv")
+    assert report.read_text("utf-8").splitlines()[1:] == [
+        'open,s3,Bucket,External Accounts,100,"900, 901",false',
+        "closed,s3,Bucket,Private,,,false",
+    ]
+
+
+def test_crawl_with_a_named_api(tmp_path, data, capsys):
+    feed = str(tmp_path / "feed")
+    assert main(["crawl", "--api", "tests.test_crawler:MadeUpCloud", "--snapshot", data, "--crawl", feed]) == 0
+    assert capsys.readouterr().out.splitlines() == ["deleted: 2", "denied: 3", "present: 4"]
+
+
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
     [([], "cannot be read"), (["--set", "n=1"], "has no parameter n"), (["--set", "k=many"], "is no int")],

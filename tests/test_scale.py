@@ -15,6 +15,7 @@ from grantlens.plans.common import audited_findings
 from grantlens.plans.history import crawl_exposure
 from grantlens.plans.policy_review import finding_evidence
 from grantlens.plans.sharing import top_shared_resources
+from grantlens.plans.summaries import exposure_summary
 from grantlens.scale import joins, similarity
 from grantlens.scale.frequency import hot_keys
 from grantlens.scale.joins import flag_matches
@@ -145,5 +146,10 @@ def test_documents_are_scanned_and_parsed_once_in_the_jvm(spark, sample, job, ta
     assert not any(operator in step for step in steps for operator in ("Python", "Cartesian", "NestedLoop"))
 
 
+def test_counting_findings_builds_no_account_lists(spark, sample):
+    session = session_with(spark, {"spark.sql.maxMetadataStringLength": "10000"})
+    assert "collect_" not in physical_plan(exposure_summary(session, sample.data_dir))
+
+
 def test_a_top_list_is_cut_before_the_shuffle(spark, sample):
     assert "20, Partial" in physical_plan(top_shared_resources(spark, sample.data_dir))

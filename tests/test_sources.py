@@ -15,7 +15,7 @@ from grantlens.plans.importing import resource_scope
 from grantlens.sinks.export import export_to_database, export_to_files
 from grantlens.sources.database import Database, read_database_snapshot
 from grantlens.sources.schemas import MEMBERS, RESOURCES, SNAPSHOT_TABLES
-from grantlens.sources.snapshot import read_snapshot
+from grantlens.sources.snapshot import Snapshot, read_snapshot
 from tests.comparison import assert_same_rows
 from tests.estate import Estate
 
@@ -52,6 +52,20 @@ def test_database_ranges_cover_all_64_bit_ids(spark, tmp_path, database):
     assert sorted(row.id for row in read_database_snapshot(spark, database).resources.collect()) == ids
 
 
+def test_a_database_may_lack_only_the_columns_that_the_audit_does_not_read(spark, tmp_path, database):
+    estate = Estate()
+    estate.resource("a")
+    original = read_snapshot(spark, estate.write(tmp_path))
+    reduced = Snapshot(spark, lambda name: original.table(name).drop("account_id", "account_status", "restore"))
+    export_to_database(reduced, database, upper_case_columns=True)
+
+    stored = read_database_snapshot(spark, database)
+    assert stored.resources.select("uri", "account_id").collect() == [("a", None)]
+    assert {row.account_status for row in stored.members.collect()} == {None}
+    with pytest.raises(InputError, match="aws_rds_dbsnapshot cannot be read"):
+        stored.table("aws_rds_dbsnapshot")
+
+
 def test_database_errors_name_the_table_and_not_the_password(spark, database):
     with pytest.raises(InputError, match="Table resource cannot be read"):
         read_database_snapshot(spark, database).table(RESOURCES)

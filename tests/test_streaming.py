@@ -68,6 +68,15 @@ def test_a_batch_that_is_cut_short_counts_once(spark, tmp_path, monkeypatch, pub
     assert Store(spark, out).version == 1
 
 
+def test_a_stream_that_has_lost_its_progress_fails_instead_of_skipping_records(spark, tmp_path):
+    estate, out = Estate(), str(tmp_path / "out")
+    estate.record("a", at(minutes=0), None)
+    with Store(spark, out) as store:
+        store.notes["stream_crawl_sessions batch"] = 7
+    with pytest.raises(StreamingQueryException, match="has been lost or replaced"):
+        stream_crawl_sessions(spark, estate.write(tmp_path / "data"), out)
+
+
 def test_a_late_record_joins_two_sessions(spark, tmp_path):
     estate, out = Estate(), str(tmp_path / "out")
     first = estate.record("a", at(minutes=0), None)
