@@ -11,7 +11,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantlens.session import ensure_shared_folder
+from grantlens.session import ensure_shared_folder, scratch_folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -20,6 +20,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def tabulate(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as a Parquet table, whose true size Spark knows when it plans a join.
+
+    A checkpoint only inherits the estimate of its plan, which every join multiplies. Where a loop
+    feeds results back, that number soon has millions of digits and planning comes to a halt.
+    """
+    folder = scratch_folder(rows.sparkSession, "table")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     """Materialize independent DataFrames side by side."""
     return concurrently(tables[0].sparkSession, *(partial(materialize, rows) for rows in tables))

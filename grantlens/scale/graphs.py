@@ -9,15 +9,17 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
-from itertools import count
+from itertools import count, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantlens.scale.execution import materialize, union_all
-from grantlens.scale.joins import broadcast_if_small, flag_matches, lookup
+from grantlens.scale.execution import materialize, tabulate, union_all
+from grantlens.scale.joins import flag_matches, lookup
 
 STEPS_PER_CHECKPOINT = 4
+TRIMMING_STEPS = 6
+DRAWS_PER_PASS = 3
 CHECKPOINTS_BEFORE_SHORTCUTS = 4
 # Around a ring, shortcuts could double for ever. The search itself goes on without further ones.
 SHORTCUT_DOUBLINGS = 24
@@ -28,9 +30,8 @@ Step = Callable[[DataFrame], DataFrame]
 def _step(arcs: DataFrame, received: Sequence[Column], sends: Column | None = None, per: Sequence[str] = ()) -> Step:
     """One step of an algorithm: state rows move along `arcs` where `sends` holds, and each `node` aggregates them.
 
-    The arcs have to be materialized. Equality is null-safe for the same reason as in `lookup`.
+    The arcs should rest on tables from `tabulate`. Equality is null-safe for the same reason as in `lookup`.
     """
-    arcs = broadcast_if_small(arcs)
     along = [F.col("node").eqNullSafe(F.col("src")), *([] if sends is None else [sends])]
     receiver = F.col("dst").alias("node")
     return lambda state: state.join(arcs, along).groupBy(*per, receiver).agg(*received)
@@ -48,7 +49,7 @@ def _settle(state: DataFrame, arcs: DataFrame, step_along: Callable[[DataFrame],
     An arc's `length` is 1 along an edge, -1 against it and 0 from a node to itself. A search that
     goes on for long also gets ever longer shortcuts, so a chain of n nodes takes about log n steps.
     """
-    arcs = materialize(arcs)
+    arcs = tabulate(arcs)
     step, wider_steps = step_along(arcs), map(step_along, _with_ever_longer_shortcuts(arcs))
     for checkpoints in count(1):
         state = _advance(state, step)
@@ -59,26 +60,65 @@ def _settle(state: DataFrame, arcs: DataFrame, step_along: Callable[[DataFrame],
 
 
 def _with_ever_longer_shortcuts(arcs: DataFrame) -> Iterator[DataFrame]:
-    """`arcs` and those for paths of 2 edges, then also of 4, 8 and so on: one into each node, in either direction."""
+    """`arcs` and one for each unbranched path of 2 edges, then also for those of 4, 8 and so on.
+
+    Only long chains have long paths of that kind, so other graphs gain few arcs.
+    """
     length = F.col("length")
-    paths = arcs.where(length != 0).groupBy("dst", "length").agg(F.min("src").alias("src"))
+    only_source = F.when(F.count("*") == 1, F.min("src")).alias("src")
+    paths = arcs.where(length != 0).groupBy("dst", "length").agg(only_source).dropna()
     for _ in range(SHORTCUT_DOUBLINGS):
         second_halves, first_halves = (paths.withColumnRenamed(end, "middle") for end in ("src", "dst"))
         joined = lookup(second_halves, first_halves, ["middle", "length"])
-        paths = materialize(joined.select("src", "dst", (length * 2).alias("length")))
+        paths = tabulate(joined.select("src", "dst", (length * 2).alias("length")))
         if paths.isEmpty():
             return
         arcs = arcs.unionByName(paths)
         yield arcs
 
 
-def _prioritized_nodes(edges: DataFrame) -> DataFrame:
-    """Every `node` on an edge with a pseudo-random `priority`, so that no naming is a worst case.
+def _by_number(edges: DataFrame, components: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    """Find `components` among numbers in place of the nodes, whose names are far longer to sort and send."""
+    numbers = tabulate(_nodes_of(edges).withColumn("number", F.monotonically_increasing_id()))
+    labelled = components(tabulate(_renamed(edges, numbers)), numbers.select(F.col("number").alias("node")))
+    return numbers.join(labelled.withColumnRenamed("node", "number"), "number").drop("number")
+
+
+def _nodes_of(edges: DataFrame) -> DataFrame:
+    return edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+
+
+def _renamed(edges: DataFrame, names: DataFrame) -> DataFrame:
+    """The edges between the new names of their ends, where those differ. `names` has an old and a new column."""
+    return (
+        edges.select("src", "dst")
+        .transform(lookup, names.toDF("src", "new_src"), "src")
+        .transform(lookup, names.toDF("dst", "new_dst"), "dst")
+        .select(F.col("new_src").alias("src"), F.col("new_dst").alias("dst"))
+        .where(F.col("src") != F.col("dst"))
+    )
+
+
+def _both_ways(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Arcs along the edges, against them, and from each node to itself."""
+    return (
+        edges.select("src", "dst", F.lit(1).alias("length"))
+        .union(edges.select("dst", "src", F.lit(-1)))
+        .union(nodes.select("node", "node", F.lit(0)))
+    )
+
+
+def _priority(draw: int) -> Column:
+    """A pseudo-random priority for each numbered `node`, new in each draw, so that no numbering is a worst case.
 
-    No two are equal, because xxhash64 maps 64-bit integers one to one.
+    No two are equal, because xxhash64 maps its last 64-bit integer one to one.
     """
-    nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    return materialize(nodes.withColumn("priority", F.xxhash64(F.monotonically_increasing_id())))
+    return F.xxhash64(F.lit(draw), "node")
+
+
+def _label(draw: int, priority: str) -> Column:
+    """The name of a component: the draw that completed it, and its highest priority in that draw."""
+    return F.concat_ws("/", F.lit(draw), priority)
 
 
 def breadth_first(edges: DataFrame, starts: DataFrame, per: Sequence[str] = ()) -> DataFrame:
@@ -110,29 +150,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Each pass merges the nodes that see the same highest priority a few steps away, which shrinks
     even a long chain by a constant factor. So the passes are logarithmic in number.
     """
-    return _merge_neighbourhoods(edges, _prioritized_nodes(edges))
-
-
-def _merge_neighbourhoods(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    ends = F.array("src", "dst")
-    # From either end of an edge to either end, so that a node also hears from itself.
-    arcs = edges.select(F.explode(ends).alias("src"), ends.alias("ends")).withColumn("dst", F.explode("ends"))
-    step = _step(arcs.drop("ends"), [F.max("priority").alias("priority")])
-    groups = _advance(nodes, step).toDF("node", "component")
-    between_groups = materialize(
-        edges.transform(lookup, groups.toDF("src", "from_group"), "src")
-        .transform(lookup, groups.toDF("dst", "to_group"), "dst")
-        .select(F.col("from_group").alias("src"), F.col("to_group").alias("dst"))
-        .where(F.col("src") != F.col("dst"))
-        .distinct()
-    )
+    return _by_number(edges, _merge_neighbourhoods)
+
+
+def _merge_neighbourhoods(edges: DataFrame, nodes: DataFrame, draw: int = 0) -> DataFrame:
+    step = _step(_both_ways(edges, nodes), [F.max("leader").alias("leader")])
+    groups = _advance(nodes.withColumn("leader", _priority(draw)), step)
+    between_groups = tabulate(_renamed(edges, groups).distinct())
     if between_groups.isEmpty():
-        return groups
+        return groups.select("node", _label(draw, "leader").alias("component"))
 
-    reshuffled = groups.select("component", F.xxhash64("component")).toDF("node", "priority").distinct()
-    merged = _merge_neighbourhoods(between_groups, reshuffled).toDF("component", "merged")
-    component = F.coalesce("merged", "component").alias("component")
-    return lookup(groups, merged, "component", "left").select("node", component)
+    merged = _merge_neighbourhoods(between_groups, _nodes_of(between_groups), draw + 1)
+    component = F.coalesce("component", _label(draw, "leader")).alias("component")
+    return lookup(groups, merged.withColumnRenamed("node", "leader"), "leader", "left").select("node", component)
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
@@ -141,55 +171,65 @@ def strong_components(edges: DataFrame) -> DataFrame:
     Every `node` on a cycle of two or more of the materialized `edges` has a row; a node on none
     may have one of its own.
 
-    Each pass finds the highest priority among every node's ancestors and among its descendants.
-    Where the two agree, the component is complete. An edge whose ends differ in either lies on no
-    cycle and is dropped, so the rest falls into pieces that the next pass handles all at once.
+    Each pass draws a few random priorities per node, and finds the highest of each draw among every
+    node's ancestors and among its descendants. Where the two agree, the component is complete. An
+    edge whose ends differ in any of them lies on no cycle and is dropped, so the rest falls into
+    pieces that the next pass handles all at once.
     """
-    links = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
-    nodes, found = _prioritized_nodes(links), []
-    complete = F.col("ancestor") == F.col("descendant")
-    while True:
-        marks = _highest_relatives(links, nodes)
-        found.append(marks.where(complete).select("node", F.col("ancestor").alias("component")))
-        rest = marks.where(~complete)
-        pieces = rest.select("node", "ancestor", "descendant")
-        links = materialize(
-            links.transform(lookup, pieces.withColumnRenamed("node", "src"), "src")
-            .transform(lookup, pieces.withColumnRenamed("node", "dst"), ["dst", "ancestor", "descendant"])
-            .select("src", "dst")
-        )
+    return _by_number(edges, _split_into_rings)
+
+
+def _split_into_rings(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    pieces, found = _trim(links, nodes), []
+    links = _within(links, pieces)
+    for first_draw in count(step=DRAWS_PER_PASS):
+        draws = range(first_draw, first_draw + DRAWS_PER_PASS)
+        marks = _highest_relatives(links, pieces.select("node"), draws)
+        labels = (F.when(F.col(f"ancestor{n}") == F.col(f"descendant{n}"), _label(n, f"ancestor{n}")) for n in draws)
+        component = F.coalesce(*labels)
+        found.append(marks.select("node", component.alias("component")).dropna())
+        pieces = marks.where(component.isNull())
+        links = _within(links, pieces)
         if links.isEmpty():
             return union_all(found)
-        nodes = rest.select("node", F.xxhash64("priority").alias("priority"))
 
 
-def _highest_relatives(links: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The highest priority of each node's `ancestor`s and `descendant`s, itself included.
+def _within(links: DataFrame, pieces: DataFrame) -> DataFrame:
+    """The links whose two ends are `node`s of `pieces` and agree in all its other columns."""
+    at_src, at_dst = (pieces.withColumnRenamed("node", end) for end in ("src", "dst"))
+    return materialize(lookup(lookup(links, at_src, "src"), at_dst, at_dst.columns).select("src", "dst"))
 
-    On the way, nodes that no remaining node leads to, or that lead to none, are dropped.
-    """
-    arcs = (
-        links.select("src", "dst", F.lit(1).alias("length"))
-        .union(links.select("dst", "src", F.lit(-1)))
-        .union(nodes.select("node", "node", F.lit(0)))
-    )
+
+def _stays_alive() -> Column:
+    """Whether a node has heard from itself, from a node that leads to it and from one that it leads to."""
     length = F.col("length")
+    return F.bool_or(length == 0) & F.bool_or(length == 1) & F.bool_or(length == -1)
 
-    def own(column: str) -> Column:
-        return F.max(F.when(length == 0, F.col(column)))
 
-    ancestor = F.max(F.when(length >= 0, F.col("ancestor")))
-    descendant = F.max(F.when(length <= 0, F.col("descendant")))
-    alive = F.bool_or(length == 0) & F.bool_or(length == 1) & F.bool_or(length == -1)
-    received = (
-        own("priority").alias("priority"),
-        ancestor.alias("ancestor"),
-        descendant.alias("descendant"),
-        alive.alias("alive"),
-        (alive & ((ancestor > own("ancestor")) | (descendant > own("descendant")))).alias("changed"),
-    )
-    start = nodes.withColumns({"ancestor": F.col("priority"), "descendant": F.col("priority"), "alive": F.lit(True)})
-    return _settle(start, arcs, partial(_step, received=received, sends=F.col("alive"))).where("alive")
+def _trim(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The `node`s that are left after dropping loose ends a few times over. In most graphs they are few."""
+    step = _step(_both_ways(links, nodes), [_stays_alive().alias("alive")], sends=F.col("alive"))
+    return _advance(nodes.withColumn("alive", F.lit(True)), step, TRIMMING_STEPS).where("alive").select("node")
+
+
+def _highest_relatives(links: DataFrame, nodes: DataFrame, draws: range) -> DataFrame:
+    """For each draw n, the highest priority among a node's ancestors and descendants: `ancestorN`, `descendantN`.
+
+    The node itself counts as both. On the way, loose ends go on being dropped.
+    """
+    length = F.col("length")
+    directions = {"ancestor": length >= 0, "descendant": length <= 0}
+    start, highest = {}, {}
+    for (relative, heard), draw in product(directions.items(), draws):
+        start[f"{relative}{draw}"] = _priority(draw)
+        highest[f"{relative}{draw}"] = F.max(F.when(heard, F.col(f"{relative}{draw}")))
+
+    risen = F.greatest(*(value > F.max(F.when(length == 0, F.col(name))) for name, value in highest.items()))
+    flags = {"alive": _stays_alive(), "changed": _stays_alive() & risen}
+    received = [value.alias(name) for name, value in (highest | flags).items()]
+    state = nodes.withColumns({**start, "alive": F.lit(True)})
+    settled = _settle(state, _both_ways(links, nodes), partial(_step, received=received, sends=F.col("alive")))
+    return settled.where("alive").drop("alive")
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -212,7 +252,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     along_edges = lookup(edges, nodes, "src").select("src", "dst", share.alias("share"), zero.alias("base"))
     from_pool = nodes.select(pool, "src", F.lit(damping * even_share), F.lit((1 - damping) * even_share))
     receivers = F.when(F.col("dead_end"), F.array("dst", pool)).otherwise(F.array("dst"))
-    arcs = materialize(
+    arcs = tabulate(
         flag_matches(along_edges.union(from_pool), dead_ends, "dead_end")
         .select("src", F.explode(receivers).alias("dst"), "share", "base")
         .union(one_row.select(pool, pool, zero, zero))

@@ -6,10 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
-
-BROADCAST_LIMIT_BYTES = 32 << 20
-BYTES_PER_FIELD = 16
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -29,15 +25,3 @@ def flag_matches(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
     """Add the boolean column `flag`: whether the row's values occur in `keys`, repeated or not."""
     marked = keys.distinct().withColumn(flag, F.lit(True))
     return lookup(rows, marked, keys.columns, "left").withColumn(flag, F.col(flag).isNotNull())
-
-
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Measure a materialized `table` of scalars, and mark it for broadcast if it is within the limit.
-
-    Adaptive execution finds a small side too, but only after shuffling both. Measuring pays off
-    for a table that is joined over and over.
-    """
-    texts = (field.name for field in table.schema if field.dataType == StringType())
-    row_bytes = F.octet_length(F.concat_ws("", *texts)) + BYTES_PER_FIELD * len(table.columns)
-    (size,) = table.agg(F.sum(row_bytes)).first()
-    return F.broadcast(table) if (size or 0) <= BROADCAST_LIMIT_BYTES else table

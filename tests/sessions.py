@@ -27,3 +27,8 @@ def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
 def physical_plan(rows: DataFrame) -> str:
     """The plan of `rows`; once they have been collected, the one that adaptive execution settled on."""
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def estimated_size(rows: DataFrame) -> int:
+    """The size in bytes that the optimizer assumes for `rows`."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

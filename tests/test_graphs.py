@@ -9,10 +9,10 @@ from random import Random
 import pytest
 
 from grantlens.plans.trust import external_blast_radius
-from grantlens.scale import graphs, joins
+from grantlens.scale import graphs
 from grantlens.scale.execution import materialize
 from tests.estate import Estate, allow, policy, role_arn
-from tests.sessions import NOTHING_IS_SMALL, session_with
+from tests.sessions import NOTHING_IS_SMALL, estimated_size, session_with
 
 
 def _edges() -> list[tuple[str, str]]:
@@ -90,8 +90,16 @@ def test_a_long_ring_takes_few_steps(spark, checkpointed_states):
     assert len(checkpointed_states) < 15
 
 
-def test_a_search_needs_no_broadcast(spark, monkeypatch):
-    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+@pytest.mark.parametrize(("components", "nodes"), [(graphs.connected_components, 2000), (graphs.strong_components, 24)])
+def test_size_estimates_do_not_run_away_over_many_passes(spark, checkpointed_states, components, nodes):
+    chain = spark.range(nodes, numPartitions=2)
+    back_in_pairs = chain.where("id % 2 = 0").selectExpr("id + 1", "id")
+    components(materialize(chain.selectExpr("id AS src", "id + 1 AS dst").union(back_in_pairs)))
+    assert len(checkpointed_states) > 3
+    assert max(estimated_size(state).bit_length() for state in checkpointed_states) < 5000
+
+
+def test_a_search_needs_no_broadcast(spark):
     session = session_with(spark, NOTHING_IS_SMALL)
     links = materialize(session.createDataFrame(EDGES, "src string, dst string").coalesce(2))
     found = graphs.breadth_first(links, session.createDataFrame([("hub",)], "node string"))

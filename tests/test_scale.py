@@ -16,7 +16,8 @@ from grantlens.plans.history import crawl_exposure
 from grantlens.plans.policy_review import finding_evidence
 from grantlens.plans.sharing import top_shared_resources
 from grantlens.plans.summaries import exposure_summary
-from grantlens.scale import joins, similarity
+from grantlens.scale import similarity
+from grantlens.scale.execution import tabulate
 from grantlens.scale.frequency import hot_keys
 from grantlens.scale.joins import flag_matches
 from grantlens.scale.numbering import number_rows, number_within
@@ -63,12 +64,11 @@ def test_slices_are_even_and_in_order_when_all_rows_share_a_key_and_a_time(spark
     assert max(Counter(slices).values()) < 1500
 
 
-def test_only_a_table_within_the_limit_is_broadcast(spark, monkeypatch):
-    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 10_000)
-    rows = skewed(session_with(spark, NOTHING_IS_SMALL), 100)
-    wide = rows.withColumn("key", F.repeat("key", 100))
-    assert "Broadcast" in physical_plan(rows.join(joins.broadcast_if_small(rows), "id"))
-    assert "Broadcast" not in physical_plan(rows.join(joins.broadcast_if_small(wide), "id"))
+def test_a_tabulated_result_is_broadcast_only_if_it_is_small(spark):
+    rows = skewed(session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}), 30_000)
+    joined = rows.join(rows.select("id"), "id")
+    assert "Broadcast" in physical_plan(rows.join(tabulate(joined.where("id < 9")), "id"))
+    assert "Broadcast" not in physical_plan(rows.join(tabulate(joined), "id"))
 
 
 def test_hot_keys_are_found(spark):
