@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from grantlens.functions.access import is_exposed
 from grantlens.functions.labels import list_text
-from grantlens.functions.times import micros, micros_between, period_start, utc_date
+from grantlens.functions.times import micros, micros_between, utc_date
 from grantlens.model import ANYONE, Access
 from grantlens.operators.crawl import TIME_ORDER, newest, was_read
 from grantlens.scale.execution import materialize, sort_prefix

@@ -14,6 +14,8 @@ from grantlens.storage.store import Store
 
 # This many parts of about the same size are merged into one.
 FAN_IN = 8
+# Merging never shrinks a log, so its rows are rewritten no more than this many times.
+LOG_MERGES = 2
 
 
 @dataclass(frozen=True)
@@ -21,12 +23,13 @@ class FoldedTable:
     """A table whose content is `fold` applied to everything that was ever added to it.
 
     `fold` has to keep the columns and to give the same result however its input is grouped
-    beforehand, as minima, maxima and sums do.
+    beforehand, as minima, maxima and sums do. A part that has been through `max_merges` is left alone.
     """
 
     name: str
     fold: Callable[[DataFrame], DataFrame]
     partition_by: Sequence[str] = ()
+    max_merges: int = 20
 
     def read(self, store: Store, groups: DataFrame | None = None) -> DataFrame:
         """The table's content, or only the part of it that matches a row of `groups`."""
@@ -56,12 +59,14 @@ class FoldedTable:
         additions = store.notes.get(counter, 0)
         store.notes[counter] = additions + 1
         if additions and additions % FAN_IN == 0:
-            keep = _digit_sum(additions) - 1
+            keep = _part_count(additions, self.max_merges) - 1
             store.replace(self.name, self.fold(store.read(self.name, skip=keep)), self.partition_by, keep)
 
 
-def _digit_sum(number: int) -> int:
-    return number and number % FAN_IN + _digit_sum(number // FAN_IN)
+def _part_count(additions: int, merges: int) -> int:
+    """How many parts are left of `additions` once they have been merged as far as they may be."""
+    merged, left_over = divmod(additions, FAN_IN)
+    return left_over + _part_count(merged, merges - 1) if merges else additions
 
 
 class RevisedTable:
@@ -105,7 +110,7 @@ def daily_log(name: str, event: str, within: Sequence[str] = ()) -> FoldedTable:
     def filed(rows: DataFrame) -> DataFrame:
         return rows.withColumn(f"{event}_day", utc_date(f"{event}_at")).hint("rebalance", *folders)
 
-    return FoldedTable(name, filed, folders)
+    return FoldedTable(name, filed, folders, LOG_MERGES)
 
 
 def not_yet_logged(records: DataFrame, batch: DataFrame, store: Store, log: FoldedTable) -> DataFrame:

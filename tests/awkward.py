@@ -8,7 +8,7 @@ from random import Random
 
 from grantlens.model import SHARE_KINDS
 from grantlens.sources import schemas
-from tests.estate import OWNER, Estate, allow, at, policy, role_arn, root
+from tests.estate import OWNER, Estate, allow, at, deny, policy, role_arn, root
 
 MEMBERS = (OWNER, "200", "201", "007", "1234", "9é9", "200")
 ACCOUNTS = (*MEMBERS, "900", "901", "902", "2001", "20", "1243", " 200", "9e9", "", "unknown")
@@ -191,7 +191,7 @@ def _add_bucket_sources(estate: Estate, documents: _Documents) -> None:
     for number in range(30):
         owner = documents.some({"aws:SourceAccount": pick(OWNER, "*", [])}, 0.4)
         tests = {pick("ArnLike", "ArnEquals", "ArnNotLike"): {"aws:SourceArn": documents.one_or_many(bucket), **owner}}
-        statement = {"Effect": pick("Allow", "Allow", "Deny"), "Principal": {"Service": "a.example"}, "Condition": tests}
+        statement = pick(allow, allow, deny)(Principal={"Service": "a.example"}, Condition=tests)
         estate.resource(f"arn:aws:sns::100:events/{number}", policy(statement, statement), kind=("sns", "Topic"))
 
 

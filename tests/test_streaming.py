@@ -164,3 +164,15 @@ def test_compaction_keeps_the_content_and_bounds_the_parts(spark, tmp_path):
             table.add(store, spark.range(2, numPartitions=1).withColumn("amount", F.lit(1)))
     assert sorted(table.read(store).collect()) == [(0, additions), (1, additions)]
     assert len(store.parts("sums")) == 3
+
+
+def test_old_parts_of_a_log_are_left_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("grantlens.streaming.tables.FAN_IN", 2)
+    log, oldest_parts = FoldedTable("log", lambda rows: rows, max_merges=1), []
+    for number in range(7):
+        with Store(spark, str(tmp_path)) as store:
+            log.add(store, spark.range(number, number + 1, numPartitions=1))
+        oldest_parts.append(store.parts("log")[0])
+    assert sorted(row.id for row in log.read(store).collect()) == list(range(7))
+    assert len(set(oldest_parts[2:])) == 1
+    assert len(store.parts("log")) == 4
