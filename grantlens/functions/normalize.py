@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -47,38 +47,41 @@ def _has_shorthand(statement: Statement) -> Column:
     return F.coalesce(names_bare_account, principal["AWS"].exists() | principal.scalar().eqNullSafe(ANYONE))
 
 
-def needs_rewriting(policy: Json) -> Column:
+def _needs_rewriting(policy: Json) -> Column:
     """Whether the canonical shape of a policy differs from it. This takes far less than the rewriting."""
     shorthands = per_statement(policy, _has_shorthand, ["Principal"])
     return ~policy["Statement"].is_array() | F.array_contains(shorthands, True)
 
 
-def canonical_policy(policy: Json) -> Column:
+def _rewritten(policy: Json) -> Column:
     """The policy with `Statement` and `Principal.AWS` as arrays and bare account ids as root ARNs."""
     stated = policy["Statement"]
     has_statements = stated.is_array() | stated.cast("string").isNotNull()
     statements = F.when(has_statements, F.transform(stated.elements(), _canonical_statement)).otherwise(F.array())
-    rewritten = _with_member(policy, "Statement", F.to_variant_object(statements))
-    return F.when(needs_rewriting(policy), rewritten).otherwise(policy.cast("variant"))
+    return _with_member(policy, "Statement", F.to_variant_object(statements))
 
 
 @cache
 def normalized_text(column: str) -> Column:
-    """The policy text in `column` in canonical shape; null if it is unreadable."""
-    return read_policy(F.col(column), lambda policy: canonical_policy(policy).cast("string"))
+    """The policy text in `column` in canonical shape, untouched if it has that already; null if it is unreadable."""
+    text = F.col(column)
+    return read_policy(text, lambda raw: F.when(_needs_rewriting(raw), _rewritten(raw).cast("string")).otherwise(text))
 
 
 @cache
 def normalization(column: str) -> Column:
     """A struct of the canonical `policy`, whether that `changed` it, `statement_count` and `principals`."""
 
-    def describe(raw: Json, canonical: Column) -> Column:
+    def describe(changed: Column, canonical: Column) -> Column:
         principals = per_statement(Json(canonical), lambda statement: statement.principals, ["Principal"])
         return F.struct(
             canonical.cast("string").alias("policy"),
-            needs_rewriting(raw).alias("changed"),
+            changed.alias("changed"),
             F.size(Json(canonical)["Statement"].cast(ANY_ARRAY)).cast("long").alias("statement_count"),
             list_text(F.flatten(principals)).alias("principals"),
         )
 
-    return read_policy(F.col(column), lambda raw: bind(canonical_policy(raw), lambda value: describe(raw, value)))
+    def normalize(raw: Json, changed: Column) -> Column:
+        return bind(F.when(changed, _rewritten(raw)).otherwise(raw.cast("variant")), partial(describe, changed))
+
+    return read_policy(F.col(column), lambda raw: bind(_needs_rewriting(raw), partial(normalize, raw)))

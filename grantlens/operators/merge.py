@@ -11,7 +11,7 @@ from grantlens.errors import AuditError
 from grantlens.functions.normalize import normalized_text
 from grantlens.functions.resources import has_share_list
 from grantlens.model import SHARE_KINDS, Outcome, ShareKind
-from grantlens.operators.crawl import TIME_ORDER, VALID, newest_per, with_verdict
+from grantlens.operators.crawl import TIME_ORDER, VALID, newest, newest_per, with_verdict
 from grantlens.operators.documents import POLICY_NAME, POLICY_TYPE, is_policy_attribute, policy_texts, share_texts
 from grantlens.operators.imports import latest_import
 from grantlens.scale.execution import concurrently, materialize, union_all
@@ -31,9 +31,11 @@ def sift_crawl(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     An update is a URI's newest valid record, with its policy normalized.
     """
     valid = F.col("verdict") == VALID
-    newest = newest_per(with_verdict(feed), F.when(valid, F.col("uri")), F.when(~valid, F.col("record_id")))
+    # Unlike in `newest_per`, the URI itself leads the sort: payloads compress far better in that order.
+    groups = with_verdict(feed).groupBy(F.when(valid, F.col("uri")), F.when(~valid, F.col("record_id")))
+    kept = groups.agg(newest(*feed.columns, "verdict").alias("record")).select("record.*")
     payload = F.when(valid & _is_resource(), normalized_text("payload")).otherwise(F.col("payload"))
-    sifted = materialize(newest.withColumn("payload", payload))
+    sifted = materialize(kept.withColumn("payload", payload))
     return sifted.where(valid).drop("verdict"), sifted.where(~valid)
 
 
@@ -45,8 +47,8 @@ def skip_overtaken(updates: DataFrame, imported: DataFrame | None) -> tuple[Data
     marks = updates.select("uri", *TIME_ORDER)
     if imported is None:
         return updates, marks
-    newest = materialize(newest_per(marks.unionByName(imported), "uri"))
-    return materialize(updates.join(newest, newest.columns, "semi")), newest
+    latest = materialize(newest_per(marks.unionByName(imported), "uri"))
+    return materialize(updates.join(latest, latest.columns, "semi")), latest
 
 
 def merge_tables(snapshot: Snapshot, updates: DataFrame) -> dict[str, DataFrame]:
