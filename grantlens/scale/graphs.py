@@ -47,7 +47,7 @@ def _settle(state: DataFrame, arcs: DataFrame, step_along: Callable[[DataFrame],
     """Take steps along `arcs` until one marks no row as `changed`.
 
     An arc's `length` is 1 along an edge, -1 against it and 0 from a node to itself. A search that
-    goes on for long also gets ever longer shortcuts, so a chain of n nodes takes about log n steps.
+    goes on for long gets ever longer shortcuts, so an unbranched chain of n nodes takes about log n steps.
     """
     arcs = tabulate(arcs)
     step, wider_steps = step_along(arcs), map(step_along, _with_ever_longer_shortcuts(arcs))

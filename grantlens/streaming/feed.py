@@ -57,15 +57,15 @@ def follow_feed(
     after a stop; if that batch was published already, it is skipped. Progress is kept per `job`,
     so jobs that take turns in one folder each see the whole feed.
     """
-    folder, last_batch = open_output(spark, output_dir, job).root.path, f"{job} batch"
-    progress = f"{folder}/{PROGRESS}/{job}"
+    output = open_output(spark, output_dir, job)
+    folder, last_batch, progress = output.root.path, f"{job} batch", f"{PROGRESS}/{job}"
+    if last_batch in output.notes and not output.root.exists(progress):
+        # Spark would number its batches from 0 again, and new records would pass for published ones.
+        raise AuditError(f"{folder}/{progress} has been lost; start {job} again in a new folder")
 
     def apply_once(batch: DataFrame, number: int) -> None:
         store = Store(spark, folder)
-        published = store.notes.get(last_batch, -1)
-        if number < published:
-            raise AuditError(f"{progress} has been lost or replaced; batch {published} is already published")
-        if number == published:
+        if number <= store.notes.get(last_batch, -1):
             logger.info("Batch %d of %s was published before the stop and is skipped", number, job)
             return
         with store:
@@ -74,7 +74,7 @@ def follow_feed(
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     records = read_feed_stream(spark, table_path(data_dir, CRAWL_RECORDS), pace.files_per_batch)
-    writer = records.writeStream.foreachBatch(apply_once).option("checkpointLocation", progress)
+    writer = records.writeStream.foreachBatch(apply_once).option("checkpointLocation", f"{folder}/{progress}")
     query = writer.trigger(**trigger).start()
     try:
         query.awaitTermination()

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from grantlens.errors import AuditError
 from grantlens.jobs import all_jobs
 from grantlens.sources.schemas import CRAWL_RECORDS
 from grantlens.storage.store import Store
@@ -68,12 +69,13 @@ def test_a_batch_that_is_cut_short_counts_once(spark, tmp_path, monkeypatch, pub
     assert Store(spark, out).version == 1
 
 
-def test_a_stream_that_has_lost_its_progress_fails_instead_of_skipping_records(spark, tmp_path):
+@pytest.mark.parametrize("last_batch", [0, 7])
+def test_a_stream_that_has_lost_its_progress_fails_instead_of_skipping_records(spark, tmp_path, last_batch):
     estate, out = Estate(), str(tmp_path / "out")
     estate.record("a", at(minutes=0), None)
     with Store(spark, out) as store:
-        store.notes["stream_crawl_sessions batch"] = 7
-    with pytest.raises(StreamingQueryException, match="has been lost or replaced"):
+        store.notes["stream_crawl_sessions batch"] = last_batch
+    with pytest.raises(AuditError, match="has been lost"):
         stream_crawl_sessions(spark, estate.write(tmp_path / "data"), out)
 
 
