@@ -61,3 +61,9 @@ def starts_run(values: np.ndarray) -> np.ndarray:
 
 def to_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
+
+
+def flatten_lists(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The values of all lists, and the row that each comes from."""
+    lists = lists.combine_chunks()
+    return pc.list_flatten(lists).to_numpy(), pc.list_parent_indices(lists).to_numpy()

@@ -16,11 +16,10 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from grantlens.llm.arrays import byte_view, enumerate_lists, integers_at, scramble, starts_run, to_lists
+from grantlens.llm.arrays import byte_view, enumerate_lists, flatten_lists, integers_at, scramble, starts_run, to_lists
 from grantlens.llm.corpus import store, whole_text
 
 WINDOWS_PER_EXCERPT = 2048
@@ -117,10 +116,10 @@ def _report_anchors(block: pa.Table, window: int, n_buckets: int) -> pa.Table:
 
 def _label_shared_anchors(reports: pa.Table) -> pa.Table:
     """Answer each report of one bucket with those of its anchors that were reported more than once."""
-    hashes, rows = _flatten(reports["hashes"])
+    hashes, rows = flatten_lists(reports["hashes"])
     anchors, distinct = pd.factorize(hashes)
     shared = np.flatnonzero(np.bincount(anchors)[anchors] > 1)
-    offers = reports["block"].to_numpy()[rows[shared]] * _DOCUMENT_TAGS + _flatten(reports["tags"])[0][shared]
+    offers = reports["block"].to_numpy()[rows[shared]] * _DOCUMENT_TAGS + flatten_lists(reports["tags"])[0][shared]
     labels = np.full(len(distinct), np.iinfo(np.int64).max)
     np.minimum.at(labels, anchors[shared], offers)
 
@@ -132,11 +131,11 @@ def _label_shared_anchors(reports: pa.Table) -> pa.Table:
 def _cut_excerpts(block: pa.Table, answers: pa.Table, window: int, n_buckets: int) -> pa.Table:
     data, bounds = byte_view(block["text"])
     anchors = _find_anchors(data, bounds, window, n_buckets)
-    hashes, rows = _flatten(answers["hashes"])
+    hashes, rows = flatten_lists(answers["hashes"])
     hashes, once = np.unique(answers["bucket"].to_numpy()[rows] << 32 | hashes.view(np.uint32), return_index=True)
     found = pd.Index(hashes).get_indexer(anchors.hashes)
     shared = np.flatnonzero(found >= 0)
-    labels = _flatten(answers["labels"])[0][once[found[shared]]]
+    labels = flatten_lists(answers["labels"])[0][once[found[shared]]]
     _, texts, firsts, ends = (values[shared] for values in anchors)
 
     opens = starts_run(labels)
@@ -156,9 +155,3 @@ def _cut_excerpts(block: pa.Table, answers: pa.Table, window: int, n_buckets: in
             "bytes": pa.array(excerpts, pa.binary()),
         }
     )
-
-
-def _flatten(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The values of all lists, and the row that each comes from."""
-    lists = lists.combine_chunks()
-    return pc.list_flatten(lists).to_numpy(), pc.list_parent_indices(lists).to_numpy()

@@ -6,8 +6,9 @@ pair of them is the key of one table (Andoni and Indyk 2006): 24 halves of 3 min
 similarity 0.75 fails to do once in 28,000 times, and one of 0.8 once in a million.
 
 No bucket is expanded into its pairs. Equal sets become one node first. A bucket's members are compared
-with its smallest set only, which joins up groups of copies of any size. Members that are still apart
-after that are compared only where an exact bound on their overlap leaves a link possible.
+with its most typical member only, its pivot, which joins up groups of copies of any size. An exact bound
+on the overlap then rules out most of those that are still apart, such as texts that only share a passage.
+The few that remain meet their pivot's other followers in tiles of bounded size.
 """
 
 from __future__ import annotations
@@ -17,17 +18,25 @@ from fractions import Fraction
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantlens.llm.arrays import odd_constants, scramble, to_lists
+from grantlens.llm.arrays import flatten_lists, odd_constants, scramble, to_lists
 from grantlens.llm.corpus import prepare, row_key, spare_name, store
 from grantlens.llm.words import SHINGLE_WORDS, shingle_sets
 from grantlens.scale.graphs import connected_components
 from grantlens.scale.joins import lookup
 
+# A block of a tile has about this many shingles, or nodes, at most.
+BLOCK_SHINGLES = 1 << 19
+BLOCK_NODES = 1 << 10
+SHINGLES_PER_PRODUCT = 1 << 10
+
+Values = Column | np.ndarray
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -47,10 +56,10 @@ class Similarity:
         agrees = similarity**self.minhashes_per_half
         return (1 - agrees) ** (self.halves - 1) * (1 + (self.halves - 1) * agrees)
 
-    def is_reached(self, overlap: Column, size: Column, other_size: Column) -> Column:
+    def is_reached(self, overlap: Values, size: Values, other_size: Values) -> Values:
         """Whether sets of these sizes are linked if they have this overlap, in exact arithmetic."""
         ratio = Fraction(self.threshold).limit_denominator(10_000)
-        return overlap.cast("long") * ratio.denominator >= (size + other_size - overlap) * ratio.numerator
+        return overlap * (ratio.denominator + ratio.numerator) >= (size + other_size) * ratio.numerator
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -76,14 +85,15 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts = docs.select(row_key().alias("row_key"), "doc_id", "text")
     signed = store(texts.withColumn("signature", _signature(similarity)).select("row_key", "doc_id", "signature.*"))
     nodes = store(_distinct_sets(signed))
-    members = store(_bucket_members(nodes))
+    followers = store(_followers(nodes))
 
-    compared = nodes.join(members, "node", "semi").select("row_key", "node", "size")
+    candidates = followers.select(F.explode(F.array("pivot", "node")).alias("node")).distinct()
+    compared = nodes.join(candidates, "node").select("row_key", "node", "size")
     examples = texts.join(compared, "row_key").dropDuplicates(["row_key"])
     sets = store(examples.select("node", "size", _shingles(similarity).alias("shingles")))
-    components = _link_up(members.where("node != pivot"), sets, similarity)
+    components = connected_components(_links(followers, sets, similarity))
 
-    placed = _with_component(nodes.select("node", "digest", "doc_id"), components)
+    placed = nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", F.hex("digest")))
     firsts = placed.groupBy("component").agg(F.min("doc_id").alias("first_id"))
     first_by_set = lookup(placed, firsts, "component").select("digest", "first_id")
     component_id = F.coalesce("first_id", "doc_id")
@@ -126,111 +136,137 @@ def _signature(similarity: Similarity) -> Column:
 
 
 def _distinct_sets(signed: DataFrame) -> DataFrame:
-    """One `node` per shingle set, numbered in order of size, with its least id and a row that has it."""
+    """One `node` per shingle set, with its least id and a row that has it."""
     return (
         signed.where("size > 0")
-        .groupBy("size", "digest")
+        .groupBy("digest", "size")
         .agg(F.min("doc_id").alias("doc_id"), F.min("row_key").alias("row_key"), F.first("halves").alias("halves"))
-        .orderBy("size", "digest")
         .withColumn("node", F.monotonically_increasing_id())
     )
 
 
-def _bucket_members(nodes: DataFrame) -> DataFrame:
-    """The `node`s of each `bucket` that has several, and its least node as `pivot`.
+def _followers(nodes: DataFrame) -> DataFrame:
+    """Each `pivot`, with its `rank`, and each other `node` in one of the buckets that it leads.
 
-    A half that only one node has cannot be part of a shared key, so only the others are paired up.
-    Of buckets with the same members, one is enough.
+    A half that only one node has cannot be part of a shared key, so only the others are paired up. Nodes
+    rank by how common their halves are, so that one node leads nearly all buckets of a group of copies.
     """
     halves = nodes.select("node", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").count().where("count > 1").select("half")
+    shared = lookup(halves, halves.groupBy("half").count().where("count > 1"), "half")
+    rank = F.shiftleft(F.sum(F.floor(F.log2("count"))), 44) + F.shiftrightunsigned(F.xxhash64("node"), 20)
     keys = (
-        lookup(halves, shared, "half")
-        .groupBy("node")
-        .agg(F.sort_array(F.collect_list("half")).alias("halves"))
-        .select("node", "halves", F.posexplode("halves").alias("place", "first"))
-        .select("node", "first", F.explode(F.slice("halves", 1, F.col("place"))).alias("second"))
-        .select("node", F.xxhash64("first", "second").alias("bucket"))
+        store(shared.groupBy("node").agg(rank.alias("rank"), F.sort_array(F.collect_list("half")).alias("halves")))
+        .select("*", F.posexplode("halves").alias("place", "first"))
+        .select("node", "rank", "first", F.explode(F.slice("halves", 1, F.col("place"))).alias("second"))
+        .select("node", "rank", F.xxhash64("first", "second").alias("bucket"))
     )
+    # Of buckets with the same members, one is enough.
+    members = F.bit_xor(F.xxhash64("node")).alias("members")
     buckets = (
         keys.groupBy("bucket")
-        .agg(F.min("node").alias("pivot"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("members"))
+        .agg(F.max_by("node", "rank").alias("pivot"), F.max("rank").alias("rank"), F.count("*").alias("n"), members)
         .where("n > 1")
-        .groupBy("pivot", "n", "members")
+        .groupBy("pivot", "rank", "n", "members")
         .agg(F.min("bucket").alias("bucket"))
     )
-    return lookup(keys, buckets.select("bucket", "pivot"), "bucket")
-
-
-def _link_up(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The `component` of each linked `node`, as if all members of each bucket had been compared."""
-    with_pivots = members.select(F.col("pivot").alias("src"), F.col("node").alias("dst"))
-    links = store(_confirmed(with_pivots, sets, similarity))
-    components = store(connected_components(links))
-
-    placed = _with_component(members.select("bucket", "node"), components)
-    divided = placed.groupBy("bucket").agg((F.min("component") != F.max("component")).alias("divided"))
-    unsettled = store(lookup(placed, divided.where("divided").select("bucket"), "bucket"))
-    if unsettled.isEmpty():
-        return components
-    further = store(_confirmed(_possible_pairs(unsettled, sets, similarity), sets, similarity))
-    return components if further.isEmpty() else store(connected_components(links.union(further)))
-
-
-def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
-    """A `node` without links is a component of its own."""
-    alone = F.concat(F.lit("node "), "node")
-    return lookup(rows, components, "node", "left").withColumn("component", F.coalesce("component", alone))
-
-
-def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs whose full sets are similar enough. `src` is the node with the smaller set."""
-    smaller, larger = sets.toDF("src", "size", "shingles"), sets.toDF("dst", "other_size", "other_shingles")
-    sizes = F.col("size"), F.col("other_size")
-    possible = (
-        pairs.distinct()
-        .transform(lookup, smaller.drop("shingles"), "src")
-        .transform(lookup, larger, "dst")
-        .where(similarity.is_reached(F.col("size"), *sizes))
+    led = lookup(keys.drop("rank"), buckets, "bucket")
+    return led.where("node != pivot").select("pivot", "rank", "node").distinct()
+
+
+def _links(followers: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links from `src` to `dst` that connect the same nodes as comparing all members of each bucket would."""
+    stars = store(_similar_to_pivot(followers, sets, similarity))
+    ends = stars.withColumn("node", F.explode(F.array("pivot", "node")))
+    clusters = ends.groupBy("node").agg(F.max_by("pivot", "rank").alias("cluster"))
+    placed = lookup(followers, clusters, "node", "left").withColumn("cluster", F.coalesce("cluster", "node"))
+    divided = placed.groupBy("pivot").agg((F.min("cluster") != F.max("cluster")).alias("divided")).where("divided")
+    unsettled = store(lookup(placed, divided, "pivot").select("pivot", "node", "cluster"))
+
+    links = stars.select(F.col("pivot").alias("src"), F.col("node").alias("dst"))
+    if unsettled.isEmpty() or (hopeful := store(_within_reach(unsettled, sets, similarity))).isEmpty():
+        return links
+    return links.union(store(_links_between_clusters(hopeful, sets, similarity)))
+
+
+def _similar_to_pivot(followers: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    pivot_sets = sets.toDF("pivot", "pivot_size", "pivot_shingles")
+    overlap = F.size(F.array_intersect("shingles", "pivot_shingles")).cast("long")
+    return (
+        lookup(lookup(followers, sets, "node"), pivot_sets, "pivot")
+        .where(similarity.is_reached(overlap, F.col("size"), F.col("pivot_size")))
+        .select(*followers.columns)
     )
-    overlap = F.size(F.array_intersect("shingles", "other_shingles"))
-    compared = lookup(possible, smaller.drop("size"), "src")
-    return compared.where(similarity.is_reached(overlap, *sizes)).select("src", "dst")
 
 
-def _possible_pairs(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs in one bucket and different components that have enough shingles which other components have too.
+def _within_reach(followers: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The followers whose `reach`, the number of their shingles that another cluster has too, allows a link."""
+    nodes = followers.select("node", "cluster").distinct()
+    shingles = nodes.join(sets, "node").select("node", "size", "cluster", F.explode("shingles").alias("shingle"))
+    crossing = shingles.groupBy("shingle").agg((F.min("cluster") != F.max("cluster")).alias("crosses")).where("crosses")
+    reaches = lookup(shingles, crossing, "shingle").groupBy("node", "size").agg(F.count("*").alias("reach"))
+    reach = F.col("reach")
+    return lookup(followers, reaches.where(similarity.is_reached(reach, F.col("size"), reach)), "node")
+
 
-    Each such pair has an end outside its bucket's largest component, so that component is never
-    joined with itself.
+def _links_between_clusters(followers: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Compare each pivot's seekers with all its followers, in tiles of one block of each.
+
+    Seekers lie outside the largest cluster and could link with the smallest set. Every missing link has
+    one as an end, so the largest cluster is never compared with itself.
     """
-    size, reach = F.col("size"), F.col("reach")
-    members = store(lookup(members, _reaches(members, sets).where(similarity.is_reached(reach, size, reach)), "node"))
-    buckets = (
-        members.groupBy("bucket", "component")
-        .agg(F.count("*").alias("n"), F.min("size").alias("size"))
-        .groupBy("bucket")
-        .agg(F.max(F.struct("n", "component"))["component"].alias("largest"), F.min("size").alias("least_size"))
+    weight, seeks = F.col("size") + BLOCK_SHINGLES // BLOCK_NODES, F.col("seeks")
+    extremes = (
+        followers.groupBy("pivot", "cluster")
+        .agg(F.sum(weight).alias("weight"), F.min("size").alias("size"))
+        .groupBy("pivot")
+        .agg(F.max(F.struct("weight", "cluster"))["cluster"].alias("largest"), F.min("size").alias("least_size"))
     )
-    seekers = lookup(members, buckets, "bucket").where(
-        (F.col("component") != F.col("largest")) & similarity.is_reached(reach, size, F.col("least_size"))
-    )
-    others = members.select("bucket", F.struct("node", "component", "size", "reach").alias("other"))
-    return (
-        lookup(seekers, others, "bucket")
-        .where(F.col("component") != F.col("other.component"))
-        .where(similarity.is_reached(F.least(reach, "other.reach"), size, F.col("other.size")))
-        .select(F.least("node", "other.node").alias("src"), F.greatest("node", "other.node").alias("dst"))
+    could_link = similarity.is_reached(F.col("reach"), F.col("size"), F.col("least_size"))
+    is_seeker = (F.col("cluster") != F.col("largest")) & could_link
+    flagged = store(lookup(followers, extremes, "pivot").withColumn("seeks", is_seeker))
+    blocks = flagged.groupBy("pivot").agg(
+        F.ceil(F.sum(F.when(seeks, weight)) / BLOCK_SHINGLES).alias("rows"),
+        F.ceil(F.sum(weight) / BLOCK_SHINGLES).alias("columns"),
     )
 
+    def tiles(n_blocks: str, in_just_one: Column) -> Column:
+        own = F.array(F.pmod(F.xxhash64("node"), n_blocks))
+        return F.explode(F.when(in_just_one, own).otherwise(F.sequence(F.lit(0), F.col(n_blocks) - 1)))
 
-def _reaches(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Each member's `size`, and its `reach`: how many of its shingles a member of another component has."""
-    shingles = (
-        members.select("node", "component")
+    def compare(tile: pa.Table) -> pa.Table:
+        return _links_in_tile(tile, similarity)
+
+    return (
+        lookup(lookup(flagged.drop("size"), blocks.where("rows > 0"), "pivot"), sets, "node")
+        .withColumn("seeks", F.explode(F.array_distinct(F.array(seeks, F.lit(False)))))
+        .withColumn("row", tiles("rows", seeks))
+        .withColumn("column", tiles("columns", ~seeks))
+        .groupBy("pivot", "row", "column")
+        .applyInArrow(compare, "src long, dst long")
         .distinct()
-        .join(sets, "node")
-        .select("node", "size", F.xxhash64("component").alias("owner"), F.explode("shingles").alias("shingle"))
     )
-    crossing = shingles.groupBy("shingle").agg((F.min("owner") != F.max("owner")).alias("crosses")).where("crosses")
-    return lookup(shingles, crossing, "shingle").groupBy("node", "size").agg(F.count("*").alias("reach"))
+
+
+def _links_in_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
+    """As few links between clusters as connect all that are similar. Overlaps are a product of 0/1 matrices."""
+    seeks, sizes, clusters = (tile[name].to_numpy().copy() for name in ("seeks", "size", "cluster"))
+    shingles, holders = flatten_lists(tile["shingles"])
+    numbers, distinct = pd.factorize(shingles)
+    some_cluster, crosses = np.zeros(len(distinct), np.int64), np.zeros(len(distinct), bool)
+    some_cluster[numbers] = clusters[holders]
+    crosses[numbers[some_cluster[numbers] != clusters[holders]]] = True
+    holders, numbers = holders[crosses[numbers]], (np.cumsum(crosses) - 1)[numbers[crosses[numbers]]]
+
+    overlaps = np.zeros((seeks.sum(), (~seeks).sum()))
+    for start in range(0, crosses.sum(), SHINGLES_PER_PRODUCT):
+        holds = np.zeros((len(tile), SHINGLES_PER_PRODUCT), np.float32)
+        part = (start <= numbers) & (numbers < start + SHINGLES_PER_PRODUCT)
+        holds[holders[part], numbers[part] - start] = 1
+        overlaps += holds[seeks] @ holds[~seeks].T
+
+    similar, links = similarity.is_reached(overlaps, sizes[seeks, None], sizes[~seeks]), []
+    for seeker, partners in zip(np.flatnonzero(seeks), similar, strict=True):
+        for cluster in set(clusters[~seeks][partners]) - {clusters[seeker]}:
+            links.append((clusters[seeker], cluster))
+            clusters[clusters == cluster] = clusters[seeker]
+    return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T.copy()), ["src", "dst"])

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from grantlens.llm import near_dedup
+from grantlens.llm.corpus import store
 from grantlens.llm.jobs import near_duplicates
 from grantlens.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpora import documents, odd_rows, prose, shingles_of, unordered, with_clashing_columns
@@ -32,7 +33,8 @@ def edited(text: str, n_edits: int, seed: int) -> str:
     return " ".join(words)
 
 
-def test_groups_equal_brute_force(spark):
+def test_groups_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 2_048)
     river, exact = prose(400, "river").split(), prose(44, "exact").split()
     chain = [" ".join(river[start : start + 100]) for start in range(0, 300, 10)]
     family = [edited(prose(150, "family"), seed % 7, seed) for seed in range(60)]
@@ -46,13 +48,13 @@ def test_groups_equal_brute_force(spark):
 
 
 def test_large_groups_and_common_passages_cost_few_comparisons(spark, monkeypatch):
-    compared, confirm = [], near_dedup._confirmed
+    stored = []
 
-    def counting(pairs, *rest):
-        compared.append(pairs.distinct().count())
-        return confirm(pairs, *rest)
+    def recording(rows):
+        stored.append(store(rows))
+        return stored[-1]
 
-    monkeypatch.setattr(near_dedup, "_confirmed", counting)
+    monkeypatch.setattr(near_dedup, "store", recording)
     copies = [edited(prose(120, "copied"), 1, seed) for seed in range(1_000)]
     strangers = [f"{prose(60, 'licence')} {prose(30, seed)}" for seed in range(1_000)]
     rows = [*enumerate([*copies, *strangers]), (0, copies[0]), (2_000, None), (2_001, None)]
@@ -61,7 +63,8 @@ def test_large_groups_and_common_passages_cost_few_comparisons(spark, monkeypatc
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert sorted(row.doc_id for row in kept.collect()) == [0, *range(1_000, 2_002)]
-    assert sum(compared) < 20 * len(rows)
+    assert max(table.count() for table in stored) < 10 * len(rows)
+    assert sum(table.where("seeks").count() for table in stored if "seeks" in table.columns) < 100
 
 
 def test_no_documents_give_no_groups(spark):
