@@ -121,7 +121,7 @@ def _api(name: str) -> Callable[[], CloudApi]:
 
 def _audit_options(options: argparse.Namespace) -> AuditOptions:
     formats = ("csv", "html", "text") if options.text else ("csv", "html")
-    return AuditOptions(formats, options.strict, options.account, datetime.now(timezone.utc), options.time_zone)
+    return AuditOptions(formats, options.strict, options.account, zone=options.time_zone)
 
 
 def _audit(options: argparse.Namespace) -> None:
@@ -175,13 +175,7 @@ def _run(options: argparse.Namespace) -> None:
     if unknown:
         raise AuditError(f"{options.job} has no parameter {', '.join(unknown)}")
 
-    now = datetime.now(timezone.utc)
-    offered = {
-        "output_dir": options.output,
-        "pace": Pace(options.every),
-        "generated": now,
-        "options": AuditOptions(generated=now),
-    }
+    offered = {"output_dir": options.output, "pace": Pace(options.every)}
     arguments = {name: value for name, value in offered.items() if name in parameters}
     arguments.update((name, _parameter_value(parameters[name], text)) for name, text in options.set)
 
@@ -198,7 +192,7 @@ def _run(options: argparse.Namespace) -> None:
 def _parameter_value(parameter: inspect.Parameter, text: str) -> Any:
     """Text stays text, a time is in ISO format and by default in UTC, and anything else is JSON."""
     try:
-        if parameter.annotation == "datetime":
+        if parameter.annotation in ("datetime", "datetime | None"):
             moment = datetime.fromisoformat(text)
             return moment.replace(tzinfo=moment.tzinfo or timezone.utc)
         return text if parameter.annotation in ("str", "str | None") else json.loads(text)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from grantlens.model import ANYONE, UNKNOWN
 
 ARN_PREFIX = "arn:"
+IAM_PREFIX = "arn:aws:iam::"
 BUCKET_PREFIX = "arn:aws:s3:::"
 BARE_ACCOUNT_PATTERN = r"\A[0-9]+\z"
 # Skips four fields, or nothing if the whole text is the wildcard or digits, and captures the next field.
@@ -38,7 +39,7 @@ def is_bare_account(text: Column) -> Column:
 
 def iam_arn(account: Column, rest: str) -> Column:
     """The ARN of an identity in `account`; `rest` is 'root' for the whole account."""
-    return F.concat(F.lit("arn:aws:iam::"), account, F.lit(f":{rest}"))
+    return F.concat(F.lit(IAM_PREFIX), account, F.lit(f":{rest}"))
 
 
 def arn_account(arn: Column) -> Column:

@@ -62,6 +62,11 @@ def is_negated(name: Column) -> Column:
     return name.contains("Not")
 
 
+def requires_value(name: Column) -> Column:
+    """Whether a text operator only passes requests that have the key, and with a listed value."""
+    return name.rlike(r"\A(ForAnyValue:)?(StringEqualsIgnoreCase|(String|Arn)(Equals|Like))\z")
+
+
 def compare(name: Column, actual: Column, expected: Column) -> Column:
     """Compare one value of the request with one of the policy, ignoring a negation in `name`."""
     plain = plain_operator(name)

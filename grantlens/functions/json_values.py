@@ -79,6 +79,12 @@ class Json:
         """An object's members as (key, value) structs; none for other values. Never null."""
         return F.coalesce(F.map_entries(self.cast("map<string,variant>")), F.array())
 
+    def with_member(self, name: str, value: Column) -> Column:
+        """This object as a variant, with the member `name` set to the variant `value`, or dropped if that is null."""
+        others = F.map_filter(self.cast("map<string,variant>"), lambda key, _: key != name)
+        member = F.map_filter(F.create_map(F.lit(name), value), lambda _, given: given.isNotNull())
+        return F.to_variant_object(F.map_concat(others, member))
+
 
 def read_json(text: Column, reader: Callable[[Json], Column]) -> Column:
     """Parse `text` once and apply `reader`; null unless the whole text is one JSON value.

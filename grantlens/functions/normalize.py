@@ -15,12 +15,6 @@ from grantlens.functions.statements import Statement, per_statement, read_policy
 from grantlens.model import ANYONE
 
 
-def _with_member(parent: Json, name: str, value: Column) -> Column:
-    """The object `parent` as a variant, with the member `name` set to `value`."""
-    others = F.map_filter(parent.cast("map<string,variant>"), lambda key, _: key != name)
-    return F.to_variant_object(F.map_concat(others, F.create_map(F.lit(name), value)))
-
-
 def _canonical_principal(entry: Column) -> Column:
     text = Json(entry).cast("string")
     return F.when(is_bare_account(text), iam_arn(text, "root").cast("variant")).otherwise(entry)
@@ -30,11 +24,11 @@ def _canonical_statement(value: Column) -> Column:
     statement = Json(value)
     principal = statement["Principal"]
     accounts = F.to_variant_object(F.transform(principal["AWS"].elements(), _canonical_principal))
-    named = _with_member(principal, "AWS", accounts)
+    named = principal.with_member("AWS", accounts)
     anyone = F.to_variant_object(F.create_map(F.lit("AWS"), F.lit([ANYONE])))
     return (
-        F.when(principal["AWS"].exists(), _with_member(statement, "Principal", named))
-        .when(principal.scalar() == ANYONE, _with_member(statement, "Principal", anyone))
+        F.when(principal["AWS"].exists(), statement.with_member("Principal", named))
+        .when(principal.scalar() == ANYONE, statement.with_member("Principal", anyone))
         .otherwise(value)
     )
 
@@ -58,7 +52,7 @@ def _rewritten(policy: Json) -> Column:
     stated = policy["Statement"]
     has_statements = stated.is_array() | stated.cast("string").isNotNull()
     statements = F.when(has_statements, F.transform(stated.elements(), _canonical_statement)).otherwise(F.array())
-    return _with_member(policy, "Statement", F.to_variant_object(statements))
+    return policy.with_member("Statement", F.to_variant_object(statements))
 
 
 @cache

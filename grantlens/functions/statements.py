@@ -92,6 +92,27 @@ class Statement:
 
         return F.flatten(F.transform(self.json["Condition"].members(), block_clauses))
 
+    @cached_property
+    def tests(self) -> Column:
+        """The `clauses` as plain values: `operator`, `key` in lower case and the `expected` entries."""
+
+        def test(clause: Column) -> Column:
+            return F.struct(
+                clause["operator"].alias("operator"),
+                F.lower(clause["key"]).alias("key"),
+                Json(clause["value"]).entries().alias("expected"),
+            )
+
+        return F.transform(self.clauses, test)
+
+    def plain_or_negated(self, name: str) -> Json:
+        """An element such as Action or, failing that, its counterpart such as NotAction."""
+        return Json(F.coalesce(self.json[name].cast("variant"), self.json[f"Not{name}"].cast("variant")))
+
+    def negates(self, name: str) -> Column:
+        """Whether `plain_or_negated` is a list of exceptions."""
+        return ~self.json[name].exists() & self.json[f"Not{name}"].exists()
+
     def clauses_under(self, operator: str) -> Column:
         """The (key, value) tests under one condition operator."""
         return self.json["Condition"][operator].members()
@@ -123,6 +144,11 @@ class Statement:
 
         return F.when(self.allows, bind(self.principal_accounts, narrowed)).otherwise(F.array())
 
+    def grants_of(self, principal: Column) -> Column:
+        """The accounts that one principal stands for under this statement's condition."""
+        named = F.array(principal_account(principal))
+        return bind(self.narrowing_accounts, lambda admitted: _common_accounts(named, admitted))
+
     @cached_property
     def grantees(self) -> Column:
         """The distinct accounts let in."""

@@ -20,6 +20,8 @@ from grantlens.operators.ownership import with_relation
 from grantlens.scale.execution import sort_prefix
 
 VALID = "valid"
+NOT_READ = "not_read"
+UNREADABLE = "unreadable"
 SET_ASIDE = "quarantine"
 
 # Records are in time order by these columns, however late they arrive.
@@ -42,9 +44,9 @@ def _verdict() -> Column:
     incomplete = F.concat("uri", "service", "provider_type").isNull() | F.col("observed_at").isNull()
     return (
         F.when(incomplete, "missing_field")
-        .when(~was_read(), "not_read")
+        .when(~was_read(), NOT_READ)
         .when(~in_catalog(), "out_of_scope")
-        .when(_has_document() & ~F.col("readable"), "unreadable")
+        .when(_has_document() & ~F.col("readable"), UNREADABLE)
         .otherwise(VALID)
     )
 

@@ -53,8 +53,13 @@ def share_texts(snapshot: Snapshot, kinds: Sequence[ShareKind] = SHARE_KINDS) ->
 
 def parse_policies_into(attributes: DataFrame, name: str, parsed: Column) -> DataFrame:
     """Replace each policy's `document` by `parsed`, an expression that is null if it is unreadable."""
-    rejection = _rejection(F.lit(ATTRIBUTES), "attribute_id", "the policy is not a JSON object", name)
-    return policy_texts(attributes).withColumn(name, once(parsed)).withColumn("rejection", rejection).drop("document")
+    return parse_policy_texts(policy_texts(attributes), ATTRIBUTES, name, parsed)
+
+
+def parse_policy_texts(texts: DataFrame, table: str, name: str, parsed: Column) -> DataFrame:
+    """Like `parse_policies_into`, for rows in the form of `policy_texts` that come from `table`."""
+    rejection = _rejection(F.lit(table), "attribute_id", "the policy is not a JSON object", name)
+    return texts.withColumn(name, once(parsed)).withColumn("rejection", rejection).drop("document")
 
 
 def parse_policies(attributes: DataFrame) -> DataFrame:

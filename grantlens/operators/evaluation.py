@@ -9,24 +9,17 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping, Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantlens.functions.access import relation
-from grantlens.functions.arns import iam_arn, identifier_account, principal_account
-from grantlens.functions.conditions import clause_holds, plain_operator
+from grantlens.functions.arns import identifier_account, principal_account
+from grantlens.functions.callers import CALLER_KEYS, caller_test_holds, organization_test_holds, principals_take_in
+from grantlens.functions.conditions import clause_holds
 from grantlens.functions.evaluation_order import once
-from grantlens.functions.json_values import Json
 from grantlens.functions.patterns import covers, is_pattern, matches
-from grantlens.functions.statements import (
-    ACCOUNT_KEYS,
-    ARN_KEYS,
-    ORGANIZATION_KEY,
-    account_principals,
-    statement_in,
-)
+from grantlens.functions.statements import ORGANIZATION_KEY, account_principals, statement_in
 from grantlens.model import ANYONE
 from grantlens.operators.ownership import owned_resources, with_membership
 from grantlens.operators.statements import statements
@@ -39,9 +32,11 @@ RequestContext = Mapping[str, Sequence[str]]
 # Stands for each member that a resource's policies do not name, as the wildcard does for outsiders.
 ANY_MEMBER = "(members)"
 STAND_INS = (ANYONE, ANY_MEMBER)
-CALLER_COLUMNS = ("resource_id", "arn", "owner_account", "account_id", "in_org")
+CALLER_COLUMNS = ("resource_id", "arn", "target", "owner_account", "account_id", "in_org")
 ACTION_ELEMENT = ("resource_id", "allows", "actions", "not_action")
-CALLER_KEYS = ACCOUNT_KEYS + ARN_KEYS
+# What is asked for: the resource itself or, in these services, the objects, indexes or routes below its ARN.
+ITSELF, CONTENTS = "resource", "contents"
+SERVICES_WITH_CONTENTS = ("apigateway", "es", "s3")
 TALLIES = ("sure_allows", "possible_allows", "sure_denials", "possible_denials")
 # Join keys that no plain action name can equal.
 EVERY_ACTION, EVERY_PATTERN = "*action", "*pattern"
@@ -50,21 +45,24 @@ EVERY_ACTION, EVERY_PATTERN = "*action", "*pattern"
 def evaluate_policies(
     attributes: DataFrame, resources: DataFrame, members: DataFrame, organization: str | None, context: RequestContext
 ) -> DataFrame:
-    """The `decision` per resource, account and action, for the actions that the resource's policies name.
+    """The `decision` per resource, `target`, account and action, for the actions that the resource's policies name.
 
     It is 'not_allowed' if no Allow can apply, 'denied' if a Deny is sure to, 'allowed' if an Allow
     is sure to and no Deny can, and otherwise 'conditional'. An account without a row fares like its
     stand-in, '(members)' or '*', and a stand-in without a row is not allowed.
 
     Accounts are never paired with statements that do not name them. Such statements are tallied
-    once, for the two stand-ins, and a named account only tallies how it fares differently.
+    once, for the two stand-ins, and a named account only tallies how it fares differently. So a pattern
+    of account ids is decided for the accounts that its own statement names, and conditional for others.
     """
     # Evaluating takes far longer than joining, so a resource with very many statements is spread out again.
     placed = _statement_parts(attributes).join(owned_resources(resources), "resource_id").hint("rebalance")
+    targets = F.array(F.lit(ITSELF), F.when(F.col("service").isin(*SERVICES_WITH_CONTENTS), CONTENTS))
+    placed = placed.withColumn("target", F.explode(F.array_compact(targets)))
     rules = materialize(_rules(_per_caller(placed, organization, context), members))
     tallies = materialize(_tally(lookup(rules, _concerned_actions(rules), ACTION_ELEMENT)))
 
-    key = ("resource_id", "action", "in_org")
+    key = ("resource_id", "target", "action", "in_org")
     baselines = tallies.where(_stands_in()).select(*key, F.struct(*TALLIES).alias("baseline"))
     inherited = {name: F.coalesce(F.when(~_stands_in(), F.col("baseline")[name]), F.lit(0)) for name in TALLIES}
     any_allow = F.col("sure_allows") + F.col("possible_allows") > 0
@@ -80,7 +78,7 @@ def evaluate_policies(
         .withColumns({name: F.col(name) + inherited[name] for name in TALLIES})
         .where(any_allow | (inherited["sure_allows"] + inherited["possible_allows"] > 0))
         .withColumns({"relation": caller_relation, "decision": decision})
-        .select("resource_id", "arn", "account_id", "relation", "action", "decision", *TALLIES)
+        .select("resource_id", "arn", "target", "account_id", "relation", "action", "decision", *TALLIES)
     )
 
 
@@ -91,27 +89,14 @@ def _stands_in() -> Column:
 def _statement_parts(attributes: DataFrame) -> DataFrame:
     """The Allow and Deny statements as plain arrays. A `not_` flag says that its list holds exceptions."""
     statement = statement_in("statement")
-
-    def element(name: str) -> Json:
-        return Json(F.coalesce(statement.json[name].cast("variant"), statement.json[f"Not{name}"].cast("variant")))
-
-    def is_negated(name: str) -> Column:
-        return ~statement.json[name].exists() & statement.json[f"Not{name}"].exists()
-
-    def test(clause: Column) -> Column:
-        return F.struct(
-            clause["operator"].alias("operator"),
-            F.lower(clause["key"]).alias("key"),
-            Json(clause["value"]).entries().alias("expected"),
-        )
-
+    element = statement.plain_or_negated
     parts = F.struct(
         statement.allows.alias("allows"),
         account_principals(element("Principal")).alias("principals"),
         F.sort_array(F.transform(element("Action").entries(), lambda action: F.lower(action))).alias("actions"),
         F.when(element("Resource").exists(), element("Resource").entries()).otherwise(F.lit(["*"])).alias("targets"),
-        F.transform(statement.clauses, test).alias("tests"),
-        *(is_negated(name).alias(f"not_{name.lower()}") for name in ("Principal", "Action", "Resource")),
+        statement.tests.alias("tests"),
+        *(statement.negates(name).alias(f"not_{name.lower()}") for name in ("Principal", "Action", "Resource")),
     )
     effective = statements(attributes).where(statement.allows | statement.denies)
     return effective.select("resource_id", once(parts).alias("parts")).select("resource_id", "parts.*")
@@ -134,7 +119,7 @@ def _per_caller(placed: DataFrame, organization: str | None, context: RequestCon
         (_reaches_resource() & _holds_in_context(tests, context)).alias("relevant"),
         _holds_for_organization(tests, organization, is_member=True).alias("for_members"),
         _holds_for_organization(tests, organization, is_member=False).alias("for_outsiders"),
-        _takes_in(F.lit(ANY_MEMBER), caller_tests).alias("unnamed"),
+        _takes_in(F.lit(None).cast("string"), caller_tests).alias("unnamed"),
     )
     applies = F.when(_stands_in(), F.col("general.unnamed")).otherwise(_takes_in(F.col("account_id"), caller_tests))
     return (
@@ -164,36 +149,14 @@ def _takes_in(account: Column, caller_tests: Column) -> Column:
 
     Naming one role or user of an account is enough to let it in, but not to keep it out.
     """
-    wholly = F.arrays_overlap("principals", F.array(F.lit(ANYONE), account, iam_arn(account, "root")))
-    partly = F.arrays_overlap(F.transform("principals", principal_account), F.array(F.lit(ANYONE), account))
-    listed = F.when(wholly, True).when(~partly, False)
+    listed = principals_take_in(F.col("principals"), account)
     by_principal = F.coalesce(listed != F.col("not_principal"), F.when(F.col("allows"), True))
-    return by_principal & F.forall(
-        caller_tests,
-        lambda test: clause_holds(test.operator, F.array(account), test.expected, partial(_identifies, test)),
-    )
-
-
-def _identifies(test: Column, account: Column, wanted: Column) -> Column:
-    """Whether the value `wanted` of a test on the caller fits all of `account`; null if perhaps a part."""
-    takes_patterns = ~plain_operator(test.operator).startswith("StringEquals")
-    on_arn = test.key.isin(*ARN_KEYS)
-    wanted_account = F.when(on_arn, identifier_account(wanted)).otherwise(wanted)
-    surely = (~on_arn & (wanted == account)) | (takes_patterns & wanted.isin(F.lit("*"), iam_arn(account, "*")))
-    perhaps = wanted_account.isin(account, F.lit("")) | (takes_patterns & is_pattern(wanted_account))
-    return F.when(surely, True).when(~perhaps, False)
+    return by_principal & F.forall(caller_tests, lambda test: caller_test_holds(test, account))
 
 
 def _holds_for_organization(tests: Column, organization: str | None, is_member: bool) -> Column:
-    """Whether the tests on the caller's organization hold. An outsider may be in any other one."""
-
-    def holds(test: Column) -> Column:
-        def belongs(ours: Column, wanted: Column) -> Column:
-            return matches(ours, wanted) if is_member else F.when(ours == wanted, False)
-
-        return clause_holds(test.operator, F.array(F.lit(organization).cast("string")), test.expected, belongs)
-
-    return F.forall(F.filter(tests, lambda test: test.key == ORGANIZATION_KEY), holds)
+    on_organization = F.filter(tests, lambda test: test.key == ORGANIZATION_KEY)
+    return F.forall(on_organization, lambda test: organization_test_holds(test, organization, is_member))
 
 
 def _holds_in_context(tests: Column, context: RequestContext) -> Column:
@@ -207,9 +170,10 @@ def _holds_in_context(tests: Column, context: RequestContext) -> Column:
 
 
 def _reaches_resource() -> Column:
-    """Whether the statement's targets take in the resource `arn`, or the things inside it."""
-    arn, contents = F.col("arn"), F.concat("arn", F.lit("/*"))
-    listed = F.exists("targets", lambda target: matches(arn, target) | covers(target, contents))
+    """Whether the statement's resources take in the `target`. A part is enough to open it, not to close it."""
+    itself = F.exists("targets", lambda pattern: matches(F.col("arn"), pattern))
+    contents = F.exists("targets", lambda pattern: covers(pattern, F.concat("arn", F.lit("/*"))))
+    listed = F.when(F.col("target") == ITSELF, itself).otherwise(contents)
     return F.coalesce(listed != F.col("not_resource"), F.when(F.col("allows"), True))
 
 

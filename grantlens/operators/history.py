@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from grantlens.functions.access import is_exposed
 from grantlens.functions.labels import list_text
+from grantlens.functions.resources import in_catalog
 from grantlens.functions.times import micros, micros_between, utc_date
 from grantlens.model import ANYONE, Access
-from grantlens.operators.crawl import TIME_ORDER, newest, was_read
+from grantlens.operators.crawl import NOT_READ, TIME_ORDER, UNREADABLE, newest, with_verdict
 from grantlens.scale.execution import materialize, sort_prefix
 from grantlens.scale.joins import lookup
 from grantlens.scale.timelines import SlicedTimeline, Timeline, with_even_slices
@@ -165,8 +166,12 @@ def exposure_as_of(readings: DataFrame, moment: datetime) -> DataFrame:
 
 
 def lockouts(feed: DataFrame, last_readings: DataFrame) -> DataFrame:
-    """The URIs that no crawl could read since their last reading, if any, and the class that it showed."""
-    failures = feed.where(~was_read()).select("uri", *TIME_ORDER).dropna().distinct()
+    """The URIs that no crawl could read since their last reading, if any, and the class that it showed.
+
+    A refusal counts, and so does an unreadable payload. Unsupported types have no finding to freeze.
+    """
+    failed = with_verdict(feed.where(in_catalog())).where(F.col("verdict").isin(NOT_READ, UNREADABLE))
+    failures = failed.select("uri", *TIME_ORDER).distinct()
     last_good = last_readings.select("uri", F.struct(*TIME_ORDER).alias("last"), F.col("access").alias("last_access"))
     return (
         lookup(failures, last_good, "uri", "left")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, fields
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -65,8 +65,11 @@ def latest_import(jobs: DataFrame, providers: DataFrame) -> DataFrame:
     return with_principal(_complete_jobs(jobs, providers).orderBy(*order).limit(1))
 
 
-def describe_latest_import(jobs: DataFrame, providers: DataFrame, generated: datetime, zone: str) -> DataFrame:
-    """The report's metadata as one row, with the times also written out in the time zone `zone`."""
+def describe_latest_import(
+    jobs: DataFrame, providers: DataFrame, generated: datetime | None = None, zone: str = "UTC"
+) -> DataFrame:
+    """The metadata of a report `generated` then, or else now, with the times also written out in `zone`."""
+    generated = generated or datetime.now(timezone.utc)
     return latest_import(jobs, providers).select(
         F.col("end_date").alias("imported"),
         F.lit(generated).alias("generated"),

@@ -14,7 +14,7 @@ from grantlens.model import SHARE_KINDS, Outcome, ShareKind
 from grantlens.operators.crawl import TIME_ORDER, VALID, newest, newest_per, with_verdict
 from grantlens.operators.documents import POLICY_NAME, POLICY_TYPE, is_policy_attribute, policy_texts, share_texts
 from grantlens.operators.imports import latest_import
-from grantlens.scale.execution import concurrently, materialize, union_all
+from grantlens.scale.execution import concurrently, materialize, tabulate, union_all
 from grantlens.scale.joins import lookup
 from grantlens.scale.numbering import number_rows
 from grantlens.sources.schemas import ATTRIBUTES, RESOURCES
@@ -35,7 +35,8 @@ def sift_crawl(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     groups = with_verdict(feed).groupBy(F.when(valid, F.col("uri")), F.when(~valid, F.col("record_id")))
     kept = groups.agg(newest(*feed.columns, "verdict").alias("record")).select("record.*")
     payload = F.when(valid & _is_resource(), normalized_text("payload")).otherwise(F.col("payload"))
-    sifted = materialize(kept.withColumn("payload", payload))
+    # As Parquet, so that the many steps that need only keys read no payload.
+    sifted = tabulate(kept.withColumn("payload", payload))
     return sifted.where(valid).drop("verdict"), sifted.where(~valid)
 
 
@@ -48,7 +49,7 @@ def skip_overtaken(updates: DataFrame, imported: DataFrame | None) -> tuple[Data
     if imported is None:
         return updates, marks
     latest = materialize(newest_per(marks.unionByName(imported), "uri"))
-    return materialize(updates.join(latest, latest.columns, "semi")), latest
+    return tabulate(updates.join(latest, latest.columns, "semi")), latest
 
 
 def merge_tables(snapshot: Snapshot, updates: DataFrame) -> dict[str, DataFrame]:

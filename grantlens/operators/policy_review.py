@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantlens.functions.arns import BUCKET_PREFIX, iam_arn
-from grantlens.functions.conditions import is_negated
+from grantlens.functions.conditions import is_negated, requires_value
 from grantlens.functions.evaluation_order import bind
 from grantlens.functions.json_values import Json
 from grantlens.functions.labels import set_text
@@ -167,23 +167,37 @@ def unscoped_service_principals(attributes: DataFrame, resources: DataFrame) ->
     return owned_resources(resources).select("resource_id", "arn", "service").join(unscoped, "resource_id")
 
 
+def _pins(test: Column) -> Column:
+    """Whether a request passes a test only with one of a list of values that are spelled out in full."""
+    return requires_value(test["operator"]) & (F.size(test["expected"]) > 0) & ~F.exists(test["expected"], is_pattern)
+
+
 def federated_trust(attributes: DataFrame, resources: DataFrame) -> DataFrame:
-    """Per resource and identity provider that it trusts: whether every statement tests audience and subject."""
-    statement = statement_in("statement")
+    """Per resource and identity provider that it trusts: whether every statement pins audience and subject.
+
+    Only tests of that provider's own keys count. Patterns pin nothing, and are listed as `subject_patterns`.
+    """
+    statement, provider = statement_in("statement"), F.col("identity_provider")
+    host = F.lower(F.substring_index(provider, ":oidc-provider/", -1))
+    issuer = F.when(provider.contains(":saml-provider/"), "saml").otherwise(host)
 
-    def tests(claim: str) -> Column:
-        return F.exists(statement.clauses, lambda clause: F.lower(clause["key"]).endswith(claim) & _is_specific(clause))
+    def tests_of(claim: str) -> Column:
+        key = F.concat(issuer, F.lit(claim))
+        return F.filter("tests", lambda test: (test["key"] == key) & requires_value(test["operator"]))
 
     providers = F.array_distinct(statement.json["Principal"]["Federated"].entries())
+    patterns = F.filter(F.flatten(tests_of(":sub")["expected"]), is_pattern)
     trusted = (
         statements(attributes)
         .where(statement.allows)
         .withColumn("identity_provider", F.explode(providers))
+        .withColumn("tests", statement.tests)
         .groupBy("resource_id", "identity_provider")
         .agg(
             F.count("*").alias("statements"),
-            F.bool_and(tests(":aud")).alias("checks_audience"),
-            F.bool_and(tests(":sub")).alias("checks_subject"),
+            F.bool_and(F.exists(tests_of(":aud"), _pins)).alias("checks_audience"),
+            F.bool_and(F.exists(tests_of(":sub"), _pins)).alias("checks_subject"),
+            set_text(F.flatten(F.collect_set(patterns))).alias("subject_patterns"),
         )
     )
     return owned_resources(resources).select("resource_id", "arn").join(trusted, "resource_id")
@@ -205,20 +219,20 @@ def dangling_role_principals(attributes: DataFrame, resources: DataFrame) -> Dat
 def unclaimed_source_buckets(attributes: DataFrame, resources: DataFrame) -> DataFrame:
     """The buckets that a statement trusts as a source by name alone, and that are not in the inventory.
 
-    A bucket's ARN names no account. Unless the source account is tested too, the statement lets
-    in whoever owns that name, or creates it next.
+    A bucket's ARN names no account. Unless the source account is pinned too, the statement lets
+    in whoever owns that name, or creates it next. A name that `is_pattern` is the easiest to claim.
     """
     statement = statement_in("statement")
     requirements = F.filter(statement.clauses, lambda clause: ~is_negated(clause["operator"]))
-    names_owner = F.exists(clauses_with_keys(requirements, SOURCE_ACCOUNT_KEYS), _is_specific)
+    names_owner = F.exists(statement.tests, lambda test: test["key"].isin(*SOURCE_ACCOUNT_KEYS) & _pins(test))
     sources = F.transform(clause_entries(requirements, [SOURCE_ARN_KEY]), lambda arn: F.substring_index(arn, "/", 1))
     bucket = F.col("bucket")
     trusted = (
         statements(attributes)
         .where(statement.allows & ~names_owner)
         .select("resource_id", F.explode(F.array_distinct(sources)).alias("bucket"))
-        .where(bucket.startswith(BUCKET_PREFIX) & ~is_pattern(bucket))
-        .groupBy("resource_id", "bucket")
+        .where(bucket.startswith(BUCKET_PREFIX))
+        .groupBy("resource_id", "bucket", is_pattern(bucket).alias("is_pattern"))
         .agg(F.count("*").alias("statements"))
     )
     unclaimed = lookup(trusted, resources.select(F.col("uri").alias("bucket")).distinct(), "bucket", "anti")

@@ -9,13 +9,10 @@ from grantlens.functions.access import is_exposed
 from grantlens.scale.execution import sort_prefix
 
 
-def upsert(register: DataFrame | None, readings: DataFrame) -> DataFrame:
-    """The register, one row per URI, after a load of `readings`.
-
-    Every column is a minimum or a maximum, so loads may come in any order and more than once.
-    """
+def entries_of(readings: DataFrame) -> DataFrame:
+    """What each of the `readings` alone would put into the register."""
     exposed_at = F.when(is_exposed(F.col("access")), F.col("observed_at"))
-    entries = readings.select(
+    return readings.select(
         "uri",
         "record_id",
         "account_id",
@@ -25,9 +22,13 @@ def upsert(register: DataFrame | None, readings: DataFrame) -> DataFrame:
         exposed_at.alias("first_exposed"),
         exposed_at.alias("last_exposed"),
     )
-    if register is not None:
-        entries = entries.unionByName(register.select(*entries.columns))
 
+
+def merge_entries(entries: DataFrame) -> DataFrame:
+    """One entry per URI, with its `finding_state`.
+
+    Every column is a minimum or a maximum, so loads may come in any order and more than once.
+    """
     latest = F.max(F.struct("last_seen", "record_id", "account_id", "access"))
     ever_exposed = F.count("last_exposed") > 0
     state = F.when(is_exposed(latest["access"]), "open").when(ever_exposed, "resolved").otherwise("clean")

@@ -9,7 +9,7 @@ from grantlens.functions.access import is_exposed
 from grantlens.functions.labels import set_text
 from grantlens.functions.resources import or_unknown
 from grantlens.model import Relation
-from grantlens.operators.crawl import newest, newest_per, readings, valid_grants
+from grantlens.operators.crawl import newest, readings, valid_grants
 from grantlens.operators.ownership import with_relation
 from grantlens.scale.execution import materialize, sort_prefix
 from grantlens.scale.joins import lookup
@@ -28,6 +28,11 @@ def _decisions(reviews: DataFrame) -> DataFrame:
     )
 
 
+def unintended(reviews: DataFrame) -> DataFrame:
+    """Each `arn` whose latest conclusive review found its exposure unintended, with that review."""
+    return _decisions(reviews).where(F.col("verdict") == UNINTENDED).drop("verdict")
+
+
 def with_decision(rows: DataFrame, reviews: DataFrame) -> DataFrame:
     """Add the `verdict`, `review_id` and `reviewed_at` of each `arn`'s latest conclusive review, if any."""
     return lookup(rows, _decisions(reviews), "arn", "left")
@@ -45,15 +50,25 @@ def open_findings(decided: DataFrame) -> DataFrame:
 
 
 def stale_acceptances(feed: DataFrame, reviews: DataFrame, known_grants: DataFrame, members: DataFrame) -> DataFrame:
-    """The accepted ARNs whose newest, later record lets in outsiders that `known_grants` lacks."""
-    latest = newest_per(valid_grants(feed), "uri").withColumnsRenamed({"uri": "arn", "account_id": "owner_account"})
+    """The accepted ARNs whose newest record lets in outsiders that they did not let in when they were reviewed.
+
+    That state is the newest record up to the review or, if there is none, the snapshot's `known_grants`.
+    """
+    accepted = materialize(_decisions(reviews).where(F.col("verdict") == INTENDED))
+    records = valid_grants(feed.join(accepted, F.col("uri") == F.col("arn"), "semi")).withColumnRenamed("uri", "arn")
+    imported = known_grants.join(accepted, "arn", "semi").groupBy("arn").agg(F.collect_set("account_id").alias("known"))
     return (
-        accepted_findings(with_decision(latest, reviews))
-        .where(F.col("observed_at") > F.col("reviewed_at"))
-        .withColumn("account_id", F.explode("grants"))
+        lookup(records.withColumnRenamed("account_id", "owner_account"), accepted, "arn")
+        .groupBy("arn", "review_id", "reviewed_at")
+        .agg(
+            newest("record_id", "observed_at", "owner_account", "grants").alias("latest"),
+            newest("grants", among=F.col("observed_at") <= F.col("reviewed_at"))["grants"].alias("reviewed"),
+        )
+        .join(imported, "arn", "left")
+        .select("*", "latest.*")
+        .withColumn("account_id", F.explode(F.array_except("grants", F.coalesce("reviewed", "known", F.array()))))
         .transform(with_relation, members)
         .where(F.col("relation").isin(*Relation.OUTSIDE))
-        .join(known_grants.select("arn", "account_id").distinct(), ["arn", "account_id"], "anti")
         .groupBy("arn", "review_id", "reviewed_at", "record_id", "observed_at")
         .agg(set_text(F.collect_list("account_id")).alias("added_accounts"))
     )
@@ -65,7 +80,7 @@ def fix_follow_up(feed: DataFrame, reviews: DataFrame, members: DataFrame) -> Da
     That is 'fixed' or 'reopened' if it was closed, 'still_open' if not, and 'unverified' without a
     record. Only the records of those ARNs are parsed.
     """
-    confirmed = materialize(_decisions(reviews).where(F.col("verdict") == UNINTENDED).drop("verdict"))
+    confirmed = materialize(unintended(reviews))
     since_review = (F.col("uri") == F.col("arn")) & (F.col("observed_at") > F.col("reviewed_at"))
     progress = (
         readings(feed.join(confirmed, since_review, "semi"), members)

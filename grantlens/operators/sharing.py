@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from grantlens.functions.labels import set_text
 from grantlens.functions.resources import is_role
-from grantlens.model import Relation
-from grantlens.scale.execution import materialize
+from grantlens.model import ANYONE, Relation
+from grantlens.operators.imports import with_principal
+from grantlens.scale.execution import materialize, union_all
 from grantlens.scale.joins import flag_matches, lookup
 from grantlens.scale.similarity import one_slip_apart, similar_sets
 
@@ -137,3 +138,34 @@ def linked_external_accounts(grants: DataFrame, min_shared: int, min_similarity:
     held = grants.where(_is_external() & (F.col("account_id") != "")).select("account_id", "arn")
     pairs = similar_sets(held.toDF("set", "element"), min_shared, min_similarity)
     return pairs.toDF("account_a", "account_b", "shared_resources", "similarity")
+
+
+def unlisted_members(grants: DataFrame, resources: DataFrame, jobs: DataFrame, feed: DataFrame) -> DataFrame:
+    """The external grantees that the organization evidently runs itself, and the false alarms that they cause.
+
+    A resource counts as cleared if it is exposed to none but these accounts.
+    """
+    outside = grants.where(F.col("relation").isin(*Relation.OUTSIDE)).select("arn", "owner_account", "account_id")
+    signs = {
+        "owned_resources": resources.select("account_id", "uri").distinct(),
+        "import_jobs": with_principal(jobs).withColumnRenamed("account", "account_id"),
+        "crawl_records": feed.select("account_id", "record_id").distinct(),
+    }
+    own_accounts = (
+        union_all(rows.select("account_id", F.lit(sign).alias("sign")) for sign, rows in signs.items())
+        .where(~F.col("account_id").isin("", ANYONE))
+        .groupBy("account_id")
+        .agg(*(F.count_if(F.col("sign") == sign).alias(sign) for sign in signs))
+    )
+    judged = materialize(lookup(outside, own_accounts, "account_id", "left"))
+    is_unlisted = F.col("import_jobs").isNotNull()
+    cleared = judged.groupBy("arn").agg(F.bool_and(is_unlisted).alias("cleared"))
+    return (
+        lookup(judged.where(is_unlisted), cleared, "arn")
+        .groupBy("account_id", *signs)
+        .agg(
+            F.count_distinct("arn").alias("granted_resources"),
+            F.count_distinct("owner_account").alias("owner_accounts"),
+            F.count_distinct(F.when(F.col("cleared"), F.col("arn"))).alias("cleared_resources"),
+        )
+    )

@@ -17,6 +17,7 @@ from grantlens.operators.sharing import account_pairs
 from grantlens.scale.execution import concurrently, materialize, materialize_all
 from grantlens.scale.graphs import breadth_first, connected_components, page_rank, strong_components
 from grantlens.scale.joins import flag_matches, lookup
+from grantlens.scale.similarity import set_fingerprint
 
 
 @dataclass(frozen=True)
@@ -117,7 +118,7 @@ def blast_radius(graph: RoleGraph) -> DataFrame:
     direct = graph.openings.where(F.col("relation") == Relation.EXTERNAL).select("account_id", "node", "is_role")
     footholds = lookup(direct, _stepping_stones(graph.links), "node", "semi")
     cohorts, stand_ins = materialize_all(
-        footholds.groupBy("account_id").agg(_set_fingerprint("node").alias("cohort")), _stand_ins(graph.links)
+        footholds.groupBy("account_id").agg(set_fingerprint("node").alias("cohort")), _stand_ins(graph.links)
     )
     visited = stand_ins.where(F.col("node") == F.col("stand_in"))
     starts, links = materialize_all(
@@ -165,7 +166,7 @@ def _stand_ins(links: DataFrame) -> DataFrame:
     likeness = ("is_role", "trusted", "unique_node")
     targets = (
         links.groupBy(F.col("dst").alias("node"), "is_role")
-        .agg(_set_fingerprint("src").alias("trusted"))
+        .agg(set_fingerprint("src").alias("trusted"))
         .transform(flag_matches, _stepping_stones(links), "leads_on")
         .withColumn("unique_node", F.when(F.col("leads_on"), F.col("node")))
     )
@@ -173,12 +174,6 @@ def _stand_ins(links: DataFrame) -> DataFrame:
     return lookup(targets, alike, likeness).select("node", "is_role", "stand_in", "arns")
 
 
-def _set_fingerprint(column: str) -> Column:
-    """Aggregate distinct values into a digest of the set, without collecting or ordering them."""
-    sums = (F.sum(F.xxhash64(F.lit(seed), column).cast("decimal(38,0)")) for seed in range(2))
-    return F.concat_ws(":", F.count("*"), *sums)
-
-
 def role_rings(graph: RoleGraph) -> DataFrame:
     """The roles that can assume each other in a ring, and whether outsiders can get into it."""
     components, reachable = concurrently(

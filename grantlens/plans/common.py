@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import datetime, timezone
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from grantlens.functions.labels import NOTHING
 from grantlens.operators.documents import parse_documents
 from grantlens.operators.findings import all_findings
 from grantlens.operators.imports import ReportMetadata, describe_latest_import, require_metadata
@@ -16,16 +17,18 @@ from grantlens.sinks.quarantine import quarantine
 from grantlens.sources.snapshot import Snapshot
 from grantlens.storage.store import Store
 
-# Jobs never read the clock, so that the same input gives the same output. They stamp reports with
-# this time unless they are given one, as the command line does.
-REPORT_TIME = datetime(2024, 5, 6, tzinfo=timezone.utc)
 
-
-def metadata_of(snapshot: Snapshot, generated: datetime = REPORT_TIME, zone: str = "UTC") -> ReportMetadata:
+def metadata_of(snapshot: Snapshot, generated: datetime | None = None, zone: str = "UTC") -> ReportMetadata:
     """The audited account and its organization, from the latest finished import."""
     return require_metadata(describe_latest_import(snapshot.import_jobs, snapshot.providers, generated, zone))
 
 
+def organization_of(snapshot: Snapshot) -> str | None:
+    """The organization's id, if an import has finished and has seen one."""
+    latest = describe_latest_import(snapshot.import_jobs, snapshot.providers).select("organization").first()
+    return latest.organization if latest and latest.organization != NOTHING else None
+
+
 def with_audited_account[T](snapshot: Snapshot, prepare: Callable[[], T]) -> tuple[T, str]:
     """What `prepare` returns, and the audited account, which is looked up in the meantime."""
     metadata, prepared = concurrently(snapshot.spark, lambda: metadata_of(snapshot), prepare)

@@ -17,10 +17,12 @@ from grantlens.scale.timelines import Timeline
 from grantlens.sources.files import read_crawl
 from grantlens.sources.snapshot import read_snapshot
 from grantlens.storage.store import Store, open_output
+from grantlens.streaming.feed import CATCH_UP, Pace, follow_feed
+from grantlens.streaming.tables import FoldedTable
 
 INCIDENT_TIME = datetime(2024, 4, 1, tzinfo=timezone.utc)
 HISTORY = "history"
-REGISTER = "register"
+REGISTER = FoldedTable("register", register.merge_entries)
 
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,31 +87,27 @@ def time_to_remediate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_load(store: Store, load: DataFrame, members: DataFrame) -> None:
-    """Audit one load of crawl records and publish the register with that load worked in."""
-    with store:
-        known = store.read(REGISTER) if store.has(REGISTER) else None
-        store.replace(REGISTER, register.upsert(known, readings(load, members)))
+    """Audit one load of crawl records and add it to the register, without rewriting the entries there."""
+    REGISTER.add(store, register.entries_of(readings(load, members)))
 
 
-def findings_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def findings_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Keep a register of open, resolved and clean resources, working the feed in month by month.
 
-    A later run into the same folder goes on from the last month applied, which may have grown.
+    A later run into the same folder reads just the files that are new, whichever months they hold.
     """
-    feed, members = read_crawl(spark, data_dir), read_snapshot(spark, data_dir).members
-    store = open_output(spark, output_dir, "findings_upsert")
-    received = F.col("received_at")
-    if "month" in store.notes:
-        feed = feed.where(received >= _midnight(date.fromisoformat(store.notes["month"])))
-
+    members, received = read_snapshot(spark, data_dir).members, F.col("received_at")
     month = F.trunc(utc_date(received), "month")
-    for first_day, next_first_day in sorted(feed.select(month, F.add_months(month, 1)).distinct().collect()):
-        store.notes["month"] = first_day.isoformat()
-        load = feed.where((received >= _midnight(first_day)) & (received < _midnight(next_first_day)))
-        upsert_load(store, load, members)
-    if not store.has(REGISTER):
-        upsert_load(store, feed, members)
-    return store.read(REGISTER)
+
+    def apply(records: DataFrame, store: Store) -> None:
+        months = sorted(records.select(month, F.add_months(month, 1)).distinct().collect())
+        loads = [records.where((received >= _midnight(first)) & (received < _midnight(end))) for first, end in months]
+        for load in loads or [records]:
+            upsert_load(store, load, members)
+
+    return REGISTER.read(follow_feed(spark, "findings_upsert", data_dir, output_dir, apply, pace))
 
 
 def _midnight(day: date) -> datetime:

@@ -22,17 +22,8 @@ from grantlens.scale.execution import concurrently
 from grantlens.sinks.quarantine import CRAWL_QUARANTINE, quarantine
 from grantlens.sources.cloud_api import CloudApi
 from grantlens.sources.crawler import crawl
-from grantlens.sources.files import check_parquet_columns, read_crawl, read_table, table_path
-from grantlens.sources.schemas import (
-    ATTRIBUTES,
-    CRAWL_RECORDS,
-    IMPORT_JOBS,
-    MEMBERS,
-    PROVIDERS,
-    RESOURCES,
-    SHARE_TABLES,
-    SNAPSHOT_TABLES,
-)
+from grantlens.sources.files import read_crawl, read_table, table_path
+from grantlens.sources.schemas import CRAWL_RECORDS, IMPORT_JOBS, MEMBERS, PROVIDERS
 from grantlens.sources.snapshot import Snapshot, read_snapshot
 from grantlens.storage.filesystem import Folder
 from grantlens.storage.store import Store, open_output
@@ -45,8 +36,6 @@ NORMALIZED_POLICIES = "normalized_policies"
 def _read_updates(spark: SparkSession, data_dir: str, crawl_path: str | None) -> tuple[DataFrame, dict[str, DataFrame]]:
     """The updates for the snapshot in `data_dir`, and the tables that record what was taken in and rejected."""
     path = crawl_path or table_path(data_dir, CRAWL_RECORDS)
-    # A feed without its payload column would strip every resource of its policy.
-    check_parquet_columns(spark, path, CRAWL_RECORDS)
     updates, rejected = sift_crawl(read_table(spark, path, CRAWL_RECORDS))
     earlier = Store(spark, data_dir)
     updates, imported = skip_overtaken(updates, earlier.read(IMPORTED) if earlier.has(IMPORTED) else None)
@@ -68,7 +57,7 @@ def import_and_audit(
     can be the `data_dir` of the next run. The feed is at `crawl_path`, or else in `data_dir`.
     """
     output = open_output(spark, output_dir, "import_and_audit")
-    snapshot = read_snapshot(spark, data_dir, file_format, check=SNAPSHOT_TABLES)
+    snapshot = read_snapshot(spark, data_dir, file_format)
     if not skip_import:
         # An import that could not be filed under an account fails here, before the costly merge.
         metadata_of(snapshot)
@@ -89,7 +78,7 @@ def snapshot_import(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, crawl_path: str | None = None
 ) -> DataFrame:
     """Merge the crawl feed into stored copies of the resource, attribute and share tables, and list the outcome."""
-    snapshot = read_snapshot(spark, data_dir, check=(RESOURCES, ATTRIBUTES, *SHARE_TABLES))
+    snapshot = read_snapshot(spark, data_dir)
     updates, bookkeeping = _read_updates(spark, data_dir, crawl_path)
     with open_output(spark, output_dir, "snapshot_import") as merged:
         merged.replace_all({**merge_tables(snapshot, updates), **bookkeeping})

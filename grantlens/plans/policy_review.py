@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grantlens.operators import policy_review
+from grantlens.operators import applicability, policy_review
 from grantlens.operators.evaluation import RequestContext, evaluate_policies
-from grantlens.plans.common import metadata_of
+from grantlens.plans.common import metadata_of, organization_of, screened
+from grantlens.sources.files import read_table, table_path
+from grantlens.sources.schemas import DEPLOYED_POLICIES
 from grantlens.sources.snapshot import read_snapshot
+from grantlens.storage.store import open_output
 
 
 def finding_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,8 +79,20 @@ def full_policy_evaluation(
     """Decide per resource, account and action whether the policies allow it, deny it or make it conditional.
 
     Unlike the audit, this honours Deny, NotPrincipal, NotAction, NotResource, patterns and every
-    condition operator. Conditions stay undecided unless they test the caller, the `organization`
-    id, or a key whose values are given in `context`, such as {"aws:SecureTransport": ["true"]}.
+    condition operator, and tells a bucket from its contents. Conditions stay undecided unless they test
+    the caller, the `organization` id (by default that of the latest import), or a key whose values are
+    given in `context`, such as {"aws:SecureTransport": ["true"]}.
     """
     snapshot = read_snapshot(spark, data_dir)
+    organization = organization or organization_of(snapshot)
     return evaluate_policies(snapshot.attributes, snapshot.resources, snapshot.members, organization, context or {})
+
+
+def statement_applicability(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Say whether each statement, imported or deployed, binds each account always, never or only sometimes."""
+    snapshot = read_snapshot(spark, data_dir)
+    deployed = read_table(spark, table_path(data_dir, DEPLOYED_POLICIES), DEPLOYED_POLICIES)
+    parsed = applicability.parse_bindings(snapshot.attributes, deployed)
+    policies = screened(parsed, open_output(spark, output_dir, "statement_applicability"))
+    organization = organization_of(snapshot)
+    return applicability.statement_applicability(policies, snapshot.resources, snapshot.members, organization)

@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 
 from grantlens.operators import imports, quality
 from grantlens.operators.documents import parse_policies
-from grantlens.sources.schemas import SNAPSHOT_TABLES
 from grantlens.sources.snapshot import read_snapshot
 
 
 def snapshot_profile(spark: SparkSession, data_dir: str, file_format: str = "parquet") -> DataFrame:
     """Count rows, nulls, distinct values and bytes per column, to compare a snapshot with a copy of it."""
-    profile = quality.column_profile(read_snapshot(spark, data_dir, file_format, check=SNAPSHOT_TABLES))
+    profile = quality.column_profile(read_snapshot(spark, data_dir, file_format))
     return profile.select(F.lit(file_format).alias("source_format"), "*")
 
 

@@ -6,17 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantlens.functions.access import is_exposed
-from grantlens.operators import reviews
+from grantlens.operators import remediation, reviews
 from grantlens.operators.documents import parse_documents
-from grantlens.operators.inventory import owned_grants
+from grantlens.operators.inventory import owned_grants, related_grants
 from grantlens.operators.report import in_report_order_per_owner
 from grantlens.plans.common import audited_findings, org_wide_findings
 from grantlens.scale.execution import materialize
+from grantlens.sinks.quarantine import quarantine
 from grantlens.sources.files import read_crawl, read_reviews
-from grantlens.sources.snapshot import read_snapshot
+from grantlens.sources.snapshot import Snapshot, read_snapshot
 from grantlens.storage.store import open_output
 
 SUPPRESSED_FINDINGS = "suppressed_findings"
+CHANGED_DOCUMENTS = "changed_documents"
 
 
 def open_findings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -33,7 +35,7 @@ def open_findings(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def stale_acceptances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find accepted findings that need a new review, because the resource has gained outsiders since the snapshot."""
+    """Find accepted findings that need a new review, because the resource has gained outsiders since the last."""
     snapshot = read_snapshot(spark, data_dir)
     known = owned_grants(snapshot.resources, *parse_documents(snapshot))
     feed = read_crawl(spark, data_dir)
@@ -46,6 +48,28 @@ def fix_follow_up(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviews.fix_follow_up(read_crawl(spark, data_dir), read_reviews(spark, data_dir), members)
 
 
+def exposure_remediation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, review_dir: str | None = None
+) -> DataFrame:
+    """Close the exposures judged unintended in a copy of the snapshot, and show who else would lose access.
+
+    The output folder gets the copy, and each changed document with its original text. The reviews are
+    read from `review_dir`, or else from `data_dir`.
+    """
+    snapshot = read_snapshot(spark, data_dir)
+    arns = materialize(reviews.unintended(read_reviews(spark, review_dir or data_dir)))
+    affected = remediation.only_of(snapshot, arns)
+    documents = parse_documents(affected).materialized()
+    exposed = materialize(remediation.exposures(related_grants(affected.resources, snapshot.members, *documents)))
+    with open_output(spark, output_dir, "exposure_remediation") as output:
+        output.replace(CHANGED_DOCUMENTS, remediation.changed_documents(affected, exposed))
+        output.replace_all(remediation.corrected_tables(snapshot, output.read(CHANGED_DOCUMENTS)))
+        quarantine(output, *documents)
+    copy = remediation.only_of(Snapshot(spark, output.read), exposed)
+    grants = owned_grants(copy.resources, *parse_documents(copy))
+    return remediation.remediation_outcome(exposed, output.read(CHANGED_DOCUMENTS), grants)
+
+
 def review_sample(spark: SparkSession, data_dir: str, k: int = 25, salt: str = "audit:") -> DataFrame:
     """Draw `k` findings per service and class for spot checks, in a way that anyone can repeat from `salt`."""
     return reviews.stratified_sample(audited_findings(read_snapshot(spark, data_dir)), k, salt)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from grantlens.operators import sharing
 from grantlens.plans.common import grants_of
+from grantlens.sources.files import read_crawl
 from grantlens.sources.snapshot import read_snapshot
 
 
@@ -49,3 +50,9 @@ def linked_external_accounts(
 ) -> DataFrame:
     """Pair up external accounts whose grants overlap so much that one party is likely behind both."""
     return sharing.linked_external_accounts(grants_of(read_snapshot(spark, data_dir)), min_shared, min_similarity)
+
+
+def unlisted_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find accounts that count as external only because the member list lacks them, and the alarms that they cause."""
+    snapshot, feed = read_snapshot(spark, data_dir), read_crawl(spark, data_dir)
+    return sharing.unlisted_members(grants_of(snapshot), snapshot.resources, snapshot.import_jobs, feed)

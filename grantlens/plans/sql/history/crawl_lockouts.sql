@@ -1,7 +1,8 @@
 WITH failure AS (
   SELECT DISTINCT uri, observed_at, record_id
-  FROM crawl_record
-  WHERE uri IS NOT NULL AND observed_at IS NOT NULL AND coalesce(outcome, '') NOT IN ('present', 'deleted')
+  FROM crawl_record JOIN crawl_validation USING (record_id)
+  SEMI JOIN supported_types ON service = supported_service AND coalesce(list_contains(types, provider_type), true)
+  WHERE verdict IN ('not_read', 'unreadable')
 )
 SELECT failure.uri, good.observed_at AS last_read, good.access AS last_access,
   min(failure.observed_at) AS failing_since, count(*) AS failed_reads

@@ -1 +1 @@
-SELECT table_name, resource_id, arn, access, rank FROM audited_findings ORDER BY ordinal
+SELECT ordinal, table_name, resource_id, arn, access, rank FROM audited_findings ORDER BY ordinal

@@ -227,7 +227,7 @@ def access_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def severity_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the classed findings as the report does."""
-    return report.with_ranks(access_class(spark, data_dir)).orderBy(*report.REPORT_ORDER).select(*CLASS_COLUMNS)
+    return report.in_report_order(access_class(spark, data_dir)).select("ordinal", *CLASS_COLUMNS)
 
 
 def finding_ordinal(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 # A sketch that tracks k values miscounts by at most this many times the number of rows over k.
 ERROR_FACTOR = 3.5
 MERGE_GROUPS = 256
+# Spark's sketch tracks a million values at most, which resolves no smaller share than this.
+LEAST_HOT_SHARE = 1e-5
 
 
 def frequent_values(rows: DataFrame, column: str, min_share: float, max_error: float) -> DataFrame:
@@ -37,7 +39,12 @@ def frequent_values(rows: DataFrame, column: str, min_share: float, max_error: f
     )
 
 
-def hot_keys(rows: DataFrame, column: str, min_share: float = 0.002, min_rows: int = 2_000) -> list:
-    """The values too frequent to leave to one task each. There are about 1 / `min_share` at most."""
+def hot_keys(rows: DataFrame, column: str, min_share: float | None = None, min_rows: int = 2_000) -> list:
+    """The values too frequent to leave to one task each. There are about 1 / `min_share` at most.
+
+    By default a value is hot if it alone would fill half of an average shuffle partition.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    min_share = min_share or max(0.5 / partitions, LEAST_HOT_SHARE)
     frequent = frequent_values(rows, column, min_share, max_error=min_share / 2)
     return [row[column] for row in frequent.where(F.col("estimate") >= min_rows).collect()]

@@ -56,17 +56,45 @@ def _swapped(text: Column, place: Column) -> Column:
     return F.when(place > 0, F.overlay(text, F.reverse(F.substring(text, place, 2)), place))
 
 
+def set_fingerprint(column: str) -> Column:
+    """Aggregate distinct values into a digest of the set, without collecting or ordering them."""
+    sums = (F.sum(F.xxhash64(F.lit(seed), column).cast("decimal(38,0)")) for seed in range(2))
+    return F.concat_ws(":", F.count("*"), *sums)
+
+
 def similar_sets(memberships: DataFrame, min_shared: int, min_similarity: float) -> DataFrame:
     """All pairs of sets with `min_shared` common elements and a Jaccard index of `min_similarity`.
 
     `memberships` has the columns `set` and `element`. The result has `first`, `second`, `shared`
-    and `similarity`, and misses no pair.
+    and `similarity`, and misses no pair. Equal sets are compared as one, and only paired up at the end.
+    """
+    memberships = materialize(memberships.distinct())
+    described = memberships.groupBy("set").agg(set_fingerprint("element").alias("content"), F.count("*").alias("size"))
+    sets = materialize(described.where(F.col("size") >= min_shared))
+    examples = sets.groupBy("content", "size").agg(F.min("set").alias("set"), F.count("*").alias("copies"))
+    distinct = lookup(memberships, examples, "set").select(F.col("content").alias("set"), "element", "size")
+
+    equal = examples.where("copies > 1").select("content", "content", "size", F.lit(1.0))
+    small, large = (sets.select("content", "set").toDF(side, f"{side}_set") for side in ("small", "large"))
+    ends = ("small_set", "large_set")
+    return (
+        _similar_distinct_sets(distinct, min_shared, min_similarity)
+        .union(equal)
+        .transform(lookup, small, "small")
+        .transform(lookup, large, "large")
+        .where("small != large OR small_set < large_set")
+        .select(F.least(*ends).alias("first"), F.greatest(*ends).alias("second"), "shared", "similarity")
+    )
+
+
+def _similar_distinct_sets(memberships: DataFrame, min_shared: int, min_similarity: float) -> DataFrame:
+    """The similar pairs of a `small` and a `large` set.
 
     This is prefix filtering (Xiao, Wang, Lin and Yu, 2008). With each set's elements ordered from
     rare to common, two sets that must share n elements first meet while both have n left. So
     candidates come from rare elements, and an element that most sets hold brings none.
     """
-    ranked = materialize(_rank_elements(materialize(memberships.distinct()), min_shared))
+    ranked = materialize(_rank_elements(memberships))
     candidates = _candidates(ranked, min_shared, min_similarity)
     similarity = F.col("shared") / (F.col("small_size") + F.col("large_size") - F.col("shared"))
     return (
@@ -75,22 +103,16 @@ def similar_sets(memberships: DataFrame, min_shared: int, min_similarity: float)
         .groupBy("small", "large", "small_size", "large_size")
         .agg(F.count("*").alias("shared"))
         .where((F.col("shared") >= min_shared) & (similarity >= min_similarity))
-        .select(
-            F.least("small", "large").alias("first"),
-            F.greatest("small", "large").alias("second"),
-            "shared",
-            similarity.alias("similarity"),
-        )
+        .select("small", "large", "shared", similarity.alias("similarity"))
     )
 
 
-def _rank_elements(memberships: DataFrame, min_shared: int) -> DataFrame:
+def _rank_elements(memberships: DataFrame) -> DataFrame:
     """Each shareable element with its `holders`, its set's `size` and how many elements are `left`."""
-    sizes = memberships.groupBy("set").agg(F.count("*").alias("size")).where(F.col("size") >= min_shared)
     holders = memberships.groupBy("element").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
     rarity = F.struct("holders", F.pmod(F.xxhash64("element"), F.lit(RANK_SLICES)))
     common_first = SlicedTimeline(["set"], [F.desc("rarity"), "element"], F.col("rarity"))
-    shareable = lookup(lookup(memberships, holders, "element"), sizes, "set").withColumn("rarity", rarity)
+    shareable = lookup(memberships, holders, "element").withColumn("rarity", rarity)
     return common_first.with_running_total(shareable, "left", F.lit(1)).drop("rarity")
 
 

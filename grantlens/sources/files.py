@@ -11,6 +11,7 @@ from grantlens.errors import InputError
 from grantlens.scale.execution import spread
 from grantlens.session import configure
 from grantlens.sources.schemas import ATTRIBUTES, CRAWL_RECORDS, REVIEWS, SCHEMAS
+from grantlens.storage.filesystem import outer_file_columns
 
 FILE_FORMATS = ("parquet", "json")
 
@@ -26,8 +27,8 @@ def table_path(folder: str, table: str, file_format: str = "parquet") -> str:
 def read_table(spark: SparkSession, path: str, table: str, file_format: str = "parquet") -> DataFrame:
     """Read `table` from `path`.
 
-    A missing table fails at once. A malformed JSON line, or one without a required column,
-    fails the job that reads it.
+    A missing table or Parquet column fails at once. A malformed JSON line, or one without a required
+    column, fails the job that reads it.
     """
     if file_format not in FILE_FORMATS:
         raise ValueError(f"Unknown file format {file_format!r}; expected one of {FILE_FORMATS}")
@@ -35,15 +36,17 @@ def read_table(spark: SparkSession, path: str, table: str, file_format: str = "p
     rows = _load(configure(spark).read.format(file_format).schema(schema).option("mode", "FAILFAST"), path, table)
     if file_format == "json":
         rows = rows.select(*(field.name if field.nullable else _required(table, field) for field in schema))
+    else:
+        _require_parquet_columns(rows, table)
     return spread(rows, PARSE_HEAVY_TABLES[table]) if table in PARSE_HEAVY_TABLES else rows
 
 
-def check_parquet_columns(spark: SparkSession, path: str, table: str) -> None:
-    """Fail if the files lack a declared column, which Spark would silently fill with nulls."""
-    stored = {name.lower() for name in _load(spark.read.format("parquet"), path, table).columns}
-    missing = [name for name in SCHEMAS[table].names if name not in stored]
-    if missing:
-        raise InputError(f"Table {table} at {path} lacks the required column {', '.join(missing)}")
+def _require_parquet_columns(rows: DataFrame, table: str) -> None:
+    """Fail if the first or the last file lacks a declared column, which Spark would silently fill with nulls."""
+    for file, stored in outer_file_columns(rows).items():
+        missing = [name for name in SCHEMAS[table].names if name not in stored]
+        if missing:
+            raise InputError(f"Table {table} at {file} lacks the required column {', '.join(missing)}")
 
 
 def read_crawl(spark: SparkSession, data_dir: str) -> DataFrame:

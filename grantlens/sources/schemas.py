@@ -13,6 +13,7 @@ IMPORT_JOBS = "import_job"
 PROVIDERS = "provider_account"
 CRAWL_RECORDS = "crawl_record"
 REVIEWS = "finding_review"
+DEPLOYED_POLICIES = "deployed_policy"
 
 SHARE_TABLES = tuple(kind.table for kind in SHARE_KINDS)
 ESTATE_TABLES = (RESOURCES, ATTRIBUTES, MEMBERS, *SHARE_TABLES)
@@ -58,4 +59,8 @@ SCHEMAS: dict[str, StructType] = {
     .add("uri", StringType(), nullable=False)
     .add("reviewed_at", TimestampType(), nullable=False)
     .add("verdict", StringType()),
+    DEPLOYED_POLICIES: StructType()
+    .add("id", LongType(), nullable=False)
+    .add("resource_id", LongType(), nullable=False)
+    .add("policy", StringType()),
 }

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from functools import cache, partial
+from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grantlens.scale.execution import concurrently
 from grantlens.session import configure
-from grantlens.sources.files import check_parquet_columns, read_table, table_path
+from grantlens.sources.files import read_table, table_path
 from grantlens.sources.schemas import ATTRIBUTES, IMPORT_JOBS, MEMBERS, PROVIDERS, RESOURCES
 from grantlens.storage.store import Store
 
@@ -42,16 +41,9 @@ class Snapshot:
         return self.table(PROVIDERS)
 
 
-def read_snapshot(
-    spark: SparkSession, folder: str, file_format: str = "parquet", check: Sequence[str] = ()
-) -> Snapshot:
-    """Open a folder of `TABLE.parquet` or `TABLE.json` files, or one that an import has published.
-
-    The Parquet tables named in `check` are first inspected for missing columns.
-    """
+def read_snapshot(spark: SparkSession, folder: str, file_format: str = "parquet") -> Snapshot:
+    """Open a folder of `TABLE.parquet` or `TABLE.json` files, or one that an import has published."""
     published = Store(spark, folder)
     if published.has(RESOURCES):
         return Snapshot(spark, published.read)
-    if file_format == "parquet":
-        concurrently(spark, *(partial(check_parquet_columns, spark, table_path(folder, name), name) for name in check))
     return Snapshot(spark, lambda name: read_table(spark, table_path(folder, name, file_format), name, file_format))

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -11,12 +13,17 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
+        self._spark = spark
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._new_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _at(self, name: str) -> JavaObject:
         return self._new_path(f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The folder's address with its scheme, which means the same on every machine."""
+        return self._files.makeQualified(self._new_path(self.path)).toUri().toASCIIString()
+
     def exists(self, name: str) -> bool:
         return self._files.exists(self._at(name))
 
@@ -40,7 +47,39 @@ class Folder:
         finally:
             stream.close()
 
+    def replace_text(self, name: str, text: str) -> None:
+        """Write a file so that readers see either all of its old text or all of the new."""
+        draft = f"_draft-{uuid.uuid4().hex}"
+        self.write_text(draft, text)
+        if self._files.getUri().getScheme() == "file" and self._files.rename(self._at(draft), self._at(name)):
+            return
+        hadoop = self._spark._jvm.org.apache.hadoop.fs
+        options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(self._files.getUri(), self._files.getConf())
+        context.rename(self._at(draft), self._at(name), options)
+
     def rename(self, name: str, new_name: str) -> None:
         """Give a file a name that is not taken yet."""
         if self.exists(new_name) or not self._files.rename(self._at(name), self._at(new_name)):
             raise FileExistsError(f"{self.path}/{name} cannot be renamed to {new_name}")
+
+
+def outer_file_columns(scan: DataFrame) -> dict[str, set[str]]:
+    """The lower-case column names in the first and the last file, by name, of a Parquet scan.
+
+    Reading two footers takes a fraction of the job that inferring the schema would start.
+    """
+    jvm, settings = scan.sparkSession._jvm, scan.sparkSession._jsc.hadoopConfiguration()
+    # As one text, because fetching an array takes a call to the JVM for each element.
+    files, columns = jvm.org.apache.hadoop.util.StringUtils.join("\r\n", scan._jdf.inputFiles()).splitlines(), {}
+    for file in {min(files), max(files)} if files else ():
+        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
+        parquet = jvm.org.apache.parquet.hadoop
+        reader = parquet.ParquetFileReader.open(parquet.util.HadoopInputFile.fromPath(path, settings))
+        try:
+            schema = reader.getFileMetaData().getSchema()
+        finally:
+            reader.close()
+        columns[file] = {schema.getFieldName(place).lower() for place in range(schema.getFieldCount())}
+    return columns

@@ -53,7 +53,12 @@ class Store:
             self.publish()
 
     def has(self, name: str) -> bool:
-        return name in self._parts
+        return bool(self._parts.get(name))
+
+    def withdraw(self, name: str) -> None:
+        """Make `name` no part of the current state. Its folders count as superseded."""
+        if self.has(name):
+            self._parts[name] = []
 
     def parts(self, name: str) -> list[str]:
         """The subfolders that make up `name`, oldest first, relative to the root."""

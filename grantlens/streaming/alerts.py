@@ -30,7 +30,7 @@ from grantlens.streaming.tables import FoldedTable, RevisedTable, daily_log
 IDENTITY = ("record_id", "uri", "account_id", "observed_at")
 READING = (*IDENTITY, "access", "outsiders")
 
-NEWEST = FoldedTable("newest_readings", lambda rows: newest_per(rows, "uri"))
+NEWEST = FoldedTable("newest_readings", lambda rows: newest_per(rows, "uri"), found_by=["uri"])
 SUPERSEDED = daily_log("superseded_readings", "superseded")
 ALERTS = RevisedTable("alerts", key=["record_id"])
 

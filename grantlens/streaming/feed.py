@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from grantlens.errors import AuditError
 from grantlens.scale.execution import spread
-from grantlens.sources.files import table_path
+from grantlens.sources.files import read_table, table_path
 from grantlens.sources.schemas import CRAWL_RECORDS, SCHEMAS
+from grantlens.storage.filesystem import Folder
 from grantlens.storage.store import Store, open_output
 
 PROGRESS = "_progress"
@@ -40,7 +41,8 @@ def read_feed_stream(spark: SparkSession, path: str, files_per_batch: int) -> Da
     folder, name = path.rsplit("/", 1)
     literal_folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", folder)
     reader = spark.readStream.schema(SCHEMAS[CRAWL_RECORDS]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(f"{literal_folder}/{{{name}}}")
+    # By default Spark ignores a new file whose time stamp is a week older than that of the newest.
+    return reader.option("maxFileAge", "36500d").parquet(f"{literal_folder}/{{{name}}}")
 
 
 def follow_feed(
@@ -57,23 +59,29 @@ def follow_feed(
     after a stop; if that batch was published already, it is skipped. Progress is kept per `job`,
     so jobs that take turns in one folder each see the whole feed.
     """
-    output = open_output(spark, output_dir, job)
+    output, feed_path = open_output(spark, output_dir, job), table_path(data_dir, CRAWL_RECORDS)
     folder, last_batch, progress = output.root.path, f"{job} batch", f"{PROGRESS}/{job}"
     if last_batch in output.notes and not output.root.exists(progress):
         # Spark would number its batches from 0 again, and new records would pass for published ones.
         raise AuditError(f"{folder}/{progress} has been lost; start {job} again in a new folder")
 
+    def require_columns() -> None:
+        if Folder(spark, feed_path).exists("."):
+            read_table(spark, feed_path, CRAWL_RECORDS)
+
     def apply_once(batch: DataFrame, number: int) -> None:
         store = Store(spark, folder)
         if number <= store.notes.get(last_batch, -1):
             logger.info("Batch %d of %s was published before the stop and is skipped", number, job)
             return
+        require_columns()
         with store:
             apply(spread(batch, "record_id"), store)
             store.notes[last_batch] = number
 
+    require_columns()
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    records = read_feed_stream(spark, table_path(data_dir, CRAWL_RECORDS), pace.files_per_batch)
+    records = read_feed_stream(spark, feed_path, pace.files_per_batch)
     writer = records.writeStream.foreachBatch(apply_once).option("checkpointLocation", f"{folder}/{progress}")
     query = writer.trigger(**trigger).start()
     try:

@@ -24,10 +24,10 @@ def _first_sightings(sightings: DataFrame) -> DataFrame:
     return earliest_per(sightings, *PAIR, "uri")
 
 
-PAIR_SIGHTINGS = FoldedTable("pair_sightings", _first_sightings)
-NEW_PAIRS = RevisedTable("new_pairs", key=PAIR)
-GRANT_SIGHTINGS = FoldedTable("grant_sightings", _first_sightings)
-BURSTS = RevisedTable("bursts", key=["window_start", *PAIR])
+PAIR_SIGHTINGS = FoldedTable("pair_sightings", _first_sightings, found_by=PAIR)
+NEW_PAIRS = RevisedTable("new_pairs", key=PAIR, found_by=PAIR)
+GRANT_SIGHTINGS = FoldedTable("grant_sightings", _first_sightings, found_by=PAIR)
+BURSTS = RevisedTable("bursts", key=["window_start", *PAIR], found_by=PAIR)
 
 
 def _known_grants(snapshot: Snapshot, *key: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantlens.functions.times import utc_date
@@ -17,6 +17,10 @@ FAN_IN = 8
 # Merging never shrinks a log, so its rows are rewritten no more than this many times.
 LOG_MERGES = 2
 
+BUCKET, KEY_BUCKETS = "key_bucket", 1 << 16
+# A batch that touches more buckets would skip hardly a page, so its scan gets no filter.
+MOST_SOUGHT_BUCKETS = 1 << 10
+
 
 @dataclass(frozen=True)
 class FoldedTable:
@@ -24,19 +28,23 @@ class FoldedTable:
 
     `fold` has to keep the columns and to give the same result however its input is grouped
     beforehand, as minima, maxima and sums do. A part that has been through `max_merges` is left alone.
+
+    Rows are stored in order of a hash bucket of the columns `found_by`. Looking up a few of their values
+    then reads only the Parquet pages that hold those buckets.
     """
 
     name: str
     fold: Callable[[DataFrame], DataFrame]
     partition_by: Sequence[str] = ()
     max_merges: int = 20
+    found_by: Sequence[str] = ()
 
     def read(self, store: Store, groups: DataFrame | None = None) -> DataFrame:
         """The table's content, or only the part of it that matches a row of `groups`."""
         rows = store.read(self.name)
         if groups is not None:
-            rows = lookup(rows, groups.distinct(), groups.columns, "semi")
-        return self.fold(rows) if len(store.parts(self.name)) > 1 else rows
+            rows = lookup(self._in_buckets_of(groups, rows), groups.distinct(), groups.columns, "semi")
+        return self.fold(rows.drop(BUCKET)) if len(store.parts(self.name)) > 1 else rows.drop(BUCKET)
 
     def add(self, store: Store, rows: DataFrame) -> None:
         self.add_folded(store, self.fold(rows))
@@ -44,12 +52,12 @@ class FoldedTable:
     def add_folded(self, store: Store, rows: DataFrame) -> None:
         """Add `rows` that `fold` would leave as they are, which spares a shuffle."""
         self._compact(store)
-        store.append(self.name, rows, self.partition_by)
+        store.append(self.name, self._bucketed(rows), self.partition_by)
 
     def add_and_reread(self, store: Store, rows: DataFrame, group: Sequence[str]) -> tuple[DataFrame, DataFrame]:
         """Add `rows`. Return the values of `group` among them, and all that the table now holds for those."""
         self.add(store, rows)
-        added = store.read(self.name, skip=-1)
+        added = store.read(self.name, skip=-1).drop(BUCKET)
         touched = added.select(*group)
         return touched, self.read(store, touched) if len(store.parts(self.name)) > 1 else added
 
@@ -60,7 +68,23 @@ class FoldedTable:
         store.notes[counter] = additions + 1
         if additions and additions % FAN_IN == 0:
             keep = _part_count(additions, self.max_merges) - 1
-            store.replace(self.name, self.fold(store.read(self.name, skip=keep)), self.partition_by, keep)
+            merged = self.fold(store.read(self.name, skip=keep).drop(BUCKET))
+            store.replace(self.name, self._bucketed(merged), self.partition_by, keep)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.found_by), F.lit(KEY_BUCKETS))
+
+    def _bucketed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(BUCKET, self._bucket()).orderBy(BUCKET) if self.found_by else rows
+
+    def _in_buckets_of(self, groups: DataFrame, rows: DataFrame) -> DataFrame:
+        """Rows that were stored without a bucket may belong to any."""
+        if BUCKET not in rows.columns:
+            return rows
+        sought = groups.select(self._bucket()).distinct().limit(MOST_SOUGHT_BUCKETS + 1).collect()
+        if len(sought) > MOST_SOUGHT_BUCKETS:
+            return rows
+        return rows.where(F.col(BUCKET).isin([bucket for (bucket,) in sought]) | F.col(BUCKET).isNull())
 
 
 def _part_count(additions: int, merges: int) -> int:
@@ -72,9 +96,9 @@ def _part_count(additions: int, merges: int) -> int:
 class RevisedTable:
     """A table of results that late records can change or withdraw. `key` identifies a row."""
 
-    def __init__(self, name: str, key: Sequence[str]) -> None:
+    def __init__(self, name: str, key: Sequence[str], found_by: Sequence[str] = ()) -> None:
         self._key = key
-        self._revisions = FoldedTable(name, self._latest)
+        self._revisions = FoldedTable(name, self._latest, found_by=found_by)
 
     def _latest(self, revisions: DataFrame) -> DataFrame:
         latest = F.max_by(F.struct(*revisions.columns), F.struct("revision", "stands"))

@@ -32,3 +32,10 @@ def physical_plan(rows: DataFrame) -> str:
 def estimated_size(rows: DataFrame) -> int:
     """The size in bytes that the optimizer assumes for `rows`."""
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def scanned_rows(rows: DataFrame) -> int:
+    """How many rows the file scans behind the collected `rows` gave. Adaptive execution has to be off."""
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(place) for place in range(leaves.size()))
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans if "parquet" in scan.nodeName())

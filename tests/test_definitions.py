@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime, timezone
+from functools import partial
 
 import pytest
 
 from grantlens.definitions import definitions, standalone_sql
 from grantlens.jobs import all_jobs
+from grantlens.plans.audit import report_metadata
 from grantlens.plans.quality import snapshot_profile
 from tests.comparison import assert_same_rows, connect
 
@@ -23,10 +26,11 @@ def expected(request):
 def results(request, spark, expected):
     """The selected jobs' results. They run side by side, because small jobs mostly wait for planning."""
     selected = {item.callspec.params["job"] for item in request.session.items if "results" in item.fixturenames}
+    dated = {"report_metadata": partial(report_metadata, generated=datetime(2024, 5, 6, tzinfo=timezone.utc))}
     with ThreadPoolExecutor(max_workers=4) as pool:
         return {
             name: pool.submit(lambda job: job(spark, expected.data_dir).toArrow(), job)
-            for name, job in all_jobs().items()
+            for name, job in (all_jobs() | dated).items()
             if name in selected
         }
 

@@ -50,11 +50,6 @@ POLICY_CASES = {
     ),
     "all but one action": ([allow("900", NotAction=PUT)], {("900", "*"): "conditional"}),
     "another resource": ([reads("900", Resource="elsewhere")], {}),
-    "contents": ([reads("900", Resource="contents/a/*")], {("900", GET): "allowed"}),
-    "some contents denied": (
-        [reads("900"), deny("*", Action="*", Resource="some contents denied/secret/*")],
-        {("900", GET): "conditional"},
-    ),
     "exempt": ([reads("900"), deny("*", Action="*", NotResource="exempt*")], {("900", GET): "allowed"}),
     "organization only": (
         [reads("*", Condition={"StringEquals": {"aws:PrincipalOrgID": "o-1"}})],
@@ -65,13 +60,21 @@ POLICY_CASES = {
         {("200", GET): "allowed", ("900", GET): "denied"},
     ),
     "two keys must both hold": (
-        [reads("*", Condition={"StringEquals": {"aws:SourceAccount": ["1", "2"], "aws:SourceOwner": ["2", "3"]}})],
+        [reads("*", Condition={"StringEquals": {"aws:PrincipalAccount": ["1", "2"], "kms:CallerAccount": "2"}})],
         {("2", GET): "allowed"},
     ),
     "some roles of an account": (
         [reads("*", Condition={"ArnLike": {"aws:PrincipalArn": role_arn("ci-*", "900")}})],
         {("900", GET): "conditional"},
     ),
+    "a direct caller has no source account": (
+        [reads("*", Condition={"StringEqualsIfExists": {"aws:SourceAccount": "100"}})],
+        everyone("conditional"),
+    ),
+    "account pattern": (
+        [reads("900", "800", Condition={"StringLike": {"aws:PrincipalAccount": "9*"}})],
+        {("900", GET): "allowed"},
+    ),
     "unknown key": ([reads("*", Condition={"Bool": {"aws:SecureTransport": True}})], everyone("conditional")),
     "inside the network": ([reads("*", Condition={"IpAddress": {"aws:SourceIp": "10.0.0.0/8"}})], everyone("allowed")),
     "outside the network": ([reads("*", Condition={"IpAddress": {"aws:SourceIp": "10.0.0.0/16"}})], {}),
@@ -155,7 +158,7 @@ def decisions(spark, tmp_path_factory):
         estate.resource(name, policy(*statements))
     by_resource = defaultdict(dict)
     for row in full_policy_evaluation(spark, estate.write(tmp_path_factory.mktemp("cases")), "o-1", CONTEXT).collect():
-        by_resource[row.arn][row.account_id, row.action] = row.decision
+        assert by_resource[row.arn].setdefault((row.account_id, row.action), row.decision) == row.decision
     return by_resource
 
 
@@ -170,6 +173,21 @@ def test_every_request_is_decided_as_by_brute_force(decisions):
         assert decisions[name].get((account, action), unnamed) == decide(RANDOM_POLICIES[name], account, action)
 
 
+def test_a_bucket_and_its_contents_are_decided_apart_and_the_imported_organization_counts(spark, tmp_path):
+    estate = Estate()
+    estate.resource("a", policy(reads("900", Resource="a/*"), deny("*", Action="s3:*", Resource="a")))
+    estate.resource("b", policy(reads("900", Resource="b"), deny("*", Action="s3:*", Resource="b/*")))
+    estate.resource("c", policy(reads("900", Resource="c/open/*"), deny("*", Action="*", Resource="c/secret/*")))
+    estate.resource("d", policy(reads("*", Resource="d", Condition={"StringEquals": {"aws:PrincipalOrgID": "o-1"}})))
+    rows = full_policy_evaluation(spark, estate.write(tmp_path)).select("arn", "target", "account_id", "decision")
+    assert sorted(rows.collect()) == [
+        ("a", "contents", "900", "allowed"),
+        ("b", "resource", "900", "allowed"),
+        ("c", "contents", "900", "conditional"),
+        ("d", "resource", "(members)", "allowed"),
+    ]
+
+
 def test_condition_operators(spark):
     schema = "name string, actual array<string>, expected array<string>, holds boolean"
     cases = spark.createDataFrame(OPERATOR_CASES, schema)
@@ -179,6 +197,6 @@ def test_condition_operators(spark):
 
 def test_odd_policies_get_one_decision_per_account_and_action(spark, awkward):
     rows = full_policy_evaluation(spark, awkward.data_dir, "o-1", {"sts:ExternalId": ["900"]}).collect()
-    assert len({(row.resource_id, row.account_id, row.action) for row in rows}) == len(rows)
+    assert len({(row.resource_id, row.target, row.account_id, row.action) for row in rows}) == len(rows)
     assert {row.decision for row in rows} >= {"allowed", "denied", "conditional"}
     assert min(min(row[-4:]) for row in rows) == 0

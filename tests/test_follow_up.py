@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from grantlens.model import Access
 from grantlens.plans.history import crawl_lockouts
-from grantlens.plans.reviews import fix_follow_up
+from grantlens.plans.reviews import fix_follow_up, stale_acceptances
 from grantlens.sources.schemas import CRAWL_RECORDS
 from tests.estate import Estate, allow, at, policy
 
@@ -32,6 +32,31 @@ def test_a_lockout_counts_the_failures_since_the_last_reading_once_each(spark, t
         for day, outcome in enumerate(attempts):
             record = estate.record(uri, at(days=day), PUBLIC, outcome)
             estate.rows[CRAWL_RECORDS].append(record)
+    estate.record("garbled", at(days=0), PRIVATE)
+    # A deliberately cut-off policy, made up for the test.
+    estate.record("garbled", at(days=1), PUBLIC[:-3])
+    estate.record("unsupported", at(days=1), None, "denied", kind=("s3", "Other"))
 
     lockouts = crawl_lockouts(spark, estate.write(tmp_path)).select("uri", "last_access", "failed_reads")
-    assert sorted(lockouts.collect()) == [("locked", Access.PUBLIC, 2), ("unseen", None, 1)]
+    expected = [("garbled", Access.PRIVATE, 1), ("locked", Access.PUBLIC, 2), ("unseen", None, 1)]
+    assert sorted(lockouts.collect()) == expected
+
+
+def test_an_acceptance_covers_what_the_resource_granted_when_it_was_reviewed(spark, tmp_path):
+    estate = Estate()
+    # The grantees in the snapshot, in a record before the review if there is one, and in one after it.
+    histories = {
+        "unchanged since the crawl": (["100"], ["900"], ["900"]),
+        "widened": (["100"], ["900"], ["900", "901", "200", "*"]),
+        "back again": (["900"], [], ["900"]),
+        "never crawled before": (["900"], None, ["900", "902"]),
+    }
+    for uri, (imported, reviewed, latest) in histories.items():
+        estate.resource(uri, policy(allow(*imported)))
+        if reviewed is not None:
+            estate.record(uri, at(days=1), policy(allow(*reviewed)))
+        estate.review(uri, at(days=2), "intended")
+        estate.record(uri, at(days=3), policy(allow(*latest)))
+
+    stale = stale_acceptances(spark, estate.write(tmp_path)).select("arn", "added_accounts")
+    assert dict(stale.collect()) == {"widened": "*, 901", "back again": "900", "never crawled before": "902"}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 
 import pytest
 
@@ -17,7 +18,7 @@ from grantlens.sources.schemas import ATTRIBUTES, CRAWL_RECORDS, IMPORT_JOBS, RE
 from grantlens.sources.snapshot import read_snapshot
 from grantlens.storage.store import Store
 from tests.comparison import assert_same_rows
-from tests.estate import Estate, allow, at, policy, root
+from tests.estate import Estate, allow, at, policy, root, write_table
 
 
 def test_what_becomes_of_resources_and_their_attributes(spark, tmp_path):
@@ -120,17 +121,21 @@ def test_validation_stores_every_record_once(spark, tmp_path, awkward):
 def test_the_register_does_not_depend_on_how_loads_are_cut_or_repeated(spark, tmp_path, awkward):
     feed, members = read_crawl(spark, awkward.data_dir), read_snapshot(spark, awkward.data_dir).members
     for remainder in (1, 0, 1):
-        upsert_load(Store(spark, str(tmp_path)), feed.where(f"record_id % 2 = {remainder}"), members)
-    assert_same_rows(Store(spark, str(tmp_path)).read(REGISTER), awkward["findings_upsert"])
+        with Store(spark, str(tmp_path)) as store:
+            upsert_load(store, feed.where(f"record_id % 2 = {remainder}"), members)
+    assert_same_rows(REGISTER.read(Store(spark, str(tmp_path))), awkward["findings_upsert"])
 
 
-def test_the_register_goes_on_without_rereading_earlier_months(spark, tmp_path):
-    estate, out = Estate(), str(tmp_path / "out")
+def test_the_register_takes_in_a_late_file_of_an_earlier_month_and_rereads_none(spark, tmp_path):
+    estate, out, feed = Estate(), str(tmp_path / "out"), tmp_path / "data" / f"{CRAWL_RECORDS}.parquet"
     estate.record("a", at(days=1), policy(allow("*")))
     estate.record("b", at(days=35), policy(allow("*")))
-    findings_upsert(spark, estate.write(tmp_path / "data"), out)
-    estate.record("in a month that is done", at(days=2), None)
-    estate.record("a", at(days=36), None, outcome="deleted")
-
-    register = findings_upsert(spark, estate.write(tmp_path / "data"), out)
-    assert dict(register.select("uri", "finding_state").collect()) == {"a": "resolved", "b": "open"}
+    data = estate.write(tmp_path / "data")
+    findings_upsert(spark, data, out)
+    late = [estate.record("from March", at(days=2), None), estate.record("a", at(days=36), None, outcome="deleted")]
+    write_table(CRAWL_RECORDS, late, feed / "late.parquet")
+    os.utime(feed / "late.parquet", (at(days=2).timestamp(),) * 2)
+
+    states = findings_upsert(spark, data, out).select("uri", "finding_state")
+    assert dict(states.collect()) == {"a": "resolved", "b": "open", "from March": "clean"}
+    assert sorted(row.uri for row in Store(spark, out).read(REGISTER.name, skip=2).collect()) == ["a", "from March"]

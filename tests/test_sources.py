@@ -8,13 +8,15 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from grantlens.errors import InputError
+from grantlens.jobs import all_jobs
 from grantlens.plans.audit import database_report, exposure_report
 from grantlens.plans.importing import resource_scope
 from grantlens.sinks.export import export_to_database, export_to_files
 from grantlens.sources.database import Database, read_database_snapshot
-from grantlens.sources.schemas import MEMBERS, RESOURCES, SNAPSHOT_TABLES
+from grantlens.sources.schemas import ATTRIBUTES, CRAWL_RECORDS, MEMBERS, RESOURCES, SNAPSHOT_TABLES
 from grantlens.sources.snapshot import Snapshot, read_snapshot
 from tests.comparison import assert_same_rows
 from tests.estate import Estate
@@ -52,6 +54,13 @@ def test_database_ranges_cover_all_64_bit_ids(spark, tmp_path, database):
     assert sorted(row.id for row in read_database_snapshot(spark, database).resources.collect()) == ids
 
 
+def test_text_keys_of_equal_length_are_spread_over_all_connections(spark, tmp_path, database):
+    estate = Estate(members=tuple(f"{number:012d}" for number in range(300)))
+    export_to_database(read_snapshot(spark, estate.write(tmp_path)), database, upper_case_columns=True)
+    sizes = dict(read_database_snapshot(spark, database).members.groupBy(F.spark_partition_id()).count().collect())
+    assert sum(sizes.values()) == 300 and max(sizes.values()) < 130
+
+
 def test_a_database_may_lack_only_the_columns_that_the_audit_does_not_read(spark, tmp_path, database):
     estate = Estate()
     estate.resource("a")
@@ -75,7 +84,7 @@ def test_database_errors_name_the_table_and_not_the_password(spark, database):
 
 
 def test_missing_table(spark, tmp_path):
-    with pytest.raises(InputError, match="Table aws_resource cannot be read"):
+    with pytest.raises(InputError, match="Table import_job cannot be read"):
         exposure_report(spark, str(tmp_path))
 
 
@@ -86,6 +95,23 @@ def test_missing_parquet_column(spark, tmp_path):
         exposure_report(spark, data)
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "column"),
+    [
+        ("policy_exposure", ATTRIBUTES, "attr_value"),
+        ("csv_report", ATTRIBUTES, "attr_value"),
+        ("crawl_validation", CRAWL_RECORDS, "payload"),
+        ("crawl_exposure", CRAWL_RECORDS, "payload"),
+        ("stream_current_exposure", CRAWL_RECORDS, "payload"),
+    ],
+)
+def test_a_job_fails_without_its_documents_instead_of_finding_nothing(spark, tmp_path, job, table, column):
+    file = Path(Estate().write(tmp_path / "my data"), f"{table}.parquet", "part-0.parquet")
+    pq.write_table(pq.read_table(file).drop_columns(column), file)
+    with pytest.raises(InputError, match=f"lacks the required column {column}"):
+        all_jobs()[job](spark, str(tmp_path / "my data"))
+
+
 # The second line is deliberately cut off.
 @pytest.mark.parametrize(("line", "complaint"), [('{"ID": "1"}', "required column id"), ('{"id', "MALFORMED")])
 def test_bad_json_line(spark, tmp_path, line, complaint):

@@ -22,7 +22,7 @@ from grantlens.streaming.tables import FAN_IN, FoldedTable
 from tests.awkward import awkward_estate
 from tests.comparison import assert_same_rows
 from tests.estate import Estate, allow, at, policy, write_table
-from tests.sessions import MANY_PARTITIONS, session_with
+from tests.sessions import MANY_PARTITIONS, scanned_rows, session_with
 
 STREAMS = [name for name in all_jobs() if name.startswith("stream_")]
 PUBLIC, OUTSIDER = policy(allow("*")), policy(allow("900"))
@@ -168,6 +168,16 @@ def test_compaction_keeps_the_content_and_bounds_the_parts(spark, tmp_path):
     assert len(store.parts("sums")) == 3
 
 
+def test_looking_up_one_key_reads_a_small_part_of_a_large_state(spark, tmp_path):
+    session = session_with(spark, {"spark.sql.adaptive.enabled": "false"})
+    table = FoldedTable("keys", lambda rows: rows.distinct(), found_by=["id"])
+    with Store(session, str(tmp_path)) as store:
+        table.add(store, session.range(1_000_000))
+        _, found = table.add_and_reread(store, session.range(7, 8), ["id"])
+    assert found.collect() == [(7,)]
+    assert 0 < scanned_rows(found) < 50_000
+
+
 def test_old_parts_of_a_log_are_left_alone(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("grantlens.streaming.tables.FAN_IN", 2)
     log, oldest_parts = FoldedTable("log", lambda rows: rows, max_merges=1), []
