@@ -5,8 +5,9 @@ from __future__ import annotations
 import json
 import os
 from array import array
+from codecs import charmap_decode
 from collections.abc import Iterator
-from itertools import batched
+from itertools import count
 from pathlib import Path
 
 import numpy as np
@@ -23,10 +24,17 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_BYTES = 4
 CACHED_CHUNKS = 500_000
 LONGEST_CACHED_CHUNK = 64
-CHUNKS_PER_CALL = 2_000
 
 # In UTF-8, the last byte but one of every white-space character outside ASCII is one of these.
 _WIDE_SPACE_MARKS = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
+# Libraries disagree on which of the longest characters are letters, as new ones keep being added.
+_FOUR_BYTE_START = 0xF0
+
+# Byte-level vocabularies write a visible byte as itself, and the others as the characters from 256 on.
+_spare_symbols = map(chr, count(256))
+_BYTE_SYMBOLS = "".join(
+    symbol if symbol.isprintable() and symbol != " " else next(_spare_symbols) for symbol in map(chr, range(256))
+)
 
 
 def load_encoder(path: str | None = None) -> Encoder:
@@ -46,12 +54,13 @@ class Encoder:
         self._definition = definition
         parts = json.loads(definition)
         splitter = parts.get("pre_tokenizer") or {}
+        self._added_tokens = [token["content"] for token in parts.get("added_tokens", [])]
         self._splits_words = (
             splitter.get("type") == "ByteLevel"
             and splitter.get("use_regex", True)
             and not (splitter.get("add_prefix_space") or parts.get("normalizer"))
+            and not any(token.strip().isalpha() for token in self._added_tokens)
         )
-        self._added_tokens = [token["content"] for token in parts.get("added_tokens", [])]
         self._tokenizer: Tokenizer | None = None
         self._cache: dict[bytes, bytes] = {}
 
@@ -74,6 +83,7 @@ class Encoder:
             cut[1:-1] = letter[:-1] & ~letter[1:] & (data[1:] < 0x80)
             spaces = np.flatnonzero(((data[2:] == 0x20) | (data[2:] == 0x0A)) & ~letter[1:-1]) + 2
             cut[spaces] = (data[spaces - 1] > 0x20) & ~np.isin(data[spaces - 2], _WIDE_SPACE_MARKS)
+            cut[1:-1] |= cut[:-2] & (data[:-1] == 0x0A) & letter[1:]
             for token in self._added_tokens:
                 for text in pc.indices_nonzero(pc.match_substring(texts, token)).to_pylist():
                     cut[offsets[text] : offsets[text + 1]] = False
@@ -84,22 +94,24 @@ class Encoder:
         if len(self._cache) > CACHED_CHUNKS:
             self._cache.clear()
         encoded = list(map(self._cache.get, chunks))
-        for places in batched([place for place, ids in enumerate(encoded) if ids is None], CHUNKS_PER_CALL):
-            unseen = [chunks[place].decode(errors="replace") for place in places]
-            encodings = self._load().encode_batch_fast(unseen, add_special_tokens=False)
-            for place, encoding in zip(places, encodings, strict=True):
-                encoded[place] = array("I", encoding.ids).tobytes()
-                if len(chunks[place]) <= LONGEST_CACHED_CHUNK:
-                    self._cache[chunks[place]] = encoded[place]
+        return [self._encode_unseen(chunk) if ids is None else ids for chunk, ids in zip(chunks, encoded, strict=True)]
+
+    def _encode_unseen(self, chunk: bytes) -> bytes:
+        """A plain word needs no splitting, which takes the tokenizer longer than merging does."""
+        text, tokenizer = chunk.decode(errors="replace"), self._tokenizer or self._load()
+        if self._splits_words and text.removeprefix(" ").isalpha() and max(chunk) < _FOUR_BYTE_START:
+            ids = [token.id for token in tokenizer.model.tokenize(charmap_decode(chunk, None, _BYTE_SYMBOLS)[0])]
+        else:
+            ids = tokenizer.encode(text, add_special_tokens=False).ids
+        encoded = array("I", ids).tobytes()
+        if len(chunk) <= LONGEST_CACHED_CHUNK:
+            self._cache[chunk] = encoded
         return encoded
 
     def _load(self) -> Tokenizer:
-        if self._tokenizer is None:
-            # A task has one core.
-            os.environ["TOKENIZERS_PARALLELISM"] = "false"
-            self._tokenizer = Tokenizer.from_str(self._definition)
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
+        self._tokenizer = Tokenizer.from_str(self._definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
         return self._tokenizer
 
 
