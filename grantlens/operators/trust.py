@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantlens.functions.resources import is_role
@@ -15,8 +15,16 @@ from grantlens.operators.inventory import related_grants
 from grantlens.operators.ownership import member_accounts, owned_resources, with_membership
 from grantlens.operators.sharing import account_pairs
 from grantlens.scale.execution import concurrently, materialize, materialize_all
-from grantlens.scale.graphs import breadth_first, connected_components, page_rank, strong_components
+from grantlens.scale.graphs import (
+    breadth_first,
+    connected_components,
+    many_breadth_first,
+    page_rank,
+    search_bit,
+    strong_components,
+)
 from grantlens.scale.joins import flag_matches, lookup
+from grantlens.scale.numbering import number_rows
 from grantlens.scale.similarity import set_fingerprint
 
 
@@ -120,18 +128,29 @@ def blast_radius(graph: RoleGraph) -> DataFrame:
     cohorts, stand_ins = materialize_all(
         footholds.groupBy("account_id").agg(set_fingerprint("node").alias("cohort")), _stand_ins(graph.links)
     )
+    numbers = number_rows(cohorts.select("cohort").distinct(), ["cohort"], "number")
+    cohorts = lookup(cohorts, numbers, "cohort").withColumns(search_bit(F.col("number")))
     visited = stand_ins.where(F.col("node") == F.col("stand_in"))
     starts, links = materialize_all(
-        lookup(footholds, cohorts, "account_id").select("cohort", "node").distinct(),
+        lookup(footholds, cohorts, "account_id").select("pack", "bit", "node").distinct(),
         graph.links.join(visited, F.col("dst") == F.col("node"), "semi"),
     )
 
-    beyond = breadth_first(links, starts, per=["cohort"]).where(F.col("hops") > 0)
-    levels = lookup(beyond, visited, "node").groupBy("cohort", "hops", "is_role").agg(F.sum("arns").alias("arns"))
+    beyond = many_breadth_first(links, starts).where(F.col("hops") > 0)
+    takes_part = F.col("searches").bitwiseAND(F.col("bit")) != 0
+    levels = (
+        lookup(beyond, visited, "node")
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(63))))
+        .withColumn("bit", search_bit(F.col("place"))["bit"])
+        .where(takes_part)
+        .groupBy("pack", "bit", "hops", "is_role")
+        .agg(F.sum("arns").alias("arns"))
+    )
     also_direct = (
         lookup(direct, cohorts, "account_id")
         .join(stand_ins.select("node", "stand_in"), "node")
-        .join(beyond.withColumnRenamed("node", "stand_in"), ["cohort", "stand_in"])
+        .join(beyond.withColumnRenamed("node", "stand_in"), ["pack", "stand_in"])
+        .where(takes_part)
     )
 
     columns = ("account_id", "hops", "is_role", "arns")
@@ -139,7 +158,7 @@ def blast_radius(graph: RoleGraph) -> DataFrame:
     return (
         direct.withColumns({"hops": F.lit(0), "arns": F.lit(1)})
         .select(*columns)
-        .union(lookup(cohorts, levels, "cohort").select(*columns))
+        .union(lookup(cohorts, levels, ["pack", "bit"]).select(*columns))
         .union(also_direct.withColumn("arns", F.lit(-1)).select(*columns))
         .groupBy("account_id", "hops", "is_role")
         .agg(F.sum(arns).alias("arns"))

@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import count, product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantlens.scale.execution import materialize, tabulate, union_all
@@ -27,7 +27,9 @@ SHORTCUT_DOUBLINGS = 24
 Step = Callable[[DataFrame], DataFrame]
 
 
-def _step(arcs: DataFrame, received: Sequence[Column], sends: Column | None = None, per: Sequence[str] = ()) -> Step:
+def _step(
+    arcs: DataFrame, received: Sequence[Column], sends: Column | None = None, per: Sequence[Column | str] = ()
+) -> Step:
     """One step of an algorithm: state rows move along `arcs` where `sends` holds, and each `node` aggregates them.
 
     The arcs should rest on tables from `tabulate`. Equality is null-safe for the same reason as in `lookup`.
@@ -121,17 +123,18 @@ def _label(draw: int, priority: str) -> Column:
     return F.concat_ws("/", F.lit(draw), priority)
 
 
-def breadth_first(edges: DataFrame, starts: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+def _with_loops(edges: DataFrame, starts: DataFrame) -> DataFrame:
+    """Arcs along the edges, and of length 0 over which a reached node keeps its row by sending it to itself."""
+    loops = edges.select("dst").union(starts.select("node")).distinct().select("dst", "dst", F.lit(0))
+    return edges.select("src", "dst", F.lit(1).alias("length")).union(loops)
+
+
+def breadth_first(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """Every `node` that can be reached from a `node` of `starts`, with the fewest `hops` needed.
 
-    There is a separate search for each value of the columns `per`. Any other column of `starts`
-    is carried along: a node gets the smallest value among its nearest starts.
+    Any other column of `starts` is carried along: a node gets the smallest value among its nearest starts.
     """
-    carried = [name for name in starts.columns if name not in (*per, "node")]
-    # A reached node keeps its row by sending it to itself over an arc of length 0.
-    loops = edges.select("dst").union(starts.select("node")).distinct().select("dst", "dst", F.lit(0))
-    arcs = edges.select("src", "dst", F.lit(1).alias("length")).union(loops)
-
+    carried = [name for name in starts.columns if name != "node"]
     length = F.col("length")
     hops = F.col("hops") + length
     offer = F.struct(hops, *carried) if carried else hops
@@ -141,7 +144,41 @@ def breadth_first(edges: DataFrame, starts: DataFrame, per: Sequence[str] = ())
         (~F.min(offer).eqNullSafe(F.min(F.when(length == 0, offer)))).alias("changed"),
     )
     state = starts.withColumns({"hops": F.lit(0).cast("long"), "changed": F.lit(True)})
-    return _settle(state, arcs, partial(_step, received=received, sends=F.col("changed") | (length != 1), per=per))
+    step_along = partial(_step, received=received, sends=F.col("changed") | (length != 1))
+    return _settle(state, _with_loops(edges, starts), step_along)
+
+
+def search_bit(number: Column) -> dict[str, Column]:
+    """The `pack` and the `bit` in it that stand for the search with this number."""
+    return {"pack": F.shiftright(number, 6), "bit": F.call_function("shiftleft", F.lit(1).cast("long"), number % 64)}
+
+
+def many_breadth_first(edges: DataFrame, starts: DataFrame) -> DataFrame:
+    """A separate search from the `node`s of each `search_bit` in `starts`.
+
+    A row says which `searches` of a `pack` first reach `node` after `hops`. Searches that run through
+    the same part of the graph so share their rows, up to 64 at a time (Then et al. 2014).
+    """
+    length, searches = F.col("length"), F.col("searches")
+    nearer = Window.partitionBy("pack", "node").orderBy("hops").rowsBetween(Window.unboundedPreceding, -1)
+
+    def without(others: Column) -> Column:
+        return searches.bitwiseAND(F.bitwise_not(F.coalesce(others, F.lit(0))))
+
+    def step_along(arcs: DataFrame) -> Step:
+        received = F.bit_or(searches).alias("searches"), F.bit_or(F.when(length == 0, searches)).alias("before")
+        per = "pack", (F.col("hops") + length).alias("hops")
+        spread = _step(arcs, received, F.col("changed") | (length != 1), per)
+        return lambda state: (
+            spread(state)
+            .withColumn("searches", without(F.bit_or(searches).over(nearer)))
+            .where(searches != 0)
+            .select("pack", "node", "hops", searches, (without(F.col("before")) != 0).alias("changed"))
+        )
+
+    state = starts.groupBy("pack", "node").agg(F.bit_or("bit").alias("searches"))
+    state = state.withColumns({"hops": F.lit(0).cast("long"), "changed": F.lit(True)})
+    return _settle(state, _with_loops(edges, starts), step_along)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

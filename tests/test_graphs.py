@@ -116,7 +116,22 @@ def test_a_hub_does_not_pair_its_accounts_with_its_resources(spark, tmp_path, ch
 
     radii = {row.account_id: row[1:] for row in external_blast_radius(spark, estate.write(tmp_path)).collect()}
     assert radii == {account: (2 if account == "900" else 1, 202, 2, 2) for account in outsiders}
-    assert checkpointed_states[-1].count() == 3 * len(outsiders)
+    assert checkpointed_states[-1].count() == len(outsiders) + 2
+
+
+def test_many_cohorts_cross_one_web_of_roles_together(spark, tmp_path, checkpointed_states):
+    estate, role = Estate(), ("iam", "Role")
+    web = [(f"w{number}", f"w{(number * 7 + step) % 60}") for number in range(60) for step in range(1, 6)]
+    outsiders = [str(number) for number in range(1000, 1150)]
+    links = web + [(account, f"w{int(account) % 60}") for account in outsiders]
+    for name in {node for link in links for node in link}:
+        trusted = [role_arn(src) for src, dst in links if dst == name] or [name]
+        estate.resource(role_arn(name), policy(allow(*trusted)), kind=role)
+
+    radii = {row.account_id: row[1:] for row in external_blast_radius(spark, estate.write(tmp_path)).collect()}
+    reach = {account: distances(account, links) for account in outsiders}
+    assert radii == {account: (1, len(hops), len(hops), max(hops.values())) for account, hops in reach.items()}
+    assert max(state.count() for state in checkpointed_states) < len(outsiders) * 60 / 10
 
 
 @pytest.mark.parametrize("links", [EDGES, [("a", "b"), ("b", "a"), ("b", ""), ("", "a")]])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from grantlens.model import Access
 from grantlens.plans.history import daily_exposure_trend, time_to_remediate
+from grantlens.plans.importing import exposure_drift
 from grantlens.plans.quality import import_coverage
 from grantlens.plans.sharing import unlisted_members
 from grantlens.plans.stages import severity_order
@@ -64,3 +65,27 @@ def test_findings_come_by_severity_and_then_in_byte_order(spark, tmp_path):
         estate.resource(uri, policy(allow(account)))
     rows = severity_order(spark, estate.write(tmp_path)).select("ordinal", "arn").collect()
     assert rows == list(enumerate("dZcéba", start=1))
+
+
+def test_an_import_is_previewed_change_by_change(spark, tmp_path):
+    estate = Estate()
+    changes = {
+        "new": ([], ["200"]),
+        "resolved": (["900"], []),
+        "escalated": (["900"], ["*", "900"]),
+        "reduced": (["*"], ["901"]),
+        "regranted": (["900", "901"], ["901", "902"]),
+        "only members differ": (["900", "200"], ["201", "900"]),
+    }
+    for uri, (before, after) in changes.items():
+        estate.resource(uri, policy(allow(*before)))
+        estate.record(uri, at(days=1), policy(allow(*after)))
+    rows = exposure_drift(spark, estate.write(tmp_path)).collect()
+    assert all(row.arn == row.change_type for row in rows)
+    assert {row.arn: (row.added_accounts, row.removed_accounts) for row in rows} == {
+        "new": ("", ""),
+        "resolved": ("", "900"),
+        "escalated": ("", ""),
+        "reduced": ("901", ""),
+        "regranted": ("902", "900"),
+    }
