@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import numpy as np
 
+SWEEPS_BEFORE_MERGING = 2
 MAX_SWEEPS = 12
 
 
@@ -21,22 +22,48 @@ def exchange_classes(pairs: np.ndarray, n_classes: int) -> np.ndarray:
     """A class for each unit, where `pairs[u, v]` counts how often v follows u.
 
     Unit 0 is the boundary between texts and has class 0 to itself. Every unit is followed as often as it
-    follows. At first the most frequent units have a class each and the rest share one.
+    follows. At first the most frequent units have a class each and the rest share one. Single moves would
+    never free a class that repeats another, so there are twice as many to begin with, and the most alike merge.
     """
     totals = pairs.sum(axis=1)
     by_frequency = 1 + np.argsort(-totals[1:], kind="stable")
+    movable = by_frequency[totals[by_frequency] > 0]
     classes = np.zeros(len(pairs), np.int64)
-    classes[by_frequency] = np.minimum(np.arange(1, len(pairs)), n_classes - 1)
-    between = class_pairs(pairs, classes, n_classes)
-    for _ in range(MAX_SWEEPS):
-        before = classes.copy()
-        for unit in by_frequency[totals[by_frequency] > 0]:
-            classes[unit] = _exchange(unit, pairs, classes, between)
-        if np.array_equal(before, classes):
-            break
+    classes[by_frequency] = np.minimum(np.arange(1, len(pairs)), 2 * n_classes - 1)
+    between = class_pairs(pairs, classes, 2 * n_classes)
+
+    def sweep(times: int) -> None:
+        for _ in range(times):
+            before = classes.copy()
+            for unit in movable:
+                classes[unit] = _exchange(unit, pairs, classes, between)
+            if np.array_equal(before, classes):
+                return
+
+    sweep(SWEEPS_BEFORE_MERGING)
+    while len(between) > n_classes:
+        renamed = _cheapest_merge(between)
+        classes, between = renamed[classes], class_pairs(between, renamed, len(between) - 1)
+    sweep(MAX_SWEEPS)
     return classes
 
 
+def _cheapest_merge(between: np.ndarray) -> np.ndarray:
+    """The new number of each class once the two are merged that lose the least likelihood by it."""
+
+    def pooling(*counts: np.ndarray) -> np.ndarray:
+        return _n_log_n(sum(counts)) - sum(map(_n_log_n, counts))
+
+    numbers, diagonal, sizes = np.arange(len(between)), between.diagonal(), between.sum(axis=1)
+    with_third = pooling(between[:, None], between) + pooling(between.T[:, None], between.T)
+    with_first = with_third[numbers, :, numbers]
+    gains = with_third.sum(axis=2) - with_first - with_first.T
+    gains += pooling(diagonal[:, None], diagonal, between, between.T) - 2 * pooling(sizes[:, None], sizes)
+    gains[0] = gains[np.tril_indices(len(between))] = -np.inf
+    kept, gone = np.unravel_index(gains.argmax(), gains.shape)
+    return np.where(numbers == gone, kept, numbers - (numbers > gone))
+
+
 def _exchange(unit: int, pairs: np.ndarray, classes: np.ndarray, between: np.ndarray) -> int:
     """Move the unit's counts in `between` to its best class, and return that. A tie leaves it where it is."""
     own, with_itself = classes[unit], pairs[unit, unit]
