@@ -109,6 +109,16 @@ def test_similar_sets_misses_no_pair(spark, monkeypatch, min_shared, min_similar
     assert expected and sorted(found.collect()) == expected
 
 
+def test_equal_sets_are_verified_once_however_many_there_are(spark, monkeypatch):
+    verified, candidates = [], similarity._candidates
+    monkeypatch.setattr(similarity, "_candidates", lambda *given: verified.append(candidates(*given)) or verified[-1])
+    rows = [(name, element) for name in range(120) for element in range(40 + name % 2)]
+
+    found = similarity.similar_sets(spark.createDataFrame(rows, "set long, element long"), 3, 0.9).collect()
+    assert sorted((row.first, row.second) for row in found) == list(combinations(range(120), 2))
+    assert [pairs.count() for pairs in verified] == [1]
+
+
 def test_one_slip_apart_finds_exactly_the_slips(spark):
     alphabet = "1 \U0001f600"
     texts = ["".join(characters) for length in range(5) for characters in product(alphabet, repeat=length)]

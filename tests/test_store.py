@@ -8,6 +8,7 @@ import pytest
 
 from grantlens.errors import AuditError, ConcurrentUpdateError, InputError
 from grantlens.session import ensure_shared_folder, scratch_folder
+from grantlens.storage.filesystem import Folder
 from grantlens.storage.store import Store
 from tests.sessions import session_with
 
@@ -66,3 +67,12 @@ def test_a_cluster_gets_no_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(AuditError, match=r"spark\.checkpoint\.dir"):
         ensure_shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+@pytest.mark.parametrize("scheme", ["file", "viewfs"])
+def test_a_file_is_replaced_whole_on_any_file_system(spark, tmp_path, scheme):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.replacing.link./out", tmp_path.as_uri())
+    folder = Folder(spark, tmp_path.as_uri() if scheme == "file" else "viewfs://replacing/out")
+    for text in ("the old text", "new"):
+        folder.replace_text("index.html", text)
+    assert (folder.names_in("."), folder.read_text("index.html")) == (["index.html"], "new")
