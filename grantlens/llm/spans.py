@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from grantlens.functions.evaluation_order import bind
+
 
 def merge_spans(spans: DataFrame, key: str) -> DataFrame:
     """For each `key`, which stands for one text, its maximal `spans` in order. Rows have `start` and `end`."""
@@ -22,12 +24,18 @@ def merge_spans(spans: DataFrame, key: str) -> DataFrame:
 
 
 def replace_spans(data: Column, spans: Column, replacement: str = "") -> Column:
-    """The bytes `data` with `replacement` in place of each of the merged `spans`, which may be null."""
+    """The bytes `data` with `replacement` in place of each of the merged `spans`, which may be null.
+
+    Spark copies a binary column whenever it is read, so it is bound once rather than read for every span.
+    """
+
+    def replaced(content: Column, ranges: Column) -> Column:
+        def before(span: Column, place: Column) -> Column:
+            resumes = F.coalesce(F.get(ranges, place - 1)["end"], F.lit(0))
+            return content.substr(resumes + 1, span["start"] - resumes).cast("string")
 
-    def before(span: Column, place: Column) -> Column:
-        resumes = F.coalesce(F.get(spans, place - 1)["end"], F.lit(0))
-        return data.substr(resumes + 1, span["start"] - resumes).cast("string")
+        rest = F.substr(content, F.element_at(ranges, -1)["end"] + 1).cast("string")
+        return F.array_join(F.array_append(F.transform(ranges, before), rest), replacement)
 
-    rest = F.substr(data, F.element_at(spans, -1)["end"] + 1).cast("string")
-    joined = F.array_join(F.array_append(F.transform(spans, before), rest), replacement)
+    joined = bind(data, lambda content: bind(spans, lambda ranges: replaced(content, ranges)))
     return F.when(F.size(spans) > 0, joined.cast("binary")).otherwise(data)
