@@ -2,8 +2,11 @@
 
 A service that logs the whole history with every request leaves one conversation per turn, each a prefix
 of the next. A rolling hash over the turns names every prefix, and an anti-join keeps the conversations
-whose whole hash is nobody's proper prefix. Only digests are shuffled to decide that. Everything here is
-made of Spark's own functions.
+whose whole hash is nobody's proper prefix. Only digests are shuffled to decide that, and the text once
+to render it. Everything here is made of Spark's own functions.
+
+Conversations are hashed and rendered in parts of `part_turns` turns, so that no task or row has to hold
+an endless one, such as a placeholder id that many sessions were logged under. Most have just part 0.
 
 The input has one row per turn: `conv_id`, `turn`, `role` and `text`; other columns are ignored. Turns
 are ordered by `turn` with nulls last, then by role and the text's SHA-256. Only that order counts, not
@@ -18,12 +21,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from grantlens.llm.corpus import store, whole_text
+from grantlens.llm.corpus import prepare, store, whole_text
 from grantlens.scale.joins import lookup
+from grantlens.scale.numbering import number_within
 
 UNKNOWN_ROLE = "unknown"
+PART_TURNS = 4096
 
-_HASH_HALVES = ("high", "low")
+_TURN = ["conv_id", "turn", "role", "digest"]
+_PART = ["conv_id", "part"]
+_HASH_HALVES = ["high", "low"]
 
 
 @dataclass(frozen=True)
@@ -41,39 +48,98 @@ class Template:
         return value
 
 
-def maximal_conversations(turns: DataFrame) -> DataFrame:
-    """The `conv_id`s that are no prefix of a longer conversation: the least of equal ones, with their `n_copies`."""
-    digests = _cleaned(turns).drop("text").distinct()
-    so_far = _turn_order().rowsBetween(Window.unboundedPreceding, 0)
-    turn = ("place", "role", "digest")
-    rolling = {half: F.bit_xor(F.xxhash64(F.lit(half), *turn)).over(so_far) for half in _HASH_HALVES}
-    prefixes = store(
-        digests.withColumn("place", F.row_number().over(_turn_order()))
-        .withColumns({**rolling, "whole": F.lead("place").over(_turn_order()).isNull()})
-        .select("conv_id", "whole", *_HASH_HALVES)
+def maximal_conversations(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
+    """The `conv_id`s that prefix no longer conversation: the least of equal ones, with `n_copies` and `n_parts`."""
+    return _maximal(_in_parts(turns, part_turns))
+
+
+def render_conversations(turns: DataFrame, template: Template = Template(), part_turns: int = PART_TURNS) -> DataFrame:
+    """One row per `conv_id` and `part`, with its `n_turns`, `text` and `trained_spans`.
+
+    The parts' texts, end to end, are the whole conversation. The spans (`start`, `end`, in code points of
+    the part) cover what the trained role says and its closing marker.
+    """
+    return _render(_in_parts(turns, part_turns), template)
+
+
+def format_chats(turns: DataFrame, template: Template = Template(), part_turns: int = PART_TURNS) -> DataFrame:
+    """Render the maximal conversations, each with its `n_copies` and `n_parts`."""
+    parted = _in_parts(turns, part_turns)
+    kept = store(_maximal(parted)).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
+    return _render(parted.join(kept, _PART), template, "n_copies", "n_parts")
+
+
+def _in_parts(turns: DataFrame, part_turns: int) -> DataFrame:
+    """The usable rows with their `digest` and `part`. Long conversations are numbered by a sort over many tasks."""
+    if part_turns < 1:
+        raise ValueError("part_turns must be positive")
+    prepare(turns.sparkSession)
+    role, digest = F.coalesce("role", F.lit(UNKNOWN_ROLE)), F.unhex(F.sha2(whole_text(), 256))
+    usable = turns.where(F.col("conv_id").isNotNull()).select(
+        "conv_id", "turn", role.alias("role"), whole_text().alias("text"), digest.alias("digest")
     )
+    long = store(usable.groupBy("conv_id").count().where(F.col("count") > part_turns).select("conv_id"))
+    if long.isEmpty():
+        return usable.withColumn("part", F.lit(0).cast("long"))
+
+    long_turns = lookup(usable.select(*_TURN), long, "conv_id", "semi").distinct()
+    later_turns = number_within(long_turns, "conv_id", _turn_order(), "place").where(F.col("place") > part_turns)
+    parts = store(later_turns.select(*_TURN, F.floor((F.col("place") - 1) / part_turns).alias("part")))
+    return lookup(usable, parts, _TURN, "left").fillna({"part": 0})
+
+
+def _maximal(parted: DataFrame) -> DataFrame:
+    prefixes = _prefix_hashes(parted)
     wholes = prefixes.where("whole").groupBy(*_HASH_HALVES)
-    distinct = wholes.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
+    distinct = wholes.agg(
+        F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"), (F.max("part") + 1).alias("n_parts")
+    )
     continued = prefixes.where("NOT whole").select(*_HASH_HALVES).distinct()
-    return distinct.join(continued, list(_HASH_HALVES), "anti").select("conv_id", "n_copies")
+    return distinct.join(continued, _HASH_HALVES, "anti").drop(*_HASH_HALVES)
 
 
-def render_conversations(turns: DataFrame, template: Template = Template()) -> DataFrame:
-    """One row per conversation, however long: `conv_id`, `n_turns`, `text` and `trained_spans`.
+def _prefix_hashes(parted: DataFrame) -> DataFrame:
+    """The hash of each conversation up to each turn, and whether that is the `whole` of it.
 
-    The spans (`start`, `end`, in code points) cover what the trained role says and its closing marker.
+    It is the XOR of the hashes of the turns with their places, so each part rolls on its own and then
+    takes in the totals of the parts before it.
     """
+    so_far = _within_part().rowsBetween(Window.unboundedPreceding, 0)
+    turn = ("part", "place", "role", "digest")
+    rolling = {half: F.bit_xor(F.xxhash64(F.lit(half), *turn)).over(so_far) for half in _HASH_HALVES}
+    own = store(
+        parted.drop("text")
+        .distinct()
+        .withColumn("place", F.row_number().over(_within_part()))
+        .withColumns({**rolling, "ends_part": F.lead("place").over(_within_part()).isNull()})
+        .select(*_PART, "ends_part", *_HASH_HALVES)
+    )
+
+    totals, by_part = own.where("ends_part"), Window.partitionBy("conv_id").orderBy("part")
+    earlier = by_part.rowsBetween(Window.unboundedPreceding, -1)
+    carries = totals.join(totals.where("part = 1").select("conv_id"), "conv_id", "semi").select(
+        *_PART,
+        F.struct(*(F.bit_xor(half).over(earlier).alias(half) for half in _HASH_HALVES)).alias("carry"),
+        F.lead("part").over(by_part).alias("next_part"),
+    )
+    return lookup(own, store(carries), _PART, "left").select(
+        *_PART,
+        (F.col("ends_part") & F.col("next_part").isNull()).alias("whole"),
+        *(F.col(half).bitwiseXOR(F.coalesce(F.col("carry")[half], F.lit(0))).alias(half) for half in _HASH_HALVES),
+    )
+
+
+def _render(parted: DataFrame, template: Template, *carried: str) -> DataFrame:
     header = F.concat(F.lit(template.opening), template.defuse(F.col("role")), F.lit("\n"))
     body = F.concat(template.defuse(F.col("text")), F.lit(template.closing))
-    end = F.sum(F.length("header") + F.length("body") + 1).over(_turn_order()) - 1
+    end = F.sum(F.length("header") + F.length("body") + 1).over(_within_part()) - 1
     span = F.struct((F.col("end") - F.length("body")).alias("start"), "end")
     rendered = F.struct("end", F.concat("header", "body", F.lit("\n")).alias("text"))
     return (
-        _cleaned(turns)
-        .dropDuplicates(["conv_id", "turn", "role", "digest"])
+        parted.dropDuplicates([*_TURN, "part"])
         .withColumns({"header": header, "body": body})
         .withColumn("end", end)
-        .groupBy("conv_id")
+        .groupBy(*_PART, *carried)
         .agg(
             F.count("*").alias("n_turns"),
             F.array_join(F.sort_array(F.collect_list(rendered))["text"], "").alias("text"),
@@ -82,19 +148,9 @@ def render_conversations(turns: DataFrame, template: Template = Template()) -> D
     )
 
 
-def format_chats(turns: DataFrame, template: Template = Template()) -> DataFrame:
-    """Render the maximal conversations, each with its `n_copies`."""
-    maximal = store(maximal_conversations(turns))
-    kept = turns.select("conv_id", "turn", "role", "text").join(maximal, "conv_id", "semi")
-    return lookup(render_conversations(kept, template), maximal, "conv_id")
-
-
-def _cleaned(turns: DataFrame) -> DataFrame:
-    role, digest = F.coalesce("role", F.lit(UNKNOWN_ROLE)), F.unhex(F.sha2(whole_text(), 256))
-    return turns.where(F.col("conv_id").isNotNull()).select(
-        "conv_id", "turn", role.alias("role"), whole_text().alias("text"), digest.alias("digest")
-    )
+def _turn_order() -> list[Column | str]:
+    return [F.col("turn").asc_nulls_last(), "role", "digest"]
 
 
-def _turn_order() -> WindowSpec:
-    return Window.partitionBy("conv_id").orderBy(F.col("turn").asc_nulls_last(), "role", "digest")
+def _within_part() -> WindowSpec:
+    return Window.partitionBy(*_PART).orderBy(*_turn_order())

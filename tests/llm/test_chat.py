@@ -7,8 +7,9 @@ import random
 from collections import defaultdict
 
 import pyarrow.parquet as pq
+import pytest
 
-from grantlens.llm.chat import format_chats, render_conversations
+from grantlens.llm.chat import PART_TURNS, format_chats, maximal_conversations, render_conversations
 from grantlens.llm.jobs import chat_transcripts
 from tests.llm.corpora import prose, runs_python, unordered, with_clashing_columns
 
@@ -32,7 +33,16 @@ def brute_force(rows) -> list[tuple]:
     ]
 
 
-def test_maximal_conversations_equal_brute_force(spark):
+def reassembled(chats) -> list[tuple]:
+    """The id, text and number of copies of each conversation, from its parts."""
+    texts = defaultdict(str)
+    for row in sorted(chats, key=lambda row: row.part):
+        texts[row.conv_id, row.n_copies] += row.text
+    return [(conv_id, text, n_copies) for (conv_id, n_copies), text in texts.items()]
+
+
+@pytest.mark.parametrize("part_turns", [PART_TURNS, 2])
+def test_maximal_conversations_equal_brute_force(spark, part_turns):
     draw = random.Random(7)
     rows = [
         (conv_id, turn * (1 + conv_id % 3), ("user", "assistant")[turn % 2], draw.choice(["yes", "no"]))
@@ -52,8 +62,16 @@ def test_maximal_conversations_equal_brute_force(spark):
         (206, 0, "user", "again"),
         (None, 0, "user", "stray"),
     ]
-    chats = format_chats(with_clashing_columns(spark.createDataFrame(rows, TURN)))
-    assert unordered(chats.select("conv_id", "text", "n_copies").collect()) == unordered(brute_force(rows))
+    chats = format_chats(with_clashing_columns(spark.createDataFrame(rows, TURN)), part_turns=part_turns).collect()
+    assert unordered(reassembled(chats)) == unordered(brute_force(rows))
+    assert all(row.n_turns == part_turns or row.n_turns < part_turns and row.part == row.n_parts - 1 for row in chats)
+
+
+def test_conversations_that_differ_only_in_an_earlier_part_stay_apart(spark):
+    logs = {1: "abcdefg", 2: "abcdef", 3: "xbcdef", 4: "cdabef", 5: "ab", 6: "abcdefg", 7: "ef"}
+    rows = [(conv_id, turn, "user", text) for conv_id, texts in logs.items() for turn, text in enumerate(texts)]
+    maximal = maximal_conversations(spark.createDataFrame(rows, TURN), part_turns=2)
+    assert sorted(maximal.collect()) == [(1, 2, 4), (3, 1, 3), (4, 1, 3), (7, 1, 1)]
 
 
 def test_only_the_answers_are_trained_on_and_no_text_can_forge_one(spark):
