@@ -62,8 +62,11 @@ RULES = (
     *BASE_RULES,
     Rule(
         "private_key",
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\r\n]*+(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?",
-        literal="PRIVATE KEY-----",
+        # Up to the closing line, past any headers, indentation or escapes; of a cut-off key, the Base64 lines.
+        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+        r"(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+        r"|(?:[A-Za-z0-9+/=]++|[\r\n][\x20\t]*+|\\[rn])*+)",
+        literal="PRIVATE KEY",
     ),
     Rule("github_token", r"\bgh[oprsu]_[A-Za-z0-9]{36,}", literal="_"),
     Rule("slack_token", r"\bxox[abprs]-[A-Za-z0-9-]{10,}", literal="xox"),
@@ -71,7 +74,7 @@ RULES = (
     Rule("stripe_key", r"\b[rs]k_live_[A-Za-z0-9]{16,}", literal="k_live_"),
     Rule("web_token", r"(?<![\w-])eyJ[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}", literal=".eyJ"),
     Rule("bearer", r"\bBearer ([A-Za-z0-9+/_.~=-]+)", group=1, min_length=20, literal="Bearer "),
-    Rule("url_password", r"://[^\s:/@]++:([^\s/@]++)(?=@)", group=1, literal="://"),
+    Rule("url_password", r"://[^\s:/@]*+:([^\s/@]++)(?=@)", group=1, literal="://"),
 )
 
 

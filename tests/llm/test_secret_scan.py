@@ -75,6 +75,27 @@ def test_each_further_rule_finds_and_redacts_its_format(spark, tmp_path):
     ]
 
 
+def test_no_part_of_a_private_key_is_left_however_it_is_embedded(spark, tmp_path):
+    def key(kind: str, body: str) -> str:
+        return f"-----BEGIN {kind}-----{body}-----END {kind}-----"
+
+    keys = [
+        key("RSA PRIVATE KEY", "\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00\n\nTUFERSBVUA==\n"),
+        key("PRIVATE KEY", r"\nTUFERSBVUA\nTUFERSBVUA==\n"),
+        key("OPENSSH PRIVATE KEY", "\n    TUFERSBVUA\n    "),
+        key("PGP PRIVATE KEY BLOCK", "\nVersion: made-up 1.0\n\nTUFERSBVUA\n=TUFE\n"),
+        key("PRIVATE KEY", "\nTUFE-RSBVUA" * 50_000),
+        r"-----BEGIN PRIVATE KEY-----\nTUFERSBVUA" + "\n  TUFE" * 50_000,
+    ]
+    texts = [*(f'"{one}", kept' for one in keys), f'"{keys[-1]}", kept, "{keys[0]}"', "redis://:madeup@host"]
+    redacted = redact_secrets(documents(spark, enumerate(texts)), Store(spark, str(tmp_path))).orderBy("doc_id")
+    assert [row.text for row in redacted.collect()] == [
+        *[f'"{REDACTED}", kept'] * len(keys),
+        f'"{REDACTED}", kept, "{REDACTED}"',
+        f"redis://:{REDACTED}@host",
+    ]
+
+
 def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path):
     def scan(history, rules):
         versions = spark.createDataFrame(history, "path string, revision int, text string")
