@@ -7,6 +7,7 @@ a bounded sample of rated documents gives the weights.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterator
 
@@ -16,7 +17,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantlens.errors import InputError
 from grantlens.llm.arrays import scramble, starts_run, to_lists
 from grantlens.llm.corpus import prepare, spare_name, whole_text
 from grantlens.llm.ordinal_regression import OrdinalModel, SparseRows, fit_ordinal
@@ -29,12 +29,16 @@ VARIETY_STEPS = 10
 FULL_SHARE = 0.04
 FULL_VALUE = 3.0
 
+_GRADING = {"expected_grade": "double", "likely_grade": "long", "tail_probability": "double"}
+
 # The kind of each byte: all capitals are one kind, as are all digits, and all other letters.
 _KINDS = np.arange(256)
 _KINDS[ord("A") : ord("Z") + 1] = ord("A")
 _KINDS[ord("0") : ord("9") + 1] = ord("0")
 _KINDS[ord("a") : ord("z") + 1] = _KINDS[0x80:] = ord("a")
 
+logger = logging.getLogger(__name__)
+
 
 def text_features(texts: pa.Array) -> SparseRows:
     """The hashed features of whole texts. One without words has only that of the lowest variety."""
@@ -107,14 +111,17 @@ def grade_documents(docs: DataFrame, model: OrdinalModel, min_grade: int, min_pr
 
     A document is kept if that probability is `min_probability` or more. Every row is graded on its
     whole `text` alone, null as empty, so ids may be null or repeated. Columns with the names of the new
-    ones are replaced. No rows give no rows; any row is an error if the model has seen no rating.
+    ones are replaced. No rows give no rows. A model that has seen no rating has no grounds to reject
+    anything: it logs a warning, gives null grades and keeps every row.
     """
     prepare(docs.sparkSession)
-    if not len(model.grades) and not docs.isEmpty():
-        raise InputError("No document has a rating to learn from")
-    names = ["expected_grade", "likely_grade", "tail_probability"]
+    if not len(model.grades):
+        logger.warning("No document has a rating to learn from, so all are kept ungraded")
+        ungraded = {name: F.lit(None).cast(data_type) for name, data_type in _GRADING.items()}
+        return docs.withColumns({**ungraded, "kept": F.lit(True)})
+    names = list(_GRADING)
 
-    @F.arrow_udf("struct<expected_grade: double, likely_grade: long, tail_probability: double>")
+    @F.arrow_udf(", ".join(map(" ".join, _GRADING.items())))
     def grade(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         weights = np.zeros(1 << FEATURE_BITS, np.float32)
         weights[model.features] = model.weights

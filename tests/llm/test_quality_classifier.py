@@ -4,7 +4,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from grantlens.errors import InputError
 from grantlens.llm.corpus import read_corpus
 from grantlens.llm.jobs import grade_by_labels, quality_grades
 from grantlens.llm.ordinal_regression import SparseRows, fit_ordinal
@@ -48,12 +47,16 @@ def test_a_single_grade_is_given_to_everything(spark):
     assert {row[-4:] for row in grade_documents(docs, model, min_grade=5).collect()} == {(4.0, 4, 0.0, False)}
 
 
-def test_without_ratings_only_an_empty_corpus_can_be_graded(spark):
+def test_without_ratings_everything_is_kept_ungraded_with_a_warning(spark, caplog):
     nothing = documents(spark, [])
     model = fit_grader(nothing, spark.createDataFrame([(1, 1)], RATING))
     assert grade_documents(nothing, model, min_grade=1).collect() == []
-    with pytest.raises(InputError, match="rating"):
-        grade_documents(documents(spark, [(1, "text")]), model, min_grade=1)
+
+    docs = with_clashing_columns(documents(spark, odd_rows()))
+    graded = grade_documents(docs, fit_grader(docs, spark.createDataFrame([], RATING)), min_grade=1)
+    verdicts = graded.select("expected_grade", "likely_grade", "tail_probability", "kept").collect()
+    assert verdicts == [(None, None, None, True)] * len(odd_rows())
+    assert "No document has a rating" in caplog.text
 
 
 def test_held_out_junk_goes_and_clean_documents_stay(spark, sample):
