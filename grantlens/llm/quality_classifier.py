@@ -1,8 +1,8 @@
 """Learn from graded ratings what a good document looks like, and grade a whole corpus.
 
 Texts are hashed into features: the share of each word, of each stem and of each shape of word (the kinds
-of its first and last character, and its length), and how varied the words are. An ordinal regression on
-a bounded sample of rated documents gives the weights.
+of its first and last character, and its length), how varied the words are, and the share of repeated
+phrases. An ordinal regression on a bounded sample of rated documents gives the weights.
 """
 
 from __future__ import annotations
@@ -20,12 +20,13 @@ from pyspark.sql import functions as F
 from grantlens.llm.arrays import scramble, starts_run, to_lists
 from grantlens.llm.corpus import prepare, spare_name, whole_text
 from grantlens.llm.ordinal_regression import OrdinalModel, SparseRows, fit_ordinal
-from grantlens.llm.words import Words
+from grantlens.llm.words import Words, shingle_sets
 
 FEATURE_BITS = 22
 STEM_BYTES = 5
 LONGEST_SHAPE = 15
 VARIETY_STEPS = 10
+PHRASE_WORDS = 3
 FULL_SHARE = 0.04
 FULL_VALUE = 3.0
 
@@ -62,6 +63,10 @@ def text_features(texts: pa.Array) -> SparseRows:
     entries = [shares(*kind) for kind in enumerate((words.hashes(), words.beginnings(STEM_BYTES).hashes(), shapes))]
     variety = VARIETY_STEPS * np.bincount(entries[0][0], minlength=len(texts)) // n_words
     entries.append((np.arange(len(texts)), feature(len(entries), variety), np.full(len(texts), FULL_VALUE)))
+
+    distinct_phrases = np.maximum(np.diff(shingle_sets(texts, PHRASE_WORDS)[1]), 1)
+    repeated = 1 - distinct_phrases / np.maximum(n_words - PHRASE_WORDS + 1, 1)
+    entries.append((np.arange(len(texts)), feature(0, np.zeros(len(texts), np.int64)), 2 * FULL_VALUE * repeated))
     return SparseRows(len(texts), *map(np.concatenate, zip(*entries, strict=True)))
 
 

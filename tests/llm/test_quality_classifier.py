@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -70,3 +72,13 @@ def test_held_out_junk_goes_and_clean_documents_stay(spark, sample):
 def test_the_job_grades_every_document(spark, sample):
     ids = quality_grades(spark, sample.data_dir).where(F.col("expected_grade").between(0, 2)).select("doc_id")
     assert unordered(ids.collect()) == unordered(read_corpus(spark, sample.data_dir).select("doc_id").collect())
+
+
+def test_with_some_thousand_labels_toxic_documents_go_too(spark, sample):
+    folder = str(Path(sample.data_dir).with_name("sf0.1"))
+    docs, labels = read_corpus(spark, folder), read_corpus(spark, folder, "labels")
+    held_out = F.col("doc_id") % 4 == 0
+    judged = grade_by_labels(docs, labels.where(~held_out)).join(labels.where(held_out), "doc_id").collect()
+    assert np.mean([row.kept for row in judged if row.toxic]) <= 0.02
+    assert np.mean([row.kept for row in judged if not row.quality]) <= 0.02
+    assert np.mean([row.kept for row in judged if row.quality and not row.toxic]) >= 0.99
