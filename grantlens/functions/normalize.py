@@ -14,6 +14,10 @@ from grantlens.functions.labels import list_text
 from grantlens.functions.statements import Statement, per_statement, read_policy
 from grantlens.model import ANYONE
 
+# Spark reads a number as a double, and so may round it, if it has an exponent or over 38 digits.
+_INEXACT_NUMBER = r"-?(?:[\d.]++[eE][+-]?\d++|[\d.]{39,}+)"
+_UP_TO_INEXACT_NUMBER = rf'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?!{_INEXACT_NUMBER})[\d.-]++)*+)({_INEXACT_NUMBER})'
+
 
 def _canonical_principal(entry: Column) -> Column:
     text = Json(entry).cast("string")
@@ -55,11 +59,24 @@ def _rewritten(policy: Json) -> Column:
     return policy.with_member("Statement", F.to_variant_object(statements))
 
 
+def _as_text(canonical: Column, original: Column) -> Column:
+    """The `canonical` form of the policy text `original` as text, with the value of every number kept.
+
+    The rare policy with a number that parsing may round is rewritten once more, with each such number
+    wrapped in a string. The string starts with the text's own hash, so no other can be taken for it.
+    """
+    mark = F.md5(original)
+    wrapped = F.regexp_replace(original, F.lit(_UP_TO_INEXACT_NUMBER), F.format_string('$1"%s$2"', mark))
+    rewritten = bind(F.try_parse_json(wrapped), lambda policy: _rewritten(Json(policy)).cast("string"))
+    unwrapped = F.regexp_replace(rewritten, F.format_string('"%s([^"]+)"', mark), F.lit("$1"))
+    return F.when(original.rlike(rf"[:,\[]\s*+{_INEXACT_NUMBER}"), unwrapped).otherwise(canonical.cast("string"))
+
+
 @cache
 def normalized_text(column: str) -> Column:
     """The policy text in `column` in canonical shape, untouched if it has that already; null if it is unreadable."""
     text = F.col(column)
-    return read_policy(text, lambda raw: F.when(_needs_rewriting(raw), _rewritten(raw).cast("string")).otherwise(text))
+    return read_policy(text, lambda raw: F.when(_needs_rewriting(raw), _as_text(_rewritten(raw), text)).otherwise(text))
 
 
 @cache
@@ -69,7 +86,7 @@ def normalization(column: str) -> Column:
     def describe(changed: Column, canonical: Column) -> Column:
         principals = per_statement(Json(canonical), lambda statement: statement.principals, ["Principal"])
         return F.struct(
-            canonical.cast("string").alias("policy"),
+            _as_text(canonical, F.col(column)).alias("policy"),
             changed.alias("changed"),
             F.size(Json(canonical)["Statement"].cast(ANY_ARRAY)).cast("long").alias("statement_count"),
             list_text(F.flatten(principals)).alias("principals"),

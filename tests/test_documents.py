@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import json
+from decimal import Decimal
 
 import pyarrow as pa
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from grantlens.functions.normalize import normalization, normalized_text
 from grantlens.functions.sql_rules import install_sql_functions
 from grantlens.functions.statements import policy_grantees
 from grantlens.plans.ad_hoc import sql_functions
@@ -71,6 +73,21 @@ def test_normalizing_twice_changes_nothing(spark, tmp_path, awkward):
     assert {row.changed for row in policy_normalize(spark, estate.write(tmp_path)).collect()} == {False}
 
 
+def test_normalizing_keeps_the_value_of_every_number(spark):
+    def document(principal: str, value: str) -> str:
+        return f'{{"Statement": [{{"Principal": {principal}, "Condition": {{"NumericEquals": {{"n": {value}}}}}}}]}}'
+
+    values = ["1234567890" * 4, "1e400", "-1.5E-400", "0." + "123456789" * 5, "1.50", "-7"]
+    values += [r'[true, 1e3, "a\", 1e3", ": 2e400", "\\", -3e400, 4]', "[" + '"1",2,' * 50_000 + "1e400]"]
+    rows = [(value, document(principal, value)) for value in values for principal in ('"*"', '{"AWS": ["*"]}')]
+    results = spark.createDataFrame(rows, "value string, text string").select(
+        "value", normalization("text")["policy"], normalized_text("text")
+    )
+    for value, *texts in results.collect():
+        wanted = json.loads(document('{"AWS": ["*"]}', value), parse_float=Decimal)
+        assert [json.loads(text, parse_float=Decimal) for text in texts] == [wanted, wanted]
+
+
 def test_sql_functions_give_nothing_for_null(spark):
     install_sql_functions(spark)
     scalars = spark.sql("SELECT arn_account_id(NULL), all_to_star(NULL), snapshot_account_id(NULL)").first()
