@@ -106,12 +106,19 @@ def _replaced_resources(resources: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def _imported_resources(updates: DataFrame, replaced: DataFrame, attributes: DataFrame, first_id: int) -> DataFrame:
-    """The updates that are resources, each with its `id` and the `policy_id` of its policy."""
+    """The updates that are resources, each with its `id` and the `policy_id` of its policy.
+
+    Only those that lack one of the two are sorted and numbered, which in a routine import are few.
+    """
     policy_ids = attributes.where(is_policy_attribute()).groupBy("resource_id").agg(F.min("id").alias("policy_id"))
     old_ids = replaced.where("lives_on").join(policy_ids, "resource_id", "left")
-    numbered = number_rows(updates.where(_is_resource()).join(old_ids, "uri", "left"), ["uri"], "number")
-    new_id = F.col("number") + (first_id - 1)
-    return numbered.withColumns({"id": F.coalesce("resource_id", new_id), "policy_id": F.coalesce("policy_id", new_id)})
+    matched = materialize(updates.where(_is_resource()).join(old_ids, "uri", "left"))
+    lacks_id, new_id = F.col("policy_id").isNull(), F.col("number") + (first_id - 1)
+    return (
+        number_rows(matched.where(lacks_id), ["uri"], "number")
+        .unionByName(matched.where(~lacks_id), allowMissingColumns=True)
+        .withColumns({"id": F.coalesce("resource_id", new_id), "policy_id": F.coalesce("policy_id", new_id)})
+    )
 
 
 def _replace_uris(table: DataFrame, updates: DataFrame, new_rows: DataFrame) -> DataFrame:
