@@ -10,12 +10,12 @@ from grantlens.operators.crawl import TIME_ORDER, earliest_per, valid_grants
 from grantlens.operators.documents import parse_documents
 from grantlens.operators.inventory import owned_grants
 from grantlens.operators.ownership import with_relation
-from grantlens.scale.execution import materialize
+from grantlens.scale.execution import materialize, tabulate
 from grantlens.scale.joins import lookup
 from grantlens.sources.snapshot import Snapshot, read_snapshot
 from grantlens.storage.store import Store
 from grantlens.streaming.feed import CATCH_UP, Pace, follow_feed
-from grantlens.streaming.tables import FoldedTable, RevisedTable
+from grantlens.streaming.tables import BUCKET, FoldedTable, RevisedTable, bucketed, in_buckets_of
 
 PAIR = ("owner_account", "outsider")
 
@@ -31,9 +31,10 @@ BURSTS = RevisedTable("bursts", key=["window_start", *PAIR], found_by=PAIR)
 
 
 def _known_grants(snapshot: Snapshot, *key: str) -> DataFrame:
-    """The distinct values of `key` among the snapshot's grants, worked out once for all batches."""
+    """The distinct values of `key` among the snapshot's grants, stored by bucket once for all batches."""
     grants = owned_grants(snapshot.resources, *parse_documents(snapshot))
-    return materialize(grants.withColumnsRenamed({"arn": "uri", "account_id": "outsider"}).select(*key).distinct())
+    known = grants.withColumnsRenamed({"arn": "uri", "account_id": "outsider"}).select(*key).distinct()
+    return tabulate(bucketed(known, key))
 
 
 def _unknown_outsiders(batch: DataFrame, members: DataFrame, known: DataFrame) -> DataFrame:
@@ -42,7 +43,8 @@ def _unknown_outsiders(batch: DataFrame, members: DataFrame, known: DataFrame) -
         F.col("account_id").alias("owner_account"), F.explode("grants").alias("outsider"), "uri", "service", *TIME_ORDER
     )
     outside = with_relation(grants, members, grantee="outsider").where(F.col("relation") == Relation.EXTERNAL)
-    return lookup(outside.drop("relation"), known, known.columns, "anti")
+    outside, key = materialize(outside.drop("relation")), known.drop(BUCKET).columns
+    return lookup(outside, in_buckets_of(outside, known, key), key, "anti")
 
 
 def stream_new_external_accounts(

@@ -43,7 +43,7 @@ class FoldedTable:
         """The table's content, or only the part of it that matches a row of `groups`."""
         rows = store.read(self.name)
         if groups is not None:
-            rows = lookup(self._in_buckets_of(groups, rows), groups.distinct(), groups.columns, "semi")
+            rows = lookup(in_buckets_of(groups, rows, self.found_by), groups.distinct(), groups.columns, "semi")
         return self.fold(rows.drop(BUCKET)) if len(store.parts(self.name)) > 1 else rows.drop(BUCKET)
 
     def add(self, store: Store, rows: DataFrame) -> None:
@@ -71,20 +71,27 @@ class FoldedTable:
             merged = self.fold(store.read(self.name, skip=keep).drop(BUCKET))
             store.replace(self.name, self._bucketed(merged), self.partition_by, keep)
 
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*self.found_by), F.lit(KEY_BUCKETS))
-
     def _bucketed(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(BUCKET, self._bucket()).orderBy(BUCKET) if self.found_by else rows
-
-    def _in_buckets_of(self, groups: DataFrame, rows: DataFrame) -> DataFrame:
-        """Rows that were stored without a bucket may belong to any."""
-        if BUCKET not in rows.columns:
-            return rows
-        sought = groups.select(self._bucket()).distinct().limit(MOST_SOUGHT_BUCKETS + 1).collect()
-        if len(sought) > MOST_SOUGHT_BUCKETS:
-            return rows
-        return rows.where(F.col(BUCKET).isin([bucket for (bucket,) in sought]) | F.col(BUCKET).isNull())
+        return bucketed(rows, self.found_by) if self.found_by else rows
+
+
+def bucketed(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """`rows` with a hash bucket of `key`, and in its order, ready to be stored as Parquet."""
+    return rows.withColumn(BUCKET, _bucket(key)).orderBy(BUCKET)
+
+
+def in_buckets_of(groups: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Those stored `rows` that may share their `key` with a row of `groups`. One without a bucket always may."""
+    if BUCKET not in rows.columns:
+        return rows
+    sought = groups.select(_bucket(key)).distinct().limit(MOST_SOUGHT_BUCKETS + 1).collect()
+    if len(sought) > MOST_SOUGHT_BUCKETS:
+        return rows
+    return rows.where(F.col(BUCKET).isin([bucket for (bucket,) in sought]) | F.col(BUCKET).isNull())
+
+
+def _bucket(key: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*key), F.lit(KEY_BUCKETS))
 
 
 def _part_count(additions: int, merges: int) -> int:

@@ -13,12 +13,13 @@ from grantlens.errors import AuditError
 from grantlens.jobs import all_jobs
 from grantlens.sources.schemas import CRAWL_RECORDS
 from grantlens.storage.store import Store
+from grantlens.streaming import outsiders
 from grantlens.streaming.alerts import stream_exposure_alerts
 from grantlens.streaming.exposure import stream_current_exposure
 from grantlens.streaming.feed import Pace
 from grantlens.streaming.ingest import stream_crawl_sessions
 from grantlens.streaming.outsiders import stream_backdoor_bursts
-from grantlens.streaming.tables import FAN_IN, FoldedTable
+from grantlens.streaming.tables import FAN_IN, FoldedTable, in_buckets_of
 from tests.awkward import awkward_estate
 from tests.comparison import assert_same_rows
 from tests.estate import Estate, allow, at, policy, write_table
@@ -178,6 +179,22 @@ def test_looking_up_one_key_reads_a_small_part_of_a_large_state(spark, tmp_path)
     assert 0 < scanned_rows(found) < 50_000
 
 
+def test_a_batch_meets_only_the_known_grants_that_may_concern_it(spark, tmp_path, monkeypatch):
+    def counting(*arguments):
+        rows = in_buckets_of(*arguments)
+        met.append(rows.count())
+        return rows
+
+    estate, met = Estate(), []
+    estate.resource("a", policy(allow(*map(str, range(1000, 6000)))))
+    first = estate.record("b", at(hours=1), policy(allow("1000", "900", "200")))
+    estate.record("c", at(hours=2), OUTSIDER)
+    monkeypatch.setattr(outsiders, "in_buckets_of", counting)
+    pairs = outsiders.stream_new_external_accounts(spark, estate.write(tmp_path)).drop("first_seen")
+    assert pairs.collect() == [("100", "900", first[0], "b", 2)]
+    assert 1 <= sum(met) < 10
+
+
 def test_old_parts_of_a_log_are_left_alone(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("grantlens.streaming.tables.FAN_IN", 2)
     log, oldest_parts = FoldedTable("log", lambda rows: rows, max_merges=1), []
