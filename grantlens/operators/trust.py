@@ -19,6 +19,8 @@ from grantlens.scale.graphs import (
     breadth_first,
     connected_components,
     many_breadth_first,
+    node_numbers,
+    numbered,
     page_rank,
     search_bit,
     strong_components,
@@ -121,20 +123,24 @@ def blast_radius(graph: RoleGraph) -> DataFrame:
     A role that many accounts get to and many resources trust must not pair them all up. So accounts
     that hold the same roles form a `cohort` and share one search, which visits only one of the ARNs
     that are reached alike. An account's figures are its cohort's counts per distance, with the ARNs
-    that it also holds directly moved to distance 0.
+    that it also holds directly moved to distance 0. The searches run on numbers, never on ARNs.
     """
     direct = graph.openings.where(F.col("relation") == Relation.EXTERNAL).select("account_id", "node", "is_role")
     footholds = lookup(direct, _stepping_stones(graph.links), "node", "semi")
-    cohorts, stand_ins = materialize_all(
-        footholds.groupBy("account_id").agg(set_fingerprint("node").alias("cohort")), _stand_ins(graph.links)
+    cohorts, stand_ins, numbers = concurrently(
+        direct.sparkSession,
+        lambda: _cohorts(footholds),
+        lambda: materialize(_stand_ins(graph.links)),
+        lambda: node_numbers(graph.links),
     )
-    numbers = number_rows(cohorts.select("cohort").distinct(), ["cohort"], "number")
-    cohorts = lookup(cohorts, numbers, "cohort").withColumns(search_bit(F.col("number")))
-    visited = stand_ins.where(F.col("node") == F.col("stand_in"))
-    starts, links = materialize_all(
-        lookup(footholds, cohorts, "account_id").select("pack", "bit", "node").distinct(),
-        graph.links.join(visited, F.col("dst") == F.col("node"), "semi"),
+    stand_ins = stand_ins.withColumn("visited", F.col("node") == F.col("stand_in"))
+    followed = graph.links.join(stand_ins.where("visited"), F.col("dst") == F.col("node"), "semi")
+    starts, links, stand_ins = materialize_all(
+        numbered(lookup(footholds, cohorts, "account_id"), numbers, "node").select("pack", "bit", "node").distinct(),
+        numbered(followed, numbers, "src", "dst"),
+        numbered(stand_ins, numbers, "stand_in"),
     )
+    visited = stand_ins.where("visited").select(F.col("stand_in").alias("node"), "is_role", "arns")
 
     beyond = many_breadth_first(links, starts).where(F.col("hops") > 0)
     takes_part = F.col("searches").bitwiseAND(F.col("bit")) != 0
@@ -172,6 +178,13 @@ def blast_radius(graph: RoleGraph) -> DataFrame:
     )
 
 
+def _cohorts(footholds: DataFrame) -> DataFrame:
+    """Each `account_id` with the `pack` and `bit` of the search that it shares with all who hold the same roles."""
+    cohorts = materialize(footholds.groupBy("account_id").agg(set_fingerprint("node").alias("cohort")))
+    numbers = number_rows(cohorts.select("cohort").distinct(), ["cohort"], "number")
+    return lookup(cohorts, numbers, "cohort").withColumns(search_bit(F.col("number")))
+
+
 def _stepping_stones(links: DataFrame) -> DataFrame:
     """Every `node` that leads on to another."""
     return links.select(F.col("src").alias("node")).distinct()

@@ -23,6 +23,7 @@ DRAWS_PER_PASS = 3
 CHECKPOINTS_BEFORE_SHORTCUTS = 4
 # Around a ring, shortcuts could double for ever. The search itself goes on without further ones.
 SHORTCUT_DOUBLINGS = 24
+MOST_SETTLED_PARTS = 8
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -46,7 +47,38 @@ def _advance(state: DataFrame, step: Step, steps: int = STEPS_PER_CHECKPOINT) ->
 
 
 def _settle(state: DataFrame, arcs: DataFrame, step_along: Callable[[DataFrame], Step]) -> DataFrame:
-    """Take steps along `arcs` until one marks no row as `changed`.
+    """Take steps along `arcs` until one marks no row as `changed`."""
+    for step in _steps(arcs, step_along):
+        state = _advance(state, step)
+        if state.where("changed").isEmpty():
+            return state.drop("changed")
+
+
+def _search(
+    starts: DataFrame, arcs: DataFrame, step_along: Callable[[DataFrame], Step], avoiding: Callable[[DataFrame], Step]
+) -> DataFrame:
+    """Like `_settle`, for rows that count their `hops` from `starts`.
+
+    After n steps, rows with fewer hops are final and have told their neighbours. They are set aside at
+    each checkpoint, and later steps only look them up, with `avoiding`, so as not to find them again.
+    """
+    state, settled = starts.withColumns({"hops": F.lit(0).cast("long"), "changed": F.lit(True)}), []
+    for checkpoints, step in enumerate(_steps(arcs, step_along), start=1):
+        state = _advance(state, _in_turn(step, avoiding(union_all(settled))) if settled else step)
+        if state.where("changed").isEmpty():
+            return union_all([*settled, state]).drop("changed")
+        is_final = F.col("hops") < checkpoints * STEPS_PER_CHECKPOINT
+        state, settled = state.where(~is_final), [*settled, state.where(is_final)]
+        if len(settled) > MOST_SETTLED_PARTS:
+            settled = [tabulate(union_all(settled))]
+
+
+def _in_turn(first: Step, second: Step) -> Step:
+    return lambda state: second(first(state))
+
+
+def _steps(arcs: DataFrame, step_along: Callable[[DataFrame], Step]) -> Iterator[Step]:
+    """The step to take up to each checkpoint, without end.
 
     An arc's `length` is 1 along an edge, -1 against it and 0 from a node to itself. A search that
     goes on for long gets ever longer shortcuts, so an unbranched chain of n nodes takes about log n steps.
@@ -54,9 +86,7 @@ def _settle(state: DataFrame, arcs: DataFrame, step_along: Callable[[DataFrame],
     arcs = tabulate(arcs)
     step, wider_steps = step_along(arcs), map(step_along, _with_ever_longer_shortcuts(arcs))
     for checkpoints in count(1):
-        state = _advance(state, step)
-        if state.where("changed").isEmpty():
-            return state.drop("changed")
+        yield step
         if checkpoints >= CHECKPOINTS_BEFORE_SHORTCUTS:
             step = next(wider_steps, step)
 
@@ -81,24 +111,31 @@ def _with_ever_longer_shortcuts(arcs: DataFrame) -> Iterator[DataFrame]:
 
 def _by_number(edges: DataFrame, components: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
     """Find `components` among numbers in place of the nodes, whose names are far longer to sort and send."""
-    numbers = tabulate(_nodes_of(edges).withColumn("number", F.monotonically_increasing_id()))
+    numbers = node_numbers(edges)
     labelled = components(tabulate(_renamed(edges, numbers)), numbers.select(F.col("number").alias("node")))
     return numbers.join(labelled.withColumnRenamed("node", "number"), "number").drop("number")
 
 
+def node_numbers(edges: DataFrame) -> DataFrame:
+    """A table with a `number` of its own for every `node` on an edge."""
+    return tabulate(_nodes_of(edges).withColumn("number", F.monotonically_increasing_id()))
+
+
+def numbered(rows: DataFrame, numbers: DataFrame, *columns: str) -> DataFrame:
+    """`rows` with the `node_numbers` in place of the nodes in `columns`."""
+    for column in columns:
+        joined = lookup(rows, numbers.toDF(column, "node_number"), column)
+        rows = joined.withColumn(column, F.col("node_number")).drop("node_number")
+    return rows
+
+
 def _nodes_of(edges: DataFrame) -> DataFrame:
     return edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
 
 
 def _renamed(edges: DataFrame, names: DataFrame) -> DataFrame:
     """The edges between the new names of their ends, where those differ. `names` has an old and a new column."""
-    return (
-        edges.select("src", "dst")
-        .transform(lookup, names.toDF("src", "new_src"), "src")
-        .transform(lookup, names.toDF("dst", "new_dst"), "dst")
-        .select(F.col("new_src").alias("src"), F.col("new_dst").alias("dst"))
-        .where(F.col("src") != F.col("dst"))
-    )
+    return numbered(edges.select("src", "dst"), names, "src", "dst").where(F.col("src") != F.col("dst"))
 
 
 def _both_ways(edges: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -143,9 +180,12 @@ def breadth_first(edges: DataFrame, starts: DataFrame) -> DataFrame:
         *(F.min(offer)[name].alias(name) for name in carried),
         (~F.min(offer).eqNullSafe(F.min(F.when(length == 0, offer)))).alias("changed"),
     )
-    state = starts.withColumns({"hops": F.lit(0).cast("long"), "changed": F.lit(True)})
+
+    def avoiding(settled: DataFrame) -> Step:
+        return lambda state: state.join(settled, "node", "anti")
+
     step_along = partial(_step, received=received, sends=F.col("changed") | (length != 1))
-    return _settle(state, _with_loops(edges, starts), step_along)
+    return _search(starts, _with_loops(edges, starts), step_along, avoiding)
 
 
 def search_bit(number: Column) -> dict[str, Column]:
@@ -176,9 +216,17 @@ def many_breadth_first(edges: DataFrame, starts: DataFrame) -> DataFrame:
             .select("pack", "node", "hops", searches, (without(F.col("before")) != 0).alias("changed"))
         )
 
-    state = starts.groupBy("pack", "node").agg(F.bit_or("bit").alias("searches"))
-    state = state.withColumns({"hops": F.lit(0).cast("long"), "changed": F.lit(True)})
-    return _settle(state, _with_loops(edges, starts), step_along)
+    def avoiding(settled: DataFrame) -> Step:
+        visits = tabulate(settled.groupBy("pack", "node").agg(F.bit_or(searches).alias("visited")))
+        return lambda state: (
+            state.join(visits, ["pack", "node"], "left")
+            .withColumn("searches", without(F.col("visited")))
+            .where(searches != 0)
+            .drop("visited")
+        )
+
+    packed = starts.groupBy("pack", "node").agg(F.bit_or("bit").alias("searches"))
+    return _search(packed, _with_loops(edges, starts), step_along, avoiding)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from itertools import pairwise
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from grantlens.plans.trust import external_blast_radius
 from grantlens.scale import graphs
@@ -84,6 +85,30 @@ def test_a_long_chain_takes_few_steps_and_its_bypass_still_counts(spark, checkpo
     assert len(checkpointed_states) < 15
 
 
+def test_settled_nodes_leave_the_search_and_are_not_found_again(spark, checkpointed_states):
+    chain = ["hub", *(f"c{number}" for number in range(10))]
+    links = [*pairwise(chain), *(("hub", f"n{number}") for number in range(300)), *((node, "hub") for node in chain)]
+    edges = materialize(spark.createDataFrame(links, "src string, dst string").coalesce(2))
+    found = graphs.breadth_first(edges, spark.createDataFrame([("hub",)], "node string"))
+    assert sorted(found.collect()) == sorted(distances("hub", links).items())
+    assert [state.count() for state in checkpointed_states] == [305, 5, 3]
+
+
+def test_searches_that_pass_each_other_on_a_ring_keep_their_own_distances(spark):
+    links, starts = [(str(number), str((number + 1) % 23)) for number in range(23)], {0: "0", 1: "9", 64: "9"}
+    edges = materialize(spark.createDataFrame(links, "src string, dst string").coalesce(2))
+    origins = spark.createDataFrame(list(starts.items()), "number int, node string")
+    origins = origins.withColumns(graphs.search_bit(F.col("number")))
+    found = [
+        (number, row.node, row.hops)
+        for row in graphs.many_breadth_first(edges, origins).collect()
+        for number in starts
+        if row.pack == number // 64 and row.searches >> number % 64 & 1
+    ]
+    expected = [(number, *way) for number, start in starts.items() for way in distances(start, links).items()]
+    assert sorted(found) == sorted(expected)
+
+
 def test_a_long_ring_takes_few_steps(spark, checkpointed_states):
     ring = spark.range(500, numPartitions=2).selectExpr("id AS src", "(id + 1) % 500 AS dst")
     assert groups(graphs.strong_components(ring)) == {frozenset(range(500))}
