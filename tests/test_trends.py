@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from grantlens.model import Access
-from grantlens.plans.history import daily_exposure_trend, time_to_remediate
+from grantlens.plans.history import daily_exposure_trend, exposure_history, time_to_remediate, transient_exposure
 from grantlens.plans.importing import exposure_drift
 from grantlens.plans.quality import import_coverage
 from grantlens.plans.sharing import unlisted_members
 from grantlens.plans.stages import severity_order
 from grantlens.sources.schemas import CRAWL_RECORDS
+from grantlens.streaming.exposure import stream_exposure_windows
+from grantlens.streaming.ingest import stream_crawl_ingest
 from tests.estate import Estate, allow, at, policy, root
 
 PUBLIC, PRIVATE = policy(allow("*")), policy(allow("100"))
@@ -89,3 +91,40 @@ def test_an_import_is_previewed_change_by_change(spark, tmp_path):
         "reduced": ("901", ""),
         "regranted": ("902", "900"),
     }
+
+
+def test_a_version_lasts_until_the_grants_change_however_the_policy_is_written(spark, tmp_path):
+    estate = Estate()
+    for hour, payload in [(7, PUBLIC), (0, PUBLIC), (1, policy(allow("*", Sid="rewritten"))), (3, PRIVATE)]:
+        estate.record("a", at(hours=hour), payload)
+    rows = exposure_history(spark, estate.write(tmp_path)).orderBy("version_no").collect()
+    assert [(row.access, row.records) for row in rows] == [(Access.PUBLIC, 2), (Access.PRIVATE, 1), (Access.PUBLIC, 1)]
+    assert [row.valid_to and (row.valid_to - row.valid_from).seconds // 3600 for row in rows] == [3, 4, None]
+
+
+def test_a_resource_flaps_from_its_third_public_episode_on(spark, tmp_path):
+    estate = Estate()
+    for uri, states in {"flaps": "+-++-+", "closed": "-+--+-", "never closed": "-++"}.items():
+        for minute, state in enumerate(states):
+            estate.record(uri, at(minutes=minute), PUBLIC if state == "+" else PRIVATE)
+    rows = transient_exposure(spark, estate.write(tmp_path)).drop("first_opened", "last_closed")
+    assert sorted(rows.collect()) == [("closed", 2, 120, False, False), ("flaps", 2, 180, True, True)]
+
+
+def test_a_record_is_late_only_after_a_full_day_and_an_hour_excludes_its_end(spark, tmp_path):
+    estate = Estate()
+    estate.rows[CRAWL_RECORDS].append(estate.record("repeated", at(minutes=59), PUBLIC))
+    estate.record("just in time", at(), PRIVATE, received=at(days=1))
+    estate.record("late", at(), PUBLIC, received=at(days=1, seconds=1))
+    estate.record("next hour", at(hours=1), None)
+    rows = stream_exposure_windows(spark, estate.write(tmp_path)).orderBy("window_start").drop("window_start")
+    assert rows.collect() == [("s3", 1, 0, 0, 1, 0, 1), ("s3", 0, 0, 0, 0, 1, 0)]
+
+
+def test_each_delivered_record_is_landed_once_under_its_day_and_verdict(spark, tmp_path):
+    estate = Estate()
+    estate.rows[CRAWL_RECORDS].append(estate.record("a", at(), "{}"))
+    estate.record("b", at(), None, account="200")
+    estate.record("c", at(), '"é"', received=at(days=1))
+    rows = stream_crawl_ingest(spark, estate.write(tmp_path)).collect()
+    assert sorted((day.day, *counts) for day, *counts in rows) == [(1, "valid", 2, 2, 2), (2, "unreadable", 1, 1, 4)]
