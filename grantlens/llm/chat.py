@@ -2,8 +2,8 @@
 
 A service that logs the whole history with every request leaves one conversation per turn, each a prefix
 of the next. A rolling hash over the turns names every prefix, and an anti-join keeps the conversations
-whose whole hash is nobody's proper prefix. Only digests are shuffled to decide that, and the text once
-to render it. Everything here is made of Spark's own functions.
+whose whole hash is nobody's proper prefix. Only digests are shuffled to decide that. Everything here is
+made of Spark's own functions.
 
 Conversations are hashed and rendered in parts of `part_turns` turns, so that no task or row has to hold
 an endless one, such as a placeholder id that many sessions were logged under. Most have just part 0.
@@ -80,7 +80,8 @@ def _in_parts(turns: DataFrame, part_turns: int) -> DataFrame:
     )
     long = store(usable.groupBy("conv_id").count().where(F.col("count") > part_turns).select("conv_id"))
     if long.isEmpty():
-        return usable.withColumn("part", F.lit(0).cast("long"))
+        # No id is hot, so one shuffle by it serves all later steps.
+        return usable.repartition("conv_id").withColumn("part", F.lit(0).cast("long"))
 
     long_turns = lookup(usable.select(*_TURN), long, "conv_id", "semi").distinct()
     later_turns = number_within(long_turns, "conv_id", _turn_order(), "place").where(F.col("place") > part_turns)
