@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import StructField, StructType
 
 from grantlens.errors import InputError
 from grantlens.scale.execution import spread
 from grantlens.session import configure
-from grantlens.sources.schemas import ATTRIBUTES, CRAWL_RECORDS, REVIEWS, SCHEMAS
+from grantlens.sources.schemas import ATTRIBUTES, CRAWL_RECORDS, DOCUMENT_COLUMNS, REVIEWS, SCHEMAS
 from grantlens.storage.filesystem import outer_file_columns
 
 FILE_FORMATS = ("parquet", "json")
@@ -18,6 +20,9 @@ FILE_FORMATS = ("parquet", "json")
 # Tables that take far longer to parse than to scan, each with a key that spreads its rows evenly.
 PARSE_HEAVY_TABLES = {ATTRIBUTES: "id", CRAWL_RECORDS: "record_id"}
 
+# Stands in for the documents of a file that has no column for them. It is random, so no document can imitate it.
+_ABSENT = uuid.uuid4().hex
+
 
 def table_path(folder: str, table: str, file_format: str = "parquet") -> str:
     """Where a table lies in a data folder. It may be one file or a folder of files."""
@@ -27,20 +32,39 @@ def table_path(folder: str, table: str, file_format: str = "parquet") -> str:
 def read_table(spark: SparkSession, path: str, table: str, file_format: str = "parquet") -> DataFrame:
     """Read `table` from `path`.
 
-    A missing table or Parquet column fails at once. A malformed JSON line, or one without a required
-    column, fails the job that reads it.
+    A missing table fails at once, as does a column missing from the first or the last Parquet file. Any
+    other file without the column of documents, a malformed JSON line, or one without a required column,
+    fails the job that reads it.
     """
     if file_format not in FILE_FORMATS:
         raise ValueError(f"Unknown file format {file_format!r}; expected one of {FILE_FORMATS}")
-    schema = SCHEMAS[table]
+    schema = SCHEMAS[table] if file_format == "json" else parquet_schema(table)
     rows = _load(configure(spark).read.format(file_format).schema(schema).option("mode", "FAILFAST"), path, table)
     if file_format == "json":
         rows = rows.select(*(field.name if field.nullable else _required(table, field) for field in schema))
     else:
         _require_parquet_columns(rows, table)
+        rows = require_documents(rows, table)
     return spread(rows, PARSE_HEAVY_TABLES[table]) if table in PARSE_HEAVY_TABLES else rows
 
 
+def parquet_schema(table: str) -> StructType:
+    """The declared schema, under which a file without the column of documents gives a marker instead of nulls."""
+    marked = {DOCUMENT_COLUMNS.get(table): {"EXISTS_DEFAULT": f"'{_ABSENT}'"}}
+    return StructType(
+        [StructField(field.name, field.dataType, field.nullable, marked.get(field.name)) for field in SCHEMAS[table]]
+    )
+
+
+def require_documents(scan: DataFrame, table: str) -> DataFrame:
+    """Make a `scan` under `parquet_schema` fail where it meets the marker. No file is read just for this."""
+    if table not in DOCUMENT_COLUMNS:
+        return scan
+    name = DOCUMENT_COLUMNS[table]
+    complaint = F.raise_error(f"A file of table {table} lacks the required column {name}")
+    return scan.withColumn(name, F.when(F.col(name) == _ABSENT, complaint).otherwise(F.col(name)))
+
+
 def _require_parquet_columns(rows: DataFrame, table: str) -> None:
     """Fail if the first or the last file lacks a declared column, which Spark would silently fill with nulls."""
     for file, stored in outer_file_columns(rows).items():

@@ -19,6 +19,14 @@ SHARE_TABLES = tuple(kind.table for kind in SHARE_KINDS)
 ESTATE_TABLES = (RESOURCES, ATTRIBUTES, MEMBERS, *SHARE_TABLES)
 SNAPSHOT_TABLES = (*ESTATE_TABLES, IMPORT_JOBS, PROVIDERS)
 
+# Where the documents lie that findings come from.
+DOCUMENT_COLUMNS = {
+    ATTRIBUTES: "attr_value",
+    CRAWL_RECORDS: "payload",
+    DEPLOYED_POLICIES: "policy",
+    **{kind.table: kind.column for kind in SHARE_KINDS},
+}
+
 SCHEMAS: dict[str, StructType] = {
     RESOURCES: StructType()
     .add("id", LongType(), nullable=False)

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from grantlens.errors import AuditError
 from grantlens.scale.execution import spread
-from grantlens.sources.files import read_table, table_path
-from grantlens.sources.schemas import CRAWL_RECORDS, SCHEMAS
+from grantlens.sources.files import parquet_schema, read_table, require_documents, table_path
+from grantlens.sources.schemas import CRAWL_RECORDS
 from grantlens.storage.filesystem import Folder
 from grantlens.storage.store import Store, open_output
 
@@ -40,9 +40,10 @@ def read_feed_stream(spark: SparkSession, path: str, files_per_batch: int) -> Da
     """The crawl records at `path` as a stream. It is read as a pattern, which may also match one file."""
     folder, name = path.rsplit("/", 1)
     literal_folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", folder)
-    reader = spark.readStream.schema(SCHEMAS[CRAWL_RECORDS]).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(parquet_schema(CRAWL_RECORDS)).option("maxFilesPerTrigger", files_per_batch)
     # By default Spark ignores a new file whose time stamp is a week older than that of the newest.
-    return reader.option("maxFileAge", "36500d").parquet(f"{literal_folder}/{{{name}}}")
+    records = reader.option("maxFileAge", "36500d").parquet(f"{literal_folder}/{{{name}}}")
+    return require_documents(records, CRAWL_RECORDS)
 
 
 def follow_feed(

@@ -8,6 +8,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from grantlens.errors import InputError
@@ -19,7 +20,7 @@ from grantlens.sources.database import Database, read_database_snapshot
 from grantlens.sources.schemas import ATTRIBUTES, CRAWL_RECORDS, MEMBERS, RESOURCES, SNAPSHOT_TABLES
 from grantlens.sources.snapshot import Snapshot, read_snapshot
 from tests.comparison import assert_same_rows
-from tests.estate import Estate
+from tests.estate import OWNER, START, Estate
 
 
 @pytest.fixture
@@ -112,6 +113,29 @@ def test_a_job_fails_without_its_documents_instead_of_finding_nothing(spark, tmp
         all_jobs()[job](spark, str(tmp_path / "my data"))
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "column"),
+    [
+        ("policy_exposure", ATTRIBUTES, "attr_value"),
+        ("rds_snapshot_exposure", "aws_rds_dbsnapshot", "restore"),
+        ("crawl_validation", CRAWL_RECORDS, "payload"),
+        ("crawl_exposure", CRAWL_RECORDS, "payload"),
+        ("stream_current_exposure", CRAWL_RECORDS, "payload"),
+    ],
+)
+def test_one_file_without_documents_among_sound_ones_fails_the_job(spark, tmp_path, job, table, column):
+    estate, public = Estate(), '{"Statement": [{"Effect": "Allow", "Principal": "*"}]}'
+    estate.resource("arn:aws:s3:::a", public)
+    estate.record("arn:aws:s3:::a", START, public)
+    estate.rows["aws_rds_dbsnapshot"].append((f"arn:aws:rds:eu-west-1:{OWNER}:snapshot:a", '["all"]'))
+    folder = Path(estate.write(tmp_path), f"{table}.parquet")
+    sound = pq.read_table(folder / "part-0.parquet")
+    pq.write_table(sound.drop_columns(column), folder / "part-1.parquet")
+    pq.write_table(sound, folder / "part-2.parquet")
+    with pytest.raises(PySparkException, match=f"A file of table {table} lacks the required column {column}"):
+        all_jobs()[job](spark, str(tmp_path)).collect()
+
+
 # The second line is deliberately cut off.
 @pytest.mark.parametrize(("line", "complaint"), [('{"ID": "1"}', "required column id"), ('{"id', "MALFORMED")])
 def test_bad_json_line(spark, tmp_path, line, complaint):
