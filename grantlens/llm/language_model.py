@@ -4,9 +4,9 @@ P(word | previous word) = P(class | previous class) * P(word | class). Transitio
 the class frequencies (Witten-Bell). Emissions are smoothed by adding one, and each class has one unknown
 word. Tokens are the words, with A-Z lower-cased and told apart by 64-bit hashes, and then one end.
 
-Every word of the corpus is counted and has a class. The most frequent words move between classes one by
-one, and the others in pools of words with the same ending, since one rare word says too little about
-its neighbours. So the clustering has a fixed size, while the word counts stay a table of any size.
+Every word of the corpus is counted and has a class. All words seen `MIN_SINGLE_COUNT` times, the singles,
+move between classes one by one, and the others in pools of words with the same ending, since one rare word
+says too little about its neighbours. Word counts, pair counts and classes are tables of any size.
 """
 
 from __future__ import annotations
@@ -23,9 +23,11 @@ from pyspark.sql import functions as F
 
 from grantlens.llm.arrays import bounds_of, to_lists
 from grantlens.llm.corpus import prepare, store
-from grantlens.llm.word_classes import class_pairs, exchange_classes
+from grantlens.llm.parallel_exchange import TILE_SCHEMA, count_blocks, exchange_all, to_tiles
+from grantlens.llm.word_classes import exchange_classes
 from grantlens.llm.words import Words
 from grantlens.scale.joins import lookup
+from grantlens.scale.numbering import number_rows
 
 END = 0
 ENDING_BYTES = 3
@@ -33,10 +35,13 @@ ENDING_BYTES = 3
 # A word that is seen less often would be put in whichever class fits its few neighbours by chance.
 MIN_SINGLE_COUNT = 30
 
+# Two words in a row, with the unit or class that each has unless a join finds it among the further singles.
+OPEN_PAIR = "struct<first_word: long, first: long, second_word: long, second: long>"
+
 
 @dataclass(frozen=True)
 class Units:
-    """What the clustering moves: the end, then each of the other `singles`, then the pools."""
+    """What the clustering moves: the end, then the pools, then each of the other `singles` by falling count."""
 
     singles: np.ndarray
     n_pools: int
@@ -46,13 +51,19 @@ class Units:
 
     def of(self, words: np.ndarray, pools: np.ndarray) -> np.ndarray:
         places = pd.Index(self.singles).get_indexer(words)
-        return np.where(places >= 0, places, len(self.singles) + pools)
+        return np.where(places > 0, self.n_pools + places, np.where(places < 0, 1 + pools, END))
+
+    def touch_pools(self, sequence: np.ndarray) -> np.ndarray:
+        """Whether each unit, or the one before it, is a pool."""
+        pooled = (sequence != END) & (sequence <= self.n_pools)
+        return pooled | np.roll(pooled, 1)
 
 
 @dataclass(frozen=True)
 class ClassModel:
     """A fitted model. `counts` has every training `word` with its `count`; the frequent ones are also held here.
 
+    `classes` are those of `units`. If there are more singles, `further_classes` has each `word` and its `class`.
     `steps[a, b]` is log10 of P(b | a) divided by the total from which class b emits. Adding
     log10(count + 1) of a word in b gives that word's log10 probability after a word in a.
     """
@@ -64,6 +75,7 @@ class ClassModel:
     n_types: int
     units: Units
     classes: np.ndarray
+    further_classes: DataFrame | None
     steps: np.ndarray
 
 
@@ -76,35 +88,47 @@ def tokenize(texts: pa.Array, n_pools: int) -> tuple[np.ndarray, np.ndarray, np.
 
 
 def fit_class_model(
-    docs: DataFrame, n_classes: int = 48, n_singles: int = 1536, n_pools: int = 512, max_sent_words: int = 1 << 21
+    docs: DataFrame, n_classes: int = 48, n_seeds: int = 1536, n_pools: int = 512, max_sent_words: int = 1 << 21
 ) -> ClassModel:
     """Learn from every `text` of `docs`. A null text is one end, and repeated rows count each time.
 
-    Words with at least 1 / `max_sent_words` of all tokens, hence at most that many, are later sent to the
-    tasks; the counts of the others are joined. That changes no score. Without rows, every word is unknown.
+    The clustering starts from a rough one, in which only the `n_seeds` most frequent tokens are out of their
+    pools. At most `max_sent_words` counts and as many singles are sent to the tasks; the others are joined.
+    That changes no score. Without rows, every word is unknown.
     """
-    if n_classes < 2 or min(n_singles, n_pools, max_sent_words) < 1:
+    if n_classes < 2 or min(n_seeds, n_pools, max_sent_words) < 1:
         raise ValueError("There must be two classes or more, and the other sizes must be positive")
     prepare(docs.sparkSession)
     texts = docs.select("text")
     counts = store(_count_words(texts, n_pools))
-    pools = counts.groupBy("pool").agg(F.sum("count").alias("tokens"), F.count("*").alias("types")).toArrow()
-    n_tokens, n_types = (int(pools[name].to_numpy().sum()) for name in ("tokens", "types"))
-
-    ranking = counts.where(F.col("word") != END).where(F.col("count") >= MIN_SINGLE_COUNT)
-    singles = ranking.orderBy(F.desc("count"), "word").limit(n_singles - 1).toArrow()
-    units = Units(np.append(END, singles["word"].to_numpy()), n_pools)
-    pairs = _count_unit_pairs(texts, units)
-    classes = exchange_classes(pairs, n_classes)
-
-    ends = min(n_tokens, 1)
-    pooled_types = np.bincount(pools["pool"].to_numpy(), pools["types"].to_numpy(), n_pools)
-    pooled_types -= np.bincount(np.append(singles["pool"].to_numpy(), np.full(ends, END)), minlength=n_pools)
-    class_types = np.bincount(classes, np.concatenate([[ends], np.ones(len(singles)), pooled_types]), n_classes)
-    steps = _log_steps(class_pairs(pairs, classes, n_classes), class_types)
+    is_word, is_rare = F.col("word") != END, F.col("count") < MIN_SINGLE_COUNT
+    sizes = F.sum("count"), F.count("*"), F.count_if(is_word & ~is_rare), F.count_if(is_word & is_rare)
+    pools, *totals, pooled_types = (column.to_numpy() for column in counts.groupBy("pool").agg(*sizes).toArrow())
+    n_tokens, n_types, n_singles = (int(values.sum()) for values in totals)
+
+    ranked = number_rows(counts.where(is_word & ~is_rare), [F.desc("count"), "word"], "unit")
+    singles = store(ranked.select("word", "pool", (F.col("unit").cast("long") + n_pools).alias("unit")))
+    is_sent, all_sent = F.col("unit") < n_pools + max_sent_words, n_singles < max_sent_words
+    seeds, units = (_leading_units(singles, size, n_pools) for size in (n_seeds, max_sent_words))
+
+    n_blocks = count_blocks(1 + n_pools + n_singles)
+    tiles = _count_all_pairs(texts, units, None if all_sent else singles.where(~is_sent), n_blocks)
+    start = _starting_classes(texts, singles, seeds, n_classes)
+    unit_classes, between = exchange_all(tiles, start, n_blocks, n_classes)
+
+    classes = unit_classes.where(is_sent).toArrow().sort_by("unit")["class"].to_numpy()
+    unit_types = np.ones(len(units))
+    unit_types[: 1 + n_pools] = np.append(min(n_tokens, 1), np.bincount(pools, pooled_types, n_pools))
+    class_types, further = np.bincount(classes, unit_types, n_classes), None
+    if not all_sent:
+        further = store(singles.where(~is_sent).join(unit_classes, "unit").select("word", "class"))
+        for own, n_words in further.groupBy("class").count().collect():
+            class_types[own] += n_words
+    steps = _log_steps(between, class_types)
 
     frequent = counts.where(F.col("count") >= math.ceil(n_tokens / max_sent_words)).select("word", "count").toArrow()
-    return ClassModel(counts, *(column.to_numpy() for column in frequent), n_tokens, n_types, units, classes, steps)
+    frequent_words, frequent_counts = (column.to_numpy() for column in frequent)
+    return ClassModel(counts, frequent_words, frequent_counts, n_tokens, n_types, units, classes, further, steps)
 
 
 def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
@@ -122,6 +146,8 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
         .groupBy("row")
         .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_log_counts"))
     )
+    if model.further_classes is not None:
+        scored = _add_open_steps(scored, model)
     log_counts, n_tokens = F.col("log_counts") + F.coalesce("rare_log_counts", F.lit(0.0)), F.col("n_tokens")
     score = log_counts + F.col("log_steps")
     return scored.join(rare, "row", "left").select(
@@ -147,6 +173,69 @@ def _count_words(texts: DataFrame, n_pools: int) -> DataFrame:
     return per_batch.groupBy("word").agg(F.min("pool").alias("pool"), F.sum("count").alias("count"))
 
 
+def _leading_units(singles: DataFrame, size: int, n_pools: int) -> Units:
+    leading = singles.where(F.col("unit") < n_pools + size).select("word", "unit").toArrow().sort_by("unit")
+    return Units(np.append(END, leading["word"].to_numpy()), n_pools)
+
+
+def _starting_classes(texts: DataFrame, singles: DataFrame, seeds: Units, n_classes: int) -> DataFrame:
+    """A `class` for every `unit`. A single that is no seed starts where the pool of its ending does."""
+    rough = exchange_classes(_count_unit_pairs(texts, seeds), n_classes)
+    unit = F.col("unit")
+    end_and_pools = texts.sparkSession.range(0, 1 + seeds.n_pools, numPartitions=1).select(F.col("id").alias("unit"))
+    return singles.unionByName(end_and_pools, allowMissingColumns=True).select(
+        unit, F.lit(rough)[F.when(unit < len(seeds), unit).otherwise(1 + F.col("pool"))].alias("class")
+    )
+
+
+def _count_all_pairs(texts: DataFrame, units: Units, further: DataFrame | None, n_blocks: int) -> DataFrame:
+    """The tiles of all pairs of units. `further` has the `word` and `unit` of any singles beyond `units`."""
+    all_sent = further is None
+
+    def settled_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for batch in batches:
+            sequence = units.of(*tokenize(batch["text"], units.n_pools)[:2])
+            settled = all_sent | ~units.touch_pools(sequence)
+            yield np.roll(sequence, 1)[settled], sequence[settled]
+
+    def open_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tokens, pools, _ = tokenize(batch["text"], units.n_pools)
+            sequence = units.of(tokens, pools)
+            yield _open_pairs(tokens, sequence, units.touch_pools(sequence))
+
+    def joined_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return to_tiles(((batch["first"].to_numpy(), batch["second"].to_numpy()) for batch in batches), n_blocks)
+
+    tiles = texts.mapInArrow(lambda batches: to_tiles(settled_pairs(batches), n_blocks), TILE_SCHEMA)
+    if all_sent:
+        return tiles
+    joined = _settle_pairs(texts.mapInArrow(open_pairs, OPEN_PAIR), further.select("word", "unit"))
+    return tiles.unionByName(joined.mapInArrow(joined_tiles, TILE_SCHEMA))
+
+
+def _open_pairs(tokens: np.ndarray, values: np.ndarray, is_open: np.ndarray) -> pa.RecordBatch:
+    at = np.flatnonzero(is_open)
+    return pa.record_batch(
+        {"first_word": tokens[at - 1], "first": values[at - 1], "second_word": tokens[at], "second": values[at]}
+    )
+
+
+def _settle_pairs(pairs: DataFrame, further: DataFrame) -> DataFrame:
+    """Replace `first` and `second` where `further`, a table of words and values, has their word."""
+    for side in ("first", "second"):
+        found = lookup(pairs, further.toDF(f"{side}_word", "found"), f"{side}_word", "left")
+        pairs = found.withColumn(side, F.coalesce("found", side)).drop(f"{side}_word", "found")
+    return pairs
+
+
+def _add_open_steps(scored: DataFrame, model: ClassModel) -> DataFrame:
+    pairs = _settle_pairs(scored.select("row", F.inline("open_steps")), model.further_classes)
+    step = F.lit(model.steps.ravel())[F.col("first") * len(model.steps) + F.col("second")]
+    joined = scored.drop("open_steps").join(pairs.groupBy("row").agg(F.sum(step).alias("settled")), "row", "left")
+    return joined.withColumn("log_steps", F.col("log_steps") + F.coalesce("settled", F.lit(0.0)))
+
+
 def _count_unit_pairs(texts: DataFrame, units: Units) -> np.ndarray:
     """How often each unit follows each other. A text's first token follows an end."""
 
@@ -173,25 +262,29 @@ def _log_steps(between: np.ndarray, class_types: np.ndarray) -> np.ndarray:
 
 
 def _score_frequent_words(model: ClassModel) -> Column:
-    """The class steps of a text and the counts of its frequent words, and a list of the other words."""
-    units, classes, steps = model.units, model.classes, model.steps
+    """The class steps of a text and the counts of its frequent words, and lists of the words and steps left open."""
+    units, classes, steps, has_further = model.units, model.classes, model.steps, model.further_classes is not None
     frequent_words, log_counts = model.frequent_words, np.append(np.log10(model.frequent_counts + 1), 0)
 
     @F.arrow_udf(
-        "struct<n_tokens: long, n_known: long, log_counts: double, log_steps: double, rare_words: array<long>>"
+        "struct<n_tokens: long, n_known: long, log_counts: double, log_steps: double, rare_words: array<long>, "
+        f"open_steps: array<{OPEN_PAIR}>>"
     )
     def score_frequent_words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         frequent = pd.Index(frequent_words)
         for texts in batches:
             tokens, pools, bounds = tokenize(texts, units.n_pools)
-            sequence, places = classes[units.of(tokens, pools)], frequent.get_indexer(tokens)
+            in_units, places = units.of(tokens, pools), frequent.get_indexer(tokens)
+            sequence, is_open = classes[in_units], has_further & units.touch_pools(in_units)
+            open_steps = _open_pairs(tokens, sequence, is_open).to_struct_array()
             rare_bounds = bounds_of(places < 0)[bounds]
             scores = {
                 "n_tokens": np.diff(bounds),
                 "n_known": np.diff(bounds - rare_bounds),
                 "log_counts": np.add.reduceat(log_counts[places], bounds[:-1]),
-                "log_steps": np.add.reduceat(steps[np.roll(sequence, 1), sequence], bounds[:-1]),
+                "log_steps": np.add.reduceat(np.where(is_open, 0, steps[np.roll(sequence, 1), sequence]), bounds[:-1]),
                 "rare_words": to_lists(tokens[places < 0], rare_bounds),
+                "open_steps": to_lists(open_steps, bounds_of(is_open)[bounds]),
             }
             yield pa.record_batch(scores).to_struct_array()
 

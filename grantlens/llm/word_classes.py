@@ -48,6 +48,38 @@ def exchange_classes(pairs: np.ndarray, n_classes: int) -> np.ndarray:
     return classes
 
 
+def log_likelihood(between: np.ndarray) -> float:
+    """That of a model with these counts of class pairs, up to a constant."""
+    return _n_log_n(between).sum() - 2 * _n_log_n(between.sum(axis=1)).sum()
+
+
+def best_classes(
+    own: np.ndarray, following: np.ndarray, preceding: np.ndarray, repeats: np.ndarray, between: np.ndarray
+) -> np.ndarray:
+    """The best class of each of many units, were it the only one to move. Ties and the boundary stay.
+
+    Unit u is in class `own[u]`, is followed by class c `following[u, c]` times and preceded by it
+    `preceding[u, c]` times. Both include the `repeats[u]` times that it follows itself.
+    """
+    at_own, totals, sizes = (np.arange(len(own)), own), following.sum(axis=1), between.sum(axis=1)
+    within = following + preceding + repeats[:, None]
+    gains = _growth(between.diagonal(), within) - 2 * _growth(sizes, totals[:, None])
+    within_own = within[at_own] - 2 * repeats
+    staying = _growth(between[own, own] - within_own, within_own) - 2 * _growth(sizes[own] - totals, totals)
+    for counts, opposite, pairs in ((following, preceding, between), (preceding, following, between.T)):
+        outside = counts.copy()
+        outside[at_own] = 0
+        gains += _growth(pairs.T[own] - opposite, (counts[at_own] - repeats)[:, None])
+        staying += _growth(pairs[own] - outside, outside).sum(axis=1)
+        for third in range(len(between)):
+            distinct, which = np.unique(outside[:, third], return_inverse=True)
+            with_third = _growth(pairs[:, third], distinct[:, None])
+            with_third[:, third] = 0
+            gains += with_third[which]
+    gains[at_own] = staying
+    return np.where((own > 0) & (gains[:, 1:].max(axis=1) > staying + 1e-6), 1 + gains[:, 1:].argmax(axis=1), own)
+
+
 def _cheapest_merge(between: np.ndarray) -> np.ndarray:
     """The new number of each class once the two are merged that lose the least likelihood by it."""
 
@@ -88,5 +120,10 @@ def _exchange(unit: int, pairs: np.ndarray, classes: np.ndarray, between: np.nda
     return target
 
 
+def _growth(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
+    """By how much n log n grows, in a form that stays precise where little is added to much."""
+    return added * np.log(np.maximum(counts + added, 1)) + counts * np.log1p(added / np.maximum(counts, 1))
+
+
 def _n_log_n(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))

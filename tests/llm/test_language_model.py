@@ -10,8 +10,9 @@ import pyarrow as pa
 import pytest
 
 from grantlens.llm.jobs import language_model_scores
-from grantlens.llm.language_model import fit_class_model, score_documents, tokenize
-from grantlens.llm.word_classes import class_pairs, exchange_classes
+from grantlens.llm.language_model import MIN_SINGLE_COUNT, fit_class_model, score_documents, tokenize
+from grantlens.llm.parallel_exchange import TILE_SCHEMA, exchange_all, to_tiles
+from grantlens.llm.word_classes import best_classes, class_pairs, exchange_classes, log_likelihood
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import documents, odd_rows, run_sql, with_clashing_columns, words_of
 
@@ -42,6 +43,45 @@ def test_no_single_move_improves_on_the_exchange():
     assert max(map(likelihood, moved)) == pytest.approx(likelihood(found), abs=1e-5)
 
 
+def test_the_exchange_over_several_blocks_counts_every_pair_and_leaves_no_move_that_gains(spark):
+    sequence = np.random.default_rng(0).zipf(1.3, 4_000) % 12
+    pairs, start = np.zeros((12, 12)), np.append(0, 1 + np.arange(11) % 4)
+    np.add.at(pairs, (np.roll(sequence, 1), sequence), 1)
+
+    def best_by_trial(classes: np.ndarray) -> list[int]:
+        def likelihood(unit: int, target: int) -> float:
+            return log_likelihood(class_pairs(pairs, np.where(np.arange(12) == unit, target, classes), 5))
+
+        return [0, *(1 + np.argmax([likelihood(unit, target) for target in range(1, 5)]) for unit in range(1, 12))]
+
+    around = (counts @ np.eye(5)[start] for counts in (pairs, pairs.T))
+    assert best_classes(start, *around, pairs.diagonal(), class_pairs(pairs, start, 5)).tolist() == best_by_trial(start)
+
+    halves = zip(np.split(np.roll(sequence, 1), 2), np.split(sequence, 2), strict=True)
+    parts = pa.Table.from_batches([batch for half in halves for batch in to_tiles([half], 3)])
+    units = spark.createDataFrame(list(enumerate(start.tolist())), "unit long, class long")
+    classes, between = exchange_all(spark.createDataFrame(parts, TILE_SCHEMA), units, 3, 5)
+    found = classes.toArrow().sort_by("unit")["class"].to_numpy()
+    assert np.array_equal(between, class_pairs(pairs, found, 5))
+    assert found.tolist() == best_by_trial(found)
+
+
+def test_every_word_seen_often_enough_finds_its_own_class_whatever_its_ending(spark):
+    nouns, verbs = ([f"{stem}{number}ing" for number in range(1_000)] for stem in ("noun", "verb"))
+    texts = [f"the {noun} is {verb}" for noun, verb in zip(nouns, verbs, strict=True)] * MIN_SINGLE_COUNT
+    model = fit_class_model(documents(spark, list(enumerate(texts))), n_classes=5)
+    found = [set(classes_of(model, words)[:-1]) for words in (["the"], nouns, ["is"], verbs)]
+    assert sorted(map(sorted, found)) == [[1], [2], [3], [4]]
+
+
+def test_scores_are_the_same_whether_classes_are_sent_or_joined(spark):
+    rows = [(seed, f"{sentences(seed)} rare{seed} {sentences(-seed)}") for seed in range(60)] + odd_rows()
+    docs = documents(spark, rows)
+    sent, joined = (fit_class_model(docs, 4, 5, 4, max_sent_words=limit) for limit in (1_000, 3))
+    assert sent.further_classes is None and joined.further_classes.count() >= 7
+    assert_same_rows(score_documents(docs, joined), score_documents(docs, sent).toArrow())
+
+
 def test_classes_are_the_parts_of_speech_and_word_order_counts(spark):
     model = fit_class_model(documents(spark, [(seed, sentences(seed)) for seed in range(200)]), n_classes=4)
     found = [set(classes_of(model, words)[:-1]) for words in PARTS_OF_SPEECH]
