@@ -39,11 +39,28 @@ def crawl(
     large account is read by all `callers` at once. Both steps are checkpointed: the API would not
     give the same answers if Spark asked again. What may not be listed or read is recorded as denied.
     """
+    return crawl_in_steps(
+        members,
+        lambda calls: _deal_out(calls, callers).mapInArrow(partial(list_resources, connect), LISTED_SCHEMA),
+        lambda calls: _deal_out(calls, callers).mapInArrow(partial(read_documents, connect), READ_SCHEMA),
+        catalog,
+        first_record_id,
+    )
+
+
+def crawl_in_steps(
+    members: DataFrame,
+    list_step: Callable[[DataFrame], DataFrame],
+    read_step: Callable[[DataFrame], DataFrame],
+    catalog: Catalog,
+    first_record_id: int,
+) -> DataFrame:
+    """Like `crawl`, with steps that take a table of calls to `list_resources` and to `read_documents`."""
     accounts = members.select(F.col("id").alias("account_id")).distinct()
     services = accounts.withColumn("service", F.explode(F.lit(list(catalog))))
-    listed = materialize(_deal_out(services, callers).mapInArrow(partial(_list_resources, connect), LISTED_SCHEMA))
+    listed = materialize(list_step(services))
     wanted = listed.where(in_catalog(catalog) | F.col("uri").isNull()).distinct()
-    read = materialize(_deal_out(wanted, callers).mapInArrow(partial(_read_documents, connect), READ_SCHEMA))
+    read = materialize(read_step(wanted))
     return (
         number_rows(read, ["observed_at", *LISTED_COLUMNS], "record_id")
         .withColumn("record_id", F.col("record_id") + (first_record_id - 1))
@@ -56,7 +73,7 @@ def _deal_out(calls: DataFrame, callers: int) -> DataFrame:
     return calls.repartition(callers, *calls.columns).sortWithinPartitions("account_id")
 
 
-def _list_resources(connect: Callable[[], CloudApi], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def list_resources(connect: Callable[[], CloudApi], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     api = connect()
     schema = pa.schema((name, pa.string()) for name in LISTED_COLUMNS)
     found = (
@@ -81,7 +98,7 @@ def _all_pages(api: CloudApi, account_id: str, service: str) -> Iterator[tuple[s
             return
 
 
-def _read_documents(connect: Callable[[], CloudApi], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def read_documents(connect: Callable[[], CloudApi], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     api = connect()
     added = [("outcome", pa.string()), ("payload", pa.string()), ("observed_at", pa.timestamp("us", "UTC"))]
     for batch in batches:
