@@ -30,7 +30,7 @@ def base_spans(text: str) -> list[str]:
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
     found = [
-        (match.start(group), place, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), place, f"{kind}:{match.start()}:{match.end()}")
         for place, (kind, pattern, group, least) in enumerate(kinds)
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
@@ -56,6 +56,16 @@ def test_the_job_equals_brute_force(spark, tmp_path):
     assert not runs_python(findings)
 
 
+def test_an_assignment_is_reported_with_its_name_and_redacted_without(spark, tmp_path):
+    docs, ledger = documents(spark, enumerate([f'😀 Token = "{HEX}"', "password=short"])), f"{tmp_path}/ledger"
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+
+    redacted = redact_secrets(docs, Store(spark, ledger)).orderBy("doc_id")
+    assert [row.text for row in redacted.collect()] == [f'😀 Token = "{REDACTED}"', "password=short"]
+    findings = secret_findings(spark, str(tmp_path), ledger).orderBy("doc_id")
+    assert [row.spans for row in findings.collect()] == ["assign:2:43,hex:11:43", ""]
+
+
 def test_each_further_rule_finds_and_redacts_its_format(spark, tmp_path):
     assert list(SAMPLES) == [rule.kind for rule in RULES[len(BASE_RULES) :]]
     texts = [*map("".join, SAMPLES.values()), f'😀 token = "x{HEX}", {ACCESS}', "clean", None]
