@@ -25,10 +25,13 @@ def one_slip_apart(typed_rows: DataFrame, typed: str, meant_rows: DataFrame, mea
     A character is 'changed', 'missing' or 'extra' in the typed text, or two neighbours are
     'swapped'. For each slip and place, both texts are edited in the way that would make them equal,
     and those forms are joined on equality. So the work is linear in the number of texts.
+
+    Spark takes the forms to be as few as the texts and would broadcast them, though each text has
+    dozens. A merge join gives every task only its share of them, and can spill.
     """
     typed_forms = _forms(typed_rows, typed, changed=_blanked, missing=_whole, extra=_without, swapped=_swapped)
     meant_forms = _forms(meant_rows, meant, changed=_blanked, missing=_without, extra=_whole, swapped=_whole)
-    pairs = typed_forms.join(meant_forms, ["slip", "form"]).where(F.col(typed) != F.col(meant))
+    pairs = typed_forms.join(meant_forms.hint("merge"), ["form", "slip"]).where(F.col(typed) != F.col(meant))
     return pairs.drop("form").distinct()
 
 

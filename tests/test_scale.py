@@ -138,6 +138,13 @@ def test_one_slip_apart_finds_exactly_the_slips(spark):
     assert sorted(found.select("typed", "meant", "slip").collect()) == sorted(expected)
 
 
+def test_no_task_holds_all_edited_forms_however_small_the_texts_look(spark):
+    typed, meant = (spark.range(*ids).select(F.col("id").cast("string")) for ids in ((1243, 1244), (1230, 1240)))
+    found = similarity.one_slip_apart(typed.toDF("typed"), "typed", meant.toDF("meant"), "meant")
+    assert sorted((row.meant, row.slip) for row in found.collect()) == [("1233", "changed"), ("1234", "swapped")]
+    assert "Broadcast" not in physical_plan(found)
+
+
 @pytest.mark.parametrize(
     ("job", "tables_with_documents"),
     [
