@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from grantlens.learning.triage import exposure_features
 from grantlens.plans.learning import (
     CLUSTERS,
     TRIAGE_QUALITY,
@@ -13,11 +14,12 @@ from grantlens.plans.learning import (
     grant_anomaly_scores,
 )
 from grantlens.sources.schemas import REVIEWS
+from grantlens.sources.snapshot import read_snapshot
 from grantlens.storage.store import Store
 from tests.awkward import awkward_estate
 from tests.comparison import assert_same_rows
 from tests.estate import Estate, allow, policy
-from tests.sessions import MANY_PARTITIONS, session_with
+from tests.sessions import MANY_PARTITIONS, physical_plan, session_with
 
 
 def test_triage_labels_and_held_out_accuracy(spark, tmp_path, sample):
@@ -59,6 +61,14 @@ def test_triage_without_reviews_is_undecided(spark, tmp_path):
     assert finding_triage_model(spark, estate.write(tmp_path)).collect() == [("a", "unlabelled", None, 0.5)]
 
 
+def test_triage_features_do_not_broadcast_the_edited_account_ids(spark, tmp_path):
+    estate = Estate()
+    estate.resource("a", policy(allow("101")))
+    steps = physical_plan(exposure_features(read_snapshot(spark, estate.write(tmp_path)))).splitlines()
+    (join,) = (step for step in steps if "Join" in step and "form#" in step)
+    assert "SortMergeJoin" in join
+
+
 def test_clusters_are_tight_and_do_not_depend_on_partitioning(spark, tmp_path, sample):
     clustered = account_profile_clusters(spark, sample.data_dir, str(tmp_path))
     rows = clustered.orderBy("account_id").collect()
