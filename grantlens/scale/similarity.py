@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,36 +21,47 @@ def one_slip_apart(typed_rows: DataFrame, typed: str, meant_rows: DataFrame, mea
     """Join the rows whose texts in the columns `typed` and `meant` differ by exactly one `slip`.
 
     A character is 'changed', 'missing' or 'extra' in the typed text, or two neighbours are
-    'swapped'. For each slip and place, both texts are edited in the way that would make them equal,
-    and those forms are joined on equality. So the work is linear in the number of texts.
+    'swapped'. After any of these, the texts become equal if each loses at most one character. So
+    they are joined on the hashes of those forms, and only texts that meet there are compared.
 
-    Spark takes the forms to be as few as the texts and would broadcast them, though each text has
-    dozens. A merge join gives every task only its share of them, and can spill.
+    Spark takes the forms to be as few as the texts and would broadcast them, though a text has one
+    per character. A merge join gives every task only its share of them, and can spill.
     """
-    typed_forms = _forms(typed_rows, typed, changed=_blanked, missing=_whole, extra=_without, swapped=_swapped)
-    meant_forms = _forms(meant_rows, meant, changed=_blanked, missing=_without, extra=_whole, swapped=_whole)
-    pairs = typed_forms.join(meant_forms.hint("merge"), ["form", "slip"]).where(F.col(typed) != F.col(meant))
-    return pairs.drop("form").distinct()
-
+    typed_forms, meant_forms = _forms(typed_rows, typed, "typed_place"), _forms(meant_rows, meant, "meant_place")
+    slip = _slip(F.col(typed), F.col(meant), F.greatest("typed_place", "meant_place"))
+    return (
+        typed_forms.join(meant_forms.hint("merge"), "form")
+        .select(slip.alias("slip"), *typed_rows.columns, *meant_rows.columns)
+        .where((F.col(typed) != F.col(meant)) & F.col("slip").isNotNull())
+        .distinct()
+    )
 
-def _forms(rows: DataFrame, column: str, **edits: Callable[[Column, Column], Column]) -> DataFrame:
-    """One row per text, `slip` and place with the edited `form`. Place 0 stands for the whole text."""
-    text, place = F.col(column), F.col("place")
-    forms = (F.struct(F.lit(slip).alias("slip"), edit(text, place).alias("form")) for slip, edit in edits.items())
-    places = rows.withColumn("place", F.explode(F.sequence(F.lit(0), F.length(text))))
-    return places.select(*rows.columns, F.inline(F.array(*forms)))
 
+def _forms(rows: DataFrame, column: str, place_column: str) -> DataFrame:
+    """One row per text and place, with the hash of the `form` that lacks that character. Place 0 lacks none.
 
-def _whole(text: Column, place: Column) -> Column:
-    return F.when(place == 0, text)
+    All places in a run of equal characters give the same form, so only the first is kept.
+    """
+    text, place = F.col(column), F.col(place_column)
+    return (
+        rows.withColumn(place_column, F.explode(F.sequence(F.lit(0), F.length(text))))
+        .where((place <= 1) | (F.substring(text, place, 1) != F.substring(text, place - 1, 1)))
+        .withColumn("form", F.xxhash64(_without(text, place)))
+    )
 
 
-def _without(text: Column, place: Column) -> Column:
-    return F.when(place > 0, F.overlay(text, F.lit(""), place, 1))
+def _slip(typed: Column, meant: Column, place: Column) -> Column:
+    """The slip that ends at `place` and accounts for all that differs between two texts, if there is one."""
+    return (
+        F.when(typed == _without(meant, place), "missing")
+        .when(_without(typed, place) == meant, "extra")
+        .when(_without(typed, place) == _without(meant, place), "changed")
+        .when(_swapped(typed, place - 1) == meant, "swapped")
+    )
 
 
-def _blanked(text: Column, place: Column) -> Column:
-    return F.concat(place.cast("string"), F.lit(":"), _without(text, place))
+def _without(text: Column, place: Column) -> Column:
+    return F.when(place > 0, F.overlay(text, F.lit(""), place, 1)).otherwise(text)
 
 
 def _swapped(text: Column, place: Column) -> Column:

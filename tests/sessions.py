@@ -39,3 +39,14 @@ def scanned_rows(rows: DataFrame) -> int:
     leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
     scans = (leaves.apply(place) for place in range(leaves.size()))
     return sum(scan.metrics().apply("numOutputRows").value() for scan in scans if "parquet" in scan.nodeName())
+
+
+def shuffled_bytes(rows: DataFrame) -> int:
+    """The size in memory of all that was shuffled for the collected `rows`. Adaptive execution has to be off."""
+    steps, total = [rows._jdf.queryExecution().executedPlan()], 0
+    while steps:
+        step = steps.pop()
+        steps.extend(step.children().apply(place) for place in range(step.children().size()))
+        if step.nodeName() == "Exchange":
+            total += step.metrics().apply("dataSize").value()
+    return total

@@ -25,7 +25,7 @@ from grantlens.scale.timelines import SlicedTimeline, Timeline, with_even_slices
 from grantlens.sources.files import read_crawl
 from grantlens.sources.snapshot import read_snapshot
 from tests.comparison import assert_same_rows
-from tests.sessions import MANY_PARTITIONS, NOTHING_IS_SMALL, physical_plan, session_with
+from tests.sessions import MANY_PARTITIONS, NOTHING_IS_SMALL, physical_plan, session_with, shuffled_bytes
 
 
 def skewed(session, rows):
@@ -145,6 +145,26 @@ def test_no_task_holds_all_edited_forms_however_small_the_texts_look(spark):
     assert "Broadcast" not in physical_plan(found)
 
 
+def test_finding_slips_shuffles_under_a_kilobyte_per_account_id(spark):
+    session = session_with(spark, {"spark.sql.adaptive.enabled": "false"})
+    # Any two of these made-up ids differ in at least four places.
+    ids = [f"{number:03}" * 4 for number in range(1000)]
+    typed = session.createDataFrame([(text,) for text in [*ids[500:], "123123123132"]], "typed string")
+    meant = session.createDataFrame([(text,) for text in ids[:500]], "meant string")
+    found = similarity.one_slip_apart(typed, "typed", meant, "meant")
+    assert found.collect() == [("swapped", "123123123132", "123123123123")]
+    assert 0 < shuffled_bytes(found) < 1000 * len(ids)
+
+
+def test_forms_that_only_share_their_hash_make_no_slip(spark, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", F.length)
+    slips = {"1204": "changed", "1324": "swapped", "124": "missing", "12344": "extra"}
+    others = ["1234", "2341", "4231", "999", "12999", "", None]
+    typed = spark.createDataFrame([(text,) for text in [*slips, *others]], "typed string")
+    found = similarity.one_slip_apart(typed, "typed", spark.createDataFrame([("1234",)], "meant string"), "meant")
+    assert sorted(found.select("typed", "slip").collect()) == sorted(slips.items())
+
+
 @pytest.mark.parametrize(
     ("job", "tables_with_documents"),
     [
